@@ -1,0 +1,40 @@
+"""A table that is updated by key, rewriting only the hash buckets that hold changed keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farehouse.storage.table import Batch, Table
+
+# Part of the stored layout. It sets how finely updates are confined, not how many tasks run.
+_BUCKETS = 32
+
+
+class KeyedTable:
+    """Rows partitioned by a hash of ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.table = Table(spark, path, partition_by="bucket")
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).alias("bucket")
+
+    def create(self, like: DataFrame) -> None:
+        """Start empty with the columns of ``like``, unless the table exists."""
+        self.table.create(like.select("*", self._bucket).schema)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall into."""
+        return [row.bucket for row in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all."""
+        return self.table.read(buckets).drop("bucket")
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows, once per batch."""
+        self.table.append(rows.select("*", self._bucket), batch)
+
+    def replace_buckets(self, buckets: list[int], rows: DataFrame, batch: Batch) -> None:
+        """Make ``rows`` the content of the buckets, once per batch."""
+        self.table.sweep()
+        self.table.replace_partitions(buckets, rows.select("*", self._bucket), batch)
