@@ -22,6 +22,12 @@ from farehouse.storage.table import Draft, Table
 MALFORMED = "malformed_lines"
 DATA_TABLES = (*(feed.name for feed in FEEDS), "station_catalog")
 BRONZE_TABLES = (*DATA_TABLES, MALFORMED)
+# Messages that were kept out of Bronze because they name no origin; shaped like malformed lines.
+SET_ASIDE = "messages_without_origin"
+INGEST_LOG = "ingest_log"
+BATCH_LOG = "stream_batches"
+PURGE_LOG = "purge_log"
+REPEATED_LINES = "repeated_lines"
 
 _BROKER_POSITION = "topic string, topic_partition int, msg_offset bigint, sent_at timestamp_ntz"
 _MORE_COLUMNS = {
@@ -29,14 +35,27 @@ _MORE_COLUMNS = {
     RAIL.name: ["raw_line string, unexpected_fields array<string>"],
     MALFORMED: [_BROKER_POSITION],
 }
-_LOG = (
-    f"{SCHEMAS['ingest_log']}, lines_read bigint, rows_written bigint, rows_malformed bigint, "
-    "rows_repeated bigint, default_partition_rows bigint, finished_at timestamp_ntz"
-)
+# What the jobs record about their own work.
+_RECORDS = {
+    INGEST_LOG: (
+        f"{SCHEMAS[INGEST_LOG]}, lines_read bigint, rows_written bigint, rows_malformed bigint, "
+        "rows_repeated bigint, default_partition_rows bigint, finished_at timestamp_ntz"
+    ),
+    BATCH_LOG: (
+        "run_id string, stream string, batch bigint, topic string, topic_partition int, "
+        "consumed bigint, written bigint, malformed bigint, set_aside bigint, repeated bigint, "
+        "default_partition_rows bigint, last_offset bigint"
+    ),
+    PURGE_LOG: "run_id string, cutoff string, table_name string, partition_day string, rows bigint",
+    REPEATED_LINES: (
+        "source_name string, _file_hash string, _source_line_number bigint, copies bigint"
+    ),
+}
 
 
-def stored_schema(name: str) -> str:
+def _stored_schema(name: str) -> str:
     """A Bronze table's columns: data, lineage, what its route adds, and the day partition."""
+    name = MALFORMED if name == SET_ASIDE else name
     day = "default_partition boolean, partition_day string"
     return ", ".join([SCHEMAS[name], *_MORE_COLUMNS.get(name, []), day])
 
@@ -66,10 +85,11 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables = {
-            name: Table(spark, f"{self.root}/{name}", stored_schema(name), "partition_day")
-            for name in BRONZE_TABLES
+            name: Table(spark, f"{self.root}/{name}", _stored_schema(name), "partition_day")
+            for name in (*BRONZE_TABLES, SET_ASIDE)
         }
-        self.log = self.side_table("ingest_log", _LOG)
+        for name, schema in _RECORDS.items():
+            self._tables[name] = Table(spark, f"{self.root}/{name}", schema)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's data and lineage columns, which is what the later layers read."""
@@ -92,12 +112,12 @@ class Lake:
         """The stored table of that name."""
         return self._tables[name]
 
-    def side_table(self, name: str, schema: str) -> Table:
-        """An unpartitioned table for a job's own bookkeeping."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", schema))
+    def retired_folders(self) -> list[str]:
+        """The folders that no table of the lake uses any more."""
+        return [folder for table in self._tables.values() for folder in table.retired_folders()]
 
     def register_views(self) -> None:
-        """Make each Bronze table and the log available to ``spark.sql`` under its name."""
+        """Make each Bronze table and log available to ``spark.sql`` under its name."""
         for name, table in self._tables.items():
             table.read().createOrReplaceTempView(name)
 
@@ -121,7 +141,7 @@ class Lake:
             "started_at": timestamp_literal(run.started_at),
             "finished_at": timestamp_literal(utc_now()),
         }
-        self.log.append(attempts.withColumns(stamps))
+        self.table(INGEST_LOG).append(attempts.withColumns(stamps))
 
     def replace_matching(self, name: str, keys: DataFrame, *drafts: Draft) -> None:
         """In one step, take out the rows that match a row of ``keys`` and add the drafts.

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.bronze.lake import MALFORMED, Lake, Run
+from farehouse.bronze.lake import MALFORMED, PURGE_LOG, Lake, Run
 from farehouse.functions.columns import named, total
 from farehouse.operators.frames import literal_table, union_all
 from farehouse.operators.joins import lookup
@@ -23,7 +23,6 @@ TARGET_FILE_BYTES = 256 << 20
 KEYED_TABLES = (*(feed.name for feed in FEEDS), MALFORMED)
 
 _LAYOUT = "partition_day string, rows bigint, files int, bytes bigint"
-_PURGE_LOG = "run_id string, cutoff string, table_name string, partition_day string, rows bigint"
 
 
 def _layout(table: Table) -> DataFrame:
@@ -70,11 +69,6 @@ def retention_cutoff(run_date: date, months: int = RETENTION_MONTHS) -> date:
     return date(year, month_index + 1, 1)
 
 
-def purge_log(lake: Lake) -> Table:
-    """The days that purges have removed, with row counts and nothing else of their content."""
-    return lake.side_table("purge_log", _PURGE_LOG)
-
-
 def _rows_per_day(lake: Lake, names: Sequence[str]) -> DataFrame:
     def days(name: str) -> DataFrame:
         return lake.table(name).read().select(F.lit(name).alias("table_name"), "partition_day")
@@ -107,7 +101,7 @@ def purge(
     before = materialize(_rows_per_day(lake, names))
     is_expired = F.col("partition_day") < cutoff
     stamps = {"run_id": F.lit((run or Run()).id), "cutoff": F.lit(cutoff)}
-    purge_log(lake).append(before.where(is_expired).withColumns(stamps))
+    lake.table(PURGE_LOG).append(before.where(is_expired).withColumns(stamps))
     in_parallel(lake.spark, drop_expired, names)
 
     after = _rows_per_day(lake, names).toDF("table_name", "kept_day", "kept_rows")

@@ -19,6 +19,8 @@ from farehouse.sources.tables import Tables
 from farehouse.storage.table import Draft, Table
 
 ERROR, WARN = "error", "warn"
+# Picks the results of ``run_checks`` that should stop a release.
+IS_FAILED_ERROR = f"severity = '{ERROR}' AND NOT passed"
 
 
 @dataclass(frozen=True)
@@ -261,11 +263,6 @@ def run_checks(tables: Tables, findings: Table) -> DataFrame:
     )
 
 
-def failed_errors(results: DataFrame) -> DataFrame:
-    """The results of ``run_checks`` that should stop a release."""
-    return results.where(f"severity = '{ERROR}' AND NOT passed")
-
-
 def enforce(
     spark: SparkSession, tables: Tables, checks: Iterable[Callable[[Tables], DataFrame]]
 ) -> None:

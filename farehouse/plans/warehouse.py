@@ -31,9 +31,17 @@ class Warehouse:
         """An operator's catalog of rider keys. The keys are raw, so it belongs to Silver."""
         return Table(self.spark, f"{self.root}/{SILVER}/rider_keys_{operator_code.lower()}")
 
-    def report(self, name: str, **options: str) -> Table:
+    def report(self, name: str) -> Table:
         """A table of findings or figures that is kept beside the layers."""
-        return Table(self.spark, f"{self.root}/reports/{name}", **options)
+        return Table(self.spark, f"{self.root}/reports/{name}")
+
+    def reconciliation_report(self) -> Table:
+        """The comparison of the delivered files with Bronze, as CSV."""
+        return Table(self.spark, f"{self.root}/reports/source_reconciliation", file_format="csv")
+
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier builds."""
+        return [folder for table in self._tables.values() for folder in table.retired_folders()]
 
     def register_views(self) -> None:
         """Make each built table available to ``spark.sql`` under its name."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.bronze.lake import Lake
 from farehouse.plans.views import Views
 from farehouse.plans.warehouse import Warehouse
-from farehouse.sources.tables import ParquetFolder
+from farehouse.sources.tables import TableFolder
 from farehouse.storage.scratch import materialize, scratch_folder
 
 # The load time given to replayed messages, fixed so that a replay gives the same rows on any day.
@@ -18,7 +18,7 @@ REPLAY_LOAD_TIME = datetime(2025, 7, 15)
 
 def views_over(spark: SparkSession, data_dir: str) -> Views:
     """The warehouse tables as lazy plans over the folder."""
-    return Views(spark, ParquetFolder(spark, data_dir))
+    return Views(spark, TableFolder(spark, data_dir))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -26,7 +26,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def scratch_lake(given: ParquetFolder, *copied: str) -> Lake:
+def scratch_lake(given: TableFolder, *copied: str) -> Lake:
     """A new lake that starts with a copy of the named tables."""
     lake = Lake(given.spark, scratch_folder(given.spark, "lake"))
     lake.import_tables(given, copied)

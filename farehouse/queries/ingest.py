@@ -25,14 +25,14 @@ from farehouse.sources.specs import (
     REGISTRY,
     Source,
 )
-from farehouse.sources.tables import SCHEMAS, ParquetFolder
+from farehouse.sources.tables import SCHEMAS, TableFolder
 from farehouse.storage.scratch import scratch_folder
 
 PURGE_DATE = date(2026, 5, 15)
 
 
 def _load(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> tuple[Lake, DataFrame]:
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     lake = scratch_lake(given, "ingest_log")
     return lake, load.load_files(lake, given["source_files"], sources)
 
@@ -92,7 +92,7 @@ def ingest_station_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load that dies before its commit; what the lake holds after two more runs."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     lake, files = scratch_lake(given, "ingest_log"), given["source_files"]
     load.write_files(lake, files, [BUS, REGISTRY], Run())
     load.load_files(lake, files)
@@ -102,7 +102,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the new files of the streamed feeds to a folder; the messages found there."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     outbox = scratch_folder(spark, "outbox")
     lake = scratch_lake(given, "ingest_log")
     publish_files(lake, given["source_files"], messages.folder_sink(outbox))
@@ -121,8 +121,8 @@ def publish_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivered file's lines with its rows in Bronze, and keep a CSV report."""
-    given = ParquetFolder(spark, data_dir)
-    report = scratch_warehouse(spark).report("source_reconciliation", file_format="csv")
+    given = TableFolder(spark, data_dir)
+    report = scratch_warehouse(spark).reconciliation_report()
     return report.replace(audit.reconcile_sources(given["source_files"], given)).fillna(
         {"file_hash": ""}
     )
@@ -130,10 +130,10 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, lineage gaps, repeats and conflicting ids in each of the five feeds."""
-    return audit.verify_bronze(ParquetFolder(spark, data_dir))
+    return audit.verify_bronze(TableFolder(spark, data_dir))
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge a copy of the keyed tables as on ``PURGE_DATE``; rows removed and kept per table."""
-    lake = scratch_lake(ParquetFolder(spark, data_dir), *upkeep.KEYED_TABLES)
+    lake = scratch_lake(TableFolder(spark, data_dir), *upkeep.KEYED_TABLES)
     return upkeep.purge(lake, PURGE_DATE)

@@ -8,46 +8,46 @@ from farehouse.profiling import changes, columns, files, keys, times
 from farehouse.queries.common import views_over
 from farehouse.silver.registry import latest_card_states
 from farehouse.sources.specs import EVENT_FEEDS, FEEDS
-from farehouse.sources.tables import ParquetFolder
+from farehouse.sources.tables import TableFolder
 
 _FEED_NAMES = [feed.name for feed in FEEDS]
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, hash, encoding, delimiter and misshapen lines of every delivered file."""
-    return files.file_inventory(ParquetFolder(spark, data_dir)["source_files"])
+    return files.file_inventory(TableFolder(spark, data_dir)["source_files"])
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths in the rail files, with their presence and types."""
-    return files.json_path_profile(ParquetFolder(spark, data_dir)["source_files"])
+    return files.json_path_profile(TableFolder(spark, data_dir)["source_files"])
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared fields in the rail files, and since when they have been sent."""
-    return files.json_schema_drift(ParquetFolder(spark, data_dir)["source_files"])
+    return files.json_schema_drift(TableFolder(spark, data_dir)["source_files"])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, stand-ins, distinct values and apparent type of every raw column."""
-    return columns.column_profile(ParquetFolder(spark, data_dir), _FEED_NAMES)
+    return columns.column_profile(TableFolder(spark, data_dir), _FEED_NAMES)
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common shapes of every raw column."""
-    return columns.value_shapes(ParquetFolder(spark, data_dir), _FEED_NAMES)
+    return columns.value_shapes(TableFolder(spark, data_dir), _FEED_NAMES)
 
 
 def domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the event feeds' columns that have few of them."""
     names = [feed.name for feed in EVENT_FEEDS]
-    return columns.domain_values(ParquetFolder(spark, data_dir), names)
+    return columns.domain_values(TableFolder(spark, data_dir), names)
 
 
 def semantic_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns named like times, rider keys, money or zones, and how well their values fit."""
     names = [*_FEED_NAMES, "station_catalog"]
-    return columns.semantic_column_probe(ParquetFolder(spark, data_dir), names)
+    return columns.semantic_column_probe(TableFolder(spark, data_dir), names)
 
 
 def date_format_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def date_format_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_alignment_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per clock hour and operator, and the zone suffixes that their times carry."""
-    return times.clock_alignment_probe(ParquetFolder(spark, data_dir))
+    return times.clock_alignment_probe(TableFolder(spark, data_dir))
 
 
 def bronze_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,22 +69,22 @@ def bronze_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, padding, case variants and format conformity of each operator's rider keys."""
-    return keys.key_quality(ParquetFolder(spark, data_dir))
+    return keys.key_quality(TableFolder(spark, data_dir))
 
 
 def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the numbers inside rider keys overlap between operators and the registry."""
-    return keys.key_overlap(ParquetFolder(spark, data_dir))
+    return keys.key_overlap(TableFolder(spark, data_dir))
 
 
 def opaque_key_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cable-car tokens are plain hashes of a card number."""
-    return keys.opaque_key_probe(ParquetFolder(spark, data_dir))
+    return keys.opaque_key_probe(TableFolder(spark, data_dir))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog column that each station column matches best, and the codes that it lacks."""
-    return keys.catalog_coverage(ParquetFolder(spark, data_dir))
+    return keys.catalog_coverage(TableFolder(spark, data_dir))
 
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw changes by key format and operation."""
-    return changes.change_log_profile(ParquetFolder(spark, data_dir)["registry_log"])
+    return changes.change_log_profile(TableFolder(spark, data_dir)["registry_log"])
 
 
 def change_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

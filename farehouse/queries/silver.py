@@ -14,7 +14,7 @@ from farehouse.session import in_parallel, together
 from farehouse.settings import Settings
 from farehouse.silver import identity, quality, registry, stations
 from farehouse.sources.specs import BUS, CABLE, RAIL, Source
-from farehouse.sources.tables import ParquetFolder
+from farehouse.sources.tables import TableFolder
 from farehouse.storage.scratch import materialize, scratch_folder
 
 _FOR_QUARANTINE = ("original_row", "_ingested_at")
@@ -98,7 +98,7 @@ def registry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card history as it stands after merging the log one load month at a time."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     store = HistoryStore(spark, scratch_folder(spark, "history"), given["zones"], Settings())
     store.merge_by_month(given["registry_log"])
     return store.read().select(
@@ -144,7 +144,7 @@ def rider_key_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each rider key's pseudonym and person, and the rider dimension without the keys."""
-    given, names = ParquetFolder(spark, data_dir), ["rider_identity", "dim_rider"]
+    given, names = TableFolder(spark, data_dir), ["rider_identity", "dim_rider"]
     return build_tables(given, scratch_warehouse(spark), names, Settings())["rider_identity"]
 
 
@@ -155,7 +155,7 @@ def identity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all operators' boardings in one pseudonymous table, and check that none is lost."""
-    given, names = ParquetFolder(spark, data_dir), ["unified_events", *ACCEPTED_EVENTS.values()]
+    given, names = TableFolder(spark, data_dir), ["unified_events", *ACCEPTED_EVENTS.values()]
     built = build_tables(given, scratch_warehouse(spark), names, Settings())
     integrity.enforce(spark, built, [integrity.event_total])
     return built["unified_events"].drop("event_kind")

@@ -14,7 +14,7 @@ from farehouse.session import in_parallel, together
 from farehouse.settings import Settings
 from farehouse.sources.messages import POSITION
 from farehouse.sources.specs import BRT, CABLE, ORIGIN, STREAMED, Source
-from farehouse.sources.tables import ParquetFolder
+from farehouse.sources.tables import TableFolder
 from farehouse.storage.scratch import materialize, scratch_folder
 from farehouse.streaming.cards import CardStates
 from farehouse.streaming.consumer import Consumer, message_balance
@@ -30,11 +30,11 @@ _COMMON_NAMES = {
 }
 
 
-def _consumer(given: ParquetFolder, lake: Lake, source: Source) -> Consumer:
+def _consumer(given: TableFolder, lake: Lake, source: Source) -> Consumer:
     return Consumer(lake, source, loaded_at=REPLAY_LOAD_TIME, archive=given)
 
 
-def _drained_lake(given: ParquetFolder) -> Lake:
+def _drained_lake(given: TableFolder) -> Lake:
     lake = scratch_lake(given)
 
     def drain(source: Source) -> None:
@@ -46,7 +46,7 @@ def _drained_lake(given: ParquetFolder) -> Lake:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain both topics into Bronze; each message that was kept, in one shape for both feeds."""
-    lake = _drained_lake(ParquetFolder(spark, data_dir))
+    lake = _drained_lake(TableFolder(spark, data_dir))
     lines = union_all(
         lake.lines(source).withColumnsRenamed(dict(zip(source.columns, names, strict=True)))
         for source, names in _COMMON_NAMES.items()
@@ -57,7 +57,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash of the continuous consumer; the fate of all messages per topic partition."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     lake = scratch_lake(given)
 
     def consume(source: Source) -> None:
@@ -72,7 +72,7 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain both topics, then merge the small files; rows and files per day, before and after."""
-    lake = _drained_lake(ParquetFolder(spark, data_dir))
+    lake = _drained_lake(TableFolder(spark, data_dir))
 
     def compacted(source: Source) -> DataFrame:
         return compact(lake.table(source.name)).select(F.lit(source.name).alias("topic"), "*")
@@ -95,7 +95,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_double_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnstile reads that follow another read of the card at that station within a minute."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     reads = DoubleReads(spark, scratch_folder(spark, "double-reads"), Settings())
     reads.job(replay_topics(given["topic_messages"], [BRT])).drain()
     return reads.read()
@@ -103,7 +103,7 @@ def stream_double_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's state after upserting the change log in the order in which it was loaded."""
-    given = ParquetFolder(spark, data_dir)
+    given = TableFolder(spark, data_dir)
     cards = CardStates(spark, scratch_folder(spark, "cards"), Settings())
     cards.job(replay(given["registry_log"], ["_ingested_at", *ORIGIN])).drain()
     return cards.read()

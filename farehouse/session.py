@@ -16,11 +16,16 @@ Result = TypeVar("Result")
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Fare rows compress so well that a megabyte is already worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM's own case mapping needs none of the ICU tables, which take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+LOCAL_TUNING = {
+    # Fare rows compress so well that merging shuffle partitions by their bytes leaves cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # A local disk lists a table's day folders faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
 
 
 def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -34,18 +39,15 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance settings on which the session has no opinion of its own."""
-    # Listing a table's day folders needs a task per core, not one per folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
-    set_defaults(spark, TUNING)
+    for key, value in (TUNING | (LOCAL_TUNING if is_local(spark) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Set each runtime setting unless the user or the cluster already has."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def in_parallel(

@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables, and reading them from a folder of Parquet."""
+"""The declared schemas of the input tables, and reading them from a folder."""
 
 from __future__ import annotations
 
@@ -59,15 +59,23 @@ def read_all(spark: SparkSession, tables: Tables, names: Collection[str]) -> dic
     return dict(zip(names, in_parallel(spark, tables.__getitem__, names), strict=True))
 
 
-class ParquetFolder:
-    """A read-only folder in which each input table is ``<name>.parquet``."""
+class TableFolder:
+    """A read-only folder in which each table is ``<name>.parquet``.
+
+    Tables that are kept by hand, like zones and holidays, may be ``<name>.csv`` instead. A wrong
+    header or a value that does not fit its declared type then stops the job.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self._folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = f"{self._folder}/{name}.parquet"
-        if not files.exists(self.spark, path):
-            raise SetupError(f"the table {name} is missing: expected {path}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        path, reader = f"{self._folder}/{name}", self.spark.read.schema(SCHEMAS[name])
+        if files.exists(self.spark, f"{path}.parquet"):
+            return reader.parquet(f"{path}.parquet")
+        if files.exists(self.spark, f"{path}.csv"):
+            return reader.csv(
+                f"{path}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+            )
+        raise SetupError(f"the table {name} is missing: expected {path}.parquet")

@@ -10,29 +10,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from farehouse.bronze.audit import repeated_origins
-from farehouse.bronze.lake import MALFORMED, Lake
+from farehouse.bronze.lake import MALFORMED, REPEATED_LINES, Lake
 from farehouse.functions.columns import named
 from farehouse.operators.frames import require_empty, union_all
 from farehouse.session import in_parallel, together
 from farehouse.sources.deliveries import of_sources
 from farehouse.sources.specs import Source
 from farehouse.storage.scratch import materialize
-from farehouse.storage.table import Batch, Table
+from farehouse.storage.table import Batch
 from farehouse.streaming.consumer import LACKS_ORIGIN, Consumer, reset
 from farehouse.streaming.job import StreamJob
 
-_REPEATED_LINES = "source_name string, _file_hash string, _source_line_number bigint, copies bigint"
-
 
 class RehearsedCrash(Exception):
     """The stop that ``run_with_crash`` causes on purpose."""
 
 
-def repeated_lines(lake: Lake) -> Table:
-    """Each line that the last rebuild found stored more than once, with its number of copies."""
-    return lake.side_table("repeated_lines", _REPEATED_LINES)
-
-
 def duplication(lake: Lake, sources: Sequence[Source]) -> DataFrame:
     """Per feed and file: stored rows, and how many repeat a line. No origin counts as file ''."""
     origin = named(
@@ -61,14 +54,15 @@ def rebuild(
 ) -> DataFrame:
     """Discard the feeds' rows and progress, and consume their streams again from the start.
 
-    Returns, per feed and file, the damage found before and the rows stored after.
+    Returns, per feed and file, the damage found before and the rows stored after. Each line that
+    was stored more than once is listed in the lake's ``repeated_lines``.
     """
     sources = list(streams)
     repeats = repeated_origins(lake.as_loaded(), [*(source.name for source in sources), MALFORMED])
     before, _ = together(
         lake.spark,
         lambda: materialize(duplication(lake, sources)),
-        lambda: repeated_lines(lake).replace(of_sources(repeats, sources)),
+        lambda: lake.table(REPEATED_LINES).replace(of_sources(repeats, sources)),
     )
     for source in sources:
         reset(lake, source, confirm=True)
