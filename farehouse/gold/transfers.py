@@ -62,7 +62,7 @@ def linked_journeys(events: DataFrame, transfer_minutes: int = TRANSFER_MINUTES)
     """Chains of boardings joined by transfers, of any length, named after their first boarding."""
     persons = timelines(events)
     legs = persons.annotate(
-        _mark_changes(events, persons, transfer_minutes),
+        _mark_changes(persons.sliced(events), persons, transfer_minutes),
         journey_sk=last_known("IF(changes_operator, NULL, event_sk)"),
     )
     journeys = legs.groupBy("journey_sk", "person_id").agg(

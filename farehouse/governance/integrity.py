@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, total
 from farehouse.operators import rules
+from farehouse.operators.counting import row_counts
 from farehouse.operators.duplicates import broken_keys
 from farehouse.operators.frames import literal_table, require_empty, union_all
 from farehouse.session import in_parallel
@@ -114,8 +115,9 @@ def rule_totals(tables: Tables) -> DataFrame:
 
 def event_total(tables: Tables) -> DataFrame:
     """Each operator has as many boardings as accepted rows."""
+    accepted = {feed.operator_code: tables[f"accepted_{feed.name}"] for feed in EVENT_FEEDS}
     return _unequal_totals(
-        quality.stack_feeds(_accepted(tables), "operator_code").selectExpr("operator_code", "1L"),
+        row_counts(accepted, "operator_code", "rows"),
         tables["unified_events"].selectExpr("operator_code", "1L"),
     )
 

@@ -34,7 +34,7 @@ def version_history(
     version's ``validity`` columns (null in the current version).
     """
     groups = OrderedGroups(changes, [key], order)
-    active = F.col("active")
+    changes, active = groups.sliced(changes), F.col("active")
     compared = groups.annotate(
         changes,
         _before=previous("active", *attributes),
@@ -51,7 +51,8 @@ def version_history(
         .withColumns(kept)
         .select(*changes.columns, F.col("_before.active").alias("was_active"))
     )
-    return groups.annotate(openers, version_no=row_number(), successor=following(*validity))
+    versions = groups.annotate(openers, version_no=row_number(), successor=following(*validity))
+    return versions.drop("_slice")
 
 
 def latest_state(stamped: DataFrame, key: str) -> DataFrame:

@@ -13,30 +13,27 @@ BROADCAST_BYTES = 8 << 20
 _MOST_FILES_TO_MEASURE = 64
 
 
-def stored_bytes(table: DataFrame) -> int | None:
-    """The size of the files behind a frame; None if there are none, or too many to be small."""
-    paths = table.inputFiles()
-    if not 0 < len(paths) <= _MOST_FILES_TO_MEASURE:
-        return None
-    return sum(files.size_of_uri(table.sparkSession, path) for path in paths)
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of any size that has one row per key, even if one key dominates ``rows``.
+
+    Adaptive execution splits a hot key's partition, but only if both sides come straight from a
+    shuffle. Packing the key ensures that, also for a table that an aggregate has just partitioned.
+    """
+    packed = F.struct(*keys)
+    matchable = table.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
+    return rows.withColumn("_key", packed).join(matchable, "_key", "left").drop("_key")
 
 
-def lookup(
+def lookup_dimension(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join a table that has one row per non-null key and no more rows than its files.
+    """``lookup`` for a table that has no more rows than the files that it is derived from.
 
-    The table is broadcast only if those files are measured to be small. Otherwise the join is
-    shuffled, and adaptive execution splits the partitions of hot keys.
+    The planner overestimates such a table and would shuffle ``rows`` to meet it. So its files are
+    measured, and it is broadcast if they are small.
     """
-    size = stored_bytes(table)
-    if size is not None and size <= broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    # A skewed join is split only if both sides come straight from a shuffle. Packing the key keeps
-    # Spark from reusing the partitioning of an aggregate that made the table.
-    packed = F.struct(*keys)
-    return (
-        rows.withColumn("_key", packed)
-        .join(table.withColumn("_key", packed).drop(*keys), "_key", "left")
-        .drop("_key")
-    )
+    paths = table.inputFiles()
+    if 0 < len(paths) <= _MOST_FILES_TO_MEASURE:
+        if sum(files.size_of_uri(table.sparkSession, path) for path in paths) <= broadcast_bytes:
+            return rows.join(F.broadcast(table), list(keys), "left")
+    return lookup(rows, table, keys)

@@ -8,6 +8,7 @@ equal those of the plain window, which is all that runs when no group is large.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -125,96 +126,86 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._slice = self._plan_slices(rows)
+        self._group_hash = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(self._group_hash.alias("_hash"), *order)
+        self._cuts = self._plan_cuts(rows)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` if any group is cut, so that several ``annotate`` calls share a shuffle.
+
+        A row's slice is the number of cuts at or before it, found by binary search: each step looks
+        at the cuts of one level of the search tree and adds one bit. The cuts are constants of the
+        plan, so a retried task slices exactly as the lost one did.
+        """
+        if not self._cuts or "_slice" in rows.columns:
+            return rows
+        rows = rows.withColumns({"_place": F.when(self._is_cut(), self._place), "_slice": F.lit(0)})
+        cuts_type = ArrayType(rows.schema["_place"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            level = F.from_json(F.lit(json.dumps(self._cuts[2**bit - 1 :: 2 << bit])), cuts_type)
+            is_past = (F.get(level, "_slice") <= F.col("_place")).eqNullSafe(True)
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_past.cast("int"))
+        return rows.drop("_place")
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
-        if self._slice is None:
+        if not self._cuts:
             return self._within(rows, self._keys, scans)
-
-        sliced = rows.withColumns(
-            {"_group": F.struct(*(self._keys or [F.lit(0)])), "_slice": self._slice}
+        sliced = self.sliced(rows)
+        group = F.when(self._is_cut(), F.struct(F.lit(0), *self._keys)).alias("_group")
+        combined = {
+            name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+        }
+        return (
+            self._within(sliced, [*self._keys, "_slice"], scans)
+            .select("*", group)
+            .join(F.broadcast(self._handovers(sliced, group, scans)), ["_group", "_slice"], "left")
+            .select(*rows.columns, *named(**combined))
         )
+
+    def _within(self, rows: DataFrame, keys: list[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self._order)
+        return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+
+    def _handovers(self, sliced: DataFrame, group: Column, scans: dict[str, Scan]) -> DataFrame:
+        """What each slice of a cut group takes from the others: at most two rows per cut."""
         position = F.struct(*self._order)
         across = Window.partitionBy("_group").orderBy("_slice")
-        # One row per slice of a large group, so its size is bounded by the number of cuts.
-        handovers = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy("_group", "_slice")
-            .agg(*named(**{name: scan.summary(position) for name, scan in scans.items()}))
-        )
         carried = {name: scan.carried(F.col(name), across) for name, scan in scans.items()}
-        handovers = handovers.select(
-            "_group", "_slice", F.struct(*named(**carried)).alias("_carried")
-        )
         return (
-            self._within(sliced.drop("_group"), [*self._keys, "_slice"], scans)
-            .withColumn("_group", F.struct(*(self._keys or [F.lit(0)])))
-            .join(F.broadcast(handovers), ["_group", "_slice"], "left")
-            .withColumns(
-                {
-                    name: scan.combine(F.col(name), F.col("_carried")[name])
-                    for name, scan in scans.items()
-                }
-            )
-            .drop("_group", "_slice", "_carried")
+            sliced.where(self._is_cut())
+            .groupBy("_slice", group)
+            .agg(*named(**{name: scan.summary(position) for name, scan in scans.items()}))
+            .select("_group", "_slice", F.struct(*named(**carried)).alias("_carried"))
         )
 
-    def _within(self, rows: DataFrame, keys: list[str], scans: dict[str, Scan]) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*self._order)
-        return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+    def _is_cut(self) -> Column:
+        return self._group_hash.isin(sorted({cut["_hash"] for cut in self._cuts}))
 
-    def _plan_slices(self, rows: DataFrame) -> Column | None:
-        """The slice number of a row in a large group, null in others; None without large groups.
+    def _plan_cuts(self, rows: DataFrame) -> list[dict]:
+        """The places, in order, at which to cut the groups that exceed one task's fair share.
 
-        The cuts enter the plan as constants, so a retried task slices exactly as the lost one did.
+        The sample and the list grow with the number of shuffle partitions, not with the data.
         """
         conf = rows.sparkSession.conf
         tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES // _SLICES_PER_TASK)
+        smallest_to_cut = int(conf.get(MIN_GROUP_ROWS_SETTING, str(_MIN_GROUP_ROWS)))
         row_count = rows.count()
-        fair_share = max(
-            row_count / tasks, int(conf.get(MIN_GROUP_ROWS_SETTING, str(_MIN_GROUP_ROWS)))
-        )
+        fair_share = max(row_count / tasks, smallest_to_cut)
         if row_count <= fair_share:
-            return None
+            return []
 
-        group = F.xxhash64(F.lit(0), *self._keys)
-        place = F.struct(group.alias("_hash"), *self._order)
         fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)
         samples_per_slice = max(1, round(fair_share * fraction / _SLICES_PER_TASK))
         in_group = Window.partitionBy("place._hash")
-        sample = rows.sample(fraction=fraction, seed=0).select(place.alias("place"))
-        plan = (
-            sample.withColumns(
-                {
-                    "rank": F.row_number().over(in_group.orderBy("place")),
-                    "size": F.count("*").over(in_group),
-                }
-            )
+        standing = {
+            "rank": F.row_number().over(in_group.orderBy("place")),
+            "size": F.count("*").over(in_group),
+        }
+        cuts = (
+            rows.sample(fraction=fraction, seed=0)
+            .select(self._place.alias("place"))
+            .withColumns(standing)
             .where(f"size > {fair_share * fraction} AND rank % {samples_per_slice} = 0")
-            .agg(
-                *named(
-                    cut_count="count(*)",
-                    cuts="to_json(collect_list(place))",
-                    large_groups="collect_set(place._hash)",
-                )
-            )
-            .first()
         )
-        if not plan.cut_count:
-            return None
-        cuts = F.from_json(F.lit(plan.cuts), ArrayType(sample.schema["place"].dataType))
-        return F.when(
-            group.isin(plan.large_groups), _cuts_passed(place, F.sort_array(cuts), plan.cut_count)
-        )
-
-
-def _cuts_passed(place: Column, sorted_cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before ``place``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return json.loads(cuts.selectExpr("to_json(sort_array(collect_set(place)))").first()[0])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup_dimension
 
 
 def top_per_group(
@@ -24,4 +24,5 @@ def top_per_group(
 def latest_snapshot(rows: DataFrame, keys: Sequence[str], loaded_at: str) -> DataFrame:
     """For each key, all rows that share its greatest load time."""
     newest = rows.groupBy(*keys).agg(F.max(loaded_at).alias("_newest"))
-    return lookup(rows, newest, keys).where(F.col(loaded_at) == F.col("_newest")).drop("_newest")
+    dated = lookup_dimension(rows, newest, keys)
+    return dated.where(F.col(loaded_at) == F.col("_newest")).drop("_newest")

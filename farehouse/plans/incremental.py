@@ -17,7 +17,6 @@ from farehouse.functions.columns import named, total, total_money
 from farehouse.functions.times import month_start
 from farehouse.gold.aggregates import DEMAND_GRAIN
 from farehouse.operators import rules
-from farehouse.operators.duplicates import first_rows
 from farehouse.operators.frames import union_all
 from farehouse.session import together
 from farehouse.settings import PEAK_FACTOR, Settings
@@ -25,7 +24,7 @@ from farehouse.silver import registry
 from farehouse.silver.events import is_transfer
 from farehouse.silver.feeds import feeds
 from farehouse.silver.quality import quarantine
-from farehouse.silver.staging import first_records, stage_registry_log
+from farehouse.silver.staging import stage_registry_log, typed_rows
 from farehouse.silver.stations import with_zone
 from farehouse.sources.specs import REGISTRY, SOURCE_ORDER
 from farehouse.storage.keyed import KeyedTable
@@ -147,7 +146,7 @@ class DemandStore:
         batch = Batch(str(month))
         if self.demand.holds(batch):
             return
-        takeovers = self._takeovers(self._candidates(raw_feeds))
+        takeovers = self._takeovers(self._copies(raw_feeds))
         self._leads.append(takeovers.withColumn("load_month", F.lit(month)), batch, rebalance=False)
 
         difference = materialize(
@@ -173,13 +172,14 @@ class DemandStore:
         )
         self.demand.commit(restated, drop_partitions=dates, batch=batch)
 
-    def _candidates(self, raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
-        """The load's first copy of each record, and in ``counted`` its cell if it is accepted."""
+    def _copies(self, raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
+        """Each row as a copy of some record, with in ``counted`` its cell if it passes the rules."""
 
         def of_feed(name: str) -> DataFrame:
             feed = feeds(self._settings)[name]
             identity = F.to_json(F.array("operator_code", *feed.identity))
-            return first_records(raw_feeds[name], feed, self._settings).withColumns(
+            typed = typed_rows(raw_feeds[name], feed, self._settings, *SOURCE_ORDER, "_ingested_at")
+            return typed.withColumns(
                 {
                     "record": F.unhex(F.sha2(identity, 256)),
                     "is_accepted": rules.breaks_none([*feed.row_rules, *feed.optional_rules]),
@@ -201,16 +201,18 @@ class DemandStore:
             F.when(F.col("is_accepted"), F.struct(*cell)).alias("counted"),
         )
 
-    def _takeovers(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that come before every stored copy, with the cell that they displace."""
-        if not self._leads.partitions():
-            return candidates.withColumn("displaced", F.expr("IF(false, counted, NULL)"))
-        stored = self._leads.read().select(*candidates.columns)
-        standing = first_rows(stored, ["record"], ["position"])
+    def _takeovers(self, copies: DataFrame) -> DataFrame:
+        """The new copies that come before all others of their record, and the cell they displace."""
+        rivals = [copies.withColumn("is_new", F.lit(True))]
+        if self._leads.partitions():
+            rivals.append(self._leads.read().select(*copies.columns))
+        first = "min(struct(position, counted)) FILTER (WHERE is_new IS {})"
         return (
-            candidates.join(standing.toDF("record", "standing", "displaced"), "record", "left")
-            .where("standing IS NULL OR position < standing")
-            .drop("standing")
+            union_all(rivals)
+            .groupBy("record")
+            .agg(*named(new=first.format("TRUE"), old=first.format("NULL")))
+            .where("old IS NULL OR new.position < old.position")
+            .selectExpr("record", "new.position", "new.counted", "old.counted AS displaced")
         )
 
     @staticmethod

@@ -238,13 +238,17 @@ def tables_in(*layers: str) -> list[str]:
     return [m.name for m in MODELS.values() if m.layer in layers and not m.is_view]
 
 
+def layer_of(name: str) -> str:
+    """The layer of a table; whatever is not built here counts as Bronze."""
+    return MODELS[name].layer if name in MODELS else BRONZE
+
+
 def layering_violations(models: Iterable[Model] = MODELS.values()) -> list[str]:
     """Each case of a model reading a layer that is closed to it."""
-    layer_of = {model.name: model.layer for model in (*MODELS.values(), *models)}
     return [
-        f"{model.name} ({model.layer}) reads {name} ({layer_of.get(name, BRONZE)})"
+        f"{model.name} ({model.layer}) reads {name} ({layer_of(name)})"
         for model in models
         if model.layer in _READABLE_LAYERS
         for name in model.recipe.input_names
-        if layer_of.get(name, BRONZE) not in _READABLE_LAYERS[model.layer]
+        if layer_of(name) not in _READABLE_LAYERS[model.layer]
     ]

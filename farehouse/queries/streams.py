@@ -34,11 +34,12 @@ def _consumer(given: TableFolder, lake: Lake, source: Source) -> Consumer:
     return Consumer(lake, source, loaded_at=REPLAY_LOAD_TIME, archive=given)
 
 
-def _drained_lake(given: TableFolder) -> Lake:
+def _drained_lake(given: TableFolder, batches: int) -> Lake:
     lake = scratch_lake(given)
 
     def drain(source: Source) -> None:
-        _consumer(given, lake, source).drain(replay_topics(given["topic_messages"], [source]))
+        stream = replay_topics(given["topic_messages"], [source], batches)
+        _consumer(given, lake, source).drain(stream)
 
     in_parallel(given.spark, drain, STREAMED)
     return lake
@@ -46,7 +47,7 @@ def _drained_lake(given: TableFolder) -> Lake:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain both topics into Bronze; each message that was kept, in one shape for both feeds."""
-    lake = _drained_lake(TableFolder(spark, data_dir))
+    lake = _drained_lake(TableFolder(spark, data_dir), batches=3)
     lines = union_all(
         lake.lines(source).withColumnsRenamed(dict(zip(source.columns, names, strict=True)))
         for source, names in _COMMON_NAMES.items()
@@ -71,11 +72,15 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain both topics, then merge the small files; rows and files per day, before and after."""
-    lake = _drained_lake(TableFolder(spark, data_dir))
+    """Merge the files of both topics, stored in broker order; rows and files of each day."""
+    lake = _drained_lake(TableFolder(spark, data_dir), batches=1)
+    writers = max(spark.sparkContext.defaultParallelism, 3)
 
     def compacted(source: Source) -> DataFrame:
-        return compact(lake.table(source.name)).select(F.lit(source.name).alias("topic"), "*")
+        table = lake.table(source.name)
+        as_received = table.read().repartitionByRange(writers, *POSITION)
+        table.commit(table.write_draft(as_received, rebalance=False), drop_all=True)
+        return compact(table).select(F.lit(source.name).alias("topic"), "*")
 
     return union_all(in_parallel(spark, compacted, STREAMED))
 

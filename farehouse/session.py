@@ -16,13 +16,22 @@ Result = TypeVar("Result")
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM's own case mapping needs none of the ICU tables, which take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+CLUSTER_TUNING = {
+    # Streaming state grows with the records seen, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 LOCAL_TUNING = {
     # Fare rows compress so well that merging shuffle partitions by their bytes leaves cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     # A local disk lists a table's day folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
@@ -39,7 +48,7 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance settings on which the session has no opinion of its own."""
-    for key, value in (TUNING | (LOCAL_TUNING if is_local(spark) else {})).items():
+    for key, value in (TUNING | (LOCAL_TUNING if is_local(spark) else CLUSTER_TUNING)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import named, total, total_money
 from farehouse.functions.keys import surrogate_key
 from farehouse.operators import rules
+from farehouse.operators.counting import row_counts
 from farehouse.operators.frames import literal_table, union_all
 from farehouse.session import in_parallel
 from farehouse.settings import DECLINED_CODES, Settings
@@ -104,19 +105,16 @@ def layer_balance(
     bronze: Mapping[str, DataFrame], accepted: Mapping[str, DataFrame], quarantined: DataFrame
 ) -> DataFrame:
     """Per feed and in ``total``: Bronze rows against accepted plus quarantined ones."""
-    names = literal_table(quarantined.sparkSession, [[name] for name in bronze], "source_name string")
-    places = {
-        "bronze_rows": stack_feeds(bronze),
-        "accepted_rows": stack_feeds(accepted),
-        "quarantined_rows": quarantined.select("source_name"),
-    }
-    placed = [rows.withColumn("place", F.lit(place)) for place, rows in places.items()]
+    counts = [
+        row_counts(bronze, "source_name", "bronze_rows"),
+        row_counts(accepted, "source_name", "accepted_rows"),
+        quarantined.groupBy("source_name").agg(F.count("*").alias("quarantined_rows")),
+    ]
+    places = ("bronze_rows", "accepted_rows", "quarantined_rows")
     return (
-        union_all([names, *placed])
-        .groupBy("source_name", "place")
-        .count()
+        union_all(counts)
         .rollup("source_name")
-        .agg(*named(**{place: total(f"IF(place = '{place}', count, 0)") for place in places}))
+        .agg(*[total(place).alias(place) for place in places])
         .fillna({"source_name": "total"})
         .withColumn("difference", F.expr("bronze_rows - accepted_rows - quarantined_rows"))
     )

@@ -76,9 +76,9 @@ def stamp_changes(accepted_changes: DataFrame) -> DataFrame:
     return accepted_changes.select("card", *named(last_change=last_change, **known))
 
 
-def merge_stamps(*stamped: DataFrame) -> DataFrame:
+def merge_stamps(stamped: DataFrame) -> DataFrame:
     """One stamped row per card, from stamped changes and earlier results in any order."""
-    return latest_state(union_all(stamped), "card")
+    return latest_state(stamped, "card")
 
 
 def card_states(merged: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def daily_snapshot(registry_history: DataFrame) -> DataFrame:
     )
     # Commit times may run backwards, so a version ends when any higher version begins.
     by_card = OrderedGroups(dated, ["card"], ["newest_first"])
-    spans = by_card.annotate(dated, earliest=running_min("begins"))
+    spans = by_card.annotate(by_card.sliced(dated), earliest=running_min("begins"))
     spans = by_card.annotate(spans, higher=previous("earliest"))
     stands = "int(active AND (higher IS NULL OR higher.earliest > begins))"
     steps = spans.selectExpr(

@@ -43,18 +43,15 @@ def typed_rows(raw: DataFrame, feed: Feed, settings: Settings, *kept: Expression
 def accepted_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """The typed rows that break no reject rule, at the cost of at most one shuffle."""
     feed = feeds(settings)[feed.source.name]
-    passing = first_records(raw, feed, settings).where(
-        rules.breaks_none([*feed.row_rules, *feed.optional_rules])
-    )
-    return passing.select("operator_code", *feed.columns, *_TRACE)
-
-
-def first_records(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """The first copy of each record, typed. Even if it is rejected, no later copy takes its place."""
     texts = _texts(raw, feed, *_TRACE)
+    # Repeats go first: even if a record's first copy is rejected, no later copy takes its place.
     if feed.identity:
         texts = first_rows(texts, feed.identity, SOURCE_ORDER)
-    return _typed(texts, feed, settings)
+    return (
+        _typed(texts, feed, settings)
+        .where(rules.breaks_none([*feed.row_rules, *feed.optional_rules]))
+        .select("operator_code", *feed.columns, *_TRACE)
+    )
 
 
 def accepted_with_flags(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -11,7 +11,7 @@ from farehouse.functions.parsing import readable_double
 from farehouse.functions.zones import zone_key
 from farehouse.operators.duplicates import first_rows
 from farehouse.operators.frames import union_all
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup_dimension
 from farehouse.operators.ranking import latest_snapshot
 from farehouse.sources.specs import OPERATORS, SOURCE_ORDER
 
@@ -23,7 +23,7 @@ def conform_zone(rows: DataFrame, zones: DataFrame, text: str, zone_id: str) ->
     """Add the id of the zone that a free-text column spells; -1 if it spells none."""
     ids = zones.groupBy(F.col("zone_key").alias("_zone_key")).agg(F.min("zone_id").alias(zone_id))
     return (
-        lookup(rows.withColumn("_zone_key", zone_key(text)), ids, ["_zone_key"])
+        lookup_dimension(rows.withColumn("_zone_key", zone_key(text)), ids, ["_zone_key"])
         .drop("_zone_key")
         .fillna({zone_id: UNMAPPED_ZONE})
     )
@@ -68,7 +68,7 @@ def with_station(
 ) -> DataFrame:
     """Add attributes of the operator's station in ``id_column``; null for an unlisted station."""
     table = stations.select("operator_code", *named(**{id_column: "station_id"}, **attributes))
-    return lookup(rows, table, ["operator_code", id_column])
+    return lookup_dimension(rows, table, ["operator_code", id_column])
 
 
 def with_zone(rows: DataFrame, stations: DataFrame, id_column: str, zone_id: str) -> DataFrame:

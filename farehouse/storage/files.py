@@ -38,6 +38,12 @@ def size_of_uri(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def size_of_folder(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

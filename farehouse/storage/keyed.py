@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.storage.table import Batch, Table
 
 # Part of the stored layout. It sets how finely updates are confined, not how many tasks run.
-_BUCKETS = 32
+_BUCKETS = 16
 
 
 class KeyedTable:

@@ -53,7 +53,7 @@ class Draft:
 
     def split_off(self, partition: str) -> tuple[Draft, Draft]:
         """The draft without a partition, and that partition alone."""
-        taken = [folder for folder in self.folders if _partition_of(folder) == partition]
+        taken = _within(self.folders, [partition])
         left = [folder for folder in self.folders if folder not in taken]
         return Draft(left, self.schema), Draft(taken, self.schema)
 
@@ -100,9 +100,9 @@ class Table:
         if not self.exists():
             self.commit(Draft([], schema))
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table now, for readers that do not use this class."""
-        return [f"{self.path}/{folder}" for folder in self._latest().folders]
+    def folders(self, partitions: Iterable | None = None) -> list[str]:
+        """The folders that hold the table, or some partitions, now. Any tool can read them."""
+        return [f"{self.path}/{folder}" for folder in _within(self._latest().folders, partitions)]
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as sorted text."""
@@ -121,11 +121,8 @@ class Table:
         commit = self._latest()
         if not (self._declared or commit.schema):
             raise SetupError(f"the table at {self.path} has not been built")
-        folders = commit.folders
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self.read_draft(Draft(folders, self._declared or StructType.fromJson(commit.schema)))
+        schema = self._declared or StructType.fromJson(commit.schema)
+        return self.read_draft(Draft(_within(commit.folders, partitions), schema))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, so that they can be checked before they are committed."""
@@ -162,12 +159,11 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """In one step: drop old partitions or all old rows, add the drafts and record progress."""
-        dropped = set(map(str, drop_partitions))
         with self._lock:
             if self.holds(batch):
                 return
             last = self._latest()
-            gone = {f for f in last.folders if drop_all or _partition_of(f) in dropped}
+            gone = set(_within(last.folders, None if drop_all else drop_partitions))
             added = [folder for draft in drafts for folder in draft.folders]
             commit = _Commit(
                 number=last.number + 1,
@@ -228,3 +224,10 @@ class Table:
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
+
+
+def _within(folders: list[str], partitions: Iterable | None) -> list[str]:
+    if partitions is None:
+        return folders
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if _partition_of(folder) in wanted]

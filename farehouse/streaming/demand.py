@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from farehouse.silver.feeds import BRT, CABLE, EVENT_RULES, Feed
 from farehouse.silver.staging import typed_rows
 from farehouse.silver.stations import with_zone
 from farehouse.sources.messages import POSITION, parse_messages
+from farehouse.storage.scratch import cached
 from farehouse.storage.table import Batch, Table
 from farehouse.streaming.job import StreamJob
 
@@ -80,24 +81,23 @@ class HourlyDemand:
 
     def _store(self, updates: DataFrame, batch: Batch) -> None:
         """Overwrite the cells that changed. Each carries its whole total, not a difference."""
-        updates = updates.withColumn("month", month_start("hour_start")).persist()
-        try:
-            cells = updates.where("reason IS NULL").drop("reason")
+        with cached(updates):
+            # Reading the whole batch once lets Spark commit its state before the two writes race.
+            cells = updates.where("reason IS NULL").withColumn("month", month_start("hour_start"))
             months = [row.month for row in cells.select("month").distinct().collect()]
-            reasons = updates.where("reason IS NOT NULL").selectExpr(
-                "operator_code", "reason", "boardings AS messages"
+            together(
+                self.totals.spark,
+                lambda: self._upsert_totals(cells.drop("reason"), months, batch),
+                lambda: self._upsert_left_out(updates.where("reason IS NOT NULL")),
             )
 
-            def upsert_totals() -> None:
-                unchanged = self.totals.read(months).join(cells, _CELL, "left_anti")
-                self.totals.replace_partitions(months, union_all([unchanged, cells]), batch)
+    def _upsert_totals(self, cells: DataFrame, months: list[date], batch: Batch) -> None:
+        self.totals.sweep()
+        unchanged = self.totals.read(months).join(cells, _CELL, "left_anti")
+        self.totals.replace_partitions(months, union_all([unchanged, cells]), batch)
 
-            def upsert_left_out() -> None:
-                unchanged = self.left_out.read().join(reasons, reasons.columns[:2], "left_anti")
-                self.left_out.replace(union_all([unchanged, reasons]).hint("rebalance"))
-
-            self.totals.sweep()
-            self.left_out.sweep()
-            together(self.totals.spark, upsert_totals, upsert_left_out)
-        finally:
-            updates.unpersist()
+    def _upsert_left_out(self, updates: DataFrame) -> None:
+        self.left_out.sweep()
+        counts = updates.selectExpr("operator_code", "reason", "boardings AS messages")
+        unchanged = self.left_out.read().join(counts, ["operator_code", "reason"], "left_anti")
+        self.left_out.replace(union_all([unchanged, counts]).hint("rebalance"))

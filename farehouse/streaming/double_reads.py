@@ -13,6 +13,7 @@ from farehouse.settings import Settings
 from farehouse.silver.feeds import BRT
 from farehouse.silver.staging import typed_rows
 from farehouse.sources.messages import parse_messages
+from farehouse.storage.scratch import cached
 from farehouse.storage.table import Batch, Table
 from farehouse.streaming.job import StreamJob
 
@@ -50,12 +51,9 @@ class DoubleReads:
     def _store(self, reads: DataFrame, batch: Batch) -> None:
         if self._flags.holds(batch):
             return
-        arrived = reads.distinct().persist()
-        try:
+        with cached(reads.distinct()) as arrived:
             self._reads.append(arrived, batch)
             self._judge(arrived, batch)
-        finally:
-            arrived.unpersist()
 
     def _judge(self, arrived: DataFrame, batch: Batch) -> None:
         seconds = self._settings.double_read_seconds
