@@ -17,7 +17,7 @@ from farehouse.operators.frames import union_all
 from farehouse.session import in_parallel
 from farehouse.sources.specs import CATALOGS, FEEDS, RAIL, SOURCES, STREAMED, Source, load_day
 from farehouse.sources.tables import SCHEMAS, Tables
-from farehouse.storage.table import Draft, Table
+from farehouse.storage.table import Batch, FileSet, Table
 
 MALFORMED = "malformed_lines"
 DATA_TABLES = (*(feed.name for feed in FEEDS), "station_catalog")
@@ -25,6 +25,7 @@ BRONZE_TABLES = (*DATA_TABLES, MALFORMED)
 # Messages that were kept out of Bronze because they name no origin; shaped like malformed lines.
 SET_ASIDE = "messages_without_origin"
 INGEST_LOG = "ingest_log"
+DRIFT_LOG = "unexpected_fields"
 BATCH_LOG = "stream_batches"
 PURGE_LOG = "purge_log"
 REPEATED_LINES = "repeated_lines"
@@ -39,8 +40,10 @@ _MORE_COLUMNS = {
 _RECORDS = {
     INGEST_LOG: (
         f"{SCHEMAS[INGEST_LOG]}, lines_read bigint, rows_written bigint, rows_malformed bigint, "
-        "rows_repeated bigint, default_partition_rows bigint, finished_at timestamp_ntz"
+        "rows_repeated bigint, default_partition_rows bigint, unexpected_values bigint, "
+        "finished_at timestamp_ntz"
     ),
+    DRIFT_LOG: "run_id string, file_hash string, field_name string, record_count bigint",
     BATCH_LOG: (
         "run_id string, stream string, batch bigint, topic string, topic_partition int, "
         "consumed bigint, written bigint, malformed bigint, set_aside bigint, repeated bigint, "
@@ -122,7 +125,7 @@ class Lake:
             table.read().createOrReplaceTempView(name)
 
     def import_tables(self, tables: Tables, names: Iterable[str]) -> None:
-        """Fill Bronze tables, or ``ingest_log``, with a copy of rows that were loaded elsewhere."""
+        """Start Bronze tables, or the log, with rows that were loaded elsewhere; once per table."""
 
         def copy(name: str) -> None:
             table, rows = self.table(name), tables[name]
@@ -130,7 +133,7 @@ class Lake:
                 rows = rows.withColumns(SOURCES[name].day_partition())
             elif table.partition_by:
                 rows = rows.withColumn("partition_day", load_day())
-            table.commit(table.write_draft(rows), drop_all=True)
+            table.append(rows, Batch("import"))
 
         in_parallel(self.spark, copy, names)
 
@@ -142,16 +145,22 @@ class Lake:
             "finished_at": timestamp_literal(utc_now()),
         }
         self.table(INGEST_LOG).append(attempts.withColumns(stamps))
+        self.table(INGEST_LOG).merge_appends()
 
-    def replace_matching(self, name: str, keys: DataFrame, *drafts: Draft) -> None:
-        """In one step, take out the rows that match a row of ``keys`` and add the drafts.
+    def replace_matching(self, name: str, keys: DataFrame, *added: FileSet) -> None:
+        """In one step, take out the rows that match a row of ``keys`` and add the new files.
 
         Only the days that hold such rows are rewritten, and their other rows stay as they are.
         """
         table = self.table(name)
-        matching = with_source_name(name, table.read()).join(keys, keys.columns, "left_semi")
-        days = [row.partition_day for row in matching.select("partition_day").distinct().collect()]
-        if days:
-            kept = with_source_name(name, table.read(days)).join(keys, keys.columns, "left_anti")
-            drafts = (*drafts, table.write_draft(kept))
-        table.commit(*drafts, drop_partitions=days)
+
+        def joined(part: FileSet, how: str) -> DataFrame:
+            return with_source_name(name, table.read_files(part)).join(keys, keys.columns, how)
+
+        stale = table.current()
+        if stale.folders:
+            days = joined(stale, "left_semi").select("partition_day").distinct().collect()
+            stale = stale.only(day.partition_day for day in days)
+        if stale.folders:
+            added = (*added, table.write_files(joined(stale, "left_anti")))
+        table.commit(*added, replacing=stale)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from farehouse.bronze.lake import MALFORMED, PURGE_LOG, Lake, Run
 from farehouse.functions.columns import named, total
 from farehouse.operators.frames import literal_table, union_all
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup_dimension
 from farehouse.session import in_parallel
 from farehouse.sources.specs import FEEDS
 from farehouse.storage.scratch import materialize
-from farehouse.storage.table import Table
+from farehouse.storage.table import FileSet, Table
 
 RETENTION_MONTHS = 13
 TARGET_FILE_BYTES = 256 << 20
@@ -25,12 +25,12 @@ KEYED_TABLES = (*(feed.name for feed in FEEDS), MALFORMED)
 _LAYOUT = "partition_day string, rows bigint, files int, bytes bigint"
 
 
-def _layout(table: Table) -> DataFrame:
+def _layout(table: Table, part: FileSet) -> DataFrame:
     """Rows, files and bytes per day partition."""
-    if not table.partitions():
+    if not part.folders:
         return literal_table(table.spark, [], _LAYOUT)
     return (
-        table.read()
+        table.read_files(part)
         .groupBy("partition_day", "_metadata.file_path", "_metadata.file_size")
         .count()
         .groupBy("partition_day")
@@ -43,21 +43,24 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
     The new files replace the old ones in one commit, so a stop at any point changes no row.
     """
-    before = materialize(_layout(table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)))
+    stored = table.current()
+    files_wanted = F.ceil(F.col("bytes") / target_bytes)
+    before = materialize(_layout(table, stored).withColumn("wanted", files_wanted))
     scattered = before.where("files > wanted").select("partition_day", "wanted")
     # One entry per day partition.
     wanted = dict(scattered.collect())
     if wanted:
-        rows = table.read(wanted)
+        old = stored.only(wanted)
+        rows = table.read_files(old)
         piece = F.pmod(F.xxhash64(*rows.columns), F.col("wanted"))
         laid_out = (
-            lookup(rows, scattered, ["partition_day"])
+            lookup_dimension(rows, scattered, ["partition_day"])
             .repartition(sum(wanted.values()), "partition_day", piece)
             .drop("wanted")
         )
-        table.commit(table.write_draft(laid_out, rebalance=False), drop_partitions=wanted)
+        table.commit(table.write_files(laid_out, rebalance=False), replacing=old)
         table.sweep()
-    after = _layout(table).selectExpr("partition_day", "rows AS rows_after", "files AS files_after")
+    after = _layout(table, table.current()).toDF("partition_day", "rows_after", "files_after", "_")
     return before.join(after, "partition_day", "full").selectExpr(
         "partition_day", "rows AS rows_before", "rows_after", "files AS files_before", "files_after"
     )
@@ -95,7 +98,7 @@ def purge(
         table = lake.table(name)
         expired_days = [day for day in table.partitions() if day < cutoff]
         if expired_days:
-            table.commit(drop_partitions=expired_days)
+            table.commit(replacing=table.current(expired_days))
             table.sweep()
 
     before = materialize(_rows_per_day(lake, names))

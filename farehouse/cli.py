@@ -46,7 +46,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 
 def _command(name: str, *options: Option) -> Callable[[Command], Command]:
-    """Register a function as a command. It returns whether everything that it checked is in order."""
+    """Register a function as a command. It returns whether all that it checked is in order."""
 
     def register(function: Command) -> Command:
         _COMMANDS[name] = function, options
@@ -113,7 +113,8 @@ def _show(rows: DataFrame, failure: str | None = None) -> bool:
 @_command("import", _LAKE, _TABLES)
 def _import(spark: SparkSession, args: Namespace) -> bool:
     """Start a lake from Bronze tables and a load log that already exist as Parquet."""
-    Lake(spark, args.lake).import_tables(TableFolder(spark, args.tables), [*BRONZE_TABLES, INGEST_LOG])
+    existing = TableFolder(spark, args.tables)
+    Lake(spark, args.lake).import_tables(existing, [*BRONZE_TABLES, INGEST_LOG])
     return True
 
 
@@ -238,7 +239,9 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     if args.twice:
         return _show(full_run.prove_idempotence(), "NOT identical")
     outcome = full_run.run()
-    return _show(outcome.reconciliation) if args.no_build else _show(outcome.checks, IS_FAILED_ERROR)
+    if args.no_build:
+        return _show(outcome.reconciliation)
+    return _show(outcome.checks, IS_FAILED_ERROR)
 
 
 @_command("check", _LAKE, _WAREHOUSE)
@@ -300,7 +303,8 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
     lake = Lake(spark, args.lake)
     for name in BRONZE_TABLES:
         print(name)
-        _show(upkeep.compact(lake.table(name), args.target_bytes).where("files_after < files_before"))
+        days = upkeep.compact(lake.table(name), args.target_bytes)
+        _show(days.where("files_after < files_before"))
     return True
 
 

@@ -11,3 +11,7 @@ class SetupError(FarehouseError):
 
 class DataError(FarehouseError):
     """The data breaks a guarantee that later steps rely on."""
+
+
+class WriteConflict(Exception):
+    """Another job changed the table first. Nothing was committed, and the step can be run again."""

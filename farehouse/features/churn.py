@@ -54,7 +54,7 @@ def labelled_riders(events: DataFrame, horizon_days: int = HORIZON_DAYS) -> Data
 
 
 def train(riders: DataFrame) -> PipelineModel:
-    """Fit a logistic model of ``churned``. With only one outcome to learn from, it predicts that."""
+    """Fit a logistic model of ``churned``; with only one outcome to learn from, a constant one."""
     persons, leavers = riders.agg(F.count("*"), F.count_if("churned")).first()
     if leavers in (0, persons):
         rate = (leavers + 0.5) / (persons + 1)

@@ -18,6 +18,8 @@ _COORDINATES = {
     "peak_use": "coalesce(peak_share, 0)",
     "spend": "coalesce(spend_per_trip, 0)",
 }
+# In standard deviations.
+_CELL_WIDTH = 0.2
 
 
 def standardized_points(features: DataFrame) -> DataFrame:
@@ -39,22 +41,32 @@ def standardized_points(features: DataFrame) -> DataFrame:
     )
 
 
-def rider_segments(features: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.array(*_COORDINATES)))
+
+
+def rider_segments(features: DataFrame, segments: int = 5, starts: int = 8) -> DataFrame:
     """Each person's k-means segment, numbered from the largest, and the distance to its mean.
 
-    K-means settles in a local optimum, so the best of several starts is kept.
+    K-means settles in a local optimum, so the best of several starts is kept. They all run on the
+    weighted cells of a fine grid, whose number grows far more slowly than that of the persons.
     """
-    points = standardized_points(materialize(features)).withColumn(
-        "features", array_to_vector(F.array(*_COORDINATES))
-    )
+    points = standardized_points(materialize(features))
     if points.isEmpty():
         return points.select("person_id", *named(segment="1", distance="0D"))
+    cells = materialize(
+        points.groupBy(F.array(*[F.floor(F.col(name) / _CELL_WIDTH) for name in _COORDINATES]))
+        .agg(F.count("*").alias("persons"), *[F.avg(name).alias(name) for name in _COORDINATES])
+        .select("persons", *_COORDINATES)
+    )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
+        means = KMeans(k=segments, seed=seed, weightCol="persons", maxIter=40, tol=0.01)
+        return means.fit(_with_vector(cells))
 
     models = in_parallel(features.sparkSession, fit, range(starts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(_with_vector(points))
     by_size = whole_summary().orderBy(F.desc("size"), "first_person")
     # One row per segment.
     centres = (

@@ -66,7 +66,7 @@ def dim_date(events: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def is_peak(peak_factor: float, day: WindowSpec) -> Column:
-    """Whether an hour's ``boardings`` reach the factor times the mean of the hours that have any."""
+    """Whether an hour's ``boardings`` reach the factor times the mean of the hours with any."""
     boardings = F.col("boardings")
     busy_hours = F.count_if(boardings > 0).over(day)
     return (boardings > 0) & (boardings * busy_hours >= F.sum(boardings).over(day) * peak_factor)
@@ -76,7 +76,8 @@ def dim_hour(events: DataFrame, peak_factor: float = PEAK_FACTOR) -> DataFrame:
     """The 24 hours, with the peak hours derived from the volume instead of assumed."""
     day = whole_summary()
     bands = [
-        (hour, next(band for band, last in _DAY_BANDS.items() if hour <= last)) for hour in range(24)
+        (hour, next(band for band, last in _DAY_BANDS.items() if hour <= last))
+        for hour in range(24)
     ]
     volume = events.groupBy(F.col("event_hour").alias("hour_sk")).agg(
         F.count("*").alias("boardings")

@@ -17,7 +17,7 @@ from farehouse.session import in_parallel
 from farehouse.silver import quality, stations
 from farehouse.sources.specs import EVENT_FEEDS, FEEDS, OPERATORS, REGISTRY
 from farehouse.sources.tables import Tables
-from farehouse.storage.table import Draft, Table
+from farehouse.storage.table import FileSet, Table
 
 ERROR, WARN = "error", "warn"
 # Picks the results of ``run_checks`` that should stop a release.
@@ -247,21 +247,22 @@ CHECKS = (
 
 
 def run_checks(tables: Tables, findings: Table) -> DataFrame:
-    """Run all checks, store each violating row as JSON in ``findings``, and count them per check."""
+    """Run all checks, store each violating row as JSON in ``findings``, and count those rows."""
     spark = findings.spark
 
-    def run(check: Check) -> Draft:
+    def run(check: Check) -> FileSet:
         found = check.violations(tables)
-        return findings.write_draft(
+        return findings.write_files(
             found.select(*named(check_name=F.lit(check.name), finding="to_json(struct(*))"))
         )
 
-    findings.commit(*in_parallel(spark, run, CHECKS), drop_all=True)
+    findings.commit(*in_parallel(spark, run, CHECKS), replacing=findings.current())
     listed = [(check.name, check.severity) for check in CHECKS]
     return (
         literal_table(spark, listed, "check_name string, severity string")
         .join(findings.read().groupBy("check_name").count(), "check_name", "left")
-        .select("check_name", "severity", *named(violations="nvl(count, 0)", passed="isnull(count)"))
+        .withColumns({"violations": F.expr("nvl(count, 0)"), "passed": F.isnull("count")})
+        .drop("count")
     )
 
 

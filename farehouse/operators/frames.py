@@ -34,7 +34,7 @@ def with_computed(rows: DataFrame, **expressions: Expression) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     With ``withColumns``, the optimizer copies an expression into every filter that mentions its
-    column. It cannot push a filter through a generator, and a one-element one costs next to nothing.
+    column. It cannot push a filter through a generator, and one of a single element is nearly free.
     """
     return rows.select("*", F.inline(F.array(F.struct(*named(**expressions)))))
 

@@ -95,7 +95,9 @@ def _iterate_with_joins(
             )
         )
         totals = Observation()
-        measures = named(moved="sum(abs(score - before))", stranded="sum(IF(is_dead_end, score, 0))")
+        measures = named(
+            moved="sum(abs(score - before))", stranded="sum(IF(is_dead_end, score, 0))"
+        )
         scores = materialize(stepped.observe(totals, *measures).drop("before"))
         stranded = totals.get["stranded"]
         if totals.get["moved"] < tolerance:

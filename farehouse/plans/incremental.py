@@ -167,13 +167,13 @@ class DemandStore:
         )
         restated, _ = together(
             self._spark,
-            lambda: self.demand.write_draft(after),
+            lambda: self.demand.write_files(after),
             lambda: self.restatements.append(self._restated_days(month, cells), batch),
         )
-        self.demand.commit(restated, drop_partitions=dates, batch=batch)
+        self.demand.commit(restated, replacing=self.demand.current(dates), batch=batch)
 
     def _copies(self, raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
-        """Each row as a copy of some record, with in ``counted`` its cell if it passes the rules."""
+        """Each row as a copy of a record; ``counted`` is its cell if it passes the rules."""
 
         def of_feed(name: str) -> DataFrame:
             feed = feeds(self._settings)[name]
@@ -202,7 +202,7 @@ class DemandStore:
         )
 
     def _takeovers(self, copies: DataFrame) -> DataFrame:
-        """The new copies that come before all others of their record, and the cell they displace."""
+        """The new copies that precede all others of their record, and the cell they displace."""
         rivals = [copies.withColumn("is_new", F.lit(True))]
         if self._leads.partitions():
             rivals.append(self._leads.read().select(*copies.columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, percent, total, whole_summary
@@ -42,7 +42,7 @@ def change_log_profile(raw_log: DataFrame) -> DataFrame:
 
 
 def change_order_audit(accepted_changes: DataFrame) -> DataFrame:
-    """For ``seq`` and for ``commit_ts``: how well it orders the log, and the anomalies that result."""
+    """How well ``seq`` and ``commit_ts`` each order the log, and the anomalies that result."""
     changes = accepted_changes.withColumn("untimed", F.col("commit_ts").isNull())
     in_file = OrderedGroups(changes, [FILE_HASH], [LINE_NUMBER])
     by_seq = OrderedGroups(changes, ["card"], CHANGE_ORDER)
@@ -82,6 +82,10 @@ def _audit_order(changes: DataFrame, column: str) -> DataFrame:
     return union_all(parts).agg(*named(order_column=F.lit(column), **totals))
 
 
+def _joined_in_order(text: str, by: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(by, text)))[text], ">")
+
+
 def change_op_patterns(
     accepted_changes: DataFrame, length: int = 15, ops_per_chunk: int = _OPS_PER_CHUNK
 ) -> DataFrame:
@@ -95,7 +99,7 @@ def change_op_patterns(
     )
     chunks = materialize(
         steps.groupBy("card", *named(chunk=f"(step - 1) DIV {ops_per_chunk}")).agg(
-            *named(text="array_join(sort_array(collect_list(struct(step, op))).op, '>')")
+            _joined_in_order("op", by="step").alias("text")
         )
     )
     digest = "struct(bit_xor(xxhash64(1, chunk, text)), bit_xor(xxhash64(2, chunk, text)))"
@@ -113,7 +117,7 @@ def change_op_patterns(
     return (
         chunks.join(contenders.select("card", "cards"), "card")
         .groupBy("card", "cards")
-        .agg(*named(op_pattern="array_join(sort_array(collect_list(struct(chunk, text))).text, '>')"))
+        .agg(_joined_in_order("text", by="chunk").alias("op_pattern"))
         .orderBy(*order)
         .limit(length)
         .select(

@@ -76,7 +76,7 @@ def _rail_lines(files: DataFrame) -> DataFrame:
 
 
 def json_path_profile(files: DataFrame) -> DataFrame:
-    """Every path in the rail records: how often it occurs, its types, and whether it is declared."""
+    """Each path in the rail records: how often it occurs, its types and whether it is declared."""
     counts = (
         _rail_lines(files)
         .select("line")

@@ -35,13 +35,15 @@ def date_format_probe(payments: DataFrame, accepted_validations: DataFrame) -> D
         .withColumn("period", service_period(accepted_validations))
         .groupBy("reading", F.coalesce(year_month("day"), F.lit("unreadable")).alias("year_month"))
     )
+    all_rows = F.sum(F.sum("count")).over(Window.partitionBy("reading"))
+    is_outside = "day NOT BETWEEN period.first_day AND period.last_day"
     return months.agg(
         *named(
             row_count="sum(count)",
-            share_pct=percent("sum(count)", F.sum(F.sum("count")).over(Window.partitionBy("reading"))),
+            share_pct=percent("sum(count)", all_rows),
             first_day="min(day)",
             last_day="max(day)",
-            outside_period=total("IF(day NOT BETWEEN period.first_day AND period.last_day, count, 0)"),
+            outside_period=total(f"IF({is_outside}, count, 0)"),
         )
     )
 

@@ -94,7 +94,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load that dies before its commit; what the lake holds after two more runs."""
     given = TableFolder(spark, data_dir)
     lake, files = scratch_lake(given, "ingest_log"), given["source_files"]
-    load.write_files(lake, files, [BUS, REGISTRY], Run())
+    load.store_lines(lake, files, [BUS, REGISTRY], Run())
     load.load_files(lake, files)
     load.load_files(lake, files)
     return audit.lake_contents(lake)
@@ -123,9 +123,7 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivered file's lines with its rows in Bronze, and keep a CSV report."""
     given = TableFolder(spark, data_dir)
     report = scratch_warehouse(spark).reconciliation_report()
-    return report.replace(audit.reconcile_sources(given["source_files"], given)).fillna(
-        {"file_hash": ""}
-    )
+    return report.replace(audit.reconcile_sources(given["source_files"], given))
 
 
 def verify_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     def compacted(source: Source) -> DataFrame:
         table = lake.table(source.name)
         as_received = table.read().repartitionByRange(writers, *POSITION)
-        table.commit(table.write_draft(as_received, rebalance=False), drop_all=True)
+        table.commit(table.write_files(as_received, rebalance=False), replacing=table.current())
         return compact(table).select(F.lit(source.name).alias("topic"), "*")
 
     return union_all(in_parallel(spark, compacted, STREAMED))

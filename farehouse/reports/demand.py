@@ -130,14 +130,16 @@ def approx_distinct_riders(events: DataFrame) -> DataFrame:
     finest grain, and only the sketches are rolled up.
     """
     finest = events.groupBy(month_start("event_date").alias("month"), "operator_code", "zone_id")
-    sketches = finest.agg(*named(rides="count(*)", riders=F.hll_sketch_agg("person_id", _SKETCH_BITS)))
+    sketch = F.hll_sketch_agg("person_id", _SKETCH_BITS)
+    sketches = finest.agg(*named(rides="count(*)", riders=sketch))
     labels = {"year_month": year_month("month"), "zone_label": F.col("zone_id").cast("string")}
     return (
         sketches.withColumns(labels)
         .cube("year_month", "operator_code", "zone_label")
         .agg(
             *named(
-                boardings="sum(rides)", persons_estimate="hll_sketch_estimate(hll_union_agg(riders))"
+                boardings="sum(rides)",
+                persons_estimate="hll_sketch_estimate(hll_union_agg(riders))",
             )
         )
         .fillna("ALL")

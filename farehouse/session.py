@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM's own case mapping needs none of the ICU tables, which take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Lets different queries share the compiled code of their common stages.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 CLUSTER_TUNING = {
     # Streaming state grows with the records seen, so it must not live on the heap.
@@ -35,6 +37,12 @@ LOCAL_TUNING = {
     # A local disk lists a table's day folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -42,8 +50,7 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
     builder = SparkSession.builder.appName("farehouse")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return tune(builder.config(map=defaults | (config or {})).getOrCreate())
+    return tune(builder.config(map=_AT_START | (config or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

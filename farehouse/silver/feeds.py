@@ -214,7 +214,9 @@ RAIL = Feed(
         DURATION_MISMATCH,
         replace(
             UNLISTED_STATION,
-            condition="station_listed IS NULL OR exit_station_id IS NOT NULL AND exit_listed IS NULL",
+            condition=(
+                "station_listed IS NULL OR (exit_station_id IS NOT NULL AND exit_listed IS NULL)"
+            ),
         ),
     ),
 )

@@ -124,7 +124,8 @@ def declined_payment_impact(
     accepted_payments: DataFrame, codes: Sequence[str] = DECLINED_CODES
 ) -> DataFrame:
     """Daily bus boardings and revenue without and with the rule against declined payments."""
-    payments = accepted_payments.withColumn("is_declined", F.col("kind").isin(*codes).eqNullSafe(True))
+    is_declined = F.col("kind").isin(*codes).eqNullSafe(True)
+    payments = accepted_payments.withColumn("is_declined", is_declined)
     return payments.groupBy(F.col("ts_local").cast("date").alias("event_date")).agg(
         *named(
             accepted_before="count(*)",

@@ -86,7 +86,8 @@ def card_states(merged: DataFrame) -> DataFrame:
     active = "last_change.op != 'DELETE'"
     values = {name: f"IF({active}, last_change.{name}, known_{name}.{name})" for name in ATTRIBUTES}
     return merged.select(
-        "card", *named(last_seq="last_change.seq", last_op="last_change.op", active=active, **values)
+        "card",
+        *named(last_seq="last_change.seq", last_op="last_change.op", active=active, **values),
     )
 
 

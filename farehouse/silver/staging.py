@@ -62,7 +62,7 @@ def accepted_with_flags(staged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def judged_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """Typed rows with ``reject_rules`` and, if rejected, the untouched input as ``original_row``."""
+    """Typed rows with ``reject_rules`` and, if rejected, the raw input as ``original_row``."""
     texts = _texts(raw, feed, *_TRACE, F.struct(*raw.columns).alias("_raw"))
     if feed.identity:
         texts = flag_repeats(texts, feed.identity, SOURCE_ORDER, "is_repeat")

@@ -55,6 +55,7 @@ def describe(files: DataFrame) -> DataFrame:
     Lines are counted from the bytes, apart from ``numbered_lines``, so that one checks the other.
     """
     line_feeds = r"octet_length(text) - octet_length(replace(text, '\n', ''))"
+    first_piece = F.make_valid_utf8(F.substring_index("text", "\n", 1))
     has_header = by_source(SOURCES.values(), lambda source: int(source.is_csv))
     return (
         files.withColumn("text", F.expr(_RAW_TEXT))
@@ -65,7 +66,7 @@ def describe(files: DataFrame) -> DataFrame:
                 file_hash="sha2(file_content, 256)",
                 has_bom=_HAS_BOM,
                 line_count=rf"bigint({line_feeds}) + int(text != '' AND NOT endswith(text, '\n'))",
-                first_line=r"TRIM(TRAILING '\r' FROM make_valid_utf8(substring_index(text, '\n', 1)))",
+                first_line=F.rtrim(first_piece, F.lit("\r")),
             ),
         )
         .withColumn("data_lines", F.greatest(F.col("line_count") - has_header, F.lit(0)))

@@ -64,6 +64,8 @@ class TableFolder:
 
     Tables that are kept by hand, like zones and holidays, may be ``<name>.csv`` instead. A wrong
     header or a value that does not fit its declared type then stops the job.
+
+    Opening a folder is how the one-call queries meet their session, so it also applies ``tune``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -10,11 +10,17 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from farehouse.errors import WriteConflict
+
 _made_in_this_run: set[PurePosixPath] = set()
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,7 +40,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def size_of_uri(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that is named the way ``DataFrame.inputFiles`` does."""
-    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    system, location = _resolve(spark, _java(spark, "java.net.URI")(uri))
     return system.getFileStatus(location).getLen()
 
 
@@ -57,14 +63,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. The name must be free."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
+    _, draft = _resolve(spark, fresh_path(path.rpartition("/")[0], ".draft-"))
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job in the meantime")
+        raise WriteConflict(f"{path} was written by another job in the meantime")
     _made_in_this_run.add(PurePosixPath(path))
 
 

@@ -1,13 +1,11 @@
 """A folder of Parquet or CSV whose writes take effect whole or not at all.
 
 Spark's own overwrite deletes first and writes later, and its append cannot tell a retried batch
-from a new one. So each write goes to a new sub-folder, and then a small commit file lists the
-sub-folders that make up the table:
+from a new one. So Spark writes each time to a new sub-folder, and then a small commit file lists
+the sub-folders that make up the table:
 
     <table>/write_id=<id>/<partition column>=<value>/part-*.parquet
     <table>/_commits/<number>.json
-
-A table has one writing process at a time.
 """
 
 from __future__ import annotations
@@ -20,20 +18,21 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farehouse.errors import SetupError
+from farehouse.errors import SetupError, WriteConflict
 from farehouse.operators.frames import literal_table
 from farehouse.storage import files
 
-_FORMAT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+_COMMITS_KEPT = 3
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": _CSV}
+# With the default null value, a quoted empty text would be read as null too.
+_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "nullValue": "\0"}}
 
 
 @dataclass(frozen=True)
@@ -45,17 +44,21 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class Draft:
-    """Folders that have been written but are not yet part of the table."""
+class FileSet:
+    """Some sub-folders of a table: part of its content, or written and not yet committed."""
 
     folders: list[str]
-    schema: StructType
+    schema: StructType | None
+
+    def only(self, partitions: Iterable) -> FileSet:
+        """The folders of these partitions."""
+        wanted = set(map(str, partitions))
+        return FileSet([f for f in self.folders if _partition_of(f) in wanted], self.schema)
 
-    def split_off(self, partition: str) -> tuple[Draft, Draft]:
-        """The draft without a partition, and that partition alone."""
-        taken = _within(self.folders, [partition])
-        left = [folder for folder in self.folders if folder not in taken]
-        return Draft(left, self.schema), Draft(taken, self.schema)
+    def without(self, other: FileSet) -> FileSet:
+        """The folders that are not in ``other``."""
+        unwanted = set(other.folders)
+        return FileSet([folder for folder in self.folders if folder not in unwanted], self.schema)
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,12 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
+
 
 class Table:
-    """A stored table.
+    """A stored table. Threads that write to it must share one object.
 
     Args:
         schema: the columns that readers get; one that a write lacks reads as null. Without it,
@@ -95,18 +101,20 @@ class Table:
         """Whether anything was ever committed, be it zero rows."""
         return self._latest().number > 0
 
-    def create(self, schema: StructType) -> None:
-        """Start empty with these columns, unless the table exists."""
-        if not self.exists():
-            self.commit(Draft([], schema))
+    def current(self, partitions: Iterable | None = None) -> FileSet:
+        """What the table, or some of its partitions, consists of now."""
+        commit = self._latest()
+        written_schema = commit.schema and StructType.fromJson(commit.schema)
+        everything = FileSet(commit.folders, self._declared or written_schema)
+        return everything if partitions is None else everything.only(partitions)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders that hold the table, or some partitions, now. Any tool can read them."""
-        return [f"{self.path}/{folder}" for folder in _within(self._latest().folders, partitions)]
+        """The full paths of the current folders, which any tool can read."""
+        return [f"{self.path}/{folder}" for folder in self.current(partitions).folders]
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as sorted text."""
-        return sorted({_partition_of(folder) for folder in self._latest().folders})
+        return sorted(set(map(_partition_of, self._latest().folders)))
 
     def progress(self) -> dict[str, int]:
         """The number of the last batch that each writer committed."""
@@ -114,26 +122,24 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed already."""
-        return batch is not None and self.progress().get(batch.writer, -1) >= batch.number
+        return self._latest().holds(batch)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now. Naming ``partitions`` spares listing the other folders."""
-        commit = self._latest()
-        if not (self._declared or commit.schema):
+        return self.read_files(self.current(partitions))
+
+    def read_files(self, file_set: FileSet) -> DataFrame:
+        """The rows in a set of folders, committed or not."""
+        schema = file_set.schema
+        if schema is None:
             raise SetupError(f"the table at {self.path} has not been built")
-        schema = self._declared or StructType.fromJson(commit.schema)
-        return self.read_draft(Draft(_within(commit.folders, partitions), schema))
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows of a draft, so that they can be checked before they are committed."""
-        if not draft.folders:
-            return literal_table(self.spark, [], draft.schema)
-        paths = [f"{self.path}/{folder}" for folder in draft.folders]
-        options = {"basePath": self.path, **_FORMAT_OPTIONS[self._format]}
-        rows = self.spark.read.load(paths, self._format, draft.schema, **options)
-        return rows.select(*draft.schema.names)
-
-    def write_draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
+        if not file_set.folders:
+            return literal_table(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in file_set.folders]
+        options = {"basePath": self.path, **_READ_OPTIONS[self._format]}
+        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+
+    def write_files(self, rows: DataFrame, rebalance: bool = True) -> FileSet:
         """Write rows without making them visible.
 
         Rebalancing gathers each partition's rows into few files and still splits a hot partition
@@ -142,54 +148,66 @@ class Table:
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", self.partition_by)
         path = files.fresh_path(self.path, "write_id=w")
-        rows.write.save(
-            path, self._format, partitionBy=self.partition_by, **_FORMAT_OPTIONS[self._format]
-        )
-        name = path.rpartition("/")[2]
-        if not self.partition_by:
-            return Draft([name], rows.schema)
-        parts = [part for part in files.names_in(self.spark, path) if "=" in part]
-        return Draft([f"{name}/{part}" for part in parts], rows.schema)
+        options = _WRITE_OPTIONS[self._format]
+        rows.write.save(path, self._format, partitionBy=self.partition_by, **options)
+        return FileSet(self._folders_of_write(path.rpartition("/")[2]), rows.schema)
 
     def commit(
-        self,
-        *drafts: Draft,
-        drop_partitions: Iterable = (),
-        drop_all: bool = False,
-        batch: Batch | None = None,
+        self, *added: FileSet, replacing: FileSet | None = None, batch: Batch | None = None
     ) -> None:
-        """In one step: drop old partitions or all old rows, add the drafts and record progress."""
+        """In one step: take out ``replacing``, add the new folders and record the batch.
+
+        What others have appended since ``replacing`` was looked up stays in the table.
+        """
+        gone = set(replacing.folders if replacing else ())
         with self._lock:
-            if self.holds(batch):
-                return
             last = self._latest()
-            gone = set(_within(last.folders, None if drop_all else drop_partitions))
-            added = [folder for draft in drafts for folder in draft.folders]
+            if last.holds(batch):
+                return
+            if not gone.issubset(last.folders):
+                raise WriteConflict(f"another job has replaced rows of {self.path} meanwhile")
+            kept = [folder for folder in last.folders if folder not in gone]
             commit = _Commit(
                 number=last.number + 1,
-                schema=drafts[0].schema.jsonValue() if drafts else last.schema,
-                folders=[folder for folder in last.folders if folder not in gone] + added,
+                schema=added[0].schema.jsonValue() if added else last.schema,
+                folders=kept + [folder for file_set in added for folder in file_set.folders],
                 progress=last.progress | ({batch.writer: batch.number} if batch else {}),
             )
-            files.publish_text(self.spark, self._commit_path(commit), json.dumps(asdict(commit)))
-            self._superseded += [self._commit_path(last), *(f"{self.path}/{f}" for f in gone)]
+            text = json.dumps(asdict(commit))
+            files.publish_text(self.spark, self._commit_path(commit.number), text)
+            self._superseded += [f"{self.path}/{folder}" for folder in gone]
+            files.remove_if_own(self.spark, self._commit_path(commit.number - _COMMITS_KEPT))
+
+    def create(self, schema: StructType) -> None:
+        """Start empty with these columns, unless the table exists."""
+        if not self.exists():
+            self.commit(FileSet([], schema))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows."""
         if not self.holds(batch):
-            self.commit(self.write_draft(rows, rebalance), batch=batch)
+            self.commit(self.write_files(rows, rebalance), batch=batch)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.commit(self.write_draft(rows), drop_all=True)
+        old = self.current()
+        self.commit(self.write_files(rows), replacing=old)
         return self.read()
 
     def replace_partitions(
         self, partitions: Collection, rows: DataFrame, batch: Batch | None = None
     ) -> None:
         """Make ``rows``, which may be computed from this table, the content of the partitions."""
-        drafts = [self.write_draft(rows)] if partitions else []
-        self.commit(*drafts, drop_partitions=partitions, batch=batch)
+        old = self.current(partitions)
+        added = [self.write_files(rows)] if partitions else []
+        self.commit(*added, replacing=old, batch=batch)
+
+    def merge_appends(self, above: int = 64) -> None:
+        """Rewrite a small log as one folder once it consists of more than ``above``."""
+        with self._lock:
+            old = self.current()
+            if len(old.folders) > above:
+                self.commit(self.write_files(self.read_files(old).hint("rebalance")), replacing=old)
 
     def sweep(self) -> None:
         """Delete the superseded folders that this run wrote. Frames read before then go stale."""
@@ -198,20 +216,19 @@ class Table:
                 files.remove_if_own(self.spark, self._superseded.pop())
 
     def retired_folders(self) -> list[str]:
-        """Folders that no longer belong to the table; while no job runs, they are safe to delete."""
-        found = [name for name in files.names_in(self.spark, self.path) if "=" in name]
-        if self.partition_by:
-            found = [
-                f"{name}/{part}"
-                for name in found
-                for part in files.names_in(self.spark, f"{self.path}/{name}")
-                if "=" in part
-            ]
-        live = set(self._latest().folders)
-        return [f"{self.path}/{folder}" for folder in found if folder not in live]
-
-    def _commit_path(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{commit.number:012d}.json"
+        """Folders that do not belong to the table; while no job runs, they are safe to delete."""
+        writes = [name for name in files.names_in(self.spark, self.path) if "=" in name]
+        found = FileSet([f for name in writes for f in self._folders_of_write(name)], None)
+        return [f"{self.path}/{folder}" for folder in found.without(self.current()).folders]
+
+    def _folders_of_write(self, name: str) -> list[str]:
+        if not self.partition_by:
+            return [name]
+        parts = files.names_in(self.spark, f"{self.path}/{name}")
+        return [f"{name}/{part}" for part in parts if "=" in part]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
     def _latest(self) -> _Commit:
         folder = f"{self.path}/_commits"
@@ -224,10 +241,3 @@ class Table:
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _within(folders: list[str], partitions: Iterable | None) -> list[str]:
-    if partitions is None:
-        return folders
-    wanted = set(map(str, partitions))
-    return [folder for folder in folders if _partition_of(folder) in wanted]

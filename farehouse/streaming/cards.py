@@ -29,7 +29,7 @@ class CardStates:
     never overrides a newer one, and the order of arrival does not matter.
 
     That also spares a small batch the rewrite of all cards. Its upserts are stored as recent rows,
-    which readers merge with the settled ones, and are folded in once they amount to a fifth of them.
+    which readers merge with the settled ones, and are folded in when they reach a fifth of those.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
@@ -73,4 +73,5 @@ class CardStates:
     def _fold(self, tiers: list[str], into: str) -> None:
         self.cards.sweep()
         folded = self._merged(tiers).withColumn("tier", F.lit(into))
-        self.cards.commit(self.cards.write_draft(folded, rebalance=False), drop_partitions=tiers)
+        written = self.cards.write_files(folded, rebalance=False)
+        self.cards.commit(written, replacing=self.cards.current(tiers))

@@ -49,7 +49,7 @@ class HourlyDemand:
         return self.totals.read().drop("month")
 
     def job(self, messages: DataFrame, loaded_at: datetime | None = None) -> StreamJob:
-        """The job over a stream of both topics. Days after ``loaded_at``, or today, are left out."""
+        """The job over both topics. Events dated after ``loaded_at``, or today, are left out."""
         now = F.expr("convert_timezone(current_timezone(), 'UTC', localtimestamp())")
         load_time = timestamp_literal(loaded_at) if loaded_at else now
         records = union_all(self._records(messages, feed, load_time) for feed in (BRT, CABLE))

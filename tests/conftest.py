@@ -26,6 +26,9 @@ def spark() -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # On tables this small, optimizing the JVM's code takes longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", config)

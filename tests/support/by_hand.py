@@ -6,6 +6,7 @@ import hashlib
 import json
 import re
 from datetime import datetime
+from operator import itemgetter
 
 from farehouse.sources.specs import SOURCES, STREAMED, Source
 
@@ -81,7 +82,8 @@ def event_day(name: str, row: dict) -> str | None:
     if name == "bus_transactions":
         found = re.match(r" *(\d\d)/(\d\d)/(\d{4})", row["fecha"] or "", re.ASCII)
         return found and "-".join(reversed(found.groups()))
-    time = row.get("fecha_hora") or row.get("timestamp_utc") or (row.get("entry_point") or {}).get("ts")
+    entry = row.get("entry_point") or {}
+    time = row.get("fecha_hora") or row.get("timestamp_utc") or entry.get("ts")
     found = re.match(r" *(\d{4}-\d\d-\d\d)", time or "", re.ASCII)
     return found and found[1]
 
@@ -139,7 +141,7 @@ def stored_origins(tables: Tables) -> set[tuple]:
 def consumed(tables: Tables, loaded_at: datetime, known: set[tuple]) -> list[dict]:
     """Every message of the two topics as the row it would become, and whether it ``is_repeat``."""
     known, rows = set(known), []
-    in_order = sorted(tables["topic_messages"], key=lambda m: (m["msg_offset"], m["topic_partition"]))
+    in_order = sorted(tables["topic_messages"], key=itemgetter("msg_offset", "topic_partition"))
     for message in in_order:
         source = SOURCES.get(message["topic"])
         if source not in STREAMED:

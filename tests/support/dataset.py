@@ -45,7 +45,8 @@ class Dataset:
         found = self.table(query)
         assert expected
         assert_same_rows(
-            found.to_pylist(), [{name: row[name] for name in found.column_names} for row in expected]
+            found.to_pylist(),
+            [{name: row[name] for name in found.column_names} for row in expected],
         )
 
     def sql(self, name: str) -> list[dict]:

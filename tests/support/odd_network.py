@@ -37,7 +37,8 @@ ODD_JSON = [
     '{"trip_id": 8, "entry": {"ts": " 2025-13-45", "gate": {"a": [[1, 2.0], {"b": null}]}}}',
     '{"trip_id": 9, "Card": "x", "a.b": {"c": {}}, "tags": []}',
 ]
-ODD_CSV = ["", " ", ",,,,,,", '"a,b', 'a"b,"c""d","e"f"g,"",5,6,7', "1,2,3,4,5,6,7,8", '1,2,3,4,5,6,"7,']
+ODD_CSV = ["", " ", ",,,,,,", '"a,b', 'a"b,"c""d","e"f"g,"",5,6,7']
+ODD_CSV += ["1,2,3,4,5,6,7,8", '1,2,3,4,5,6,"7,']
 ODD_CSV += ["a\rb,2,3,4,5,6,7\r", "1,2,3,4,5,6, ", '1,2,3,4,5,6,"""', "x" * 20_000]
 
 _START = datetime(2025, 3, 8)
@@ -83,7 +84,8 @@ class OddNetwork:
             key = hashlib.md5(f"TC-{number * 3:08d}".encode()).hexdigest()[:12]
         else:
             key = _KEY_FORMATS[operator_code].format(number)
-        return self._sometimes(key, None, "", f" {key}  ", f"{key}\n", key.swapcase(), "0", key[:-1])
+        odd = [None, "", f" {key}  ", f"{key}\n", key.swapcase(), "0", key[:-1]]
+        return self._sometimes(key, *odd)
 
     def _station(self) -> str | None:
         return self._sometimes(str(self._random.randint(1, 6)), None, "", " 2 ", "99", "Stop 3")
@@ -110,7 +112,8 @@ class OddNetwork:
 
     def _payment(self) -> tuple:
         day, clock = self._time("%d/%m/%Y", " ").split()
-        day = self._sometimes(day, None, f" {day}", "9/3/2025", "31/04/2025", "04/25/2025", day + "x")
+        odd = [None, f" {day}", "9/3/2025", "31/04/2025", "04/25/2025", day + "x"]
+        day = self._sometimes(day, *odd)
         state = self._sometimes("1", "7", " 9", "07", None, rate=0.3)
         return day, clock, self._key("TU"), self._station(), "U1", self._number("110", "225"), state
 
@@ -203,7 +206,8 @@ class OddNetwork:
                 lines = [first.replace(b",", b", "), *lines] if source.is_csv else lines
                 contents.append((name, mark + between.join(lines) + last))
             if name in makers:
-                odd = [b"", b"\xef\xbb\xbf", b"\n", header, header.replace(b",", b"\t") + b'\n"a\tb"']
+                tabbed = header.replace(b",", b"\t") + b'\n"a\tb"'
+                odd = [b"", b"\xef\xbb\xbf", b"\n", header, tabbed]
                 contents += [(name, content) for content in (contents[-1][1], *odd, b"")]
         self._random.shuffle(contents)
         return [
@@ -246,7 +250,8 @@ class OddNetwork:
         """Of each feed's two large files, one was committed before and one only begun."""
         log, malformed = [], []
         for name in ("bus_transactions", "brt_validations"):
-            delivered = [f["file_content"] for f in tables["source_files"] if f["source_name"] == name]
+            files = tables["source_files"]
+            delivered = [file["file_content"] for file in files if file["source_name"] == name]
             hashes = sorted({hashlib.sha256(c).hexdigest() for c in delivered if len(c) > 500})
             for file_hash, status in zip(hashes, ["OK", "PARCIAL"], strict=True):
                 attempt = {"source_name": name, "file_hash": file_hash, "status": status}

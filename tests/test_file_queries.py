@@ -25,6 +25,10 @@ QUERIES = [
 ]
 
 
+def _files_of(data, source_name):
+    return [file for file in data.tables["source_files"] if file["source_name"] == source_name]
+
+
 def test_each_file_gets_its_status_and_counts(data):
     expected = []
     for file in by_hand.deliveries(data.tables, specs.FILE_LOADED):
@@ -105,7 +109,7 @@ def test_files_are_reconciled_with_the_stored_rows(data):
         code = source.operator_code
         own = [row for row in data.tables[source.table] if row.get("operator_code", code) == code]
         stored = Counter(row["_file_hash"] for row in own)
-        contents = {f["file_content"] for f in data.tables["source_files"] if f["source_name"] == name}
+        contents = {file["file_content"] for file in _files_of(data, name)}
         verdicts = [] if contents else [("", [None] * 5, "SIN_ORIGEN")]
         for content in contents:
             digest = hashlib.sha256(content).hexdigest()
@@ -115,7 +119,8 @@ def test_files_are_reconciled_with_the_stored_rows(data):
             figures = [lines, stored[digest], broken[name, digest], lines - found, 0]
             verdicts.append((digest, figures, status))
         expected += [
-            dict(zip(counts, figures, strict=True), source_name=name, file_hash=digest, status=status)
+            dict(zip(counts, figures, strict=True))
+            | {"source_name": name, "file_hash": digest, "status": status}
             for digest, figures, status in verdicts
         ]
     data.assert_result(ingest.reconcile_sources, expected)
@@ -166,9 +171,8 @@ def test_the_inventory_describes_every_file(data):
 
 
 def _rail_records(data):
-    for file in data.tables["source_files"]:
-        lines = by_hand.text_lines(file["file_content"]) if file["source_name"] == "rail_trips" else []
-        for line in lines:
+    for file in _files_of(data, "rail_trips"):
+        for line in by_hand.text_lines(file["file_content"]):
             try:
                 record = by_hand.strict_json(line)
             except ValueError:

@@ -29,7 +29,8 @@ QUERIES = [
 
 
 def _warehouse_sizes(folder: str) -> dict[str, int]:
-    sizes = {name: run_sql(folder, name).num_rows for name in WAREHOUSE_TABLES if name in sql.names()}
+    stated = set(WAREHOUSE_TABLES) & set(sql.names())
+    sizes = {name: run_sql(folder, name).num_rows for name in stated}
     balance = {row["source_name"]: row for row in run_sql(folder, "reconcile_layers").to_pylist()}
     return sizes | {
         **{f"accepted_{feed.name}": balance[feed.name]["accepted_rows"] for feed in EVENT_FEEDS},
@@ -75,7 +76,8 @@ def test_a_second_run_changes_nothing(data, sizes_after_load):
 
 def test_only_the_checks_that_depend_on_the_data_find_anything(data):
     history, events = data.sql("registry_history"), data.sql("unified_events")
-    odd_hours = {(e["operator_code"], e["event_hour"]) for e in events if not 4 <= e["event_hour"] <= 22}
+    hours = {(event["operator_code"], event["event_hour"]) for event in events}
+    odd_hours = [hour for _, hour in hours if not 4 <= hour <= 22]
     expected = {
         "version_order": sum(v["valid_to_seq"] == v["valid_from_seq"] for v in history),
         "service_hours": len(odd_hours),
