@@ -118,6 +118,7 @@ def domain_values(tables: Tables, names: Sequence[str], most_values: int = 20) -
     """All values, null included, of the columns that have at most ``most_values`` of them."""
     all_cells = cells(tables, names)
     # A sketch with a wide margin rules out ids and times, so their values are never shuffled.
+    # The result has at most one row per column.
     candidates = (
         all_cells.groupBy(*_COLUMN)
         .agg(F.approx_count_distinct("value").alias("estimate"))
@@ -139,6 +140,16 @@ def semantic_column_probe(tables: Tables, names: Sequence[str]) -> DataFrame:
     ``zone`` if it is a numbered zone or a place name. ``detail_count`` counts the fitting times
     with a clock, the amounts with decimals, and the numbered zones.
     """
+    role_cells = _cells_by_role(tables, names)
+    medians = (
+        role_cells.where("role = 'money'")
+        .groupBy(*_COLUMN, "role")
+        .agg(F.percentile_approx(parsing.readable_double("value"), 0.5).alias("median_amount"))
+    )
+    return _fit_to_role(role_cells).join(medians, [*_COLUMN, "role"], "left")
+
+
+def _cells_by_role(tables: Tables, names: Sequence[str]) -> DataFrame:
     by_role = []
     for name in names:
         table = tables[name]
@@ -146,11 +157,14 @@ def semantic_column_probe(tables: Tables, names: Sequence[str]) -> DataFrame:
             columns = [c for c in data_columns(table) if re.search(pattern, c, re.IGNORECASE)]
             if columns:
                 by_role.append(_cells_of(name, table, columns).withColumn("role", F.lit(role)))
+    return union_all(by_role)
+
 
+def _fit_to_role(role_cells: DataFrame) -> DataFrame:
     role, text = F.col("role"), F.trim("value")
     timestamp = parsing.readable_timestamp("value", suffix="Z?")
     day = parsing.readable_slashed_date("value").cast("timestamp_ntz")
-    values = _value_counts(union_all(by_role), "role").withColumns(
+    values = _value_counts(role_cells, "role").withColumns(
         {
             "moment": F.when(role == "time", F.coalesce(timestamp, day)),
             "number": F.when(role == "money", parsing.readable_double("value")),
@@ -180,7 +194,6 @@ def semantic_column_probe(tables: Tables, names: Sequence[str]) -> DataFrame:
             earliest="min(moment)",
             latest="max(moment)",
             min_amount="min(number)",
-            mean_amount="try_divide(sum(number * n), sum(n) FILTER (WHERE number IS NOT NULL))",
             max_amount="max(number)",
         )
     )
