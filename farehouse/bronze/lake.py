@@ -119,10 +119,11 @@ class Lake:
         """The folders that no table of the lake uses any more."""
         return [folder for table in self._tables.values() for folder in table.retired_folders()]
 
-    def register_views(self) -> None:
-        """Make each Bronze table and log available to ``spark.sql`` under its name."""
+    def register_views(self, prefix: str = "") -> None:
+        """Make each Bronze table and log, as it is now, available to ``spark.sql`` by name."""
         for name, table in self._tables.items():
-            table.read().createOrReplaceTempView(name)
+            if table.exists():
+                table.read().createOrReplaceTempView(prefix + name)
 
     def import_tables(self, tables: Tables, names: Iterable[str]) -> None:
         """Start Bronze tables, or the log, with rows that were loaded elsewhere; once per table."""

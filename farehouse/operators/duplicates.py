@@ -18,9 +18,9 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     first = F.min(F.struct(*order, *others)).alias("_first")
-    # The aggregate sorts by key, which is fastest with a number in front and the rest in one piece.
-    groups = rows.groupBy(F.xxhash64(*keys), F.struct(*keys).alias("_key"))
-    return groups.agg(first).select("_key.*", "_first.*")
+    # The aggregate sorts by key, which is fastest if all but the leading key move in one piece.
+    groups = rows.groupBy(keys[0], F.struct(*keys[1:]).alias("_rest"))
+    return groups.agg(first).select(keys[0], "_rest.*", "_first.*")
 
 
 def flag_repeats(

@@ -17,8 +17,9 @@ from farehouse.functions.columns import named, total, total_money
 from farehouse.functions.times import month_start
 from farehouse.gold.aggregates import DEMAND_GRAIN
 from farehouse.operators import rules
+from farehouse.operators.duplicates import first_rows
 from farehouse.operators.frames import union_all
-from farehouse.session import together
+from farehouse.session import in_parallel, together
 from farehouse.settings import PEAK_FACTOR, Settings
 from farehouse.silver import registry
 from farehouse.silver.events import is_transfer
@@ -31,6 +32,7 @@ from farehouse.storage.keyed import KeyedTable
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Batch, Table
 
+_RECORD = ("record_high", "record_low")
 _DEMAND = (
     "event_date date, event_hour int, operator_code string, zone_id bigint, is_transfer boolean, "
     "boardings bigint, amount decimal(20,2)"
@@ -48,9 +50,8 @@ def load_months(tables: Iterable[DataFrame]) -> list[date]:
 
 
 def loaded_in(table: DataFrame, month: date) -> DataFrame:
-    """The rows that were loaded in a month, as a range that Parquet can skip by."""
-    first, following = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-    return table.where((F.col("_ingested_at") >= first) & (F.col("_ingested_at") < following))
+    """The rows that were loaded in a month."""
+    return table.where(month_start("_ingested_at") == month)
 
 
 def store_backfill(
@@ -110,7 +111,7 @@ class HistoryStore:
 
         cards = accepted.select("card").distinct()
         replayed = self._changes.read(buckets).join(cards, "card", "left_semi")
-        versions = registry.history(replayed, self._zones)
+        versions = registry.history(materialize(replayed), self._zones)
         self._history.create(like=versions)
         untouched = self._history.read(buckets).join(cards, "card", "left_anti")
         self._history.replace_buckets(buckets, union_all([untouched, versions]), batch)
@@ -120,15 +121,15 @@ class DemandStore:
     """The demand aggregate, merged load by load, with a record of the days that each load changed.
 
     The first copy of a record decides whether and where it counts, and a later load may bring an
-    earlier copy. So a ledger keeps every copy that ever took the lead, with the one it displaced,
-    and the aggregate moves by the difference.
+    earlier copy. So a narrow ledger keeps each load's first copies. A load adds all of its own, and
+    for the few records that came before, takes back whichever copy loses.
     """
 
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame, settings: Settings):
         self._spark = spark
         self._stations = stations
         self._settings = settings
-        self._leads = Table(spark, f"{root}/leading_copies", partition_by="load_month")
+        self._ledger = Table(spark, f"{root}/first_copies", partition_by="load_month")
         self.demand = Table(spark, f"{root}/demand", _DEMAND, partition_by="event_date")
         self.restatements = Table(spark, f"{root}/restatements", _RESTATEMENTS)
 
@@ -138,26 +139,22 @@ class DemandStore:
 
     def merge_by_month(self, raw_feeds: Mapping[str, DataFrame]) -> None:
         """Merge the event feeds one load month at a time, oldest first."""
-        for month in load_months(raw_feeds.values()):
-            self.merge(month, {name: loaded_in(rows, month) for name, rows in raw_feeds.items()})
+        loads = {
+            month: {name: loaded_in(rows, month) for name, rows in raw_feeds.items()}
+            for month in load_months(raw_feeds.values())
+        }
+        # A load's ledger entries do not depend on the other loads; only merging them takes turns.
+        in_parallel(self._spark, lambda month: self._enter_in_ledger(month, loads[month]), loads)
+        for month, load in loads.items():
+            self.merge(month, load)
 
     def merge(self, month: date, raw_feeds: Mapping[str, DataFrame]) -> None:
         """Merge one month's load of the event feeds, rewriting only the dates that it changes."""
         batch = Batch(str(month))
         if self.demand.holds(batch):
             return
-        takeovers = self._takeovers(self._copies(raw_feeds))
-        self._leads.append(takeovers.withColumn("load_month", F.lit(month)), batch, rebalance=False)
-
-        difference = materialize(
-            self._leads.read([month])
-            .selectExpr("stack(2, 1, counted, -1, displaced) AS (sign, cell)")
-            .where("cell IS NOT NULL")
-            .select("sign", "cell.*")
-            .groupBy(*DEMAND_GRAIN)
-            .agg(*named(boardings="sum(sign)", amount=total_money("sign * amount")))
-            .where("boardings != 0 OR amount != 0")
-        )
+        self._enter_in_ledger(month, raw_feeds)
+        difference = materialize(self._difference(month))
         dates = [row.event_date for row in difference.select("event_date").distinct().collect()]
         cells = union_all([self.demand.read(dates).withColumn("is_old", F.lit(True)), difference])
         after = (
@@ -172,19 +169,24 @@ class DemandStore:
         )
         self.demand.commit(restated, replacing=self.demand.current(dates), batch=batch)
 
+    def _enter_in_ledger(self, month: date, raw_feeds: Mapping[str, DataFrame]) -> None:
+        batch = Batch(str(month))
+        if not self._ledger.holds(batch):
+            firsts = first_rows(self._copies(raw_feeds), _RECORD, SOURCE_ORDER)
+            entries = firsts.withColumn("load_month", F.lit(month))
+            self._ledger.append(entries, batch, rebalance=False)
+
     def _copies(self, raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
         """Each row as a copy of a record; ``counted`` is its cell if it passes the rules."""
 
         def of_feed(name: str) -> DataFrame:
             feed = feeds(self._settings)[name]
-            identity = F.to_json(F.array("operator_code", *feed.identity))
+            # Two hashes with different seeds make a 128-bit name for the record.
+            parts = ", ".join(f"isnull({text}), {text}" for text in feed.identity)
+            record = {half: f"xxhash64('{half}', operator_code, {parts})" for half in _RECORD}
+            is_accepted = rules.breaks_none([*feed.row_rules, *feed.optional_rules])
             typed = typed_rows(raw_feeds[name], feed, self._settings, *SOURCE_ORDER, "_ingested_at")
-            return typed.withColumns(
-                {
-                    "record": F.unhex(F.sha2(identity, 256)),
-                    "is_accepted": rules.breaks_none([*feed.row_rules, *feed.optional_rules]),
-                }
-            )
+            return typed.select("*", *named(**record, is_accepted=is_accepted))
 
         cell = named(
             event_date="date(ts_local)",
@@ -196,23 +198,41 @@ class DemandStore:
         )
         copies = union_all(map(of_feed, raw_feeds))
         return with_zone(copies, self._stations, "station_id", "zone_id").select(
-            "record",
-            F.struct(*SOURCE_ORDER).alias("position"),
-            F.when(F.col("is_accepted"), F.struct(*cell)).alias("counted"),
+            *_RECORD, *SOURCE_ORDER, F.when(F.col("is_accepted"), F.struct(*cell)).alias("counted")
         )
 
-    def _takeovers(self, copies: DataFrame) -> DataFrame:
-        """The new copies that precede all others of their record, and the cell they displace."""
-        rivals = [copies.withColumn("is_new", F.lit(True))]
-        if self._leads.partitions():
-            rivals.append(self._leads.read().select(*copies.columns))
-        first = "min(struct(position, counted)) FILTER (WHERE is_new IS {})"
+    def _difference(self, month: date) -> DataFrame:
+        """By how much a load in the ledger moves each cell of the aggregate."""
+        new = self._ledger.read([month])
+        moves = [new.selectExpr("1 AS sign", "counted")]
+        if self.merged_loads():
+            losers = self._losers(self._ledger.read(self.merged_loads()), new)
+            moves.append(losers.selectExpr("-1 AS sign", "counted"))
+        return (
+            union_all(moves)
+            .where("counted IS NOT NULL")
+            .select("sign", "counted.*")
+            .groupBy(*DEMAND_GRAIN)
+            .agg(*named(boardings="sum(sign)", amount=total_money("sign * amount")))
+            .where("boardings != 0 OR amount != 0")
+        )
+
+    @staticmethod
+    def _losers(old: DataFrame, new: DataFrame) -> DataFrame:
+        """For each record in both, the later of the new copy and the first old one.
+
+        Of the old loads, only one hash column is shuffled, and then the few rows that it matches.
+        """
+        half = _RECORD[0]
+        contested = materialize(new.select(half).join(old, half, "left_semi"))
+        first = f"min(struct({', '.join(SOURCE_ORDER)}, counted)) FILTER (WHERE is_new IS {{}})"
         return (
-            union_all(rivals)
-            .groupBy("record")
+            union_all([old, new.withColumn("is_new", F.lit(True))])
+            .join(contested, half, "left_semi")
+            .groupBy(*_RECORD)
             .agg(*named(new=first.format("TRUE"), old=first.format("NULL")))
-            .where("old IS NULL OR new.position < old.position")
-            .selectExpr("record", "new.position", "new.counted", "old.counted AS displaced")
+            .where("new IS NOT NULL AND old IS NOT NULL")
+            .selectExpr("greatest(new, old).counted AS counted")
         )
 
     @staticmethod

@@ -6,8 +6,10 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.operators.frames import literal_table
+from farehouse.functions.columns import named
+from farehouse.operators.frames import literal_table, union_all
 from farehouse.plans.models import Recipe, as_is
 from farehouse.plans.views import apply_recipe
 from farehouse.plans.warehouse import Warehouse
@@ -74,3 +76,17 @@ def write_report(
     schema = "section string, status string, row_count bigint, error string"
     summary = literal_table(warehouse.spark, in_parallel(warehouse.spark, write, sections), schema)
     return warehouse.report("planning_sections").replace(summary)
+
+
+def read_report(warehouse: Warehouse) -> DataFrame:
+    """The stored report as one table, with each row of each section as JSON in ``figures``.
+
+    A section that failed, or has no rows, appears once without figures.
+    """
+    summary = warehouse.report("planning_sections").read()
+    stored = [row.section for row in summary.where("status = 'OK'").collect()]
+    parts = [literal_table(warehouse.spark, [], "section string, figures string")]
+    for name in stored:
+        rows = warehouse.report(f"planning/{name}").read()
+        parts.append(rows.select(*named(section=F.lit(name), figures="to_json(struct(*))")))
+    return summary.join(union_all(parts), "section", "left")

@@ -47,7 +47,6 @@ def file_inventory(files: DataFrame) -> DataFrame:
     )
     faults = (
         deliveries.numbered_lines(contents, as_bytes=True)
-        .hint("rebalance")
         .groupBy("file_id")
         .agg(
             *named(
@@ -72,7 +71,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
 def _rail_lines(files: DataFrame) -> DataFrame:
     contents = deliveries.of_sources(files, [RAIL]).select("file_id", "received_at", "file_content")
-    return deliveries.numbered_lines(contents).hint("rebalance")
+    return deliveries.numbered_lines(contents)
 
 
 def json_path_profile(files: DataFrame) -> DataFrame:

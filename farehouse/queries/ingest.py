@@ -38,8 +38,12 @@ def _load(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> tupl
 
 
 def ingest_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batch and change files; one row per file with its status and line counts."""
-    _, report = _load(spark, data_dir, FILE_LOADED)
+    """Load all batch and change files; one row per file with its status and line counts.
+
+    The loaded tables can then be queried as the views ``bronze_<table>``.
+    """
+    lake, report = _load(spark, data_dir, FILE_LOADED)
+    lake.register_views(prefix="bronze_")
     counts = ["lines_read", "rows_written", "rows_malformed"]
     return report.select("file_id", "source_name", "file_hash", "status", *counts)
 

@@ -55,7 +55,12 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance settings on which the session has no opinion of its own."""
-    for key, value in (TUNING | (LOCAL_TUNING if is_local(spark) else CLUSTER_TUNING)).items():
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings = TUNING | LOCAL_TUNING | {"spark.sql.shuffle.partitions": cores}
+    else:
+        settings = TUNING | CLUSTER_TUNING
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -19,8 +19,8 @@ from farehouse.sources import json_records
 from farehouse.sources.specs import SOURCES, Source
 
 _HAS_BOM = "startswith(file_content, X'EFBBBF')"
-# The bytes after the mark, typed as text but not yet checked.
-_RAW_TEXT = f"string(IF({_HAS_BOM}, substring(file_content, 4), file_content))"
+_BODY = f"IF({_HAS_BOM}, substring(file_content, 4), file_content)"
+BLOCK_BYTES = 1 << 20
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,23 +49,28 @@ def by_source(sources: Iterable[Source], value: Callable[[Source], object]) -> C
     return F.coalesce(*[F.when(name == source.name, F.lit(value(source))) for source in sources])
 
 
+def _line_feeds(text: str) -> str:
+    """SQL that counts line feeds by their bytes, so the text need not be valid UTF-8."""
+    return rf"bigint(octet_length({text}) - octet_length(replace({text}, '\n', '')))"
+
+
 def describe(files: DataFrame) -> DataFrame:
     """What can be said of each file without parsing it.
 
     Lines are counted from the bytes, apart from ``numbered_lines``, so that one checks the other.
     """
-    line_feeds = r"octet_length(text) - octet_length(replace(text, '\n', ''))"
+    has_open_line = r"text != '' AND NOT endswith(text, '\n')"
     first_piece = F.make_valid_utf8(F.substring_index("text", "\n", 1))
     has_header = by_source(SOURCES.values(), lambda source: int(source.is_csv))
     return (
-        files.withColumn("text", F.expr(_RAW_TEXT))
+        files.withColumn("text", F.expr(f"string({_BODY})"))
         .select(
             *files.drop("file_content").columns,
             *named(
                 size_bytes="bigint(length(file_content))",
                 file_hash="sha2(file_content, 256)",
                 has_bom=_HAS_BOM,
-                line_count=rf"bigint({line_feeds}) + int(text != '' AND NOT endswith(text, '\n'))",
+                line_count=f"{_line_feeds('text')} + int({has_open_line})",
                 first_line=F.rtrim(first_piece, F.lit("\r")),
             ),
         )
@@ -80,19 +85,60 @@ def has_declared_header(sources: Iterable[Source]) -> Column:
     return ~by_source(sources, lambda source: source.is_csv) | (found == declared)
 
 
-def numbered_lines(files: DataFrame, as_bytes: bool = False) -> DataFrame:
+def _cut_at_line_ends(body: Column, block_bytes: int) -> Column:
+    """The bytes as an array of blocks of about that size, each made of whole lines."""
+    size = F.length(body)
+
+    def next_line_start(offset: Column) -> Column:
+        """Null if one line covers the whole stretch from the offset."""
+        stretch = F.substring(body, offset + 1, block_bytes).cast("string")
+        rest_of_line = F.octet_length(F.substring_index(stretch, "\n", 1))
+        return F.when(offset == 0, 0).when(rest_of_line < block_bytes, offset + rest_of_line + 1)
+
+    offsets = F.sequence(F.lit(0), size, F.lit(block_bytes))
+    starts = F.filter(F.transform(offsets, next_line_start), lambda start: start < size)
+    return F.zip_with(
+        starts,
+        F.slice(starts, 2, F.size(offsets)),
+        lambda start, end: F.substring(body, start + 1, F.coalesce(end, size) - start),
+    )
+
+
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per ``block`` of each file, with the number of ``lines_before`` it."""
+    kept = files.drop("file_content").columns
+    # Every mention of a binary column copies it. As the variable of a lambda, it is read once.
+    blocks = F.transform(F.array(F.expr(_BODY)), lambda body: _cut_at_line_ends(body, block_bytes))
+    line_feeds = f"transform(blocks, block -> {_line_feeds('string(block)')})"
+    return (
+        files.withColumn("blocks", blocks[0])
+        .withColumn("line_feeds", F.expr(line_feeds))
+        .select(*kept, "line_feeds", F.posexplode_outer("blocks").alias("n", "block"))
+        .withColumn("lines_before", F.expr("reduce(slice(line_feeds, 1, n), 0L, (a, b) -> a + b)"))
+        .select(*kept, "block", "lines_before")
+    )
+
+
+def numbered_lines(
+    files: DataFrame, spread: bool = True, as_bytes: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row per ``line``, with its ``line_number`` from 1 and the file's other columns.
 
-    With ``as_bytes``, each byte is read as one Latin-1 character, which keeps invalid bytes intact.
+    Args:
+        spread: shuffle the files in blocks first, so that many tasks share a large one.
+        as_bytes: read each byte as one Latin-1 character, which keeps invalid bytes intact.
     """
-    decoding = "decode(binary({}), 'ISO-8859-1')" if as_bytes else "make_valid_utf8({})"
     kept = files.drop("file_content").columns
+    blocks = _blocks(files, block_bytes)
+    text = "decode(block, 'ISO-8859-1')" if as_bytes else "make_valid_utf8(string(block))"
+    line = named(line_number="lines_before + index + 1", line=F.rtrim("piece", F.lit("\r")))
     return (
-        files.selectExpr(*kept, rf"split({decoding.format(_RAW_TEXT)}, '\n', -1) AS pieces")
-        .selectExpr(*kept, "pieces", "size(pieces) - 1 AS last")
-        .select(*kept, "last", F.posexplode_outer("pieces").alias("index", "piece"))
+        (blocks.hint("rebalance") if spread else blocks)
+        .withColumn("pieces", F.expr(rf"split({text}, '\n', -1)"))
+        .withColumn("last", F.size("pieces") - 1)
+        .select(*kept, "lines_before", "last", F.posexplode_outer("pieces").alias("index", "piece"))
         .where("index < last OR piece != ''")
-        .select(*kept, *named(line_number="index + 1L", line=F.rtrim("piece", F.lit("\r"))))
+        .select(*kept, *line)
     )
 
 

@@ -150,7 +150,15 @@ class Table:
         path = files.fresh_path(self.path, "write_id=w")
         options = _WRITE_OPTIONS[self._format]
         rows.write.save(path, self._format, partitionBy=self.partition_by, **options)
-        return FileSet(self._folders_of_write(path.rpartition("/")[2]), rows.schema)
+        folders = self._folders_of_write(path.rpartition("/")[2])
+        if not folders:
+            files.remove_if_own(self.spark, path)
+        return FileSet(folders, rows.schema)
+
+    def discard(self, uncommitted: FileSet) -> None:
+        """Delete folders that this run wrote and will not commit."""
+        for folder in uncommitted.folders:
+            files.remove_if_own(self.spark, f"{self.path}/{folder}")
 
     def commit(
         self, *added: FileSet, replacing: FileSet | None = None, batch: Batch | None = None

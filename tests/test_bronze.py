@@ -12,6 +12,7 @@ from farehouse.operators.frames import literal_table
 from farehouse.profiling.columns import semantic_column_probe
 from farehouse.sources import deliveries
 from farehouse.sources.specs import BRT, BUS, RAIL, Source
+from tests.support import by_hand
 from tests.support.faults import failing_commit
 from tests.support.tables import feed_rows, frame, records, tuples
 
@@ -40,6 +41,19 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path)
 
 
+@pytest.mark.parametrize("block_bytes", [3, 64, 1000])
+def test_lines_keep_their_text_and_number_wherever_blocks_end(odd, block_bytes):
+    files = [file for file in odd.tables["source_files"] if len(file["file_content"]) < 5000]
+    lines = deliveries.numbered_lines(
+        frame(odd.spark, "source_files", files), block_bytes=block_bytes
+    )
+    assert tuples(lines, "file_id", "line_number", "line") == [
+        (file["file_id"], number, line)
+        for file in files
+        for number, line in enumerate(by_hand.text_lines(file["file_content"]), start=1)
+    ]
+
+
 def test_a_restart_replaces_only_the_uncommitted_rows(spark, lake):
     committed = [payment(), "cut"]
     interrupted = [payment(card="0000000002"), payment(day="?"), "also,cut"]
@@ -65,7 +79,7 @@ def test_a_restart_replaces_only_the_uncommitted_rows(spark, lake):
 def test_a_lost_line_prevents_the_commit(spark, lake, monkeypatch):
     all_lines = deliveries.numbered_lines
     monkeypatch.setattr(
-        deliveries, "numbered_lines", lambda files: all_lines(files).where("line_number < 3")
+        deliveries, "numbered_lines", lambda *given: all_lines(*given).where("line_number < 3")
     )
     with pytest.raises(DataError, match="nothing was committed"):
         load.load_files(lake, delivered(spark, BUS, [payment(), payment()]))

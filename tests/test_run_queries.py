@@ -9,11 +9,12 @@ import pytest
 
 from farehouse.bronze.lake import BRONZE_TABLES
 from farehouse.plans.build import PUBLIC_TABLES, WAREHOUSE_TABLES
+from farehouse.plans.recommendation import SECTIONS
 from farehouse.queries import runs, silver, sql
 from farehouse.queries.common import REPLAY_LOAD_TIME
 from farehouse.sources.specs import EVENT_FEEDS, FEEDS
 from tests.support import by_hand
-from tests.support.tables import run_sql, write_folder
+from tests.support.tables import assert_same_rows, run_sql, write_folder
 
 QUERIES = [
     runs.idempotence_evidence,
@@ -108,11 +109,17 @@ def test_raw_keys_are_found_only_in_restricted_tables(data, sizes):
     assert all(scan["passed"] for scan in scans)
 
 
-def test_every_section_of_the_report_is_stored(data):
-    for section in data.rows(runs.recommendation_report):
-        assert (section["status"], section["error"]) == ("OK", None)
-        if section["section"] in sql.names():
-            assert section["row_count"] == len(data.sql(section["section"]))
+def test_the_report_holds_the_figures_of_every_section(data):
+    rows = data.rows(runs.recommendation_report)
+    assert {(row["status"], row["error"]) for row in rows} == {("OK", None)}
+    sizes = Counter(row["section"] for row in rows)
+    assert sizes.keys() == SECTIONS.keys()
+    for section in sizes.keys() & sql.names():
+        assert sizes[section] == len(data.sql(section))
+    for section in ("zone_pareto", "rail_case_summary", "identity_placebo_test"):
+        expected = data.sql(section)
+        figures = [json.loads(row["figures"]) for row in rows if row["section"] == section]
+        assert_same_rows([dict.fromkeys(expected[0]) | row for row in figures], expected)
 
 
 def test_quarantine_keeps_each_rejected_row_whole(data):
