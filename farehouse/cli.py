@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.bronze import audit, upkeep
 from farehouse.bronze.lake import BRONZE_TABLES, DATA_TABLES, INGEST_LOG, SET_ASIDE, Lake, Run
-from farehouse.bronze.load import FAILED, load_files
+from farehouse.bronze.load import load_files
 from farehouse.bronze.publish import publish_files
+from farehouse.bronze.triage import FAILED
 from farehouse.errors import DataError, FarehouseError
 from farehouse.governance.integrity import IS_FAILED_ERROR
 from farehouse.governance.privacy import raw_key_scan

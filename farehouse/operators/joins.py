@@ -13,15 +13,25 @@ BROADCAST_BYTES = 8 << 20
 _MOST_FILES_TO_MEASURE = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of any size that has one row per key, even if one key dominates ``rows``.
+def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join of any size that stays parallel if one key dominates ``rows``.
 
     Adaptive execution splits a hot key's partition, but only if both sides come straight from a
     shuffle. Packing the key ensures that, also for a table that an aggregate has just partitioned.
     """
     packed = F.struct(*keys)
     matchable = table.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(matchable, "_key", "left").drop("_key")
+    return rows.withColumn("_key", packed).join(matchable, "_key", how).drop("_key")
+
+
+def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return _splittable_join(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has one row per key; null where it has none."""
+    return _splittable_join(rows, table, keys, "left")
 
 
 def lookup_dimension(

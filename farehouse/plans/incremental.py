@@ -19,6 +19,7 @@ from farehouse.gold.aggregates import DEMAND_GRAIN
 from farehouse.operators import rules
 from farehouse.operators.duplicates import first_rows
 from farehouse.operators.frames import union_all
+from farehouse.operators.joins import having_key
 from farehouse.session import in_parallel, together
 from farehouse.settings import PEAK_FACTOR, Settings
 from farehouse.silver import registry
@@ -28,9 +29,9 @@ from farehouse.silver.quality import quarantine
 from farehouse.silver.staging import stage_registry_log, typed_rows
 from farehouse.silver.stations import with_zone
 from farehouse.sources.specs import REGISTRY, SOURCE_ORDER
-from farehouse.storage.keyed import KeyedTable
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Batch, Table
+from farehouse.storage.upserts import UpsertTable
 
 _RECORD = ("record_high", "record_low")
 _DEMAND = (
@@ -74,13 +75,13 @@ class HistoryStore:
         self._spark = spark
         self._zones = zones
         self._settings = settings
-        self._changes = KeyedTable(spark, f"{root}/changes", "card")
-        self._history = KeyedTable(spark, f"{root}/history", "card")
+        self._changes = Table(spark, f"{root}/changes")
+        self._history = UpsertTable(spark, f"{root}/history", resolve=self._newest_replay)
         self.quarantine = Table(spark, f"{root}/quarantine")
 
     def read(self) -> DataFrame:
         """The history over all loads merged so far."""
-        return self._history.read()
+        return self._history.read().drop("merge_no")
 
     def merged_loads(self) -> list[str]:
         """The names of the loads that are completely merged."""
@@ -102,19 +103,21 @@ class HistoryStore:
         staged = stage_registry_log(raw_changes, self._settings)
         accepted = rules.accepted(staged).drop("reject_rules", "warn_rules", "original_row")
         rejected = quarantine({REGISTRY.name: staged}, self._settings)
-        buckets, _, _ = together(
+        together(
             self._spark,
-            lambda: self._history.buckets_of(accepted),
             lambda: self._changes.append(accepted, batch),
             lambda: self.quarantine.append(rejected, batch),
         )
+        replayed = materialize(having_key(self._changes.read(), accepted.select("card")))
+        versions = registry.history(replayed, self._zones)
+        merge_no = F.lit(len(self.merged_loads()))
+        self._history.upsert(versions.withColumn("merge_no", merge_no), batch)
 
-        cards = accepted.select("card").distinct()
-        replayed = self._changes.read(buckets).join(cards, "card", "left_semi")
-        versions = registry.history(materialize(replayed), self._zones)
-        self._history.create(like=versions)
-        untouched = self._history.read(buckets).join(cards, "card", "left_anti")
-        self._history.replace_buckets(buckets, union_all([untouched, versions]), batch)
+    @staticmethod
+    def _newest_replay(versions: DataFrame) -> DataFrame:
+        """Of each card, the versions from the last load that changed it."""
+        newest = versions.groupBy("card").agg(F.max("merge_no").alias("merge_no"))
+        return having_key(versions, newest)
 
 
 class DemandStore:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.bronze import audit, load, upkeep
 from farehouse.bronze.lake import Lake, Run, with_source_name
 from farehouse.bronze.publish import publish_files
+from farehouse.bronze.triage import OK
 from farehouse.functions.columns import named
 from farehouse.operators.joins import lookup
 from farehouse.queries.common import scratch_lake, scratch_warehouse
@@ -82,7 +83,7 @@ def ingest_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_station_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new catalog snapshots in one shape, marking each operator's latest."""
     lake, report = _load(spark, data_dir, CATALOGS)
-    loaded = report.where(F.col("status") == load.OK)
+    loaded = report.where(F.col("status") == OK)
     newest = loaded.groupBy("source_name").agg(F.max("received_at").alias("newest"))
     snapshots = with_source_name("station_catalog", lake.table("station_catalog").read())
     return lookup(snapshots, newest, ["source_name"]).select(

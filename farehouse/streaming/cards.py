@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farehouse.operators import rules
 from farehouse.session import together
@@ -12,66 +11,42 @@ from farehouse.silver import registry
 from farehouse.silver.quality import quarantine
 from farehouse.silver.staging import stage_registry_log
 from farehouse.sources.specs import REGISTRY
-from farehouse.storage import files
 from farehouse.storage.scratch import cached
 from farehouse.storage.table import Batch, Table
+from farehouse.storage.upserts import UpsertTable
 from farehouse.streaming.job import StreamJob
 
-_SETTLED, _RECENT = "settled", "recent"
-_MOST_RECENT_SHARE = 0.2
-_MOST_RECENT_WRITES = 32
-
 
 class CardStates:
     """The state of each card, and the changes that were rejected.
 
     Every stored value remembers the position of the change that set it. A late change therefore
     never overrides a newer one, and the order of arrival does not matter.
-
-    That also spares a small batch the rewrite of all cards. Its upserts are stored as recent rows,
-    which readers merge with the settled ones, and are folded in when they reach a fifth of those.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
         self._spark = spark
         self._root = root
         self._settings = settings
-        self.cards = Table(spark, f"{root}/cards", partition_by="tier")
+        self._cards = UpsertTable(spark, f"{root}/cards", resolve=registry.merge_stamps)
         self.quarantine = Table(spark, f"{root}/quarantine")
 
     def read(self) -> DataFrame:
         """One row per card as it stands now, deleted ones included."""
-        return registry.card_states(self._merged([_SETTLED, _RECENT]))
+        return registry.card_states(self._cards.read())
 
     def job(self, raw_changes: DataFrame) -> StreamJob:
         """The job over a stream of raw changes."""
         staged = stage_registry_log(raw_changes, self._settings)
-        self.cards.create(registry.stamp_changes(staged).schema)
+        self._cards.table.create(registry.stamp_changes(staged).schema)
         return StreamJob(staged, self._store, f"{self._root}/progress")
 
     def _store(self, staged: DataFrame, batch: Batch) -> None:
         with cached(staged):
             rejected = quarantine({REGISTRY.name: staged}, self._settings)
             upserts = registry.merge_stamps(registry.stamp_changes(rules.accepted(staged)))
-            recent = upserts.withColumn("tier", F.lit(_RECENT))
             together(
                 self._spark,
                 lambda: self.quarantine.append(rejected, batch),
-                lambda: self.cards.append(recent, batch, rebalance=False),
+                lambda: self._cards.upsert(upserts, batch),
             )
-        if self._bytes(_RECENT) > _MOST_RECENT_SHARE * self._bytes(_SETTLED):
-            self._fold([_SETTLED, _RECENT], into=_SETTLED)
-        elif len(self.cards.folders([_RECENT])) > _MOST_RECENT_WRITES:
-            self._fold([_RECENT], into=_RECENT)
-
-    def _merged(self, tiers: list[str]) -> DataFrame:
-        return registry.merge_stamps(self.cards.read(tiers).drop("tier"))
-
-    def _bytes(self, tier: str) -> int:
-        return sum(files.size_of_folder(self._spark, path) for path in self.cards.folders([tier]))
-
-    def _fold(self, tiers: list[str], into: str) -> None:
-        self.cards.sweep()
-        folded = self._merged(tiers).withColumn("tier", F.lit(into))
-        written = self.cards.write_files(folded, rebalance=False)
-        self.cards.commit(written, replacing=self.cards.current(tiers))

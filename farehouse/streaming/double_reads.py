@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import named
 from farehouse.functions.times import seconds_between
 from farehouse.operators.frames import union_all
+from farehouse.operators.joins import having_key
 from farehouse.operators.ordered import OrderedGroups, previous
 from farehouse.settings import Settings
 from farehouse.silver.feeds import BRT
@@ -28,7 +29,7 @@ class DoubleReads:
     """All distinct reads and the flagged ones, both stored by day.
 
     A late read can fall between two earlier ones, and so add, alter or withdraw a flag. Each batch
-    therefore judges its own cards and stations anew, on just the days that it touches.
+    therefore flags its own cards and stations anew, on just the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
@@ -53,9 +54,9 @@ class DoubleReads:
             return
         with cached(reads.distinct()) as arrived:
             self._reads.append(arrived, batch)
-            self._judge(arrived, batch)
+            self._update_flags(arrived, batch)
 
-    def _judge(self, arrived: DataFrame, batch: Batch) -> None:
+    def _update_flags(self, arrived: DataFrame, batch: Batch) -> None:
         seconds = self._settings.double_read_seconds
         reach = f"INTERVAL {seconds} SECONDS"
         # A read can affect the day after it, and a day's flags can depend on the day before.
@@ -67,9 +68,9 @@ class DoubleReads:
         )
         days = [span.day for span in spans]
         nearby = self._reads.read({day for span in spans for day in span.seen})
-        touched = arrived.select(*_TURNSTILE).distinct()
+        touched = arrived.select(*_TURNSTILE)
         compared = OrderedGroups(nearby, _TURNSTILE, ["ts_local", "event_id"]).annotate(
-            nearby.join(touched, _TURNSTILE, "left_semi").distinct(),
+            having_key(nearby, touched).distinct(),
             before=previous("event_id", "ts_local"),
         )
         gap = seconds_between("before.ts_local", "ts_local")

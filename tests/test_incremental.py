@@ -11,6 +11,7 @@ from farehouse.plans.incremental import DemandStore, HistoryStore, store_backfil
 from farehouse.queries.common import views_over
 from farehouse.settings import Settings
 from farehouse.sources.specs import BRT, REGISTRY
+from farehouse.storage import upserts
 from farehouse.storage.scratch import materialize
 from tests.support.faults import failing_commit
 from tests.support.tables import feed_rows, frame, tuples
@@ -18,7 +19,10 @@ from tests.support.tables import feed_rows, frame, tuples
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
 
 
-def test_a_late_change_wakes_one_that_had_altered_nothing(spark, tmp_path):
+@pytest.mark.parametrize("recent_share", [0, 100])
+def test_a_late_change_wakes_an_idle_one(spark, tmp_path, recent_share, monkeypatch):
+    monkeypatch.setattr(upserts, "_MOST_RECENT_SHARE", recent_share)
+
     def changes(file_hash, *steps):
         rows = [(seq, None, "UPDATE", "TC-00000001", profile, None, None) for seq, profile in steps]
         return frame(spark, REGISTRY.name, feed_rows(REGISTRY.name, *rows, file_hash=file_hash))

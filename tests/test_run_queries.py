@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -109,6 +110,20 @@ def test_raw_keys_are_found_only_in_restricted_tables(data, sizes):
     assert all(scan["passed"] for scan in scans)
 
 
+def test_the_scan_counts_every_cell_that_looks_like_a_key(data):
+    looks_like_key = re.compile(r"TC-\d{8}|\d{10}|MR\d{7}|[0-9a-f]{12}", re.ASCII).fullmatch
+    scans = {scan["table_name"]: scan for scan in data.rows(runs.raw_key_scan)}
+    for feed in FEEDS:
+        hits = Counter(
+            column
+            for row in data.tables[feed.name]
+            for column, value in row.items()
+            if column != feed.key_column and isinstance(value, str) and looks_like_key(value)
+        )
+        assert scans[feed.name]["matching_columns"] == ",".join(sorted(hits))
+        assert scans[feed.name]["matching_values"] == hits.total()
+
+
 def test_the_report_holds_the_figures_of_every_section(data):
     rows = data.rows(runs.recommendation_report)
     assert {(row["status"], row["error"]) for row in rows} == {("OK", None)}
