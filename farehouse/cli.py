@@ -9,7 +9,6 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import fields
 from datetime import date
 
@@ -36,7 +35,7 @@ from farehouse.sources.deliveries import read_landing_folder
 from farehouse.sources.specs import FILE_LOADED, SOURCES, STREAMED, Source
 from farehouse.sources.tables import SCHEMAS, TableFolder, read_all
 from farehouse.streaming import consumer
-from farehouse.streaming.job import BATCH_SECONDS
+from farehouse.streaming.job import BATCH_SECONDS, run_until_signalled
 from farehouse.streaming.replay import folder_stream
 
 Command = Callable[[SparkSession, Namespace], bool]
@@ -163,11 +162,7 @@ def _consume(spark: SparkSession, args: Namespace) -> bool:
     consumers = [consume(source) for source in _sources(args)]
     jobs = [reader.job(stream) for reader, stream in consumers]
     if args.continuous:
-        running = [job.start(args.interval) for job in jobs]
-        with suppress(KeyboardInterrupt):
-            spark.streams.awaitAnyTermination()
-        for job, query in zip(jobs, running, strict=True):
-            job.stop(query)
+        run_until_signalled(jobs, args.interval)
     else:
         in_parallel(spark, lambda job: job.drain(), jobs)
     for reader, _ in consumers:
@@ -245,6 +240,13 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     return _show(outcome.checks, IS_FAILED_ERROR)
 
 
+@_command("catalogs", _LAKE, _WAREHOUSE, _settings_options)
+def _catalogs(spark: SparkSession, args: Namespace) -> bool:
+    """Store the rider keys of the operators that have no registry."""
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    return _show(building.build_key_catalogs(lake, warehouse, _settings(args)))
+
+
 @_command("check", _LAKE, _WAREHOUSE)
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the integrity checks on a built warehouse."""

@@ -27,7 +27,7 @@ BOARDING_COLUMNS = (
     "is_transfer",
 )
 _GRAIN = ("person_id", "cutoff_date")
-_WINDOW_DAYS = (7, 30, 90)
+_TRIP_WINDOWS = {"trips_7d": 7, "trips_30d": 30, "trips_90d": 90}
 
 
 def rider_features(
@@ -69,19 +69,17 @@ def _features(events: DataFrame, hours: DataFrame) -> DataFrame:
         .where("days_back >= 0")
     )
     habits = {
-        **{f"trips_{n}d": f"count_if(is_trip AND days_back < {n})" for n in _WINDOW_DAYS},
-        "trips_total": "count_if(is_trip)",
-        "active_days": "count(DISTINCT event_date)",
-        "n_modes": " + ".join(f"int(any(operator_code = '{code}'))" for code in OPERATORS),
-        "days_since_last": "min(days_back)",
+        **{name: name for name in (*_TRIP_WINDOWS, "trips_total", "active_days")},
+        "n_modes": " + ".join(f"int(rides_{code} > 0)" for code in OPERATORS),
+        "days_since_last": "days_since_last",
         "top_mode": _top_mode(),
     }
     spending = {
-        "peak_share": ratio("count_if(is_trip AND is_peak)", "count_if(is_trip)"),
-        "total_spend": total_money(),
-        "spend_per_trip": ratio("sum(amount)", "count_if(is_trip)"),
+        "peak_share": ratio("peak_trips", "trips_total"),
+        "total_spend": "total_spend",
+        "spend_per_trip": ratio("total_spend", "trips_total"),
     }
-    persons = seen.groupBy(*_GRAIN).agg(*named(**habits, **spending))
+    persons = _totals(seen).select(*_GRAIN, *named(**habits, **spending))
     if "zone_id" not in events.columns:
         return persons
     return persons.join(_top_zones(seen), list(_GRAIN), "left").select(
@@ -89,13 +87,37 @@ def _features(events: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def _top_mode() -> Column:
-    """Aggregate: the operator with most trips, the lowest code among equals; null without trips."""
-    candidates = ", ".join(
-        f"named_struct('fewer', -count_if(is_trip AND operator_code = '{code}'), 'code', '{code}')"
-        for code in OPERATORS
+def _totals(seen: DataFrame) -> DataFrame:
+    """Each person's counts. Active days are noted as bits, so 64 days are shuffled as one row."""
+    counted = {
+        **{name: f"is_trip AND days_back < {days}" for name, days in _TRIP_WINDOWS.items()},
+        **{f"rides_{code}": f"operator_code = '{code}'" for code in OPERATORS},
+        **{f"trips_{code}": f"is_trip AND operator_code = '{code}'" for code in OPERATORS},
+        "trips_total": "is_trip",
+        "peak_trips": "is_trip AND is_peak",
+    }
+    stretches = seen.groupBy(*_GRAIN, F.expr("days_back DIV 64")).agg(
+        *named(**{name: f"count_if({condition})" for name, condition in counted.items()}),
+        *named(
+            days="bit_or(shiftleft(1L, days_back % 64))",
+            latest="min(days_back)",
+            amount="sum(amount)",
+        ),
+    )
+    return stretches.groupBy(*_GRAIN).agg(
+        *[F.sum(name).alias(name) for name in counted],
+        *named(
+            active_days="sum(bit_count(days))",
+            days_since_last="min(latest)",
+            total_spend=total_money(),
+        ),
     )
-    return F.expr(f"IF(any(is_trip), least({candidates}).code, NULL)")
+
+
+def _top_mode() -> Column:
+    """The operator with most trips, the lowest code among equals; null without trips."""
+    candidates = ", ".join(f"(-trips_{code} AS fewer, '{code}' AS code)" for code in OPERATORS)
+    return F.expr(f"IF(trips_total > 0, least({candidates}).code, NULL)")
 
 
 def _top_zones(seen: DataFrame) -> DataFrame:

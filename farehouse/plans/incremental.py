@@ -1,7 +1,8 @@
 """Tables that are kept current load by load instead of being rebuilt.
 
 A store remembers the loads that it has merged. Merging one again, or resuming after a stop in the
-middle of one, leaves the same rows as one undisturbed merge.
+middle of one, leaves the same rows as one undisturbed merge. Rows that join a load after it was
+merged are not seen, so merge a month only once it is over.
 """
 
 from __future__ import annotations

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.governance import integrity
-from farehouse.operators.frames import union_all
-from farehouse.plans.build import build_tables
+from farehouse.plans.build import build_key_catalogs, build_tables
 from farehouse.plans.incremental import HistoryStore
 from farehouse.plans.models import ACCEPTED_EVENTS, ACCEPTED_FEEDS
 from farehouse.queries.common import scratch_warehouse, stored, views_over
-from farehouse.session import in_parallel, together
+from farehouse.session import together
 from farehouse.settings import Settings
 from farehouse.silver import identity, quality, registry, stations
-from farehouse.sources.specs import BUS, CABLE, RAIL, Source
 from farehouse.sources.tables import TableFolder
 from farehouse.storage.scratch import materialize, scratch_folder
 
@@ -131,15 +129,7 @@ def unmapped_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_key_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the key catalogs of the operators without a registry, and count their riders."""
-    views, warehouse = views_over(spark, data_dir), scratch_warehouse(spark)
-
-    def catalog_counts(feed: Source) -> DataFrame:
-        keys = identity.key_catalog(views[feed.name], feed.key_column)
-        catalog = warehouse.key_catalog(feed.operator_code).replace(keys)
-        accepted = views[ACCEPTED_FEEDS[feed.name]]
-        return identity.key_catalog_counts(feed.operator_code, catalog, accepted)
-
-    return union_all(in_parallel(spark, catalog_counts, [BUS, CABLE, RAIL]))
+    return build_key_catalogs(TableFolder(spark, data_dir), scratch_warehouse(spark), Settings())
 
 
 def rider_identity(spark: SparkSession, data_dir: str) -> DataFrame:

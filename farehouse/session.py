@@ -31,7 +31,7 @@ CLUSTER_TUNING = {
 }
 LOCAL_TUNING = {
     # Fare rows compress so well that merging shuffle partitions by their bytes leaves cores idle.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     # A local disk lists a table's day folders faster than a listing job starts.

@@ -41,6 +41,7 @@ def stack_feeds(by_feed: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 def quarantine(staged: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
     """The rejected rows of all feeds, with their reasons and the whole original row as JSON."""
     rows = stack_feeds(staged, *ORIGIN, "reject_rules", "original_row", "_ingested_at")
+    # A few dozen rows, all listed in the code.
     catalog = rule_catalog(rows.sparkSession, settings).withColumnRenamed("rule_name", "main_rule")
     return (
         rules.rejected(rows)

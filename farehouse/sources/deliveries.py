@@ -24,7 +24,10 @@ BLOCK_BYTES = 1 << 20
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``<folder>/<source name>/`` as deliveries, received when last modified."""
+    """The files in ``<folder>/<source name>/`` as deliveries, received when last modified.
+
+    Spark passes over files of zero bytes, so these are neither loaded nor logged.
+    """
     found = spark.read.load(str(folder), "binaryFile", recursiveFileLookup="true")
     since_epoch = "make_dt_interval(0, 0, 0, unix_seconds(modificationTime))"
     return found.select(

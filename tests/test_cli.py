@@ -1,5 +1,6 @@
 """The command line, from a landing folder to the exports. All files are made up."""
 
+import signal
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -9,6 +10,7 @@ from farehouse.bronze.lake import INGEST_LOG, Lake
 from farehouse.cli import main
 from farehouse.plans.warehouse import Warehouse
 from farehouse.sources.specs import BRT, BUS, SOURCES
+from farehouse.streaming.consumer import Consumer
 from tests.support.tables import tuples
 
 LINES = {
@@ -54,6 +56,8 @@ def test_one_run_takes_files_to_a_checked_warehouse(site):
     assert tuples(site.lake[BUS.name], "_source_file") == [("first day.txt",)]
     assert site.lake.table(INGEST_LOG).read().select("run_id").distinct().count() == 1
 
+    assert site.run("catalogs", "lake warehouse") == 0
+    assert tuples(site.warehouse.key_catalog("MR").read()) == [("MR0000007",)]
     assert site.run("scan", "warehouse") == 0
     assert site.run("export", "warehouse to", "--only", "dim_hour") == 0
     assert site.run("report", "warehouse") == 0
@@ -76,6 +80,19 @@ def test_each_step_can_run_alone_and_signals_what_is_wrong(site, capsys):
     assert site.run("reconcile", "lake landing warehouse", *one_feed) == 0
 
 
+def test_an_interrupt_ends_the_continuous_consumer_in_order(site):
+    assert site.run("publish", "lake landing outbox") == 0
+    store = Consumer.store
+
+    def interrupt_and_store(*arguments):
+        signal.raise_signal(signal.SIGINT)
+        store(*arguments)
+
+    with patch.object(Consumer, "store", interrupt_and_store):
+        assert site.run("consume", "lake outbox", "--continuous", "--sources", BRT.name) == 0
+    assert site.lake[BRT.name].count() == 1
+
+
 def test_a_refused_file_stops_only_a_strict_build(site):
     (site.root / "landing" / BUS.name / "other.txt").write_text("wrong;header\n1;2\n")
     assert site.run("load", "lake landing", "--sources", BUS.name) == 1
