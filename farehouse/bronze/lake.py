@@ -65,7 +65,7 @@ def _stored_schema(name: str) -> str:
 
 def with_source_name(name: str, rows: DataFrame) -> DataFrame:
     """Rows of any Bronze table, each naming the source that delivered it."""
-    if name == MALFORMED:
+    if name in (MALFORMED, SET_ASIDE):
         return rows
     if name in SOURCES:
         return rows.withColumn("source_name", F.lit(name))

@@ -149,7 +149,7 @@ def _consume(spark: SparkSession, args: Namespace) -> bool:
     """Store the waiting messages in Bronze."""
     lake, run = Lake(spark, args.lake), Run()
 
-    def consume(source: Source) -> tuple[consumer.Consumer, DataFrame]:
+    def prepare(source: Source) -> tuple[consumer.Consumer, DataFrame]:
         if args.kafka:
             name = "broker"
             stream = messages.kafka_stream(spark, args.kafka, source.name, args.batch_messages)
@@ -159,7 +159,7 @@ def _consume(spark: SparkSession, args: Namespace) -> bool:
         strict = not args.keep_untraceable
         return consumer.Consumer(lake, source, name, run, require_origin=strict), stream
 
-    consumers = [consume(source) for source in _sources(args)]
+    consumers = [prepare(source) for source in _sources(args)]
     jobs = [reader.job(stream) for reader, stream in consumers]
     if args.continuous:
         run_until_signalled(jobs, args.interval)

@@ -18,8 +18,9 @@ _COORDINATES = {
     "peak_use": "coalesce(peak_share, 0)",
     "spend": "coalesce(spend_per_trip, 0)",
 }
-# In standard deviations.
-_CELL_WIDTH = 0.2
+# Cell widths are in standard deviations. A small population needs no coarsening.
+_CELL_WIDTH, _FINEST_CELL_WIDTH = 0.1, 1e-9
+_SMALL_POPULATION = 20_000
 
 
 def standardized_points(features: DataFrame) -> DataFrame:
@@ -52,17 +53,20 @@ def rider_segments(features: DataFrame, segments: int = 5, starts: int = 6) -> D
     weighted cells of a fine grid, whose number grows far more slowly than that of the persons.
     """
     points = standardized_points(materialize(features))
-    if points.isEmpty():
+    persons = points.count()
+    if not persons:
         return points.select("person_id", *named(segment="1", distance="0D"))
+    width = _CELL_WIDTH if persons > _SMALL_POPULATION else _FINEST_CELL_WIDTH
     cells = materialize(
-        points.groupBy(F.array(*[F.floor(F.col(name) / _CELL_WIDTH) for name in _COORDINATES]))
+        points.groupBy(F.array(*[F.floor(F.col(name) / width) for name in _COORDINATES]))
         .agg(F.count("*").alias("persons"), *[F.avg(name).alias(name) for name in _COORDINATES])
         .select("persons", *_COORDINATES)
     )
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(k=segments, seed=seed, weightCol="persons", maxIter=40, tol=0.01)
-        return means.fit(_with_vector(cells))
+        # The default solver fails on fewer distinct points than segments.
+        return means.setSolver("row").fit(_with_vector(cells))
 
     models = in_parallel(features.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

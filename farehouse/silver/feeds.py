@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.errors import SetupError
@@ -27,7 +28,7 @@ class Feed:
     """The staging recipe of one feed.
 
     Attributes:
-        texts: staged name to raw column; each is trimmed.
+        texts: staged name to raw column or SQL expression; each is trimmed.
         typed: the columns read from those texts, and ``key_ok`` for the rider key's format.
         columns: the staged business columns.
         identity: the texts in which two rows must agree to be the same record.
@@ -222,7 +223,7 @@ RAIL = Feed(
 )
 
 
-def operation(text: Expression) -> Expression:
+def operation(text: Expression) -> Column:
     """INSERT, UPDATE or DELETE, if the text starts with that word in any case; else null."""
     word = F.substring(F.upper(F.trim(text)), 1, 6)
     return F.when(word.isin("INSERT", "UPDATE", "DELETE"), word)

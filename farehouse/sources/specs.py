@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Source:
         columns: the data columns in Bronze, in the order of a CSV line.
         header: the CSV header, where its names differ from ``columns``.
         day_column: the raw time that gives a row its day partition; without it, the load day does.
+        day_first: that column is written ``DD/MM/YYYY`` and not ``YYYY-MM-DD``.
     """
 
     name: str
@@ -42,7 +43,7 @@ class Source:
     station_columns: tuple[str, ...] = ()
     time_column: str | None = None
     day_column: str | None = None
-    day_first: bool = field(default=False, repr=False)
+    day_first: bool = False
 
     @property
     def table(self) -> str:

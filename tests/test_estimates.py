@@ -5,8 +5,13 @@ from datetime import timedelta
 from itertools import product
 
 import numpy as np
+import pytest
 
+from farehouse.features import churn
+from farehouse.features.segments import rider_segments
+from farehouse.operators.frames import literal_table
 from farehouse.queries import gold, reports
+from tests.support.tables import tuples
 
 QUERIES = [
     reports.approx_distinct_riders,
@@ -137,3 +142,24 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(data):
     assert (own <= squares.min(axis=1) + 1e-12).mean() >= 0.95
     random = np.random.default_rng(0)
     assert own.sum() <= 1.1 * min(_converged_cost(points, random) for _ in range(10))
+
+
+@pytest.mark.parametrize(("trips", "expected"), [([4], [1]), ([900, 1, 901, 1], [2, 1, 3, 1])])
+def test_fewer_distinct_riders_than_segments_get_one_each(spark, trips, expected):
+    schema = (
+        "person_id string, trips_total bigint, days_since_last int, n_modes int, "
+        "peak_share double, spend_per_trip double"
+    )
+    riders = [(str(number), count, 0, 1, None, 0.1) for number, count in enumerate(trips)]
+    found = tuples(rider_segments(literal_table(spark, riders, schema)))
+    assert found == [(str(number), segment, 0.0) for number, segment in enumerate(expected)]
+
+
+@pytest.mark.parametrize("absences", [[1, 20], [3, 3], [0, 1, 2, 25, 29]])
+def test_churn_is_learned_even_from_separable_or_identical_riders(spark, absences):
+    outcomes = [(days, number >= len(absences) / 2) for number, days in enumerate(absences)]
+    riders = literal_table(spark, outcomes, "days_since_last int, churned boolean")
+    constant = ["trips_7d", "trips_30d", "trips_total", "active_days", "n_modes", "peak_share"]
+    riders = riders.selectExpr("*", *[f"1D AS {name}" for name in constant])
+    scores = tuples(churn.score(churn.train(riders), riders), "days_since_last", "churn_score")
+    assert 0 < scores[0][1] <= scores[-1][1] < 1
