@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +15,23 @@ from farehouse.operators.frames import union_all
 from farehouse.operators.joins import lookup
 from farehouse.storage.scratch import materialize
 
-# A graph with at most this many distinct edges takes about 24 MB as three numbers per edge.
-SMALL_GRAPH_EDGES = 1_000_000
+# One score for each of this many nodes takes about 3 MB.
+BROADCAST_NODES = 200_000
+_STEPS_REMEMBERED = 20
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
+    tolerance: float = 1e-11,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Score each node of distinct ``source``, ``target`` and ``weight`` rows; scores add up to 1.
 
     A node without outgoing edges spreads its score evenly. The iteration stops when all scores
-    together move by less than ``tolerance``. It takes over a hundred steps, so a graph that is
-    counted to be small is iterated as arrays, and only a larger one with a shuffle per step.
+    together move by less than ``tolerance``. The edges always stay distributed. If the nodes are
+    counted to be few, their scores are broadcast to the edges at each step; otherwise they are
+    joined, and stored after each step.
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``.
     """
@@ -45,10 +48,8 @@ def pagerank(
     shares = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
         "source_id", "target_id", "weight / weight_out AS share"
     )
-    if edges.count() <= small_graph_edges:
-        scores = _iterate_as_arrays(shares, damping, tolerance)
-    else:
-        scores = _iterate_with_joins(materialize(shares), nodes, damping, tolerance)
+    iterate = _iterate_by_broadcast if nodes.count() <= broadcast_nodes else _iterate_with_joins
+    scores = iterate(materialize(shares), nodes, damping, tolerance)
     return nodes.join(scores, "id").drop("id")
 
 
@@ -57,18 +58,44 @@ def _most_steps(damping: float, tolerance: float) -> int:
     return math.ceil(math.log(tolerance / 2, damping))
 
 
-def _iterate_as_arrays(shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    source_ids, target_ids, share = (column.to_numpy() for column in shares.toArrow().columns)
-    ids = np.union1d(source_ids, target_ids)
-    source, target = np.searchsorted(ids, source_ids), np.searchsorted(ids, target_ids)
-    size = len(ids)
-    score = np.ones(size) / max(size, 1)
-    for _ in range(_most_steps(damping, tolerance) if size else 0):
-        passed = damping * np.bincount(target, score[source] * share, minlength=size)
-        score, before = passed + (1 - passed.sum()) / size, score
-        if np.abs(score - before).sum() < tolerance:
+def _iterate_by_broadcast(
+    shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    ids = np.sort(nodes.select("id").toArrow()["id"].to_numpy())
+    size = max(len(ids), 1)
+
+    def as_table(score: np.ndarray) -> DataFrame:
+        return shares.sparkSession.createDataFrame(pa.table({"id": ids, "score": score}))
+
+    def step(score: np.ndarray) -> np.ndarray:
+        sums = (
+            shares.join(F.broadcast(as_table(score)), F.expr("source_id = id"))
+            .groupBy("target_id")
+            .agg(*named(received="sum(score * share)"))
+            .toArrow()
+        )
+        passed = np.zeros_like(score)
+        passed[np.searchsorted(ids, sums["target_id"])] = damping * sums["received"].to_numpy()
+        return passed + (1 - passed.sum()) / size
+
+    guess = np.ones(len(ids)) / size
+    results, moves = deque(maxlen=_STEPS_REMEMBERED), deque(maxlen=_STEPS_REMEMBERED)
+    for _ in range(_most_steps(damping, tolerance)):
+        results.append(step(guess))
+        moves.append(results[-1] - guess)
+        if np.abs(moves[-1]).sum() < tolerance:
             break
-    return shares.sparkSession.createDataFrame(pa.table({"id": ids, "score": score}))
+        guess = _extrapolate(np.array(results), np.array(moves))
+    return as_table(results[-1])
+
+
+def _extrapolate(results: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The mix of recent results whose moves cancel best (Anderson acceleration).
+
+    Each step is a Spark job, and this needs a fraction of the steps of plain iteration.
+    """
+    weights, *_ = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)
+    return results[-1] - weights @ np.diff(results, axis=0)
 
 
 def _iterate_with_joins(

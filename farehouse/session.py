@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_JOBS_AT_ONCE = 32
 # These affect speed only. No result depends on them, on ANSI mode or on the session time zone.
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
@@ -81,7 +82,7 @@ def in_parallel(
     items = list(items)
     if len(items) <= 1:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
         # Each thread gets its own copy of the job group and the other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -131,12 +131,12 @@ def test_a_changed_or_missing_table_is_not_identical(spark):
     assert compared == [("a", True), ("b", False), ("c", False)]
 
 
-def test_pagerank_is_the_same_with_joins_as_with_arrays(spark):
+def test_pagerank_is_the_same_with_joins_as_by_broadcast(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "a", 2), ("c", "end", 5)]
     edges = literal_table(spark, links, "source string, target string, weight bigint")
-    as_arrays = dict(tuples(pagerank(edges), "node", "score"))
-    with_joins = dict(tuples(pagerank(edges, tolerance=1e-3, small_graph_edges=0), "node", "score"))
-    assert with_joins == pytest.approx(as_arrays, abs=1e-3)
+    by_broadcast = dict(tuples(pagerank(edges), "node", "score"))
+    with_joins = dict(tuples(pagerank(edges, tolerance=1e-3, broadcast_nodes=0), "node", "score"))
+    assert with_joins == pytest.approx(by_broadcast, abs=1e-3)
     assert sum(with_joins.values()) == pytest.approx(1)
 
 
