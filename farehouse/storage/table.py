@@ -215,6 +215,7 @@ class Table:
         with self._lock:
             old = self.current()
             if len(old.folders) > above:
+                self.sweep()
                 self.commit(self.write_files(self.read_files(old).hint("rebalance")), replacing=old)
 
     def sweep(self) -> None:

@@ -31,7 +31,8 @@ def spark() -> SparkSession:
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", config)
+    # A failed task gets a second attempt, as on a cluster.
+    session = get_session("local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farehouse.errors import SetupError, WriteConflict
@@ -41,6 +42,26 @@ def test_a_failed_replace_leaves_the_old_rows(table, rows):
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, table):
+    def die_once_after_some_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    rows = spark.range(0, 100, 1, 2).selectExpr("id", "'01' AS day")
+    unpartitioned = Table(spark, table.path)
+    unpartitioned.append(rows.mapInArrow(die_once_after_some_rows, rows.schema))
+    assert tuples(unpartitioned.read()) == tuples(rows)
+
+
+def test_a_log_of_many_appends_is_merged_without_changing_its_rows(spark, rows, tmp_path):
+    log = Table(spark, str(tmp_path))
+    for number in range(3):
+        log.append(rows, Batch("writer", number))
+        log.merge_appends(above=2)
+    assert len(log.folders()) == 1 and log.read().count() == 12 and log.holds(Batch("writer", 2))
+
+
 def test_a_batch_counts_once_per_writer(spark, table, rows):
     for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)]:
         Table(spark, table.path, partition_by="day").append(rows, batch)
