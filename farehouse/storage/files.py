@@ -5,6 +5,7 @@ Nothing here can delete a path that this process did not create itself.
 
 from __future__ import annotations
 
+import re
 from pathlib import PurePosixPath
 from uuid import uuid4
 
@@ -24,6 +25,12 @@ def _resolve(spark: SparkSession, path):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """A glob that matches just this path. Unlike the path, it lets a stream read a single file."""
+    parent, slash, name = re.sub(r"[][{}*?\\]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    return parent + slash + "{" + name.replace(",", "\\,") + "}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -74,6 +81,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     _made_in_this_run.add(PurePosixPath(path))
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that this run wrote its final name, which must be free."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise WriteConflict(f"{path} was written by another job in the meantime")
+    if is_own(draft):
+        _made_in_this_run.add(PurePosixPath(path))
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
     system, location = _resolve(spark, path)

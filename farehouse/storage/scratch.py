@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from farehouse.errors import SetupError
 from farehouse.session import is_local
 from farehouse.storage import files
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -40,9 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the copies behind results of ``materialize`` that nothing will read again."""
+    for stored in frames:
+        files.remove_if_own(stored.sparkSession, _folder_of.pop(stored))
 
 
 @contextmanager

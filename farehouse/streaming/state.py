@@ -1,0 +1,23 @@
+"""Where a stream keeps its state."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session with the same settings whose streams keep state in RocksDB, not on the heap."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _ON_DISK).items():
+        if key in _ON_DISK or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
