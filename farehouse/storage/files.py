@@ -37,12 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    found = [entry for entry in system.listStatus(location) if not only_folders or entry.isDirectory()]
+    return sorted(entry.getPath().getName() for entry in found)
 
 
 def size_of_uri(spark: SparkSession, uri: str) -> int:
@@ -81,14 +82,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     _made_in_this_run.add(PurePosixPath(path))
 
 
-def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a folder that this run wrote its final name, which must be free."""
+def rename_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a folder a new name, which must be free."""
     system, location = _resolve(spark, path)
     system.mkdirs(location.getParent())
-    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+    if system.exists(location) or not system.rename(_resolve(spark, folder)[1], location):
         raise WriteConflict(f"{path} was written by another job in the meantime")
-    if is_own(draft):
-        _made_in_this_run.add(PurePosixPath(path))
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
