@@ -213,6 +213,7 @@ def _scores(encoded: DataFrame, vocabulary: _Vocabulary, model: Hmm) -> DataFram
     )
     scored = paths.join(rare, "row", "left").fillna(0, ["rare_mass", "unknown"])
     n_tokens, rare_mass = F.col("n_tokens"), F.col("rare_mass")
+    mass = F.col("mass") + rare_mass + math.log10(vocabulary.symbol_masses()[_END])
     return scored.select(
         "id",
         "held_out",
@@ -220,7 +221,7 @@ def _scores(encoded: DataFrame, vocabulary: _Vocabulary, model: Hmm) -> DataFram
         *named(
             n_known=n_tokens - F.col("unknown") - int(vocabulary.n_texts == 0),
             train_tokens=F.lit(vocabulary.n_tokens).cast("long"),
-            base_score=F.col("mass") + rare_mass - n_tokens * math.log10(vocabulary.total_mass()),
+            base_score=mass - n_tokens * math.log10(vocabulary.total_mass()),
             score=F.col("paths") + F.col("other_mass") + rare_mass,
         ),
     )
