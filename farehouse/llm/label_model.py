@@ -1,6 +1,6 @@
 """A generative model of noisy voters that turns their votes into probabilities of the true label.
 
-Given the label, the voters form a tree in which each depends on one other (Chow and Liu, 1968).
+Given the label, each voter depends on at most one other, so they form a forest (Chow and Liu, 1968).
 Thus voters that fire for the same reason are not counted as independent evidence. The model needs
 only how often each pattern of votes occurs, and is fitted by expectation maximisation.
 """
@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 100
+# A weaker dependence is not modelled: it could absorb the agreement that the label itself causes.
+_LEAST_CORRELATION = 0.3
 # Before any data, a voter is believed to fire this often for its label and against it, with the
 # weight of so many documents.
 _RIGHT_RATE, _WRONG_RATE, _PRIOR_DOCUMENTS = 0.3, 0.001, 2.0
@@ -24,7 +26,7 @@ class LabelModel:
 
     Attributes:
         share: the share of documents with label 1.
-        parents: the voter on which each one depends; the first voter is its own parent.
+        parents: the voter on which each one depends; an independent voter is its own parent.
         rates: the chance that a voter fires, by label, its parent's vote and voter.
         accuracies: the chance that each voter is right when it fires.
         correlations: between the voters, within documents of one label.
@@ -87,6 +89,8 @@ def _maximise(fired: np.ndarray, weights: np.ndarray, sides: np.ndarray) -> Labe
     parents = _heaviest_tree((pairs * np.log(pairs / independent)).sum(axis=(0, 1, 2)))
     covariance = (pairs - independent)[:, 1, 1].sum(axis=0)
     spread = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
+    correlations, voters = covariance / np.outer(spread, spread), np.arange(len(sides))
+    parents = np.where(np.abs(correlations[parents, voters]) >= _LEAST_CORRELATION, parents, voters)
 
     parent_fired = _parent_votes(fired, parents)
     contexts = np.stack([1 - parent_fired, parent_fired])
@@ -96,8 +100,8 @@ def _maximise(fired: np.ndarray, weights: np.ndarray, sides: np.ndarray) -> Labe
         share=(documents[1] + _PRIOR_SHARE) / (documents.sum() + 1),
         parents=parents,
         rates=(hits + _PRIOR_DOCUMENTS * alone[:, None]) / (seen + _PRIOR_DOCUMENTS),
-        accuracies=firings[sides, np.arange(len(sides))] / firings.sum(axis=0),
-        correlations=covariance / np.outer(spread, spread),
+        accuracies=firings[sides, voters] / firings.sum(axis=0),
+        correlations=correlations,
     )
 
 

@@ -32,7 +32,7 @@ _CLASS_OF_BYTE = np.array(
     np.uint8,
 )
 _TERMS = 1024
-_HASHED_WORDS = _TERMS - 2 * _FORMS
+_REPEAT, _FIRST_WORD = _FORMS, _FORMS + 1
 _BLOCK_ROWS = 256
 _TIE_TOLERANCE = 1e-9
 
@@ -40,7 +40,7 @@ _TIE_TOLERANCE = 1e-9
 def term_counts(texts: pa.Array) -> np.ndarray:
     """Per text, the counts of its hashed words and of their forms.
 
-    A word that repeats the one before it has a form of its own, since the word that a spam page
+    One more term counts the words that repeat the one before, since the word that a spam page
     repeats differs from page to page.
     """
     words = split_at_whitespace(texts)
@@ -48,14 +48,15 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         return np.zeros((len(texts), _TERMS), np.int64)
     spelling = from_binary(words.vocabulary)
     forms = np.bitwise_or.reduceat(_CLASS_OF_BYTE[spelling.values], spelling.offsets[:-1])
-    hashed = 2 * _FORMS + (words.hashes() % _HASHED_WORDS).astype(np.int64)
+    hashed = _FIRST_WORD + (words.hashes() % (_TERMS - _FIRST_WORD)).astype(np.int64)
     codes, offsets = words.texts
     repeats = np.zeros(len(codes) + 1, bool)
     repeats[1:-1] = codes[1:] == codes[:-1]
     repeats[offsets] = False
     row_start, size = words.texts.owners() * _TERMS, len(texts) * _TERMS
     counts = np.bincount(row_start + hashed[codes], minlength=size)
-    counts += np.bincount(row_start + forms[codes] + _FORMS * repeats[:-1], minlength=size)
+    counts += np.bincount(row_start + forms[codes], minlength=size)
+    counts += np.bincount(row_start[repeats[:-1]] + _REPEAT, minlength=size)
     return counts.reshape(-1, _TERMS)
 
 
