@@ -15,7 +15,7 @@ import numpy as np
 from farehouse.llm.batches import Ragged, offsets_of
 
 _BLOCK_WIDTH = 24
-_FEWEST_WORDS, _MOST_WORDS = 32, 512
+_FEWEST_WORDS, _MOST_WORDS = 32, 1024
 # Per vector and code: the filters it passes, and the unrelated vectors it meets in them.
 _LIST_SIZE = 1.0
 _CHANCE_MEETINGS = 0.05

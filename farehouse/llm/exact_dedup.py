@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from os.path import commonprefix
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +18,18 @@ from farehouse.functions.columns import named
 from farehouse.llm.frames import WHITESPACE, join_counted, join_skewed, unused_name
 from farehouse.storage import files
 from farehouse.storage.scratch import materialize, release, scratch_folder
-from farehouse.streaming.state import with_state_on_disk
 
 Rewrite = Callable[[Column], Column]
 
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def without_whitespace(text: Column) -> Column:
     """The text without any ASCII whitespace."""
@@ -74,7 +80,7 @@ class ExactDeduplicator:
 
     def catch_up(self) -> ExactDeduplicator:
         """Take in the files that arrived since the last call. It is safe to repeat after a crash."""
-        reader = with_state_on_disk(self._spark).readStream.schema(self._schema)
+        reader = _with_state_on_disk(self._spark).readStream.schema(self._schema)
         docs = reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(self._source)
         (
             self._ledger_rows(docs)
@@ -144,7 +150,7 @@ class ExactDeduplicator:
         collided = variants.groupBy("digest").count().where("count > 1")
         collided.select("digest").write.parquet(f"{draft}/collided")
         release(wanted)
-        files.publish_folder(self._spark, draft, target)
+        files.rename_folder(self._spark, draft, target)
 
     def _with_content(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised text at each stored row's ``locator``, opening only those files."""
@@ -193,6 +199,15 @@ class ExactDeduplicator:
         return join_skewed(texts, groups, ["content"], "inner").drop("content")
 
 
+def _with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings whose streams keep their state in RocksDB."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _STATE_ON_DISK).items():
+        if key.startswith(_STORE) or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def _locator(docs: DataFrame) -> Column:
     origin = docs.metadataColumn("_metadata")
     return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
@@ -217,10 +232,13 @@ def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _parquet_table_of(docs: DataFrame) -> str | None:
-    paths = [unquote(uri) for uri in docs.inputFiles()]
-    if not paths or not all(path.endswith(".parquet") for path in paths):
+    """The path that the frame reads, if all it does is read one path of Parquet."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    roots = plan.relation().location().rootPaths()
+    if roots.size() != 1 or plan.relation().options().size() > 1:
         return None
-    folder = commonprefix(paths).rpartition("/")[0]
-    reader = docs.sparkSession.read.schema(docs.schema)
-    candidates = [folder, paths[0]] if len(paths) == 1 else [folder]
-    return next((path for path in candidates[::-1] if docs.sameSemantics(reader.parquet(path))), None)
+    path = roots.head().toString()
+    is_whole = docs.sparkSession.read.parquet(files.as_pattern(path)).schema == docs.schema
+    return path if is_whole else None

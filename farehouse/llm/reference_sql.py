@@ -1,0 +1,66 @@
+"""Plain single-machine SQL (DuckDB dialect) that states what the deduplication queries return.
+
+It compares all pairs and shares no logic with the Spark code, so that the tests can compare both.
+"""
+
+EXACT_DEDUP = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM texts
+"""
+
+EMBEDDING_NEAR_DEDUP = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.93 END
+), reach(vec_id, root) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT other, root FROM reach JOIN links USING (vec_id) WHERE root < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+       min(root) AS component_id, vec_id = min(root) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+NGRAM_JOIN = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT doc_id, len(grams) AS size, unnest(grams) AS gram
+    FROM (
+        SELECT doc_id, list_distinct(list_transform(
+            range(greatest(len(w) - 4, 1)),
+            lambda i: coalesce(array_to_string(w[i + 1:i + 5], ' '), ''))) AS grams
+        FROM words)
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM shingles a JOIN shingles b ON a.gram = b.gram AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), reach(doc_id, root) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT other, root FROM reach JOIN links USING (doc_id) WHERE root < other
+)
+SELECT doc_id, (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links,
+       min(root) AS class_id, doc_id = min(root) AS kept
+FROM reach GROUP BY doc_id
+"""
