@@ -18,9 +18,6 @@ _COORDINATES = {
     "peak_use": "coalesce(peak_share, 0)",
     "spend": "coalesce(spend_per_trip, 0)",
 }
-# Cell widths are in standard deviations. A small population needs no coarsening.
-_CELL_WIDTH, _FINEST_CELL_WIDTH = 0.1, 1e-9
-_SMALL_POPULATION = 20_000
 
 
 def standardized_points(features: DataFrame) -> DataFrame:
@@ -49,24 +46,16 @@ def _with_vector(points: DataFrame) -> DataFrame:
 def rider_segments(features: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
     """Each person's k-means segment, numbered from the largest, and the distance to its mean.
 
-    K-means settles in a local optimum, so the best of several starts is kept. They all run on the
-    weighted cells of a fine grid, whose number grows far more slowly than that of the persons.
+    K-means settles in a local optimum, so the best of several starts on all persons is kept.
     """
-    points = standardized_points(materialize(features))
-    persons = points.count()
-    if not persons:
+    points = materialize(standardized_points(materialize(features)))
+    if points.isEmpty():
         return points.select("person_id", *named(segment="1", distance="0D"))
-    width = _CELL_WIDTH if persons > _SMALL_POPULATION else _FINEST_CELL_WIDTH
-    cells = materialize(
-        points.groupBy(F.array(*[F.floor(F.col(name) / width) for name in _COORDINATES]))
-        .agg(F.count("*").alias("persons"), *[F.avg(name).alias(name) for name in _COORDINATES])
-        .select("persons", *_COORDINATES)
-    )
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, weightCol="persons", maxIter=40, tol=0.01)
+        means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01)
         # The default solver fails on fewer distinct points than segments.
-        return means.setSolver("row").fit(_with_vector(cells))
+        return means.setSolver("row").fit(_with_vector(points))
 
     models = in_parallel(features.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -1,37 +1,26 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, with edges and scores distributed at every size."""
 
 from __future__ import annotations
 
 import math
-from collections import deque
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import lookup
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import materialize, release
 
-# One score for each of this many nodes takes about 3 MB.
-BROADCAST_NODES = 200_000
 _STEPS_REMEMBERED = 20
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    broadcast_nodes: int = BROADCAST_NODES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Score each node of distinct ``source``, ``target`` and ``weight`` rows; scores add up to 1.
 
     A node without outgoing edges spreads its score evenly. The iteration stops when all scores
-    together move by less than ``tolerance``. The edges always stay distributed. If the nodes are
-    counted to be few, their scores are broadcast to the edges at each step; otherwise they are
-    joined, and stored after each step.
+    together move by less than ``tolerance``. Each step joins the scores to the edges and is stored.
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``.
     """
@@ -45,88 +34,78 @@ def pagerank(
     )
     sources = nodes.selectExpr("node AS source", "id AS source_id", "weight_out")
     targets = nodes.selectExpr("node AS target", "id AS target_id")
-    shares = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
-        "source_id", "target_id", "weight / weight_out AS share"
+    shares = materialize(
+        lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
+            "source_id", "target_id", "weight / weight_out AS share"
+        )
     )
-    iterate = _iterate_by_broadcast if nodes.count() <= broadcast_nodes else _iterate_with_joins
-    scores = iterate(materialize(shares), nodes, damping, tolerance)
+    scores = _iterate(shares, nodes, damping, tolerance)
+    release(edges, shares)
     return nodes.join(scores, "id").drop("id")
 
 
-def _most_steps(damping: float, tolerance: float) -> int:
-    """Each step shrinks the error by the damping factor, so this many always suffice."""
-    return math.ceil(math.log(tolerance / 2, damping))
-
-
-def _iterate_by_broadcast(
-    shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    ids = np.sort(nodes.select("id").toArrow()["id"].to_numpy())
-    size = max(len(ids), 1)
-
-    def as_table(score: np.ndarray) -> DataFrame:
-        return shares.sparkSession.createDataFrame(pa.table({"id": ids, "score": score}))
-
-    def step(score: np.ndarray) -> np.ndarray:
-        sums = (
-            shares.join(F.broadcast(as_table(score)), F.expr("source_id = id"))
-            .groupBy("target_id")
-            .agg(*named(received="sum(score * share)"))
-            .toArrow()
-        )
-        passed = np.zeros_like(score)
-        passed[np.searchsorted(ids, sums["target_id"])] = damping * sums["received"].to_numpy()
-        return passed + (1 - passed.sum()) / size
-
-    guess = np.ones(len(ids)) / size
-    results, moves = deque(maxlen=_STEPS_REMEMBERED), deque(maxlen=_STEPS_REMEMBERED)
-    for _ in range(_most_steps(damping, tolerance)):
-        results.append(step(guess))
-        moves.append(results[-1] - guess)
-        if np.abs(moves[-1]).sum() < tolerance:
-            break
-        guess = _extrapolate(np.array(results), np.array(moves))
-    return as_table(results[-1])
-
-
-def _extrapolate(results: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The mix of recent results whose moves cancel best (Anderson acceleration).
+def _iterate(shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Start each step from the mix of recent results whose moves cancel best (Anderson's method).
 
-    Each step is a Spark job, and this needs a fraction of the steps of plain iteration.
+    That takes a fraction of the steps of plain iteration. Every node carries its own recent results
+    and moves, newest first; only their inner products leave the executors.
     """
-    weights, *_ = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)
-    return results[-1] - weights @ np.diff(results, axis=0)
-
-
-def _iterate_with_joins(
-    shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
-    scores = nodes.select("id", *named(is_dead_end="weight_out = 0", score=F.lit(1 / size)))
-    stranded = dead_ends / size
-    for _ in range(_most_steps(damping, tolerance)):
-        senders = scores.selectExpr("id AS source_id", "score")
-        passed = lookup(shares, senders, ["source_id"]).selectExpr(
-            "target_id AS id", "score * share AS received"
-        )
+    if not size:
+        return nodes.selectExpr("id", "0D AS score")
+    nothing = F.array().cast("array<double>")
+    start = named(is_dead_end="weight_out = 0", results=nothing, moves=nothing)
+    state = materialize(nodes.select("id", *start))
+    guess, stranded = F.lit(1 / size), dead_ends / size
+    products, stranded_by_step = np.zeros((0, 0)), []
+    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
+        kept = min(len(products), _STEPS_REMEMBERED - 1)
         evenly = (1 - damping + damping * stranded) / size
-        stepped = (
-            union_all([scores.withColumn("received", F.lit(0.0)), passed])
-            .groupBy("id")
-            .agg(
-                *named(
-                    is_dead_end="max(is_dead_end)",
-                    before="max(score)",
-                    score=F.sum("received") * damping + evenly,
-                )
-            )
-        )
-        totals = Observation()
         measures = named(
-            moved="sum(abs(score - before))", stranded="sum(IF(is_dead_end, score, 0))"
+            moved="sum(abs(moves[0]))",
+            stranded="sum(IF(is_dead_end, results[0], 0))",
+            products=f"array({', '.join(f'sum(moves[0] * moves[{n}])' for n in range(kept + 1))})",
         )
-        scores = materialize(stepped.observe(totals, *measures).drop("before"))
-        stranded = totals.get["stranded"]
+        totals = Observation()
+        stepped = _step(shares, state.withColumn("guess", guess), damping, evenly, kept)
+        earlier, state = state, materialize(stepped.observe(totals, *measures))
+        release(earlier)
         if totals.get["moved"] < tolerance:
             break
-    return scores.select("id", "score")
+        products = np.pad(products[:kept, :kept], (1, 0))
+        products[0] = products[:, 0] = totals.get["products"]
+        stranded_by_step = [totals.get["stranded"], *stranded_by_step[:kept]]
+        weights = _cancelling_weights(products)
+        guess, stranded = _mix(weights), float(weights @ stranded_by_step)
+    return state.selectExpr("id", "results[0] AS score")
+
+
+def _step(shares: DataFrame, state: DataFrame, damping: float, evenly: float, kept: int) -> DataFrame:
+    senders = state.selectExpr("id AS source_id", "guess")
+    passed = lookup(shares, senders, ["source_id"]).selectExpr(
+        "target_id AS id", "guess * share AS received"
+    )
+    own = {name: F.first(name, ignorenulls=True) for name in state.drop("id").columns}
+    result = F.coalesce(F.sum("received"), F.lit(0.0)) * damping + evenly
+    return (
+        union_all([state, passed.groupBy("id").agg(F.sum("received").alias("received"))])
+        .groupBy("id")
+        .agg(
+            *named(
+                is_dead_end=own["is_dead_end"],
+                results=F.array_prepend(F.slice(own["results"], 1, kept), result),
+                moves=F.array_prepend(F.slice(own["moves"], 1, kept), result - own["guess"]),
+            )
+        )
+    )
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """The weights that add up to 1 and give the shortest mix of moves with these inner products."""
+    scale = np.diag(products) ** -0.5
+    weights = scale * np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0]
+    return weights / weights.sum()
+
+
+def _mix(weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"results[{n}] * {weight:.17e}" for n, weight in enumerate(weights)))

@@ -11,7 +11,7 @@ from farehouse.features import churn
 from farehouse.features.segments import rider_segments
 from farehouse.operators.frames import literal_table
 from farehouse.queries import gold, reports
-from tests.support.tables import tuples
+from tests.support.tables import records, tuples
 
 QUERIES = [
     reports.approx_distinct_riders,
@@ -118,8 +118,7 @@ def _converged_cost(points: np.ndarray, random: np.random.Generator) -> float:
     return _squared_distances(points, centres).min(axis=1).sum()
 
 
-def test_segments_are_about_as_tight_as_the_best_of_many_runs(data):
-    features = data.sql("rider_features")
+def _assert_tight_segments(features: list[dict], segmented: list[dict]) -> None:
     points = np.array(
         [
             [np.log1p(f["trips_total"]), np.log1p(f["days_since_last"]), f["n_modes"]]
@@ -128,7 +127,7 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(data):
         ]
     )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    by_person = {row["person_id"]: row for row in data.rows(gold.rider_segments)}
+    by_person = {row["person_id"]: row for row in segmented}
     rows = [by_person.pop(person["person_id"]) for person in features]
     assert not by_person
 
@@ -144,6 +143,22 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(data):
     assert own.sum() <= 1.1 * min(_converged_cost(points, random) for _ in range(10))
 
 
+def test_segments_are_about_as_tight_as_the_best_of_many_runs(data):
+    _assert_tight_segments(data.sql("rider_features"), data.rows(gold.rider_segments))
+
+
+def test_segments_of_a_large_population_are_as_tight(spark):
+    riders = spark.range(0, 25_000, 1, 4).selectExpr(
+        "string(id) AS person_id",
+        "bigint(exp(2 + randn(1))) AS trips_total",
+        "int(pow(rand(2), 3) * 90) AS days_since_last",
+        "int(1 + pow(rand(3), 2) * 4) AS n_modes",
+        "IF(id % 50 = 0, NULL, rand(4)) AS peak_share",
+        "1 + id % 3 + rand(5) AS spend_per_trip",
+    )
+    _assert_tight_segments(records(riders), records(rider_segments(riders)))
+
+
 @pytest.mark.parametrize(("trips", "expected"), [([4], [1]), ([900, 1, 901, 1], [2, 1, 3, 1])])
 def test_fewer_distinct_riders_than_segments_get_one_each(spark, trips, expected):
     schema = (

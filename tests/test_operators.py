@@ -131,13 +131,20 @@ def test_a_changed_or_missing_table_is_not_identical(spark):
     assert compared == [("a", True), ("b", False), ("c", False)]
 
 
-def test_pagerank_is_the_same_with_joins_as_by_broadcast(spark):
+def test_pagerank_is_a_fixed_point_also_when_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "a", 2), ("c", "end", 5)]
-    edges = literal_table(spark, links, "source string, target string, weight bigint")
-    by_broadcast = dict(tuples(pagerank(edges), "node", "score"))
-    with_joins = dict(tuples(pagerank(edges, tolerance=1e-3, broadcast_nodes=0), "node", "score"))
-    assert with_joins == pytest.approx(by_broadcast, abs=1e-3)
-    assert sum(with_joins.values()) == pytest.approx(1)
+    edges = literal_table(session, links, "source string, target string, weight bigint")
+    score = dict(tuples(pagerank(edges), "node", "score"))
+    received = {
+        "a": score["c"] * 2 / 7,
+        "b": score["a"] * 3 / 4,
+        "c": score["a"] / 4 + score["b"],
+        "end": score["c"] * 5 / 7,
+    }
+    evenly = (0.15 + 0.85 * score["end"]) / 4
+    assert score == pytest.approx({node: evenly + 0.85 * received[node] for node in score}, 1e-9)
 
 
 @pytest.mark.parametrize("ops_per_chunk", [1, 3])
