@@ -1,14 +1,16 @@
 """Tables that are kept current load by load instead of being rebuilt.
 
-A store remembers the loads that it has merged. Merging one again, or resuming after a stop in the
-middle of one, leaves the same rows as one undisturbed merge. Rows that join a load after it was
-merged are not seen, so merge a month only once it is over.
+A store remembers each load that it has merged, with a fingerprint of its rows. Merging it again, or
+resuming after a stop in the middle, leaves the same rows as one undisturbed merge. If rows have
+joined the load since, they are merged as a further *instalment*, so a month need not be over.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from farehouse.functions.times import month_start
 from farehouse.gold.aggregates import DEMAND_GRAIN
 from farehouse.operators import rules
 from farehouse.operators.duplicates import first_rows
+from farehouse.operators.fingerprint import count_and_fingerprint
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import having_key
 from farehouse.session import in_parallel, together
@@ -29,7 +32,7 @@ from farehouse.silver.feeds import feeds
 from farehouse.silver.quality import quarantine
 from farehouse.silver.staging import stage_registry_log, typed_rows
 from farehouse.silver.stations import with_zone
-from farehouse.sources.specs import REGISTRY, SOURCE_ORDER
+from farehouse.sources.specs import ORIGIN, REGISTRY, SOURCE_ORDER
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Batch, Table
 from farehouse.storage.upserts import UpsertTable
@@ -41,7 +44,8 @@ _DEMAND = (
 )
 _RESTATEMENTS = (
     "load_month date, event_date date, operator_code string, boardings_before bigint, "
-    "boardings_after bigint, amount_before decimal(20,2), amount_after decimal(20,2)"
+    "boardings_after bigint, amount_before decimal(20,2), amount_after decimal(20,2), "
+    "instalment string"
 )
 
 
@@ -52,8 +56,35 @@ def load_months(tables: Iterable[DataFrame]) -> list[date]:
 
 
 def loaded_in(table: DataFrame, month: date) -> DataFrame:
-    """The rows that were loaded in a month."""
-    return table.where(month_start("_ingested_at") == month)
+    """The rows that were loaded in a month, by a range that reaches the Parquet scan."""
+    start, end = (f"TIMESTAMP_NTZ'{day:%Y-%m}-01'" for day in (month, month + timedelta(days=31)))
+    return table.where(f"_ingested_at >= {start} AND _ingested_at < {end}")
+
+
+class _Instalment(NamedTuple):
+    """A load with the rows that it had at one time. The id names its partitions."""
+
+    load: str
+    id: str
+
+    @classmethod
+    def of(cls, load: str, tables: Iterable[DataFrame]) -> _Instalment:
+        content = count_and_fingerprint(union_all(table.select(*ORIGIN) for table in tables))
+        return cls(load, "i" + hashlib.sha256(f"{load} {content}".encode()).hexdigest()[:24])
+
+    @classmethod
+    def merged_into(cls, table: Table) -> list[_Instalment]:
+        return [cls(*writer.rsplit(" ", 1)) for writer in table.progress()]
+
+    @property
+    def batch(self) -> Batch:
+        return Batch(f"{self.load} {self.id}")
+
+    def write(self, rows: DataFrame, table: Table, merged: Iterable[_Instalment]) -> None:
+        """Store this instalment's rows in place of whatever unfinished merges left in the table."""
+        unfinished = table.current(set(table.partitions()) - {earlier.id for earlier in merged})
+        written = table.write_files(rows.withColumn("instalment", F.lit(self.id)), rebalance=False)
+        table.commit(written, replacing=unfinished)
 
 
 def store_backfill(
@@ -76,9 +107,9 @@ class HistoryStore:
         self._spark = spark
         self._zones = zones
         self._settings = settings
-        self._changes = Table(spark, f"{root}/changes")
+        self._changes = Table(spark, f"{root}/changes", partition_by="instalment")
         self._history = UpsertTable(spark, f"{root}/history", resolve=self._newest_replay)
-        self.quarantine = Table(spark, f"{root}/quarantine")
+        self.quarantine = Table(spark, f"{root}/quarantine", partition_by="instalment")
 
     def read(self) -> DataFrame:
         """The history over all loads merged so far."""
@@ -86,7 +117,7 @@ class HistoryStore:
 
     def merged_loads(self) -> list[str]:
         """The names of the loads that are completely merged."""
-        return sorted(self._history.table.progress())
+        return sorted({merged.load for merged in _Instalment.merged_into(self._history.table)})
 
     def merge_by_month(self, raw_changes: DataFrame) -> None:
         """Merge the changes one load month at a time, oldest first."""
@@ -98,21 +129,27 @@ class HistoryStore:
 
     def merge(self, load: str, raw_changes: DataFrame) -> None:
         """Merge a load of raw changes. The versions of other cards stay as they are."""
-        batch = Batch(load)
-        if self._history.table.holds(batch):
+        instalment = _Instalment.of(load, [raw_changes])
+        merged = _Instalment.merged_into(self._history.table)
+        if instalment in merged:
             return
+        if earlier := [other.id for other in merged if other.load == load]:
+            stores = (self._changes, self.quarantine)
+            seen = union_all(store.read(earlier).select(*ORIGIN) for store in stores)
+            unseen = raw_changes.join(seen, list(ORIGIN), "left_anti")
+            raw_changes = materialize(unseen.select(*raw_changes.columns))
         staged = stage_registry_log(raw_changes, self._settings)
         accepted = rules.accepted(staged).drop("reject_rules", "warn_rules", "original_row")
         rejected = quarantine({REGISTRY.name: staged}, self._settings)
         together(
             self._spark,
-            lambda: self._changes.append(accepted, batch),
-            lambda: self.quarantine.append(rejected, batch),
+            lambda: instalment.write(accepted, self._changes, merged),
+            lambda: instalment.write(rejected, self.quarantine, merged),
         )
-        replayed = materialize(having_key(self._changes.read(), accepted.select("card")))
-        versions = registry.history(replayed, self._zones)
-        merge_no = F.lit(len(self.merged_loads()))
-        self._history.upsert(versions.withColumn("merge_no", merge_no), batch)
+        changed_cards = self._changes.read([instalment.id]).select("card")
+        replayed = materialize(having_key(self._changes.read().drop("instalment"), changed_cards))
+        versions = registry.history(replayed, self._zones).withColumn("merge_no", F.lit(len(merged)))
+        self._history.upsert(versions, instalment.batch)
 
     @staticmethod
     def _newest_replay(versions: DataFrame) -> DataFrame:
@@ -133,32 +170,38 @@ class DemandStore:
         self._spark = spark
         self._stations = stations
         self._settings = settings
-        self._ledger = Table(spark, f"{root}/first_copies", partition_by="load_month")
+        self._ledger = Table(spark, f"{root}/first_copies", partition_by="instalment")
         self.demand = Table(spark, f"{root}/demand", _DEMAND, partition_by="event_date")
-        self.restatements = Table(spark, f"{root}/restatements", _RESTATEMENTS)
+        self._restatements = Table(spark, f"{root}/restatements", _RESTATEMENTS, "instalment")
 
     def merged_loads(self) -> list[str]:
         """The months whose loads are completely merged."""
-        return sorted(self.demand.progress())
+        return sorted({merged.load for merged in _Instalment.merged_into(self.demand)})
+
+    def restatements(self) -> DataFrame:
+        """For each merge, the days and operators that it changed, with totals before and after."""
+        return self._restatements.read().drop("instalment")
 
     def merge_by_month(self, raw_feeds: Mapping[str, DataFrame]) -> None:
         """Merge the event feeds one load month at a time, oldest first."""
-        loads = {
-            month: {name: loaded_in(rows, month) for name, rows in raw_feeds.items()}
-            for month in load_months(raw_feeds.values())
-        }
+
+        def enter(month: date) -> _Instalment:
+            load = {name: loaded_in(rows, month) for name, rows in raw_feeds.items()}
+            return self._enter_in_ledger(month, load)
+
         # A load's ledger entries do not depend on the other loads; only merging them takes turns.
-        in_parallel(self._spark, lambda month: self._enter_in_ledger(month, loads[month]), loads)
-        for month, load in loads.items():
-            self.merge(month, load)
+        for instalment in in_parallel(self._spark, enter, load_months(raw_feeds.values())):
+            self._merge_entered(instalment)
 
     def merge(self, month: date, raw_feeds: Mapping[str, DataFrame]) -> None:
         """Merge one month's load of the event feeds, rewriting only the dates that it changes."""
-        batch = Batch(str(month))
-        if self.demand.holds(batch):
+        self._merge_entered(self._enter_in_ledger(month, raw_feeds))
+
+    def _merge_entered(self, instalment: _Instalment) -> None:
+        merged = _Instalment.merged_into(self.demand)
+        if instalment in merged:
             return
-        self._enter_in_ledger(month, raw_feeds)
-        difference = materialize(self._difference(month))
+        difference = materialize(self._difference(instalment, merged))
         dates = [row.event_date for row in difference.select("event_date").distinct().collect()]
         cells = union_all([self.demand.read(dates).withColumn("is_old", F.lit(True)), difference])
         after = (
@@ -166,19 +209,25 @@ class DemandStore:
             .agg(*named(boardings="sum(boardings)", amount=total_money()))
             .where("boardings > 0")
         )
+        days = self._restated_days(date.fromisoformat(instalment.load), cells)
         restated, _ = together(
             self._spark,
             lambda: self.demand.write_files(after),
-            lambda: self.restatements.append(self._restated_days(month, cells), batch),
+            lambda: instalment.write(days, self._restatements, merged),
         )
-        self.demand.commit(restated, replacing=self.demand.current(dates), batch=batch)
+        self.demand.commit(restated, replacing=self.demand.current(dates), batch=instalment.batch)
 
-    def _enter_in_ledger(self, month: date, raw_feeds: Mapping[str, DataFrame]) -> None:
-        batch = Batch(str(month))
-        if not self._ledger.holds(batch):
+    def _enter_in_ledger(self, month: date, raw_feeds: Mapping[str, DataFrame]) -> _Instalment:
+        """Store the load's first copies, except those that its earlier instalments brought."""
+        instalment = _Instalment.of(str(month), raw_feeds.values())
+        if not self._ledger.holds(instalment.batch):
             firsts = first_rows(self._copies(raw_feeds), _RECORD, SOURCE_ORDER)
-            entries = firsts.withColumn("load_month", F.lit(month))
-            self._ledger.append(entries, batch, rebalance=False)
+            merged = _Instalment.merged_into(self.demand)
+            if earlier := [other.id for other in merged if other.load == instalment.load]:
+                firsts = firsts.join(self._ledger.read(earlier), [*_RECORD, *ORIGIN], "left_anti")
+            entries = firsts.withColumn("instalment", F.lit(instalment.id))
+            self._ledger.append(entries, instalment.batch, rebalance=False)
+        return instalment
 
     def _copies(self, raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
         """Each row as a copy of a record; ``counted`` is its cell if it passes the rules."""
@@ -205,12 +254,12 @@ class DemandStore:
             *_RECORD, *SOURCE_ORDER, F.when(F.col("is_accepted"), F.struct(*cell)).alias("counted")
         )
 
-    def _difference(self, month: date) -> DataFrame:
+    def _difference(self, instalment: _Instalment, merged: list[_Instalment]) -> DataFrame:
         """By how much a load in the ledger moves each cell of the aggregate."""
-        new = self._ledger.read([month])
+        new = self._ledger.read([instalment.id])
         moves = [new.selectExpr("1 AS sign", "counted")]
-        if self.merged_loads():
-            losers = self._losers(self._ledger.read(self.merged_loads()), new)
+        if merged:
+            losers = self._losers(self._ledger.read([earlier.id for earlier in merged]), new)
             moves.append(losers.selectExpr("-1 AS sign", "counted"))
         return (
             union_all(moves)

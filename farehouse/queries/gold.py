@@ -58,7 +58,7 @@ def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = materialize(views["stations"])
     store = DemandStore(spark, scratch_folder(spark, "demand"), stations, views.settings)
     store.merge_by_month({feed.name: views[feed.name] for feed in EVENT_FEEDS})
-    return store.restatements.read()
+    return store.restatements()
 
 
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

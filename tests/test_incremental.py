@@ -4,17 +4,18 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.features import churn
 from farehouse.features.riders import backfill, rider_features
-from farehouse.plans.incremental import DemandStore, HistoryStore, store_backfill
+from farehouse.plans.incremental import DemandStore, HistoryStore, loaded_in, store_backfill
 from farehouse.queries.common import views_over
 from farehouse.settings import Settings
-from farehouse.sources.specs import BRT, REGISTRY
+from farehouse.sources.specs import BRT, EVENT_FEEDS, REGISTRY
 from farehouse.storage import upserts
 from farehouse.storage.scratch import materialize
 from tests.support.faults import failing_commit
-from tests.support.tables import feed_rows, frame, tuples
+from tests.support.tables import assert_same_rows, feed_rows, frame, plan_of, records, tuples
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
 
@@ -64,10 +65,46 @@ def test_an_earlier_copy_in_a_later_load_moves_its_boarding(odd, tmp_path):
     days = tuples(store.demand.read().selectExpr("day(event_date)", "amount"))
     assert days == [(2, Decimal(1)), (3, Decimal(5))]
     assert store.demand.folders([date(2025, 3, 2)]) == untouched
-    restated = store.restatements.read().where(f"load_month = '{APRIL}'")
+    restated = store.restatements().where(f"load_month = '{APRIL}'")
     assert tuples(restated, "boardings_before", "boardings_after") == [(0, 1), (1, 0)]
 
 
+def in_one_month(rows):
+    return rows.withColumn("_ingested_at", F.lit("2025-07-31").cast("timestamp_ntz"))
+
+
+def test_rows_that_join_a_merged_month_reach_the_history_even_after_a_stop(odd, tmp_path):
+    views = views_over(odd.spark, odd.folder)
+    changes = in_one_month(views[REGISTRY.name])
+    store = HistoryStore(odd.spark, str(tmp_path), views["zones"], Settings())
+    store.merge_by_month(changes.where("_source_line_number % 3 = 0"))
+    with failing_commit(store.quarantine):
+        store.merge_by_month(changes.where("_source_line_number % 3 < 2"))
+    for _ in range(2):
+        store.merge_by_month(changes)
+        assert_same_rows(records(store.read()), odd.sql("registry_history"))
+        assert store.quarantine.read().count() == odd.sql("registry_counts")[0]["quarantined"]
+
+
+def test_rows_that_join_a_merged_month_reach_the_demand(odd, tmp_path):
+    views = views_over(odd.spark, odd.folder)
+    feeds = {feed.name: views[feed.name] for feed in EVENT_FEEDS}
+    store = DemandStore(odd.spark, str(tmp_path), materialize(views["stations"]), Settings())
+    store.merge_by_month({n: rows.where("_source_line_number % 2 = 0") for n, rows in feeds.items()})
+    store.merge_by_month(feeds)
+    folders = store.demand.folders()
+    store.merge_by_month(feeds)
+    assert store.demand.folders() == folders
+    assert_same_rows(records(store.demand.read()), odd.sql("demand_by_zone_hour"))
+
+
+def test_a_load_month_is_a_range_that_reaches_the_scan(odd):
+    plan = plan_of(loaded_in(views_over(odd.spark, odd.folder)[BRT.name], MARCH), "formatted")
+    (pushed,) = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert "GreaterThanOrEqual(_ingested_at,2025-03-01" in pushed
+    assert "LessThan(_ingested_at,2025-04-01" in pushed
+
+
 @pytest.fixture(scope="module")
 def events(sample):
     return materialize(views_over(sample.spark, sample.folder)["unified_events"])
