@@ -29,6 +29,7 @@ DRIFT_LOG = "unexpected_fields"
 BATCH_LOG = "stream_batches"
 PURGE_LOG = "purge_log"
 REPEATED_LINES = "repeated_lines"
+RESTORE_LOG = "restore_log"
 
 _BROKER_POSITION = "topic string, topic_partition int, msg_offset bigint, sent_at timestamp_ntz"
 _MORE_COLUMNS = {
@@ -41,7 +42,8 @@ _RECORDS = {
     INGEST_LOG: (
         f"{SCHEMAS[INGEST_LOG]}, lines_read bigint, rows_written bigint, rows_malformed bigint, "
         "rows_repeated bigint, default_partition_rows bigint, unexpected_values bigint, "
-        "finished_at timestamp_ntz"
+        "finished_at timestamp_ntz, file_id bigint, cause string, header_found string, "
+        "last_line bigint, partition_count int, files_written int"
     ),
     DRIFT_LOG: "run_id string, file_hash string, field_name string, record_count bigint",
     BATCH_LOG: (
@@ -53,7 +55,17 @@ _RECORDS = {
     REPEATED_LINES: (
         "source_name string, _file_hash string, _source_line_number bigint, copies bigint"
     ),
+    RESTORE_LOG: (
+        "run_id string, source_name string, file_hash string, rows_restored bigint, "
+        "malformed_restored bigint, first_lost_line bigint"
+    ),
 }
+_ORIGIN_INDEX = "_file_hash string, word bigint, bits bigint, bucket string"
+
+
+def origin_index_name(source: Source) -> str:
+    """The table in which the consumer looks up the lines that a streamed feed holds."""
+    return f"{source.name}_origins"
 
 
 def _stored_schema(name: str) -> str:
@@ -93,6 +105,8 @@ class Lake:
         }
         for name, schema in _RECORDS.items():
             self._tables[name] = Table(spark, f"{self.root}/{name}", schema)
+        for name in map(origin_index_name, STREAMED):
+            self._tables[name] = Table(spark, f"{self.root}/{name}", _ORIGIN_INDEX, "bucket")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's data and lineage columns, which is what the later layers read."""
@@ -164,4 +178,4 @@ class Lake:
             stale = stale.only(day.partition_day for day in days)
         if stale.folders:
             added = (*added, table.write_files(joined(stale, "left_anti")))
-        table.commit(*added, replacing=stale)
+        table.commit(*added, replacing=stale, batch=table.next_batch("replacements"))

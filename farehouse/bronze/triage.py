@@ -17,14 +17,27 @@ from farehouse.storage.scratch import materialize
 OK, SKIPPED, FAILED = "OK", "SKIPPED", "FAILED"
 # What makes two deliveries the same file.
 CONTENT = ["source_name", "file_hash"]
+# Why a file is not loaded, in the order of precedence: the condition, the status and the note.
+_CAUSES = {
+    "unreadable": ("file_hash IS NULL", FAILED, "'the file has gone or may not be read'"),
+    "already_loaded": ("loaded_by IS NOT NULL", SKIPPED, "'loaded by run ' || loaded_by"),
+    "no_header": ("NOT header_ok AND first_line = ''", FAILED, "'expected ' || declared_header"),
+    "wrong_header": ("NOT header_ok", FAILED, "'expected ' || declared_header"),
+    "repeated_delivery": ("file_id != first_id", SKIPPED, "'same content as file ' || first_id"),
+}
 
 
 def triage(files: DataFrame, log: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    """Give each file of the sources a ``status`` and a ``note``, by content and never by name."""
+    """Give each file of the sources a ``status``, by content and never by name.
+
+    Unless that is OK, ``cause`` and ``note`` say why. A CSV file that is not skipped reports the
+    ``header_found``.
+    """
+    is_csv = deliveries.by_source(sources, lambda source: source.is_csv)
     described = materialize(
         deliveries.describe(deliveries.of_sources(files, sources))
         .withColumn("header_ok", deliveries.has_declared_header(sources))
-        .drop("first_line")
+        .withColumn("first_line", F.when(is_csv, F.col("first_line")))
     )
     loaded = log.where(F.col("status") == OK).select(*CONTENT, "run_id")
     earliest = "min_by(file_id, struct(received_at, file_id)) FILTER (WHERE run_id IS NULL)"
@@ -33,35 +46,41 @@ def triage(files: DataFrame, log: DataFrame, sources: Sequence[Source]) -> DataF
         .groupBy(*CONTENT)
         .agg(*named(loaded_by="min(run_id)", first_id=earliest))
     )
-    verdict = f"""CASE
-        WHEN loaded_by IS NOT NULL THEN array('{SKIPPED}', 'loaded by run ' || loaded_by)
-        WHEN NOT header_ok THEN array('{FAILED}', 'the header is missing or not the declared one')
-        WHEN file_id != first_id THEN array('{SKIPPED}', 'same content as file ' || first_id)
-        ELSE array('{OK}', NULL) END"""
+    refusals = " ".join(
+        f"WHEN {condition} THEN array('{status}', '{cause}', {note})"
+        for cause, (condition, status, note) in _CAUSES.items()
+    )
+    declared_header = deliveries.by_source(sources, lambda source: ",".join(source.declared_header))
     return materialize(
         lookup(described, contents, CONTENT)
-        .withColumn("verdict", F.expr(verdict))
+        .withColumn("declared_header", declared_header)
+        .withColumn("verdict", F.expr(f"CASE {refusals} ELSE array('{OK}', NULL, NULL) END"))
         .select(
-            "file_id",
-            *CONTENT,
-            "received_at",
-            "size_bytes",
+            *described.drop("has_bom", "line_count", "first_line", "data_lines", "header_ok").columns,
             *named(
                 source_file="file_name",
                 route=deliveries.by_source(sources, lambda source: source.route),
                 status="verdict[0]",
-                note="verdict[1]",
+                cause="verdict[1]",
+                note="verdict[2]",
+                header_found=f"IF(verdict[0] = '{SKIPPED}', NULL, first_line)",
+                last_line=f"IF(verdict[0] = '{OK}', line_count, NULL)",
                 lines_read=f"IF(verdict[0] = '{OK}', data_lines, 0)",
             ),
         )
     )
 
 
+def attempts(triaged: DataFrame) -> DataFrame:
+    """The triaged files as they are logged and reported."""
+    return triaged.drop("file_name", "location", "blocks")
+
+
 def data_lines(
-    files: DataFrame, triaged: DataFrame, sources: Sequence[Source], spread: bool = True
+    files: DataFrame, chosen: DataFrame, sources: Sequence[Source], spread: bool = True
 ) -> DataFrame:
-    """The numbered lines of the sources' OK files, without CSV headers."""
-    admitted = triaged.where(F.col("status") == OK).select("file_id", "file_hash")
-    contents = deliveries.of_sources(files, sources).join(admitted, "file_id")
+    """The numbered lines, without CSV headers, of those ``chosen`` files that are the sources'."""
+    files, chosen = deliveries.of_sources(files, sources), deliveries.of_sources(chosen, sources)
+    contents = deliveries.reopen(files, chosen, [*CONTENT, "file_name", "received_at"])
     header_lines = deliveries.by_source(sources, lambda source: int(source.is_csv))
     return deliveries.numbered_lines(contents, spread).where(F.col("line_number") > header_lines)

@@ -18,12 +18,14 @@ from farehouse.bronze import audit, upkeep
 from farehouse.bronze.lake import BRONZE_TABLES, DATA_TABLES, INGEST_LOG, SET_ASIDE, Lake, Run
 from farehouse.bronze.load import load_files
 from farehouse.bronze.publish import publish_files
+from farehouse.bronze.restore import restore_lost_lines
 from farehouse.bronze.triage import FAILED
 from farehouse.errors import DataError, FarehouseError
+from farehouse.governance import lineage
 from farehouse.governance.integrity import IS_FAILED_ERROR
 from farehouse.governance.privacy import raw_key_scan
 from farehouse.plans import build as building
-from farehouse.plans.export import export_csv
+from farehouse.plans.export import export_csv, reconcile_dashboard
 from farehouse.plans.full_run import FullRun
 from farehouse.plans.recommendation import write_report
 from farehouse.plans.warehouse import Warehouse
@@ -121,7 +123,7 @@ def _import(spark: SparkSession, args: Namespace) -> bool:
 @_command("load", _LAKE, _LANDING, _source_option(FILE_LOADED))
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Load new catalog, bus, rail and registry files into Bronze."""
-    files = read_landing_folder(spark, args.landing)
+    files = read_landing_folder(spark, args.landing, _sources(args))
     return _show(load_files(Lake(spark, args.lake), files, _sources(args)), f"status = '{FAILED}'")
 
 
@@ -129,7 +131,7 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Send the lines of new rapid-bus and cable-car files as messages."""
     sink = messages.kafka_sink(args.kafka) if args.kafka else messages.folder_sink(args.outbox)
-    files = read_landing_folder(spark, args.landing)
+    files = read_landing_folder(spark, args.landing, _sources(args))
     report = publish_files(Lake(spark, args.lake), files, sink, _sources(args))
     return _show(report, f"status = '{FAILED}'")
 
@@ -187,12 +189,21 @@ def _reset(spark: SparkSession, args: Namespace) -> bool:
 @_command("reconcile", _LAKE, _LANDING, _WAREHOUSE, _source_option(list(SOURCES.values())))
 def _reconcile(spark: SparkSession, args: Namespace) -> bool:
     """Compare the lines of each delivered file with its rows in Bronze."""
-    files, bronze = read_landing_folder(spark, args.landing), Lake(spark, args.lake).as_loaded()
+    files = read_landing_folder(spark, args.landing, _sources(args))
+    bronze = Lake(spark, args.lake).as_loaded()
     report = Warehouse(spark, args.warehouse).reconciliation_report()
     rows = report.replace(audit.reconcile_sources(files, bronze, _sources(args)))
     return _show(rows, audit.IS_MISMATCH)
 
 
+@_command("restore", _LAKE, _LANDING, _source_option(list(SOURCES.values())))
+def _restore(spark: SparkSession, args: Namespace) -> bool:
+    """Put back, from the delivered files, the lines that committed loads have since lost."""
+    files = read_landing_folder(spark, args.landing, _sources(args))
+    report = restore_lost_lines(Lake(spark, args.lake), files, _sources(args))
+    return _show(report.where("first_lost_line IS NOT NULL"))
+
+
 @_command("build", _LAKE, _LOOKUPS, _WAREHOUSE, _settings_options)
 def _build(spark: SparkSession, args: Namespace) -> bool:
     """Build and test staging, Silver, Gold and features."""
@@ -276,6 +287,28 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
     return _show(export_csv(Warehouse(spark, args.warehouse), args.to, args.facts, args.only))
 
 
+@_command(
+    "check-export",
+    _WAREHOUSE,
+    _option("--to", "folder of the CSV tables", required=True),
+    _option("--facts", "expect the two facts as well", action="store_true"),
+)
+def _check_export(spark: SparkSession, args: Namespace) -> bool:
+    """Compare the dashboard's headline figures in the CSV export with those of the warehouse."""
+    figures = reconcile_dashboard(Warehouse(spark, args.warehouse), args.to, args.facts)
+    return _show(figures, "NOT matches")
+
+
+@_command("trace", _LAKE, _WAREHOUSE, _option("--on", "only this day", type=date.fromisoformat))
+def _trace(spark: SparkSession, args: Namespace) -> bool:
+    """Store which raw files, lines and loads each day's boardings and revenue come from."""
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    events = warehouse["unified_events"].where(f"event_date = '{args.on}'" if args.on else "true")
+    boardings = lineage.with_bronze_lineage(events, lake)
+    traced = lineage.trace_to_source(boardings, lake.table(INGEST_LOG).read())
+    return _show(warehouse.report("trace_to_source").replace(traced))
+
+
 @_command("report", _WAREHOUSE, _settings_options)
 def _report(spark: SparkSession, args: Namespace) -> bool:
     """Store all planning figures."""

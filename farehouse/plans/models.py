@@ -58,6 +58,7 @@ class Model:
         key: the columns that identify a row; none for a table of one row.
         is_view: it is a step between tables and is never stored.
         shortcut: a cheaper way to its rows, used when staging is not being stored anyway.
+        partition_by: the column by which it is stored, so that a read of some days skips the rest.
     """
 
     name: str
@@ -66,6 +67,7 @@ class Model:
     key: tuple[str, ...] = ()
     is_view: bool = False
     shortcut: Recipe | None = None
+    partition_by: str | None = None
 
 
 def as_is(table: DataFrame) -> DataFrame:
@@ -152,6 +154,7 @@ _SILVER = [
         SILVER,
         Recipe(events.unified_events, ["boardings", "stations"]),
         ("event_sk",),
+        partition_by="event_date",
     ),
 ]
 
@@ -176,12 +179,14 @@ _GOLD = [
         GOLD,
         Recipe(facts.fact_boarding, ["unified_events", "stations"]),
         ("event_sk",),
+        partition_by="date_sk",
     ),
     Model(
         "fact_trip",
         GOLD,
         Recipe(facts.fact_trip, ["accepted_rail_trips", "stations"], ["settings"]),
         ("event_sk",),
+        partition_by="date_sk",
     ),
     Model(
         "demand_by_zone_hour",

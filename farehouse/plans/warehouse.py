@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans.models import MODELS, SILVER
+from farehouse.storage import files
+from farehouse.storage.csv_folder import CsvFolder
 from farehouse.storage.table import Table
 
 
@@ -15,7 +17,9 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables = {
-            model.name: Table(spark, f"{self.root}/{model.layer}/{model.name}")
+            model.name: Table(
+                spark, f"{self.root}/{model.layer}/{model.name}", partition_by=model.partition_by
+            )
             for model in MODELS.values()
             if not model.is_view
         }
@@ -35,13 +39,21 @@ class Warehouse:
         """A table of findings or figures that is kept beside the layers."""
         return Table(self.spark, f"{self.root}/reports/{name}")
 
-    def reconciliation_report(self) -> Table:
+    def reconciliation_report(self) -> CsvFolder:
         """The comparison of the delivered files with Bronze, as CSV."""
-        return Table(self.spark, f"{self.root}/reports/source_reconciliation", file_format="csv")
+        return CsvFolder(self.spark, f"{self.root}/reports", "source_reconciliation")
 
     def retired_folders(self) -> list[str]:
-        """The folders of earlier builds."""
-        return [folder for table in self._tables.values() for folder in table.retired_folders()]
+        """The superseded folders of every table found, key catalogs and reports included."""
+        found, pending = [], [self.root]
+        while pending:
+            folder = pending.pop()
+            names = files.names_in(self.spark, folder, only_folders=True)
+            if "_commits" in names:
+                found += Table(self.spark, folder).retired_folders()
+            else:
+                pending += [f"{folder}/{name}" for name in names]
+        return sorted(found)
 
     def register_views(self) -> None:
         """Make each built table available to ``spark.sql`` under its name."""

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.bronze import audit, load, upkeep
-from farehouse.bronze.lake import Lake, Run, with_source_name
+from farehouse.bronze import audit, load, restore, upkeep
+from farehouse.bronze.lake import BRONZE_TABLES, Lake, Run, with_source_name
 from farehouse.bronze.publish import publish_files
 from farehouse.bronze.triage import OK
 from farehouse.functions.columns import named
@@ -99,7 +99,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load that dies before its commit; what the lake holds after two more runs."""
     given = TableFolder(spark, data_dir)
     lake, files = scratch_lake(given, "ingest_log"), given["source_files"]
-    load.store_lines(lake, files, [BUS, REGISTRY], Run())
+    load.store_lines(lake, files, [BUS, RAIL, REGISTRY], Run())
     load.load_files(lake, files)
     load.load_files(lake, files)
     return audit.lake_contents(lake)
@@ -131,6 +131,13 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.replace(audit.reconcile_sources(given["source_files"], given))
 
 
+def restore_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of Bronze from the raw files; the lines put back into each committed file."""
+    given = TableFolder(spark, data_dir)
+    lake = scratch_lake(given, *BRONZE_TABLES, "ingest_log")
+    return restore.restore_lost_lines(lake, given["source_files"])
+
+
 def verify_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, lineage gaps, repeats and conflicting ids in each of the five feeds."""
     return audit.verify_bronze(TableFolder(spark, data_dir))

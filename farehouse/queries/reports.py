@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.features.riders import BOARDING_COLUMNS, rider_features
 from farehouse.gold import aggregates
 from farehouse.gold.transfers import TIMELINE_COLUMNS, inferred_transfers
+from farehouse.governance import lineage
+from farehouse.operators.frames import union_all
+from farehouse.plans.models import ACCEPTED_EVENTS
 from farehouse.queries.common import stored_boardings, views_over
 from farehouse.reports import demand, rail, riders, zones
+from farehouse.silver.feeds import feeds
+from farehouse.silver.staging import accepted_rows
 from farehouse.storage.scratch import materialize
 
 
@@ -17,6 +22,23 @@ def operator_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.operator_volume(views_over(spark, data_dir)["unified_events"])
 
 
+def line_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily boardings, trips and revenue of each line or route that the boardings report."""
+    views = views_over(spark, data_dir)
+    return demand.line_demand({feed: views[name] for feed, name in ACCEPTED_EVENTS.items()})
+
+
+def trace_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's boardings and revenue by the raw file, lines and committed load behind them."""
+    views = views_over(spark, data_dir)
+    # The file name rides along with the accepted rows, which spares joining them back to Bronze.
+    boardings = union_all(
+        accepted_rows(views[name], feeds(views.settings)[name], views.settings, "_source_file")
+        for name in ACCEPTED_EVENTS
+    )
+    return lineage.trace_to_source(boardings, views["ingest_log"])
+
+
 def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official trips per month, counted in two ways, and whether the month is complete."""
     events = stored_boardings(spark, data_dir, *aggregates.DEMAND_GRAIN, "amount")

@@ -15,32 +15,32 @@ from farehouse.silver import identity, quality, registry, stations
 from farehouse.sources.tables import TableFolder
 from farehouse.storage.scratch import materialize, scratch_folder
 
-_FOR_QUARANTINE = ("original_row", "_ingested_at")
+_FOR_SILVER = ("original_row", "_ingested_at", "line_name")
 
 
 def stage_brt_validations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turnstile read, typed, with the rules that it breaks."""
-    return views_over(spark, data_dir)["stage_brt_validations"].drop(*_FOR_QUARANTINE)
+    return views_over(spark, data_dir)["stage_brt_validations"].drop(*_FOR_SILVER)
 
 
 def stage_bus_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bus payment, typed, with the rules that it breaks."""
-    return views_over(spark, data_dir)["stage_bus_transactions"].drop(*_FOR_QUARANTINE)
+    return views_over(spark, data_dir)["stage_bus_transactions"].drop(*_FOR_SILVER)
 
 
 def stage_cable_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cable-car boarding, typed and in local time, with the rules that it breaks."""
-    return views_over(spark, data_dir)["stage_cable_boardings"].drop(*_FOR_QUARANTINE)
+    return views_over(spark, data_dir)["stage_cable_boardings"].drop(*_FOR_SILVER)
 
 
 def stage_rail_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rail trip, flattened and typed, with the rules that it breaks."""
-    return views_over(spark, data_dir)["stage_rail_trips"].drop(*_FOR_QUARANTINE)
+    return views_over(spark, data_dir)["stage_rail_trips"].drop(*_FOR_SILVER)
 
 
 def stage_registry_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry change, typed, with the reasons why it cannot be applied."""
-    return views_over(spark, data_dir)["stage_registry_log"].drop("warn_rules", *_FOR_QUARANTINE)
+    return views_over(spark, data_dir)["stage_registry_log"].drop("warn_rules", *_FOR_SILVER)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:

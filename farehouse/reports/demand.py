@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from farehouse.functions.columns import named, percent, ratio, total, total_mone
 from farehouse.functions.times import month_start, weekday_name, weekday_number, year_month
 from farehouse.gold.aggregates import count_per_operator, per_operator
 from farehouse.gold.dimensions import calendar
+from farehouse.operators.frames import union_all
+from farehouse.silver.events import is_transfer
 from farehouse.silver.stations import UNMAPPED_ZONE
 from farehouse.sources.specs import OPERATORS
 
@@ -39,6 +42,18 @@ def operator_volume(events: DataFrame) -> DataFrame:
     return events.groupBy("operator_code").agg(*named(**counts)).withColumns(ratios)
 
 
+def line_demand(accepted: Mapping[str, DataFrame]) -> DataFrame:
+    """Daily boardings, trips and revenue per line, from Silver's accepted tables.
+
+    The line is the one that each boarding itself reports, in its own spelling: a bus reports its
+    route, and the light rail reports none.
+    """
+    rows = union_all(feed.withColumnRenamed("route", "line_name") for feed in accepted.values())
+    return rows.groupBy(*named(event_date="date(ts_local)"), "operator_code", "line_name").agg(
+        *named(boardings="count(*)", trips=F.count_if(~is_transfer()), amount=total_money())
+    )
+
+
 def monthly_trips(events: DataFrame, demand: DataFrame) -> DataFrame:
     """The official trips per month, counted from the events and again from the demand aggregate."""
     month = month_start("event_date").alias("month_start")

@@ -13,23 +13,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MOST_JOBS_AT_ONCE = 32
-# These affect speed only. No result depends on them, on ANSI mode or on the session time zone.
+# No result depends on these, on ANSI mode or on the session time zone.
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # The JVM's own case mapping needs none of the ICU tables, which take seconds to load.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Lets different queries share the compiled code of their common stages.
     "spark.sql.codegen.useIdInClassName": "false",
 }
-CLUSTER_TUNING = {
-    # Streaming state grows with the records seen, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 LOCAL_TUNING = {
     # Fare rows compress so well that merging shuffle partitions by their bytes leaves cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -55,12 +46,14 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the performance settings on which the session has no opinion of its own."""
+    """Apply the performance settings on which the session has no opinion of its own.
+
+    Only ``get_session`` calls this. No job changes a session that it is given.
+    """
+    settings = dict(TUNING)
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        settings = TUNING | LOCAL_TUNING | {"spark.sql.shuffle.partitions": cores}
-    else:
-        settings = TUNING | CLUSTER_TUNING
+        settings |= LOCAL_TUNING | {"spark.sql.shuffle.partitions": cores}
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -97,6 +97,7 @@ BRT = Feed(
         "event_id": "validacion_id",
         "rider_key": "tarjeta",
         "station_id": "estacion_id",
+        "line_name": "linea",
         "kind": "tipo",
         "time_text": "fecha_hora",
         "amount_text": "tarifa",
@@ -106,7 +107,7 @@ BRT = Feed(
         "ts_local": parsing.readable_timestamp("time_text", " "),
         "amount": parsing.readable_money("amount_text"),
     },
-    columns=("event_id", "rider_key", "station_id", "kind", "ts_local", "amount"),
+    columns=("event_id", "rider_key", "station_id", "line_name", "kind", "ts_local", "amount"),
     identity=("event_id",),
     row_rules=EVENT_RULES,
     repeat_rule=_repeat_rule("duplicado_torniquete", "An earlier line has this validation id."),
@@ -163,12 +164,22 @@ CABLE = Feed(
         "event_id": "boarding_id",
         "rider_key": "user_hash",
         "station_id": "station_code",
+        "line_name": "axis",
         "cabin_text": "cabin_number",
         "time_text": "timestamp_utc",
         "amount_text": "fare",
     },
     typed=_cable_types,
-    columns=("event_id", "rider_key", "station_id", "cabin_number", "ts_utc", "ts_local", "amount"),
+    columns=(
+        "event_id",
+        "rider_key",
+        "station_id",
+        "line_name",
+        "cabin_number",
+        "ts_utc",
+        "ts_local",
+        "amount",
+    ),
     identity=("event_id",),
     row_rules=EVENT_RULES,
     repeat_rule=_repeat_rule("duplicado_boarding", "An earlier line has this boarding id."),

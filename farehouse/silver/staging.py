@@ -40,17 +40,17 @@ def typed_rows(raw: DataFrame, feed: Feed, settings: Settings, *kept: Expression
     return _typed(_texts(raw, feed, *kept), feed, settings)
 
 
-def accepted_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """The typed rows that break no reject rule, at the cost of at most one shuffle."""
+def accepted_rows(raw: DataFrame, feed: Feed, settings: Settings, *kept: str) -> DataFrame:
+    """The typed rows that break no reject rule, in at most one shuffle; ``kept`` columns stay."""
     feed = feeds(settings)[feed.source.name]
-    texts = _texts(raw, feed, *_TRACE)
+    texts = _texts(raw, feed, *_TRACE, *kept)
     # Repeats go first: even if a record's first copy is rejected, no later copy takes its place.
     if feed.identity:
         texts = first_rows(texts, feed.identity, SOURCE_ORDER)
     return (
         _typed(texts, feed, settings)
         .where(rules.breaks_none([*feed.row_rules, *feed.optional_rules]))
-        .select("operator_code", *feed.columns, *_TRACE)
+        .select("operator_code", *feed.columns, *_TRACE, *kept)
     )
 
 

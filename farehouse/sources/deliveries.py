@@ -1,5 +1,7 @@
 """Delivered files, one per row, and the numbered lines in them.
 
+A row either holds its file as ``file_content``, or names its ``location`` in a landing folder.
+
 A line ends at a line feed or the end of the file and loses trailing carriage returns. A leading
 byte order mark is dropped, and bytes that are not UTF-8 are read as U+FFFD.
 """
@@ -8,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from farehouse.errors import SetupError
 from farehouse.functions.columns import named
 from farehouse.functions.csv import csv_fields
-from farehouse.operators.frames import with_computed
-from farehouse.sources import json_records
+from farehouse.operators.frames import literal_table, with_computed
+from farehouse.sources import json_records, landing
 from farehouse.sources.specs import SOURCES, Source
 
 _HAS_BOM = "startswith(file_content, X'EFBBBF')"
@@ -23,22 +27,20 @@ _BODY = f"IF({_HAS_BOM}, substring(file_content, 4), file_content)"
 BLOCK_BYTES = 1 << 20
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``<folder>/<source name>/`` as deliveries, received when last modified.
+def read_landing_folder(
+    spark: SparkSession, folder: str, sources: Iterable[Source] = SOURCES.values()
+) -> DataFrame:
+    """Every file in the sources' ``<folder>/<source name>/`` as a delivery. None is opened yet."""
+    try:
+        found = landing.list_files(str(folder), [source.name for source in sources])
+    except FileNotFoundError:
+        raise SetupError(f"the landing folder {folder} is missing") from None
+    return literal_table(spark, found, landing.LISTING)
 
-    Spark passes over files of zero bytes, so these are neither loaded nor logged.
-    """
-    found = spark.read.load(str(folder), "binaryFile", recursiveFileLookup="true")
-    since_epoch = "make_dt_interval(0, 0, 0, unix_seconds(modificationTime))"
-    return found.select(
-        *named(
-            file_id="xxhash64(path)",
-            source_name="split_part(path, '/', -2)",
-            file_name="split_part(path, '/', -1)",
-            received_at=f"TIMESTAMP_NTZ'1970-01-01' + {since_epoch}",
-            file_content="content",
-        )
-    )
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal small rows that each stand for much reading; their bytes would earn them one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def of_sources(files: DataFrame, sources: Iterable[Source]) -> DataFrame:
@@ -57,30 +59,50 @@ def _line_feeds(text: str) -> str:
     return rf"bigint(octet_length({text}) - octet_length(replace({text}, '\n', '')))"
 
 
-def describe(files: DataFrame) -> DataFrame:
+def describe(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """What can be said of each file without parsing it.
 
     Lines are counted from the bytes, apart from ``numbered_lines``, so that one checks the other.
+    A landing file also gets the extents of its ``blocks``, or only nulls if it cannot be read.
     """
+    described = _surveyed(files, block_bytes) if "location" in files.columns else _inspected(files)
+    has_header = by_source(SOURCES.values(), lambda source: int(source.is_csv))
+    line_count = F.col("line_count")
+    return described.withColumn("data_lines", line_count - F.least(line_count, has_header))
+
+
+def _surveyed(files: DataFrame, block_bytes: int) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(landing.SURVEY_TYPE))
+    def survey(locations: pa.Array) -> pa.Array:
+        return landing.survey_files(locations, block_bytes)
+
+    surveyed = _spread(files).withColumn("survey", survey.asNondeterministic()("location"))
+    return surveyed.select(*files.columns, "survey.*")
+
+
+def _inspected(files: DataFrame) -> DataFrame:
     has_open_line = r"text != '' AND NOT endswith(text, '\n')"
     first_piece = F.make_valid_utf8(F.substring_index("text", "\n", 1))
-    has_header = by_source(SOURCES.values(), lambda source: int(source.is_csv))
-    return (
-        files.withColumn("text", F.expr(f"string({_BODY})"))
-        .select(
-            *files.drop("file_content").columns,
-            *named(
-                size_bytes="bigint(length(file_content))",
-                file_hash="sha2(file_content, 256)",
-                has_bom=_HAS_BOM,
-                line_count=f"{_line_feeds('text')} + int({has_open_line})",
-                first_line=F.rtrim(first_piece, F.lit("\r")),
-            ),
-        )
-        .withColumn("data_lines", F.greatest(F.col("line_count") - has_header, F.lit(0)))
+    return files.withColumn("text", F.expr(f"string({_BODY})")).select(
+        *files.drop("file_content").columns,
+        *named(
+            size_bytes="bigint(length(file_content))",
+            file_hash="sha2(file_content, 256)",
+            has_bom=_HAS_BOM,
+            line_count=f"{_line_feeds('text')} + int({has_open_line})",
+            first_line=F.rtrim(first_piece, F.lit("\r")),
+        ),
     )
 
 
+def reopen(files: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of described files, with what ``numbered_lines`` needs to read just them."""
+    if "location" in files.columns:
+        return chosen.select(*columns, "location", "blocks")
+    contents = files.select("file_id", "source_name", "file_content")
+    return contents.join(chosen, ["file_id", "source_name"]).select(*columns, "file_content")
+
+
 def has_declared_header(sources: Iterable[Source]) -> Column:
     """Whether a described file starts with its source's header, give or take spaces and case."""
     found = F.transform(csv_fields("first_line"), lambda name: F.lower(F.trim(name)))
@@ -122,22 +144,33 @@ def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _landed_blocks(files: DataFrame, kept: list[str]) -> DataFrame:
+    """The same for described landing files. Only the extents are shuffled, never the bytes."""
+    extents = files.select(*kept, "location", F.explode("blocks").alias("extent"))
+    extents = _spread(extents.withColumn("lines_before", F.col("extent.lines_before")))
+    blocks = extents.drop("location", "extent").withColumn("block", F.lit(None).cast("binary"))
+    return extents.mapInArrow(landing.read_blocks, blocks.schema)
+
+
 def numbered_lines(
     files: DataFrame, spread: bool = True, as_bytes: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per ``line``, with its ``line_number`` from 1 and the file's other columns.
 
     Args:
-        spread: shuffle the files in blocks first, so that many tasks share a large one.
+        spread: shuffle contents in blocks first, so that many tasks share a large one.
         as_bytes: read each byte as one Latin-1 character, which keeps invalid bytes intact.
     """
-    kept = files.drop("file_content").columns
-    blocks = _blocks(files, block_bytes)
+    kept = files.drop("file_content", "location", "blocks").columns
+    if "location" in files.columns:
+        blocks = _landed_blocks(files, kept)
+    else:
+        blocks = _blocks(files, block_bytes)
+        blocks = blocks.hint("rebalance") if spread else blocks
     text = "decode(block, 'ISO-8859-1')" if as_bytes else "make_valid_utf8(string(block))"
     line = named(line_number="lines_before + index + 1", line=F.rtrim("piece", F.lit("\r")))
     return (
-        (blocks.hint("rebalance") if spread else blocks)
-        .withColumn("pieces", F.expr(rf"split({text}, '\n', -1)"))
+        blocks.withColumn("pieces", F.expr(rf"split({text}, '\n', -1)"))
         .withColumn("last", F.size("pieces") - 1)
         .select(*kept, "lines_before", "last", F.posexplode_outer("pieces").alias("index", "piece"))
         .where("index < last OR piece != ''")

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import SetupError
-from farehouse.session import in_parallel, tune
+from farehouse.session import in_parallel
 from farehouse.sources.specs import CATALOG_COLUMNS, FEEDS
 from farehouse.storage import files
 
@@ -64,12 +64,10 @@ class TableFolder:
 
     Tables that are kept by hand, like zones and holidays, may be ``<name>.csv`` instead. A wrong
     header or a value that does not fit its declared type then stops the job.
-
-    Opening a folder is how the one-call queries meet their session, so it also applies ``tune``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self._folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of Parquet or CSV whose writes take effect whole or not at all.
+"""A folder of Parquet whose writes take effect whole or not at all.
 
 Spark's own overwrite deletes first and writes later, and its append cannot tell a retried batch
 from a new one. So Spark writes each time to a new sub-folder, and then a small commit file lists
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -23,16 +24,7 @@ from farehouse.operators.frames import literal_table
 from farehouse.storage import files
 
 _COMMITS_KEPT = 3
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": _CSV}
-# With the default null value, a quoted empty text would be read as null too.
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "nullValue": "\0"}}
+_MOST_SIMILAR_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -87,13 +79,11 @@ class Table:
         path: str,
         schema: str | None = None,
         partition_by: str | None = None,
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
-        self._format = file_format
         self._lock = threading.RLock()
         self._superseded: list[str] = []
 
@@ -120,6 +110,10 @@ class Table:
         """The number of the last batch that each writer committed."""
         return self._latest().progress
 
+    def next_batch(self, writer: str) -> Batch:
+        """A name for a writer's next write."""
+        return Batch(writer, self.progress().get(writer, 0) + 1)
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed already."""
         return self._latest().holds(batch)
@@ -136,10 +130,10 @@ class Table:
         if not file_set.folders:
             return literal_table(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in file_set.folders]
-        options = {"basePath": self.path, **_READ_OPTIONS[self._format]}
-        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def write_files(self, rows: DataFrame, rebalance: bool = True) -> FileSet:
+    def write_files(self, rows: DataFrame, rebalance: bool = True, merges: int = 0) -> FileSet:
         """Write rows without making them visible.
 
         Rebalancing gathers each partition's rows into few files and still splits a hot partition
@@ -147,10 +141,10 @@ class Table:
         """
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", self.partition_by)
-        path = files.fresh_path(self.path, "write_id=w")
-        options = _WRITE_OPTIONS[self._format]
-        rows.write.save(path, self._format, partitionBy=self.partition_by, **options)
-        folders = self._folders_of_write(path.rpartition("/")[2])
+        path = files.fresh_path(self.path, f"write_id={'m' * merges}w")
+        rows.write.parquet(path, partitionBy=self.partition_by, compression="zstd")
+        name = path.rpartition("/")[2]
+        folders = self._partitions_of_write(name) if self.partition_by else [name]
         if not folders:
             files.remove_if_own(self.spark, path)
         return FileSet(folders, rows.schema)
@@ -210,13 +204,35 @@ class Table:
         added = [self.write_files(rows)] if partitions else []
         self.commit(*added, replacing=old, batch=batch)
 
-    def merge_appends(self, above: int = 64) -> None:
-        """Rewrite a small log as one folder once it consists of more than ``above``."""
+    def merge_appends(self, above: int | None = None) -> None:
+        """Merge a partition's folders once more than ``above`` were merged equally often before.
+
+        If this follows every append, a partition's folders, and the times that a row is rewritten,
+        grow only with the logarithm of the number of appends.
+        """
+        above = above or _MOST_SIMILAR_FOLDERS
+
+        def kind(folder: str) -> tuple[int, str]:
+            write, _, partition = folder.partition("/")
+            return write.count("m"), partition
+
         with self._lock:
-            old = self.current()
-            if len(old.folders) > above:
-                self.sweep()
-                self.commit(self.write_files(self.read_files(old).hint("rebalance")), replacing=old)
+            while True:
+                stored = self.current()
+                counts = Counter(map(kind, stored.folders))
+                crowded = [folder for folder in stored.folders if counts[kind(folder)] > above]
+                if not crowded:
+                    return
+                merges = min(map(kind, crowded))[0]
+                old = FileSet([f for f in crowded if kind(f)[0] == merges], stored.schema)
+                rows = self.read_files(old)
+                rows = rows if self.partition_by else rows.hint("rebalance")
+                self.commit(self.write_files(rows, merges=merges + 1), replacing=old)
+
+    def tidy(self) -> None:
+        """``merge_appends`` for a table with no long-running readers: it also frees the space."""
+        self.sweep()
+        self.merge_appends()
 
     def sweep(self) -> None:
         """Delete the superseded folders that this run wrote. Frames read before then go stale."""
@@ -227,12 +243,11 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Folders that do not belong to the table; while no job runs, they are safe to delete."""
         writes = [name for name in files.names_in(self.spark, self.path) if "=" in name]
-        found = FileSet([f for name in writes for f in self._folders_of_write(name)], None)
-        return [f"{self.path}/{folder}" for folder in found.without(self.current()).folders]
+        found = FileSet([f for w in writes for f in self._partitions_of_write(w) or [w]], None)
+        unused = [f"{self.path}/{folder}" for folder in found.without(self.current()).folders]
+        return [folder for folder in unused if set(files.names_in(self.spark, folder)) - {"_SUCCESS"}]
 
-    def _folders_of_write(self, name: str) -> list[str]:
-        if not self.partition_by:
-            return [name]
+    def _partitions_of_write(self, name: str) -> list[str]:
         parts = files.names_in(self.spark, f"{self.path}/{name}")
         return [f"{name}/{part}" for part in parts if "=" in part]
 

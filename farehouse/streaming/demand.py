@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,19 @@ from farehouse.settings import Settings
 from farehouse.silver.feeds import BRT, CABLE, EVENT_RULES, Feed
 from farehouse.silver.staging import typed_rows
 from farehouse.silver.stations import with_zone
-from farehouse.sources.messages import POSITION, parse_messages
+from farehouse.sources.messages import parse_messages
 from farehouse.storage.scratch import cached
 from farehouse.storage.table import Batch, Table
 from farehouse.streaming.job import StreamJob
+from farehouse.streaming.shelves import distinct_values, shelf
 
 _CELL = ["hour_start", "operator_code", "zone_id"]
 _RECORD = ["operator_code", "event_id", "rider_key", "station_id", "ts_local", "amount"]
+_RECORDS = (
+    "operator_code string, event_id string, rider_key string, station_id string, "
+    "ts_local timestamp_ntz, amount decimal(10,2), shelf string"
+)
+_HOUR_START = "cast(date(ts_local) AS timestamp_ntz) + make_dt_interval(0, hour(ts_local))"
 _TOTALS = (
     "hour_start timestamp_ntz, operator_code string, zone_id bigint, boardings bigint, "
     "amount decimal(20,2), month date"
@@ -33,14 +39,15 @@ _LEFT_OUT = "operator_code string, reason string, messages bigint"
 class HourlyDemand:
     """Totals per local hour, operator and zone, and a count of the messages left out.
 
-    Spark's state holds each record seen and each running total, so a record counts once, in its own
-    hour, however late or often it comes. There is deliberately no watermark.
+    Every record seen is stored, so it counts once, in its own hour, however late or often it comes.
+    A batch is checked against only the days and rider buckets that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame, settings: Settings):
         self._root = root
         self._stations = stations
         self._settings = settings
+        self.records = Table(spark, f"{root}/records", _RECORDS, partition_by="shelf")
         self.totals = Table(spark, f"{root}/totals", _TOTALS, partition_by="month")
         self.left_out = Table(spark, f"{root}/left_out", _LEFT_OUT)
 
@@ -53,51 +60,55 @@ class HourlyDemand:
         now = F.expr("convert_timezone(current_timezone(), 'UTC', localtimestamp())")
         load_time = timestamp_literal(loaded_at) if loaded_at else now
         records = union_all(self._records(messages, feed, load_time) for feed in (BRT, CABLE))
-        distinct = records.dropDuplicates([*_RECORD, "left_out_at"])
-        hour_start = "cast(date(ts_local) AS timestamp_ntz) + make_dt_interval(0, hour(ts_local))"
-        updates = (
-            with_zone(distinct, self._stations, "station_id", "zone_id")
-            .groupBy(
-                "operator_code",
-                "reason",
-                *named(
-                    hour_start=f"IF(reason IS NULL, {hour_start}, NULL)",
-                    zone_id="IF(reason IS NULL, zone_id, NULL)",
-                ),
-            )
-            .agg(*named(boardings="count(*)", amount=total_money()))
-        )
-        return StreamJob(updates, self._store, f"{self._root}/progress", output_mode="update")
+        return StreamJob(records, self._store, f"{self._root}/progress")
 
     def _records(self, messages: DataFrame, feed: Feed, load_time: Column) -> DataFrame:
         raw = parse_messages(messages, feed.source, load_time)
         first_broken = F.substring_index(rules.broken_rules(EVENT_RULES), ",", 1)
         return (
-            typed_rows(raw, feed, self._settings, "_ingested_at", "reason", *POSITION)
+            typed_rows(raw, feed, self._settings, "_ingested_at", "reason")
             .withColumn("reason", F.coalesce("reason", F.nullif(first_broken, F.lit(""))))
-            .withColumn("left_out_at", F.when(F.isnotnull("reason"), F.struct(*POSITION)))
-            .select(*_RECORD, "reason", "left_out_at")
+            .select(*_RECORD, shelf("date(ts_local)"), "reason")
         )
 
-    def _store(self, updates: DataFrame, batch: Batch) -> None:
-        """Overwrite the cells that changed. Each carries its whole total, not a difference."""
-        with cached(updates):
-            # Reading the whole batch once lets Spark commit its state before the two writes race.
-            cells = updates.where("reason IS NULL").withColumn("month", month_start("hour_start"))
-            months = [row.month for row in cells.select("month").distinct().collect()]
+    def _store(self, arrived: DataFrame, batch: Batch) -> None:
+        """Add a batch. The records are committed last, so a retry finds the same ones to be new."""
+        if self.records.holds(batch):
+            return
+        with cached(arrived):
+            valid = arrived.where("reason IS NULL").drop("reason")
+            seen = self.records.read(distinct_values(valid, "shelf"))
+            new = self.records.write_files(valid.distinct().subtract(seen))
             together(
                 self.totals.spark,
-                lambda: self._upsert_totals(cells.drop("reason"), months, batch),
-                lambda: self._upsert_left_out(updates.where("reason IS NOT NULL")),
+                lambda: self._add_to_totals(self.records.read_files(new), batch),
+                lambda: self._add_to_left_out(arrived.where("reason IS NOT NULL"), batch),
             )
+        self.records.commit(new, batch=batch)
+        self.records.tidy()
 
-    def _upsert_totals(self, cells: DataFrame, months: list[date], batch: Batch) -> None:
-        self.totals.sweep()
-        unchanged = self.totals.read(months).join(cells, _CELL, "left_anti")
-        self.totals.replace_partitions(months, union_all([unchanged, cells]), batch)
+    def _add_to_totals(self, new: DataFrame, batch: Batch) -> None:
+        cells = (
+            with_zone(new, self._stations, "station_id", "zone_id")
+            .groupBy(*named(hour_start=_HOUR_START, month=month_start("ts_local")), *_CELL[1:])
+            .agg(*named(boardings="count(*)", amount=total_money()))
+        )
+        with cached(cells):
+            months = distinct_values(cells, "month")
+            totals = (
+                union_all([self.totals.read(months), cells])
+                .groupBy(*_CELL, "month")
+                .agg(*named(boardings="sum(boardings)", amount=total_money()))
+            )
+            self.totals.sweep()
+            self.totals.replace_partitions(months, totals, batch)
 
-    def _upsert_left_out(self, updates: DataFrame) -> None:
+    def _add_to_left_out(self, messages: DataFrame, batch: Batch) -> None:
         self.left_out.sweep()
-        counts = updates.selectExpr("operator_code", "reason", "boardings AS messages")
-        unchanged = self.left_out.read().join(counts, ["operator_code", "reason"], "left_anti")
-        self.left_out.replace(union_all([unchanged, counts]).hint("rebalance"))
+        old = self.left_out.current()
+        counts = (
+            union_all([self.left_out.read_files(old), messages.withColumn("messages", F.lit(1))])
+            .groupBy("operator_code", "reason")
+            .agg(*named(messages="sum(messages)"))
+        )
+        self.left_out.commit(self.left_out.write_files(counts), replacing=old, batch=batch)

@@ -14,40 +14,41 @@ from farehouse.settings import Settings
 from farehouse.silver.feeds import BRT
 from farehouse.silver.staging import typed_rows
 from farehouse.sources.messages import parse_messages
-from farehouse.storage.scratch import cached
+from farehouse.storage.scratch import cached, materialize, release
 from farehouse.storage.table import Batch, Table
 from farehouse.streaming.job import StreamJob
+from farehouse.streaming.shelves import shelf
 
 _TURNSTILE = ["rider_key", "station_id"]
 _READ = [*_TURNSTILE, "ts_local", "event_id"]
 _READ_COLUMNS = "rider_key string, station_id string, ts_local timestamp_ntz, event_id string"
-_READS = f"{_READ_COLUMNS}, day date"
-_FLAGS = f"{_READ_COLUMNS}, previous_event_id string, gap_s int, day date"
+_READS = f"{_READ_COLUMNS}, shelf string"
+_FLAGS = f"{_READ_COLUMNS}, previous_event_id string, gap_s int, shelf string"
 
 
 class DoubleReads:
-    """All distinct reads and the flagged ones, both stored by day.
+    """All distinct reads and the flagged ones, both stored by day and card bucket.
 
     A late read can fall between two earlier ones, and so add, alter or withdraw a flag. Each batch
-    therefore flags its own cards and stations anew, on just the days that it touches.
+    therefore flags its own cards and stations anew, in just the days and buckets it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
         self._root = root
         self._settings = settings
-        self._reads = Table(spark, f"{root}/reads", _READS, partition_by="day")
-        self._flags = Table(spark, f"{root}/flags", _FLAGS, partition_by="day")
+        self._reads = Table(spark, f"{root}/reads", _READS, partition_by="shelf")
+        self._flags = Table(spark, f"{root}/flags", _FLAGS, partition_by="shelf")
 
     def read(self) -> DataFrame:
         """The reads flagged so far."""
-        return self._flags.read().drop("day")
+        return self._flags.read().drop("shelf")
 
     def job(self, messages: DataFrame) -> StreamJob:
         """The job over a stream of messages."""
         raw = parse_messages(messages, BRT.source, loaded_at=F.lit(None))
         reads = typed_rows(raw, BRT, self._settings).where("key_ok").select(*_READ).dropna()
-        dated = reads.withColumn("day", F.col("ts_local").cast("date"))
-        return StreamJob(dated, self._store, f"{self._root}/progress")
+        shelved = reads.select("*", shelf("date(ts_local)"))
+        return StreamJob(shelved, self._store, f"{self._root}/progress")
 
     def _store(self, reads: DataFrame, batch: Batch) -> None:
         if self._flags.holds(batch):
@@ -55,31 +56,37 @@ class DoubleReads:
         with cached(reads.distinct()) as arrived:
             self._reads.append(arrived, batch)
             self._update_flags(arrived, batch)
+        self._reads.tidy()
 
     def _update_flags(self, arrived: DataFrame, batch: Batch) -> None:
         seconds = self._settings.double_read_seconds
         reach = f"INTERVAL {seconds} SECONDS"
         # A read can affect the day after it, and a day's flags can depend on the day before.
+        affected = f"explode(sequence(date(ts_local), date(ts_local + {reach}))) AS day"
+        needed = f"explode(sequence(date(cast(day AS timestamp_ntz) - {reach}), day)) AS earlier"
         spans = (
-            arrived.selectExpr(f"explode(sequence(day, date(ts_local + {reach}))) AS day")
+            arrived.selectExpr("rider_key", affected)
+            .selectExpr("*", needed)
+            .select(shelf("day"), shelf("earlier").alias("needed"))
             .distinct()
-            .selectExpr("day", f"sequence(date(cast(day AS timestamp_ntz) - {reach}), day) AS seen")
             .collect()
         )
-        days = [span.day for span in spans]
-        nearby = self._reads.read({day for span in spans for day in span.seen})
+        shelves = sorted({span.shelf for span in spans})
         touched = arrived.select(*_TURNSTILE)
+        stored = self._reads.read({span.needed for span in spans})
+        nearby = materialize(having_key(stored, touched).distinct())
         compared = OrderedGroups(nearby, _TURNSTILE, ["ts_local", "event_id"]).annotate(
-            having_key(nearby, touched).distinct(),
-            before=previous("event_id", "ts_local"),
+            nearby, before=previous("event_id", "ts_local")
         )
         gap = seconds_between("before.ts_local", "ts_local")
+        details = named(previous_event_id="before.event_id", gap_s=gap.cast("int"))
         flags = compared.where(
             (F.col("before.event_id") != F.col("event_id"))
             & (gap <= seconds)
-            & F.col("day").isin(days)
-        ).select(*_READ, "day", *named(previous_event_id="before.event_id", gap_s=gap.cast("int")))
+            & F.col("shelf").isin(shelves)
+        ).select(*_READ, "shelf", *details)
 
-        unchanged = self._flags.read(days).join(touched, _TURNSTILE, "left_anti")
+        unchanged = self._flags.read(shelves).join(touched, _TURNSTILE, "left_anti")
         self._flags.sweep()
-        self._flags.replace_partitions(days, union_all([unchanged, flags]), batch)
+        self._flags.replace_partitions(shelves, union_all([unchanged, flags]), batch)
+        release(nearby)

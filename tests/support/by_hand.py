@@ -77,6 +77,10 @@ def _json_row(line: str) -> dict:
     return row
 
 
+def is_malformed(source: Source, line: str) -> bool:
+    return bool((_csv_row(source, line) if source.is_csv else _json_row(line)).get("reason"))
+
+
 def event_day(name: str, row: dict) -> str | None:
     """The day partition that a row's own time gives it."""
     if name == "bus_transactions":

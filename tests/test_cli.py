@@ -60,6 +60,10 @@ def test_one_run_takes_files_to_a_checked_warehouse(site):
     assert tuples(site.warehouse.key_catalog("MR").read()) == [("MR0000007",)]
     assert site.run("scan", "warehouse") == 0
     assert site.run("export", "warehouse to", "--only", "dim_hour") == 0
+    assert site.run("check-export", "warehouse to") == 1
+    assert site.run("export", "warehouse to") == site.run("check-export", "warehouse to") == 0
+    assert site.run("trace", "lake warehouse", "--on=2025-03-04") == 0
+    assert site.run("restore", "lake landing") == 0
     assert site.run("report", "warehouse") == 0
     assert site.run("compact", "lake") == 0
     assert site.run("purge", "lake", "--on=2026-05-01") == 0

@@ -1,6 +1,7 @@
 """The queries over delivered files, against handling each line by hand."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -18,10 +19,12 @@ QUERIES = [
     ingest.ingest_station_catalogs,
     ingest.publish_file_messages,
     ingest.reconcile_sources,
+    ingest.restore_lost_lines,
     ingest.retention_purge,
     profiling.file_inventory,
     profiling.json_path_profile,
     profiling.json_schema_drift,
+    profiling.semantic_column_probe,
 ]
 
 
@@ -126,6 +129,58 @@ def test_files_are_reconciled_with_the_stored_rows(data):
     data.assert_result(ingest.reconcile_sources, expected)
 
 
+def test_the_lost_lines_of_committed_files_are_restored(data):
+    loads, stored = defaultdict(list), defaultdict(list)
+    for row in data.tables["ingest_log"]:
+        if row["status"] == "OK":
+            loads[row["source_name"], row["file_hash"]].append(row["started_at"])
+    for name, source in specs.SOURCES.items():
+        for row in data.tables[source.table]:
+            if row.get("operator_code", source.operator_code) == source.operator_code:
+                stored[name, row["_file_hash"]].append((row["_source_line_number"], False))
+    for row in data.tables["malformed_lines"]:
+        stored[row["source_name"], row["_file_hash"]].append((row["_source_line_number"], True))
+
+    expected = {}
+    for file in data.tables["source_files"]:
+        content = file["source_name"], hashlib.sha256(file["file_content"]).hexdigest()
+        if content in loads and (source := specs.SOURCES.get(file["source_name"])):
+            lines = list(enumerate(by_hand.text_lines(file["file_content"]), 1))[source.is_csv :]
+            present = dict(stored[content])
+            lost = [(n, by_hand.is_malformed(source, line)) for n, line in lines if n not in present]
+            restored = Counter(broken for _, broken in lost)
+            after = restored + Counter(broken for _, broken in stored[content])
+            expected[content] = {
+                "source_name": source.name,
+                "file_hash": content[1],
+                "loaded_at": min(loads[content]),
+                "source_lines": len(lines),
+                "rows_restored": restored[False],
+                "malformed_restored": restored[True],
+                "first_lost_line": lost[0][0] if lost else None,
+                "bronze_after": after[False],
+                "malformed_after": after[True],
+            }
+    assert any(file["first_lost_line"] for file in expected.values())
+    data.assert_result(ingest.restore_lost_lines, list(expected.values()))
+
+
+def test_the_probe_of_column_roles_counts_values_and_misfit_keys(data):
+    rider_key = re.compile(" *(TC-[0-9]{8}|[0-9]{10}|MR[0-9]{7}|[0-9a-f]{12}) *")
+    probed = data.rows(profiling.semantic_column_probe)
+    keys = {(row["source_name"], row["column_name"]) for row in probed if row["role"] == "rider_key"}
+    assert keys == {(feed.name, feed.key_column) for feed in specs.FEEDS}
+    for row in probed:
+        values = data.tables[row["source_name"]]
+        for name in row["column_name"].split("."):
+            values = [value[name] for value in values if value[name] is not None]
+        lengths = sorted(map(len, values))
+        assert (row["value_count"], row["distinct_values"]) == (len(values), len(set(values)))
+        assert (row["min_length"], row["max_length"]) == (lengths[0], lengths[-1])
+        if row["role"] == "rider_key":
+            assert row["misfit_count"] == sum(not rider_key.fullmatch(value) for value in values)
+
+
 def test_the_purge_removes_exactly_the_expired_days(data):
     expected = []
     for name in [*(feed.name for feed in specs.FEEDS), "malformed_lines"]:

@@ -23,6 +23,7 @@ QUERIES = [
     runs.build_warehouse,
     runs.integrity_checks,
     runs.export_dashboard_csv,
+    runs.reconcile_dashboard,
     runs.raw_key_scan,
     runs.recommendation_report,
     silver.quarantine_rows,
@@ -98,6 +99,27 @@ def test_every_exported_record_reads_back(data, sizes):
     assert exported.items() <= sizes.items()
 
 
+def test_the_dashboard_shows_the_warehouses_figures_after_two_exports(data, sizes):
+    def total(table, column, keep=lambda row: True):
+        return sum(row[column] for row in data.sql(table) if keep(row))
+
+    expected = {
+        "boardings": total("demand_by_zone_hour", "boardings"),
+        "amount": total("demand_by_zone_hour", "amount"),
+        "trips": total("demand_by_zone_hour", "boardings", lambda row: row["is_transfer"] is False),
+        "persons": total("mode_combinations", "persons"),
+        "multimode_persons": total("mode_combinations", "persons", lambda row: row["n_modes"] > 1),
+        "transfers": total("inferred_transfers", "transfers"),
+        "rail_trips": total("rail_od_matrix", "trips"),
+        "demand_with_rail": total("rail_case_zones", "other_boardings", lambda row: row["has_rail"]),
+        "zones_without_service": total("zone_coverage", "no_service", lambda r: r["zone_id"] != -1),
+        "fact_boarding": sizes["fact_boarding"],
+        "fact_trip": sizes["fact_trip"],
+    }
+    found = {row.pop("figure"): tuple(row.values()) for row in data.rows(runs.reconcile_dashboard)}
+    assert found == {figure: (value, value, True) for figure, value in expected.items()}
+
+
 def test_raw_keys_are_found_only_in_restricted_tables(data, sizes):
     scans = data.rows(runs.raw_key_scan)
     feed_sizes = {feed.name: len(data.tables[feed.name]) for feed in FEEDS}

@@ -1,22 +1,25 @@
 """Guards, checks, settings and exports of a built warehouse."""
 
+import re
+import shutil
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.bronze.lake import DATA_TABLES
 from farehouse.errors import DataError, SetupError
-from farehouse.governance import integrity
+from farehouse.governance import integrity, lineage
 from farehouse.governance.privacy import raw_key_scan
 from farehouse.plans import build, models, recommendation
-from farehouse.plans.export import export_csv
+from farehouse.plans.export import export_csv, reconcile_dashboard
 from farehouse.plans.views import Views
 from farehouse.plans.warehouse import Warehouse
+from farehouse.reports.demand import line_demand
 from farehouse.settings import DECLINED_CODES, Settings
 from farehouse.sources.tables import TableFolder, read_all
-from farehouse.storage.table import Table
+from farehouse.storage import files
+from farehouse.storage.csv_folder import CsvFolder
 from tests.support.tables import SECRET, assert_same_rows, plan_of, records, tuples
 
 
@@ -46,6 +49,49 @@ def test_stored_tables_equal_their_sql(odd, tables, name):
     assert_same_rows(records(tables[name]), odd.sql(name))
 
 
+def test_only_the_light_rail_records_whole_trips_and_only_the_bus_counts_cents(tables):
+    assert tuples(tables["dim_operator"]) == [
+        ("AM", "cable car", False, "units"),
+        ("MR", "light rail", True, "units"),
+        ("TM", "rapid bus", False, "units"),
+        ("TU", "city bus", False, "cents"),
+    ]
+    assert tuples(tables["fact_trip"].select("operator_code").distinct()) == [("MR",)]
+
+
+def test_lines_and_sources_can_be_told_from_the_stored_tables(odd, tables):
+    accepted = {feed: tables[name] for feed, name in models.ACCEPTED_EVENTS.items()}
+    assert_same_rows(records(line_demand(accepted)), odd.sql("line_demand"))
+    boardings = lineage.with_bronze_lineage(tables["unified_events"], tables)
+    traced = lineage.trace_to_source(boardings, TableFolder(odd.spark, odd.folder)["ingest_log"])
+    assert_same_rows(records(traced), odd.sql("trace_to_source"))
+
+
+@pytest.mark.parametrize("name", ["unified_events", "fact_boarding", "fact_trip"])
+def test_a_read_of_one_day_skips_the_other_days(tables, name):
+    day = models.MODELS[name].partition_by
+    one_day = tables[name].where(F.col(day) == tables[name].first()[day])
+    assert re.search(rf"PartitionFilters: \[[^]]*{day}#\d+ = ", plan_of(one_day, "formatted"))
+
+
+def test_every_superseded_table_is_listed_as_retired(spark, tmp_path):
+    small, rows = Warehouse(spark, tmp_path), spark.range(2).selectExpr("id", "'d' AS date_sk")
+    stores = [small.table("fact_trip"), small.key_catalog("TU"), small.report("planning/any")]
+    superseded = []
+    for store in stores:
+        store.replace(rows)
+        superseded += store.folders()
+        store.replace(rows)
+    assert small.retired_folders() == sorted(superseded)
+
+
+def test_reading_a_table_changes_no_setting(odd):
+    session = odd.spark.newSession()
+    before = session.conf.getAll
+    Views(session, TableFolder(session, odd.folder))["dim_station"].count()
+    assert session.conf.getAll == before
+
+
 def doubled(rows):
     return rows.union(rows.limit(1))
 
@@ -145,16 +191,43 @@ def test_time_windows_and_the_peak_factor_are_settings(odd, inputs):
     assert views["dim_hour"].where("is_peak").isEmpty()
 
 
-def test_awkward_text_survives_the_export_and_a_second_export_replaces_it(spark, tmp_path):
+def test_awkward_text_survives_the_export_and_another_runs_export_replaces_it(
+    spark, tmp_path, monkeypatch
+):
     texts = [" padded ", 'say "hi", twice', "two\nlines", "andén", "back\\slash", "#1", "", None]
     small = Warehouse(spark, tmp_path)
     stations = spark.range(1).select("id", F.explode(F.lit(texts)).alias("station_name"))
     small.table("dim_station").replace(stations)
-    first, second = (records(export_csv(small, f"{tmp_path}/csv").dropna()) for _ in range(2))
-    assert [(row["table_name"], row["row_count"]) for row in second] == [("dim_station", 8)]
-    assert not Path(first[0]["path"]).exists()
-    exported = Table(spark, f"{tmp_path}/csv/dim_station", file_format="csv")
-    assert tuples(exported.read()) == tuples(stations)
+    for _ in range(3):
+        monkeypatch.setattr(files, "_made_in_this_run", set())
+        exported = tuples(export_csv(small, f"{tmp_path}/csv").dropna(), "path", "row_count")
+        assert exported == [(f"{tmp_path}/csv/dim_station", 8)]
+    place = CsvFolder(spark, f"{tmp_path}/csv", "dim_station")
+    assert tuples(place.read(stations.schema)) == tuples(stations)
+    assert len(list((tmp_path / "csv/_earlier/dim_station").iterdir())) == 2
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(warehouse, tmp_path):
+    (tmp_path / "dim_hour").mkdir()
+    (tmp_path / "dim_hour/notes.csv").write_text("mine")
+    with pytest.raises(SetupError, match="something else"):
+        export_csv(warehouse, str(tmp_path), names=["dim_hour"])
+    assert (tmp_path / "dim_hour/notes.csv").read_text() == "mine"
+
+
+def test_a_stale_doubled_or_missing_export_does_not_reconcile(odd, warehouse, tmp_path):
+    names = ["demand_by_zone_hour", "zone_coverage", "mode_combinations", "inferred_transfers"]
+    export_csv(warehouse, str(tmp_path), names=names)
+    CsvFolder(odd.spark, str(tmp_path), "rail_od_matrix").replace(shortened(warehouse["rail_od_matrix"]))
+    for part in list((tmp_path / "inferred_transfers").glob("*.csv")):
+        shutil.copy(part, part.with_name(f"again-{part.name}"))
+    figures = {row.pop("figure"): row for row in records(reconcile_dashboard(warehouse, str(tmp_path)))}
+    failing = {figure for figure, row in figures.items() if not row["matches"]}
+    assert failing == {"rail_trips", "transfers", "demand_with_rail"}
+    cells = odd.sql("demand_by_zone_hour")
+    assert figures["amount"]["exported_value"] == sum(cell["amount"] for cell in cells)
+    trips = sum(cell["boardings"] for cell in cells if cell["is_transfer"] is False)
+    assert figures["trips"]["exported_value"] == trips
 
 
 def test_facts_are_exported_only_on_request_and_riders_never(warehouse, tmp_path):
