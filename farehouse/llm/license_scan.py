@@ -12,7 +12,6 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +29,8 @@ _TEMPLATES = (
 
 
 def license_words(text: Column) -> Column:
-    """The words of a text whose A-Z is lower-cased."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """The words of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def inverse_document_frequencies(words: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
