@@ -43,13 +43,15 @@ WITH RECURSIVE words AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS w
     FROM documents
+), grams AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS gram
+    FROM (SELECT doc_id, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS place FROM words)
+    QUALIFY place = 0 OR place + 5 <= n
+    UNION ALL
+    SELECT doc_id, '' FROM words WHERE len(w) = 0
 ), shingles AS MATERIALIZED (
-    SELECT doc_id, len(grams) AS size, unnest(grams) AS gram
-    FROM (
-        SELECT doc_id, list_distinct(list_transform(
-            range(greatest(len(w) - 4, 1)),
-            lambda i: coalesce(array_to_string(w[i + 1:i + 5], ' '), ''))) AS grams
-        FROM words)
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM grams
 ), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
     FROM shingles a JOIN shingles b ON a.gram = b.gram AND a.doc_id != b.doc_id
