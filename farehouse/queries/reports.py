@@ -25,7 +25,12 @@ def operator_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily boardings, trips and revenue of each line or route that the boardings report."""
     views = views_over(spark, data_dir)
-    return demand.line_demand({feed: views[name] for feed, name in ACCEPTED_EVENTS.items()})
+    accepted = {
+        name: accepted_rows(views[name], feed, views.settings, **feed.details)
+        for name, feed in feeds(views.settings).items()
+        if name in ACCEPTED_EVENTS
+    }
+    return demand.line_demand(accepted)
 
 
 def trace_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +38,9 @@ def trace_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     views = views_over(spark, data_dir)
     # The file name rides along with the accepted rows, which spares joining them back to Bronze.
     boardings = union_all(
-        accepted_rows(views[name], feeds(views.settings)[name], views.settings, "_source_file")
-        for name in ACCEPTED_EVENTS
+        accepted_rows(views[name], feed, views.settings, _source_file="_source_file")
+        for name, feed in feeds(views.settings).items()
+        if name in ACCEPTED_EVENTS
     )
     return lineage.trace_to_source(boardings, views["ingest_log"])
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ class Feed:
         texts: staged name to raw column or SQL expression; each is trimmed.
         typed: the columns read from those texts, and ``key_ok`` for the rider key's format.
         columns: the staged business columns.
+        details: further columns that staging and Silver store, and that few jobs need.
         identity: the texts in which two rows must agree to be the same record.
         row_rules: reject rules that look at one row alone.
         repeat_rule: rejects every copy of a record but the first.
@@ -43,6 +44,7 @@ class Feed:
     typed: Callable[[Settings], dict[str, Expression]]
     columns: tuple[str, ...]
     row_rules: tuple[Rule, ...]
+    details: dict[str, str] = field(default_factory=dict)
     identity: tuple[str, ...] = ()
     repeat_rule: Rule | None = None
     optional_rules: tuple[Rule, ...] = ()
@@ -97,7 +99,6 @@ BRT = Feed(
         "event_id": "validacion_id",
         "rider_key": "tarjeta",
         "station_id": "estacion_id",
-        "line_name": "linea",
         "kind": "tipo",
         "time_text": "fecha_hora",
         "amount_text": "tarifa",
@@ -107,7 +108,8 @@ BRT = Feed(
         "ts_local": parsing.readable_timestamp("time_text", " "),
         "amount": parsing.readable_money("amount_text"),
     },
-    columns=("event_id", "rider_key", "station_id", "line_name", "kind", "ts_local", "amount"),
+    columns=("event_id", "rider_key", "station_id", "kind", "ts_local", "amount"),
+    details={"line_name": "trim(linea)"},
     identity=("event_id",),
     row_rules=EVENT_RULES,
     repeat_rule=_repeat_rule("duplicado_torniquete", "An earlier line has this validation id."),
@@ -164,22 +166,13 @@ CABLE = Feed(
         "event_id": "boarding_id",
         "rider_key": "user_hash",
         "station_id": "station_code",
-        "line_name": "axis",
         "cabin_text": "cabin_number",
         "time_text": "timestamp_utc",
         "amount_text": "fare",
     },
     typed=_cable_types,
-    columns=(
-        "event_id",
-        "rider_key",
-        "station_id",
-        "line_name",
-        "cabin_number",
-        "ts_utc",
-        "ts_local",
-        "amount",
-    ),
+    columns=("event_id", "rider_key", "station_id", "cabin_number", "ts_utc", "ts_local", "amount"),
+    details={"line_name": "trim(axis)"},
     identity=("event_id",),
     row_rules=EVENT_RULES,
     repeat_rule=_repeat_rule("duplicado_boarding", "An earlier line has this boarding id."),

@@ -40,17 +40,17 @@ def typed_rows(raw: DataFrame, feed: Feed, settings: Settings, *kept: Expression
     return _typed(_texts(raw, feed, *kept), feed, settings)
 
 
-def accepted_rows(raw: DataFrame, feed: Feed, settings: Settings, *kept: str) -> DataFrame:
-    """The typed rows that break no reject rule, in at most one shuffle; ``kept`` columns stay."""
+def accepted_rows(raw: DataFrame, feed: Feed, settings: Settings, **more: str) -> DataFrame:
+    """The typed rows that break no reject rule, in at most one shuffle, with ``more`` columns."""
     feed = feeds(settings)[feed.source.name]
-    texts = _texts(raw, feed, *_TRACE, *kept)
+    texts = _texts(raw, feed, *_TRACE, *named(**more))
     # Repeats go first: even if a record's first copy is rejected, no later copy takes its place.
     if feed.identity:
         texts = first_rows(texts, feed.identity, SOURCE_ORDER)
     return (
         _typed(texts, feed, settings)
         .where(rules.breaks_none([*feed.row_rules, *feed.optional_rules]))
-        .select("operator_code", *feed.columns, *_TRACE, *kept)
+        .select("operator_code", *feed.columns, *_TRACE, *more)
     )
 
 
@@ -58,12 +58,13 @@ def accepted_with_flags(staged: DataFrame, feed: Feed) -> DataFrame:
     """The accepted rows of a staged feed, with one boolean column per warning."""
     flags = {rule.name: rules.lists_rule("warn_rules", rule) for rule in feed.warnings}
     operator_code = F.lit(feed.source.operator_code).alias("operator_code")
-    return rules.accepted(staged).select(operator_code, *feed.columns, *_TRACE, *named(**flags))
+    columns = [*feed.columns, *feed.details, *_TRACE]
+    return rules.accepted(staged).select(operator_code, *columns, *named(**flags))
 
 
 def judged_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """Typed rows with ``reject_rules`` and, if rejected, the raw input as ``original_row``."""
-    texts = _texts(raw, feed, *_TRACE, F.struct(*raw.columns).alias("_raw"))
+    texts = _texts(raw, feed, *_TRACE, *named(**feed.details, _raw=F.struct(*raw.columns)))
     if feed.identity:
         texts = flag_repeats(texts, feed.identity, SOURCE_ORDER, "is_repeat")
     reject_rules = feeds(settings)[feed.source.name].reject_rules
@@ -77,9 +78,8 @@ def judged_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
 
 def _staged(judged: DataFrame, feed: Feed) -> DataFrame:
     warn_rules = rules.broken_rules(feed.warnings).alias("warn_rules")
-    return judged.select(
-        *ORIGIN, *feed.columns, "reject_rules", warn_rules, "original_row", "_ingested_at"
-    )
+    verdict = ["reject_rules", warn_rules, "original_row"]
+    return judged.select(*ORIGIN, *feed.columns, *verdict, "_ingested_at", *feed.details)
 
 
 def _with_listing(judged: DataFrame, stations: DataFrame) -> DataFrame:
