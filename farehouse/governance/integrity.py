@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import named, total
 from farehouse.operators import rules
 from farehouse.operators.counting import row_counts
-from farehouse.operators.duplicates import broken_keys
 from farehouse.operators.frames import literal_table, require_empty, union_all
 from farehouse.session import in_parallel
 from farehouse.silver import quality, stations
 from farehouse.sources.specs import EVENT_FEEDS, FEEDS, OPERATORS, REGISTRY
 from farehouse.sources.tables import Tables
+from farehouse.storage.scratch import materialize
 from farehouse.storage.table import FileSet, Table
 
 ERROR, WARN = "error", "warn"
@@ -56,9 +56,17 @@ def _unequal_totals(expected: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def event_keys(tables: Tables) -> DataFrame:
-    """Event keys are present and unique."""
+    """Event keys are present and unique.
+
+    One shuffle of eight-byte hashes serves the three tables, and only its suspects are looked up.
+    """
     names = ["unified_events", "fact_boarding", "fact_trip"]
-    return _stacked(tables, names, lambda rows: broken_keys(rows, "event_sk"))
+    keys = _stacked(tables, names, lambda rows: rows.select("event_sk"))
+    keys = keys.withColumn("hash", F.xxhash64("table_name", "event_sk"))
+    counts = named(copies="count(*)", is_broken="count(*) > 1 OR count(event_sk) = 0")
+    suspects = materialize(keys.groupBy("hash").agg(*counts).where("is_broken").select("hash"))
+    looked_up = keys.join(suspects, "hash", "left_semi").groupBy("event_sk", "table_name")
+    return looked_up.agg(*counts).where("is_broken").drop("is_broken")
 
 
 def operator_codes(tables: Tables) -> DataFrame:

@@ -80,7 +80,9 @@ def _iterate(shares: DataFrame, nodes: DataFrame, damping: float, tolerance: flo
     return state.selectExpr("id", "results[0] AS score")
 
 
-def _step(shares: DataFrame, state: DataFrame, damping: float, evenly: float, kept: int) -> DataFrame:
+def _step(
+    shares: DataFrame, state: DataFrame, damping: float, evenly: float, kept: int
+) -> DataFrame:
     senders = state.selectExpr("id AS source_id", "guess")
     passed = lookup(shares, senders, ["source_id"]).selectExpr(
         "target_id AS id", "guess * share AS received"
@@ -103,7 +105,8 @@ def _step(shares: DataFrame, state: DataFrame, damping: float, evenly: float, ke
 def _cancelling_weights(products: np.ndarray) -> np.ndarray:
     """The weights that add up to 1 and give the shortest mix of moves with these inner products."""
     scale = np.diag(products) ** -0.5
-    weights = scale * np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0]
+    cosines = products * np.outer(scale, scale)
+    weights = scale * np.linalg.solve(cosines + 1e-13 * np.eye(len(scale)), scale)
     return weights / weights.sum()
 
 
