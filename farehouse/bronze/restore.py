@@ -42,7 +42,7 @@ def restore_lost_lines(
     """Append every missing data line of the committed files, and report on each such file.
 
     Restored lines get the time of the file's first committed load. Stored rows never change, files
-    without a committed load are left alone, and a second run, also after a crash, adds no line twice.
+    without a committed load are left alone, and a rerun, also after a crash, adds no line twice.
     """
     run = run or Run()
     before = materialize(_with_stored_counts(_committed(lake, files, sources), lake, sources))
@@ -63,9 +63,9 @@ def restore_lost_lines(
     )
     repaired = report.where("first_lost_line IS NOT NULL").select(*counts[0].columns)
     lake.table(RESTORE_LOG).append(repaired.withColumn("run_id", F.lit(run.id)))
-    added = "bronze_rows + malformed_rows - rows_before"
+    is_doubled = "bronze_rows + malformed_rows != rows_before + rows_restored + malformed_restored"
     require_empty(
-        report.where(f"lines_present < data_lines OR {added} != rows_restored + malformed_restored"),
+        report.where(f"lines_present < data_lines OR {is_doubled}"),
         "after restoring, a line is still missing or was stored twice",
     )
     return report.selectExpr(
@@ -85,7 +85,8 @@ def _committed(lake: Lake, files: DataFrame, sources: Sequence[Source]) -> DataF
     log = lake.table(INGEST_LOG).read().where(F.col("status") == OK)
     loads = log.groupBy(*CONTENT).agg(F.min("started_at").alias("loaded_at"))
     described = deliveries.describe(deliveries.of_sources(files, sources)).drop("first_line")
-    return materialize(first_rows(described, CONTENT, ["received_at", "file_id"]).join(loads, CONTENT))
+    contents = first_rows(described, CONTENT, ["received_at", "file_id"])
+    return materialize(contents.join(loads, CONTENT))
 
 
 def _stored_lines(lake: Lake, sources: Sequence[Source]) -> DataFrame:
@@ -124,7 +125,8 @@ def _restore(
     """Store the lost lines of one table's sources, and count them per file."""
     present = having_key(_stored_lines(lake, feeding), damaged.select(*CONTENT))
     as_loaded = damaged.withColumn("received_at", F.col("loaded_at"))
-    lost = data_lines(files, as_loaded, feeding).join(present, [*CONTENT, "line_number"], "left_anti")
+    lines = data_lines(files, as_loaded, feeding)
+    lost = lines.join(present, [*CONTENT, "line_number"], "left_anti")
     written = write_parsed(lake, feeding[0], parse_lines(lost, feeding, run), rebalance=False)
     counts = materialize(
         written.lines.groupBy("source_name", F.col("_file_hash").alias("file_hash")).agg(

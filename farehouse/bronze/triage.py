@@ -51,12 +51,13 @@ def triage(files: DataFrame, log: DataFrame, sources: Sequence[Source]) -> DataF
         for cause, (condition, status, note) in _CAUSES.items()
     )
     declared_header = deliveries.by_source(sources, lambda source: ",".join(source.declared_header))
+    kept = described.drop("has_bom", "line_count", "first_line", "data_lines", "header_ok").columns
     return materialize(
         lookup(described, contents, CONTENT)
         .withColumn("declared_header", declared_header)
         .withColumn("verdict", F.expr(f"CASE {refusals} ELSE array('{OK}', NULL, NULL) END"))
         .select(
-            *described.drop("has_bom", "line_count", "first_line", "data_lines", "header_ok").columns,
+            *kept,
             *named(
                 source_file="file_name",
                 route=deliveries.by_source(sources, lambda source: source.route),

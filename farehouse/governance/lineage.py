@@ -17,9 +17,9 @@ from farehouse.sources.tables import Tables
 def with_bronze_lineage(events: DataFrame, bronze: Tables) -> DataFrame:
     """Stored boardings with the file name and load time of the Bronze row behind each."""
     lineage = union_all(
-        bronze[feed.name].select(
-            F.lit(feed.operator_code).alias("operator_code"), *ORIGIN, "_source_file", "_ingested_at"
-        )
+        bronze[feed.name]
+        .select(*ORIGIN, "_source_file", "_ingested_at")
+        .withColumn("operator_code", F.lit(feed.operator_code))
         for feed in EVENT_FEEDS
     )
     return events.join(lineage, ["operator_code", *ORIGIN], "left")
@@ -29,7 +29,7 @@ def trace_to_source(boardings: DataFrame, ingest_log: DataFrame) -> DataFrame:
     """Per day, operator and raw file: its boardings, revenue, span of lines and committing run.
 
     ``boardings`` need ``_source_file`` and ``_ingested_at``. The run is that of the file's earliest
-    OK row in the log, or null without one, as for lines that came as messages. No rider key appears.
+    OK row in the log, or null without one, as for lines that came as messages.
     """
     commits = (
         ingest_log.where(F.col("status") == OK)

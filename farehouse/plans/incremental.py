@@ -148,8 +148,8 @@ class HistoryStore:
         )
         changed_cards = self._changes.read([instalment.id]).select("card")
         replayed = materialize(having_key(self._changes.read().drop("instalment"), changed_cards))
-        versions = registry.history(replayed, self._zones).withColumn("merge_no", F.lit(len(merged)))
-        self._history.upsert(versions, instalment.batch)
+        versions = registry.history(replayed, self._zones)
+        self._history.upsert(versions.withColumn("merge_no", F.lit(len(merged))), instalment.batch)
 
     @staticmethod
     def _newest_replay(versions: DataFrame) -> DataFrame:

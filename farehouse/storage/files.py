@@ -42,7 +42,8 @@ def names_in(spark: SparkSession, folder: str, only_folders: bool = False) -> li
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    found = [entry for entry in system.listStatus(location) if not only_folders or entry.isDirectory()]
+    entries = system.listStatus(location)
+    found = [entry for entry in entries if not only_folders or entry.isDirectory()]
     return sorted(entry.getPath().getName() for entry in found)
 
 

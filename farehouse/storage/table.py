@@ -137,7 +137,8 @@ class Table:
         """Write rows without making them visible.
 
         Rebalancing gathers each partition's rows into few files and still splits a hot partition
-        over many tasks. Turn it off if ``rows`` is already laid out.
+        over many tasks. Turn it off if ``rows`` is already laid out. The folder's name has an "m"
+        for each of the ``merges`` that the rows have been through.
         """
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", self.partition_by)
@@ -245,7 +246,7 @@ class Table:
         writes = [name for name in files.names_in(self.spark, self.path) if "=" in name]
         found = FileSet([f for w in writes for f in self._partitions_of_write(w) or [w]], None)
         unused = [f"{self.path}/{folder}" for folder in found.without(self.current()).folders]
-        return [folder for folder in unused if set(files.names_in(self.spark, folder)) - {"_SUCCESS"}]
+        return [path for path in unused if set(files.names_in(self.spark, path)) - {"_SUCCESS"}]
 
     def _partitions_of_write(self, name: str) -> list[str]:
         parts = files.names_in(self.spark, f"{self.path}/{name}")

@@ -146,8 +146,8 @@ def test_the_lost_lines_of_committed_files_are_restored(data):
         content = file["source_name"], hashlib.sha256(file["file_content"]).hexdigest()
         if content in loads and (source := specs.SOURCES.get(file["source_name"])):
             lines = list(enumerate(by_hand.text_lines(file["file_content"]), 1))[source.is_csv :]
-            present = dict(stored[content])
-            lost = [(n, by_hand.is_malformed(source, line)) for n, line in lines if n not in present]
+            held = dict(stored[content])
+            lost = [(n, by_hand.is_malformed(source, text)) for n, text in lines if n not in held]
             restored = Counter(broken for _, broken in lost)
             after = restored + Counter(broken for _, broken in stored[content])
             expected[content] = {
@@ -168,7 +168,7 @@ def test_the_lost_lines_of_committed_files_are_restored(data):
 def test_the_probe_of_column_roles_counts_values_and_misfit_keys(data):
     rider_key = re.compile(" *(TC-[0-9]{8}|[0-9]{10}|MR[0-9]{7}|[0-9a-f]{12}) *")
     probed = data.rows(profiling.semantic_column_probe)
-    keys = {(row["source_name"], row["column_name"]) for row in probed if row["role"] == "rider_key"}
+    keys = {(r["source_name"], r["column_name"]) for r in probed if r["role"] == "rider_key"}
     assert keys == {(feed.name, feed.key_column) for feed in specs.FEEDS}
     for row in probed:
         values = data.tables[row["source_name"]]

@@ -90,7 +90,8 @@ def test_rows_that_join_a_merged_month_reach_the_demand(odd, tmp_path):
     views = views_over(odd.spark, odd.folder)
     feeds = {feed.name: views[feed.name] for feed in EVENT_FEEDS}
     store = DemandStore(odd.spark, str(tmp_path), materialize(views["stations"]), Settings())
-    store.merge_by_month({n: rows.where("_source_line_number % 2 = 0") for n, rows in feeds.items()})
+    halves = {name: rows.where("_source_line_number % 2 = 0") for name, rows in feeds.items()}
+    store.merge_by_month(halves)
     store.merge_by_month(feeds)
     folders = store.demand.folders()
     store.merge_by_month(feeds)

@@ -47,14 +47,15 @@ def land(spark, tmp_path):
 def test_byte_ranges_give_the_hashes_and_lines_of_whole_files(odd, land, block_bytes):
     given = [file["file_content"] for file in odd.tables["source_files"]]
     edges = [b"", b"\n", b"\xef\xbb\xbf", b"\xef\xbb\xbfa", b"\xef\xbb", b"a\r\r\n\nb\r"]
-    contents = {f"{n}.gz": content for n, content in enumerate(given + edges) if len(content) < 5000}
+    contents = {f"{n}.gz": data for n, data in enumerate(given + edges) if len(data) < 5000}
     described = materialize(deliveries.describe(land(contents), block_bytes))
     lines = {name: by_hand.text_lines(content) for name, content in contents.items()}
     assert tuples(described, "file_name", "file_hash", "line_count", "first_line") == sorted(
         (name, hashlib.sha256(content).hexdigest(), len(lines[name]), [*lines[name], ""][0])
         for name, content in contents.items()
     )
-    assert tuples(deliveries.numbered_lines(described), "file_name", "line_number", "line") == sorted(
+    numbered = deliveries.numbered_lines(described)
+    assert tuples(numbered, "file_name", "line_number", "line") == sorted(
         (name, number, line) for name in lines for number, line in enumerate(lines[name], start=1)
     )
 
@@ -86,8 +87,12 @@ def test_every_file_is_logged_with_its_cause_and_reconciled(lake, land, tmp_path
         ("vanished.csv", "FAILED", "unreadable", None, None, 0, 0),
     ]
     assert tuples(log.where("cause LIKE '%header'"), "note") == [(f"expected {HEADER}",)] * 2
-    reconciled = tuples(audit.reconcile_sources(files, lake.as_loaded(), [BUS]), "status", "source_lines")
-    assert reconciled == [("NO_INGERIDO", 1), *(("OK", n) for n in (0, 1, 1, 2)), ("SIN_ORIGEN", None)]
+    reconciled = audit.reconcile_sources(files, lake.as_loaded(), [BUS])
+    assert tuples(reconciled, "status", "source_lines") == [
+        ("NO_INGERIDO", 1),
+        *(("OK", lines) for lines in (0, 1, 1, 2)),
+        ("SIN_ORIGEN", None),
+    ]
 
 
 def test_a_file_that_changes_after_it_was_hashed_is_not_loaded_under_that_hash(land):
@@ -110,7 +115,8 @@ def test_lost_lines_are_put_back_once_and_uncommitted_files_left_alone(lake, lan
         lake.table(name).replace(lake.table(name).read().where("_source_line_number IN (2, 4)"))
 
     files = land({"waiting.csv": payments(5)})
-    counts = ["source_lines", "rows_restored", "malformed_restored", "first_lost_line", "bronze_after"]
+    counts = ["source_lines", "rows_restored", "malformed_restored"]
+    counts += ["first_lost_line", "bronze_after"]
     first, second = (tuples(restore_lost_lines(lake, files), *counts) for _ in range(2))
     assert first == [(1, 0, 0, None, 1), (4, 1, 1, 3, 3)]
     assert second == [(1, 0, 0, None, 1), (4, 0, 0, None, 3)]
@@ -130,7 +136,8 @@ def test_json_is_read_to_any_depth(depth):
     card = '[{"a":' * depth + "1.50" + "}]" * depth
     lines = [f'{{"card": {card}}}', f'{{"card": {card[:-1]}}}', f'{{"card": {card}}} x', card]
     trips = json_records.parse_trips(pa.array(lines)).to_pylist()
-    assert [trip["reason"] for trip in trips] == [None, "invalid_json", "invalid_json", "not_object"]
+    reasons = [trip["reason"] for trip in trips]
+    assert reasons == [None, "invalid_json", "invalid_json", "not_object"]
     assert trips[0]["card"] == card
 
 

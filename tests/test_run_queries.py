@@ -111,7 +111,7 @@ def test_the_dashboard_shows_the_warehouses_figures_after_two_exports(data, size
         "multimode_persons": total("mode_combinations", "persons", lambda row: row["n_modes"] > 1),
         "transfers": total("inferred_transfers", "transfers"),
         "rail_trips": total("rail_od_matrix", "trips"),
-        "demand_with_rail": total("rail_case_zones", "other_boardings", lambda row: row["has_rail"]),
+        "demand_with_rail": total("rail_case_zones", "other_boardings", lambda r: r["has_rail"]),
         "zones_without_service": total("zone_coverage", "no_service", lambda r: r["zone_id"] != -1),
         "fact_boarding": sizes["fact_boarding"],
         "fact_trip": sizes["fact_trip"],

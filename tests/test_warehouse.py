@@ -218,10 +218,11 @@ def test_an_export_leaves_a_folder_of_other_files_alone(warehouse, tmp_path):
 def test_a_stale_doubled_or_missing_export_does_not_reconcile(odd, warehouse, tmp_path):
     names = ["demand_by_zone_hour", "zone_coverage", "mode_combinations", "inferred_transfers"]
     export_csv(warehouse, str(tmp_path), names=names)
-    CsvFolder(odd.spark, str(tmp_path), "rail_od_matrix").replace(shortened(warehouse["rail_od_matrix"]))
+    stale = shortened(warehouse["rail_od_matrix"])
+    CsvFolder(odd.spark, str(tmp_path), "rail_od_matrix").replace(stale)
     for part in list((tmp_path / "inferred_transfers").glob("*.csv")):
         shutil.copy(part, part.with_name(f"again-{part.name}"))
-    figures = {row.pop("figure"): row for row in records(reconcile_dashboard(warehouse, str(tmp_path)))}
+    figures = {row["figure"]: row for row in records(reconcile_dashboard(warehouse, str(tmp_path)))}
     failing = {figure for figure, row in figures.items() if not row["matches"]}
     assert failing == {"rail_trips", "transfers", "demand_with_rail"}
     cells = odd.sql("demand_by_zone_hour")
