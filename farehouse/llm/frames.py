@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import total
+from farehouse.storage.scratch import materialize
+
 WHITESPACE = " \t\n\x0b\x0c\r"
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
+_FIXED_BYTES_PER_ROW = 64
 
 
 def whole_text(column: str) -> Column:
@@ -29,8 +33,10 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``join_skewed`` with a stored, narrow table, which is broadcast if it has few rows."""
-    is_small = table.count() <= BROADCAST_ROWS
+    """``join_skewed`` with a stored, narrow table, which is broadcast if it measures small."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(total(sum(texts, F.lit(_FIXED_BYTES_PER_ROW)))).first()[0]
+    is_small = size <= BROADCAST_BYTES
     return join_skewed(rows, F.broadcast(table) if is_small else table, keys, how)
 
 
@@ -43,14 +49,20 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 
 
 def pick_examples(targets: DataFrame, most_rows: int) -> DataFrame:
-    """At most ``most_rows`` of the ``(id, target)`` rows, chosen by a hash of the id."""
-    return targets.orderBy(F.xxhash64("id"), "id").limit(most_rows)
+    """Of stored ``(id, target)`` rows, at most ``most_rows`` ids, chosen by their hashes.
+
+    A hash range with twice that many rows is cut out first, so no task has to rank all of them.
+    """
+    share = 2 * most_rows / max(targets.count(), 1)
+    near = targets.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
+    one_per_id = near.groupBy("id").agg(F.max("target").alias("target"))
+    return one_per_id.orderBy(F.xxhash64("id"), "id").limit(most_rows)
 
 
 def known_targets(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     """``(id, target)`` for each id whose labels are all 0 or all 1; null labels are ignored."""
     label = F.col(label_col).cast("double")
-    return (
+    return materialize(
         labels.where(F.col(id_col).isNotNull() & label.isin(0.0, 1.0))
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.avg(label).alias("target"))

@@ -180,7 +180,7 @@ def _posterior_labels(
     by_pattern = dict(zip(patterns.tolist(), rounded.tolist())).items()
     table = literal_table(votes.sparkSession, by_pattern, "pattern long, posterior double")
     labelled = votes.where("id IS NOT NULL").join(F.broadcast(table), "pattern")
-    return model, labelled.groupBy("id").agg(F.expr("max(nvl(target, posterior)) AS target"))
+    return model, labelled.selectExpr("id", "nvl(target, posterior) AS target")
 
 
 class _Design:
