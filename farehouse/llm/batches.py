@@ -103,8 +103,9 @@ def spans(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def byte_spans(cells: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """``spans`` by the bytes in a text or binary column."""
-    return spans(pc.binary_length(cells).to_numpy(), limit)
+    """``spans`` by the bytes in a text or binary column, or by a column of byte counts."""
+    sizes = cells if pa.types.is_integer(cells.type) else pc.binary_length(cells)
+    return spans(sizes.to_numpy(), limit)
 
 
 def sliced(

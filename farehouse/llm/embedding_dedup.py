@@ -11,13 +11,30 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import named
 from farehouse.llm.batches import Ragged, from_lists, offsets_of
 from farehouse.llm.cap_filters import CapFilters, design_filters
 from farehouse.llm.linking import BLOCK_ROWS, Comparison, link_similar
 from farehouse.llm.words import scramble
 
-# A payload is the SHA-256 of the vector's scope, followed by its components.
-_SCOPE_BYTES = 32
+
+def _comparable(payloads: pa.StructArray) -> dict[bytes, tuple[np.ndarray, np.ndarray]]:
+    """The rows and unit vectors of the usable payloads, by their length and scope."""
+    components = from_lists(payloads.field("vector"))
+    rows_by_kind = defaultdict(list)
+    for row, kind in enumerate(zip(components.lengths.tolist(), payloads.field("scope").to_pylist())):
+        rows_by_kind[kind].append(row)
+    found = {}
+    for (length, scope), rows in rows_by_kind.items():
+        vectors = components.values[components.offsets[rows, None] + np.arange(length)].astype(float)
+        largest = np.abs(vectors).max(axis=1, initial=0)
+        usable = np.isfinite(largest) & (largest > 0)
+        if scope is not None and usable.any():
+            # Scaling first keeps the squares of huge and tiny components finite.
+            scaled = vectors[usable] / largest[usable, None]
+            units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+            found[f"{length} {scope}".encode()] = np.array(rows)[usable], units
+    return found
 
 
 @dataclass(frozen=True)
@@ -26,38 +43,16 @@ class ScopedCosine:
 
     filters: CapFilters
     threshold: float
-    component_type: type
-
-    def _comparable(self, payloads: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """The rows and unit vectors of the usable payloads, by a hash of scope and length."""
-        rows_by_kind = defaultdict(list)
-        for row, payload in enumerate(payloads):
-            if len(payload) > _SCOPE_BYTES:
-                kind = xxhash.xxh3_128_intdigest(payload[:_SCOPE_BYTES], len(payload))
-                rows_by_kind[kind].append(row)
-        found = {}
-        for kind, rows in rows_by_kind.items():
-            data = b"".join(payloads[row][_SCOPE_BYTES:] for row in rows)
-            vectors = np.frombuffer(data, self.component_type).reshape(len(rows), -1).astype(float)
-            largest = np.abs(vectors).max(axis=1)
-            usable = np.isfinite(largest) & (largest > 0)
-            if usable.any():
-                # Scaling first keeps the squares of huge and tiny components finite.
-                scaled = vectors[usable] / largest[usable, None]
-                units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-                found[kind] = np.array(rows)[usable], units
-        return found
 
     def sign(self, payloads: pa.Array) -> tuple[list[bytes | None], pa.ListArray]:
         fingerprints = [None] * len(payloads)
         owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for kind, (rows, units) in self._comparable(payloads.to_pylist()).items():
-            prefix = kind.to_bytes(16)
+        for kind, (rows, units) in _comparable(payloads).items():
             for row, unit in zip(rows, units):
-                fingerprints[row] = xxhash.xxh3_128_digest(prefix + unit.tobytes())
+                fingerprints[row] = xxhash.xxh3_128_digest(kind + unit.tobytes())
             for code in range(self.filters.codes):
                 passing, directions = self.filters.decode(units, code)
-                salt = np.uint64(xxhash.xxh3_64_intdigest(prefix, code))
+                salt = np.uint64(xxhash.xxh3_64_intdigest(kind, code))
                 owners.append(rows[passing])
                 keys.append(scramble(directions.astype(np.uint64) ^ salt))
         owners, keys = np.concatenate(owners), np.concatenate(keys).view(np.int64)
@@ -65,7 +60,7 @@ class ScopedCosine:
         return fingerprints, Ragged(keys[np.argsort(owners, kind="stable")], offsets).to_lists()
 
     def compare(self, payloads: pa.Array) -> Comparison:
-        groups = list(self._comparable(payloads.to_pylist()).values())
+        groups = list(_comparable(payloads).values())
         group_of, place = np.zeros((2, len(payloads)), np.int64)
         for number, (rows, _) in enumerate(groups):
             group_of[rows], place[rows] = number, np.arange(len(rows))
@@ -108,7 +103,6 @@ def embedding_near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
     is_single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
-    component_type = np.float32 if is_single else np.float64
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast("array<float>" if is_single else "array<double>").alias("vector"),
@@ -116,12 +110,7 @@ def embedding_near_duplicates(
     )
     population = rows.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
     filters = design_filters(population, threshold, recall, seed)
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return from_lists(lists).to_binary()
-
-    payload = F.coalesce(F.concat(F.unhex(F.sha2("scope", 256)), packed("vector")), F.lit(b""))
-    items = rows.select("id", payload.alias("payload"))
-    links = link_similar(items, ScopedCosine(filters, threshold, component_type), block_rows)
+    size = f"{4 if is_single else 8} * nvl(array_size(vector), 0)"
+    items = rows.select("id", *named(payload="struct(scope, vector)", bytes=size))
+    links = link_similar(items, ScopedCosine(filters, threshold), block_rows)
     return links.withColumnRenamed("id", id_col)

@@ -28,6 +28,8 @@ from farehouse.llm.frames import join_counted, join_skewed
 from farehouse.storage.scratch import materialize, release
 
 BLOCK_ROWS = 256
+# A node travels once per block of its cell. Beyond so many blocks they grow, up to this factor.
+_FEW_BLOCKS, _MOST_BLOCK_GROWTH = 16, 4
 # A payload counts as one more row of its block for every so many bytes.
 _BYTES_PER_ROW = 8 << 10
 _DENSE_CELLS = 1 << 22
@@ -52,19 +54,22 @@ class Similarity(Protocol):
 def link_similar(
     items: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For ``(id bigint, payload string or binary)``, give ``id, n_links, component_id, kept``.
+    """For ``id``, ``payload`` and its ``bytes``, give ``id, n_links, component_id, kept``.
 
     There is one row per distinct id. If an id has different payloads, the one with the smallest
     hash stands for it. The null id links with nothing and is kept.
     """
     items = items.withColumn("pick", F.xxhash64("payload"))
     signed = _signed(items, similarity)
+    members = _one_per_id(signed)
     nodes = materialize(
-        signed.dropna(subset=["id", "fingerprint"])
+        members.dropna()
         .groupBy("fingerprint")
-        .agg(*named(node="min(id)", copies="count(*)", load="max(load)", keys="first(keys)"))
+        .agg(*named(node="min(id)", copies="count(*)", load=f"1 + max(bytes) DIV {_BYTES_PER_ROW}"))
     )
-    seated = materialize(_cells_of(nodes))
+    cells = _cells_of(_entries(signed, members, nodes))
+    seated = materialize(cells.join(nodes.drop("fingerprint"), "node"))
+    release(signed)
     tiles = _tiles(seated, _payloads_of(seated, items), block_rows)
     links = materialize(
         tiles.repartition(*_TILE)
@@ -72,36 +77,39 @@ def link_similar(
         .mapInArrow(lambda rows: _verify(rows, similarity), "node long, root long, links long")
     )
     release(seated)
-    return _per_item(signed, nodes, links)
+    return _per_item(members, nodes, links)
 
 
 def _signed(items: DataFrame, similarity: Similarity) -> DataFrame:
-    rows = map_slices(
-        items.withColumn("load", 1 + F.floor(F.octet_length("payload") / _BYTES_PER_ROW)),
+    signed = map_slices(
+        items,
         lambda batch: similarity.sign(batch["payload"]),
         "fingerprint binary, keys array<bigint>",
-        keep=["id", "pick", "load"],
-        sized_by="payload",
+        keep=["id", "pick", "bytes"],
+        sized_by="bytes",
     )
-    picked = F.min_by(F.struct("fingerprint", "keys", "load"), "pick")
-    return materialize(rows.groupBy("id").agg(picked.alias("picked")).select("id", "picked.*"))
+    return materialize(signed)
 
 
-def _cells_of(nodes: DataFrame) -> DataFrame:
+def _one_per_id(signed: DataFrame) -> DataFrame:
+    picked = "min_by(struct(IF(id IS NULL, NULL, fingerprint) AS fingerprint, bytes), pick)"
+    return materialize(signed.groupBy("id").agg(*named(picked=picked)).select("id", "picked.*"))
+
+
+def _entries(signed: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, key)`` for every key of every node."""
+    repeated = nodes.where("copies > 1").select("fingerprint", "node")
+    copies = join_skewed(members, repeated, ["fingerprint"], "inner").where("id != node")
+    leaders = join_counted(signed.dropna(), materialize(copies.select("id")), ["id"], "left_anti")
+    return leaders.select(F.col("id").alias("node"), F.explode("keys").alias("key"))
+
+
+def _cells_of(entries: DataFrame) -> DataFrame:
     """The nodes that share a key with another, and their cells: no more than they have keys."""
-    entries = nodes.select("node", F.explode("keys").alias("key"))
-    shared = (
-        entries.groupBy("key")
-        .agg(*named(cell="min(node)", size="count(*)"))
-        .where("size > 1")
-        .drop("size")
-    )
-    return (
-        join_skewed(entries, shared, ["key"], "inner")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-        .join(nodes.select("node", "copies", "load"), "node")
-    )
+    buckets = entries.groupBy("key").agg(*named(cell="min(node)", last="max(node)"))
+    shared = materialize(buckets.where("cell < last").drop("last"))
+    seats = join_counted(entries, shared, ["key"], "inner")
+    return seats.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 
 def _payloads_of(seated: DataFrame, items: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def _payloads_of(seated: DataFrame, items: DataFrame) -> DataFrame:
     return (
         join_counted(items, wanted, ["id"], "left_semi")
         .groupBy(F.col("id").alias("node"))
-        .agg(F.min_by("payload", "pick").alias("payload"))
+        .agg(*named(payload="min_by(payload, pick)", bytes="max(bytes)"))
     )
 
 
@@ -125,12 +133,14 @@ def _block_counts(seats: DataFrame, block_rows: int) -> DataFrame:
         *named(met_in="min(home)", met="min_by(load, home)", load="sum(load)")
     )
     met = F.when(F.col("met_in") < F.col("cell"), F.col("met")).otherwise(0)
-    apart = F.when(met > block_rows, met).otherwise(0)
+    grown = F.least(F.col("load") / _FEW_BLOCKS, F.lit(_MOST_BLOCK_GROWTH * block_rows))
+    block_load = F.greatest(grown, F.lit(block_rows))
+    apart = F.when(met > block_load, met).otherwise(0)
     return cells.where(met < F.col("load")).select(
         "cell",
         "met_in",
-        F.ceil(apart / block_rows).alias("met_blocks"),
-        F.ceil((F.col("load") - apart) / block_rows).alias("open_blocks"),
+        F.ceil(apart / block_load).alias("met_blocks"),
+        F.ceil((F.col("load") - apart) / block_load).alias("open_blocks"),
     )
 
 
@@ -150,12 +160,12 @@ def _tiles(seated: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame
         .join(payloads, "node")
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))
         .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
-        .select(*_TILE, "block", "node", "copies", "earlier", "payload")
+        .select(*_TILE, "block", "node", "copies", "earlier", "payload", "bytes")
     )
 
 
 def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(sliced(batches, "payload"), _TILE):
+    for rows in whole_groups(sliced(batches, "bytes"), _TILE):
         similar = similarity.compare(rows["payload"])
         earlier = from_lists(rows["earlier"])
         low, high, block, copies = (rows[c].to_numpy() for c in ("low", "high", "block", "copies"))
@@ -213,7 +223,7 @@ def shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
     return counts
 
 
-def _per_item(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _per_item(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.where("root < node"))
     groups = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -221,7 +231,6 @@ def _per_item(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFram
         .where("copies > 1 OR links > 0")
         .select("fingerprint", *named(n="copies - 1 + nvl(links, 0)", root="nvl(root, node)"))
     )
-    items = signed.select("id", F.expr("if(id IS NULL, NULL, fingerprint)").alias("fingerprint"))
-    return join_skewed(items, groups, ["fingerprint"], "left").select(
+    return join_skewed(members, groups, ["fingerprint"], "left").select(
         "id", *named(n_links="nvl(n, 0)", component_id="nvl(root, id)", kept="id <=> nvl(root, id)")
     )

@@ -133,6 +133,7 @@ def ngram_jaccard_join(
     """
     similarity = NgramJaccard(n, threshold, choose_banding(threshold, recall, most_hashes), seed)
     items = docs.select(F.col(id_col).cast("long"), whole_text(text_col)).toDF("id", "payload")
+    items = items.withColumn("bytes", F.octet_length("payload"))
     return link_similar(items, similarity, block_rows).toDF(id_col, "n_links", "class_id", "kept")
 
 
