@@ -21,14 +21,13 @@ from farehouse.functions.columns import named, total
 from farehouse.llm.batches import Ragged, from_binary, map_slices, sliced
 from farehouse.llm.frames import join_skewed, whole_text
 from farehouse.llm.hmm import Hmm, expected_counts, log10_likelihoods, unstacked
-from farehouse.llm.vocabulary import commonest
+from farehouse.llm.vocabulary import commonest, count_words
 from farehouse.llm.words import Words, split_at_whitespace
 from farehouse.storage.scratch import materialize
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _SYMBOL = np.uint16
 _SYMBOL_BYTES_AT_ONCE = 3 << 19
-_COUNTED_BYTES_AT_ONCE = 8 << 20
 # A word needs this count to be a symbol, and its states are smoothed by so many occurrences.
 _LEAST_SYMBOL_COUNT, _STATE_SMOOTHING = 3, 0.3
 _FIRST_STICKINESS = 0.98
@@ -85,7 +84,7 @@ def score_with_hmm(
     texts = docs.select(
         *named(id=F.col(id_col), held_out=held_out.eqNullSafe(True), text=whole_text(text_col))
     )
-    vocabulary = _count_words(texts.where("NOT held_out"), symbol_words, broadcast_words)
+    vocabulary = _vocabulary_of(texts.where("NOT held_out"), symbol_words, broadcast_words)
     encoded = materialize(_encode(texts, vocabulary))
     masses = vocabulary.symbol_masses()
     model = _first_guess(masses, states, seed)
@@ -94,18 +93,12 @@ def score_with_hmm(
     return _scores(encoded, vocabulary, model).withColumnRenamed("id", id_col)
 
 
-def _tokens(batch: pa.RecordBatch) -> Words:
-    return split_at_whitespace(pc.ascii_lower(batch["text"]))
+def _tokens(texts: pa.Array) -> Words:
+    return split_at_whitespace(pc.ascii_lower(texts))
 
 
-def _count_words(texts: DataFrame, symbol_words: int, broadcast_words: int) -> _Vocabulary:
-    def count(batch: pa.RecordBatch) -> list:
-        words = _tokens(batch)
-        return [words.vocabulary, words.counts()]
-
-    texts = texts.select("text")
-    partial = map_slices(texts, count, "word string, n long", limit=_COUNTED_BYTES_AT_ONCE)
-    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
+def _vocabulary_of(texts: DataFrame, symbol_words: int, broadcast_words: int) -> _Vocabulary:
+    counts = count_words(texts, _tokens)
     n_words, n_distinct = counts.agg(total("n"), F.count("*")).first()
     common = commonest(counts, broadcast_words).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
@@ -134,7 +127,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> list:
         common, log_masses = shared.value
-        words = _tokens(batch)
+        words = _tokens(batch["text"])
         ranks = words.places_in(common)
         is_symbol = (ranks >= 0) & (ranks < n_symbol_words)
         symbols = words.texts.mapped(np.where(is_symbol, ranks + _FIRST_WORD, _OTHER).astype(_SYMBOL))

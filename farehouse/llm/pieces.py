@@ -33,12 +33,11 @@ from farehouse.llm.chunks import (
     to_varints,
 )
 from farehouse.llm.frames import whole_text
-from farehouse.llm.vocabulary import commonest
-from farehouse.storage.scratch import materialize, release
+from farehouse.llm.vocabulary import commonest, count_words
+from farehouse.storage.scratch import release
 
 # The row number that stands for a chunk outside the broadcast; the others count from 1.
 _RARE = 0
-_COUNTED_BYTES_AT_ONCE = 8 << 20
 _ROW_NUMBER_BYTES_AT_ONCE = 1 << 20
 _DOCUMENT = ["id_key", "text_key"]
 
@@ -74,7 +73,9 @@ class PieceCodec:
         if broadcast_chunks >= 1 << 21:
             raise ValueError("fewer than 2**21 chunks can be broadcast")
         texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-        texts = texts.select("*", *named(id_key="nvl(bigint(id), 0)", text_key="xxhash64(text)"))
+        # The short hash only has to tell apart different texts that wrongly share an id.
+        keys = named(id_key="nvl(bigint(id), xxhash64(text))", text_key="hash(text)")
+        texts = texts.select("*", *keys)
         common, common_ids = self._common_table(texts, broadcast_chunks)
         waiting = _row_numbers(texts, common).join(self._rare_ids(texts, common), _DOCUMENT, "left")
         ends = [self.begin_id] * add_begin, [self.end_id] * add_end
@@ -108,17 +109,8 @@ class PieceCodec:
         return mentions.mapInArrow(run, mentions.select(keep).schema.toNullable().add("ids", "binary"))
 
     def _common_table(self, texts: DataFrame, most_rows: int) -> tuple[Broadcast, Broadcast]:
-        """The commonest of the chunks that repeat within some slice of texts, and their ids."""
-
-        def repeated(batch: pa.RecordBatch) -> list:
-            found = split_into_chunks(batch["text"])
-            counts = found.counts()
-            return [found.vocabulary.filter(counts > 1), counts[counts > 1]]
-
-        partial = map_slices(
-            texts.select("text"), repeated, "word string, n long", limit=_COUNTED_BYTES_AT_ONCE
-        )
-        counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        """The commonest of the chunks that some task saw twice, and their packed ids."""
+        counts = count_words(texts, split_into_chunks, least=2)
         chosen = commonest(counts, most_rows).withColumnRenamed("word", "chunk")
         table = self._segmented(chosen, ["chunk", "n"]).toArrow()
         table = table.sort_by([("n", "descending"), ("chunk", "ascending")])
@@ -135,7 +127,7 @@ class PieceCodec:
             keys = batch.select(_DOCUMENT).take(rare.owners()).columns
             return [*keys, rare.positions(), found.vocabulary.take(rare.values)]
 
-        returns = "id_key long, text_key long, position long, chunk string"
+        returns = "id_key long, text_key int, position long, chunk string"
         mentioned = map_slices(texts.drop("id"), mentions, returns)
         by_chunk = mentioned.hint("rebalance", "chunk").sortWithinPartitions("chunk")
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]

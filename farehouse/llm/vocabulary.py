@@ -1,13 +1,41 @@
-"""Choosing the part of a vocabulary that is safe to broadcast."""
+"""Counting a corpus's words, and choosing the part of them that is safe to broadcast."""
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.batches import sliced
+from farehouse.llm.words import Words
+from farehouse.storage.scratch import materialize
+
 LONGEST_BROADCAST_WORD = 64
+_SLICES_PER_TALLY = 8
+
+
+def count_words(texts: DataFrame, split: Callable[[pa.Array], Words], least: int = 1) -> DataFrame:
+    """The stored ``(word, n)`` of the column ``text``.
+
+    Tasks tally some 32 MB of text at a time before anything is shuffled. A word that a tally saw
+    fewer than ``least`` times is left out of it, so only the default gives exact counts.
+    """
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (split(batch["text"]) for batch in sliced(batches, "text"))
+        counted = ((words.vocabulary, words.counts()) for words in found)
+        while group := list(islice(counted, _SLICES_PER_TALLY)):
+            vocabularies, counts = zip(*group)
+            merged = pa.concat_arrays(vocabularies).dictionary_encode()
+            totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+            yield pa.record_batch({"word": merged.dictionary, "n": totals}).filter(totals >= least)
+
+    tallies = texts.select("text").mapInArrow(tally, "word string, n long")
+    return materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def commonest(counts: DataFrame, most_rows: int) -> DataFrame:
