@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +61,14 @@ class PieceCodec:
         text_col: str = "text",
         add_begin: bool = False,
         add_end: bool = False,
+        round_trip: bool = False,
         broadcast_chunks: int = 1 << 20,
     ) -> DataFrame:
         """Per row: its integer id and ``ids``, exactly those that the library gives the whole text.
 
+        ``round_trip`` adds ``decoded``. It equals ``decode("ids")`` and spares each task a second
+        Python worker.
+
         Null and empty texts have only the begin and end ids that were asked for. Every row gets its
         own result, whether its id is null or repeated. Other columns are ignored, and no rows give
         no rows. ``broadcast_chunks`` changes the plan and never the result.
@@ -79,7 +82,7 @@ class PieceCodec:
         common, common_ids = self._common_table(texts, broadcast_chunks)
         waiting = _row_numbers(texts, common).join(self._rare_ids(texts, common), _DOCUMENT, "left")
         ends = [self.begin_id] * add_begin, [self.end_id] * add_end
-        return self._assemble(waiting, common_ids, *ends).withColumnRenamed("id", id_col)
+        return self._assemble(waiting, common_ids, ends, round_trip).withColumnRenamed("id", id_col)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, as the library decodes it. Null gives the empty text."""
@@ -88,10 +91,7 @@ class PieceCodec:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = SentencePieceProcessor(model_proto=model)
-            for lists in batches:
-                values, offsets = from_lists(lists)
-                rows = (values[start:stop].tolist() for start, stop in pairwise(offsets))
-                yield pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+            return (_decode(processor, from_lists(lists)) for lists in batches)
 
         return decoded(ids)
 
@@ -140,25 +140,37 @@ class PieceCodec:
         )
 
     def _assemble(
-        self, waiting: DataFrame, common_ids: Broadcast, before: list[int], after: list[int]
+        self, waiting: DataFrame, common_ids: Broadcast, ends: tuple[list, list], round_trip: bool
     ) -> DataFrame:
-        id_type = self._id_type
-        ends = pa.array([np.array(ids, id_type).tobytes() for ids in (before, after)], pa.binary())
-
-        def gather(batch: pa.RecordBatch) -> list:
-            rare_ids = batch["rare_ids"].flatten().cast(pa.binary())
-            table = pa.concat_arrays([common_ids.value, rare_ids, ends])
-            numbers, offsets = from_varints(batch["numbers"])
-            rows = numbers - 1
-            rows[numbers == _RARE] = len(common_ids.value) + np.arange(len(rare_ids))
-            frame = np.tile([len(table) - 2, len(table) - 1], batch.num_rows)
-            rows = np.insert(rows, np.repeat(offsets, 2)[1:-1], frame)
-            ids = from_binary(pc.take(table, rows), id_type)
-            bounds = ids.offsets[offsets + 2 * np.arange(len(offsets))]
-            return [Ragged(ids.values.astype(np.int32), bounds).to_lists()]
-
-        rows = waiting.select("id", "numbers", "rare_ids")
-        return map_slices(rows, gather, "ids array<int>", ["id"], "numbers", _ROW_NUMBER_BYTES_AT_ONCE)
+        model, id_type = self._model, self._id_type
+        packed_ends = pa.array([np.array(ids, id_type).tobytes() for ids in ends], pa.binary())
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            processor = SentencePieceProcessor(model_proto=model)
+            for batch in sliced(batches, "numbers", _ROW_NUMBER_BYTES_AT_ONCE):
+                ids = _gather(batch, common_ids.value, packed_ends, id_type)
+                decoded = {"decoded": _decode(processor, ids)} if round_trip else {}
+                yield pa.record_batch({"id": batch["id"], "ids": ids.to_lists(), **decoded})
+
+        returns = f"id {dict(waiting.dtypes)['id']}, ids array<int>" + ", decoded string" * round_trip
+        return waiting.select("id", "numbers", "rare_ids").mapInArrow(run, returns)
+
+
+def _gather(batch: pa.RecordBatch, common_ids: pa.Array, ends: pa.Array, id_type: type) -> Ragged:
+    """Look up the ids at every position of the documents, and put the two ``ends`` around each."""
+    rare_ids = batch["rare_ids"].flatten().cast(pa.binary())
+    table = pa.concat_arrays([common_ids, rare_ids, ends])
+    numbers, offsets = from_varints(batch["numbers"])
+    rows = numbers - 1
+    rows[numbers == _RARE] = len(common_ids) + np.arange(len(rare_ids))
+    around = np.tile([len(table) - 2, len(table) - 1], batch.num_rows)
+    ids = from_binary(table.take(np.insert(rows, np.repeat(offsets, 2)[1:-1], around)), id_type)
+    return Ragged(ids.values.astype(np.int32), ids.offsets[offsets + 2 * np.arange(len(offsets))])
+
+
+def _decode(processor: SentencePieceProcessor, ids: Ragged) -> pa.Array:
+    rows = (ids.values[start:stop].tolist() for start, stop in pairwise(ids.offsets))
+    return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
 
 
 def _row_numbers(texts: DataFrame, common: Broadcast) -> DataFrame:

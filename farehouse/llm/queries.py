@@ -50,13 +50,14 @@ def piece_codec(tokenizer_dir: str | None = None) -> PieceCodec:
     return PieceCodec(os.path.join(folder, PIECE_MODEL))
 
 
-def token_digests(codec: PieceCodec) -> list[Column]:
-    """From the column ``ids``: their number, their digest and the digest of their decoded text."""
-    return named(
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Each row's ``ids``, closed by the end id, their number and digests of them and their text."""
+    digests = named(
         n_tokens=F.size("ids").cast("long"),
         ids_sha256=F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        decoded_sha256=F.sha2(codec.decode("ids"), 256),
+        decoded_sha256=F.sha2("decoded", 256),
     )
+    return piece_codec().encode(docs, add_end=True, round_trip=True).select("doc_id", *digests, "ids")
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -126,9 +127,7 @@ def ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with an end id and decoded again, as a count and two digests."""
-    codec = piece_codec()
-    encoded = codec.encode(read_table(spark, data_dir, "documents"), add_end=True)
-    return encoded.select("doc_id", *token_digests(codec))
+    return encoded_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
