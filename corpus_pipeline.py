@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.llm.exact_dedup import drop_exact_duplicates
 from farehouse.llm.ngram_join import drop_near_duplicates
-from farehouse.llm.queries import TRAINING_MIX, piece_codec, read_table, token_digests
+from farehouse.llm.queries import TRAINING_MIX, encoded_documents, read_table
 from farehouse.llm.toxicity import train_toxicity
 from farehouse.storage.scratch import materialize, release
 
@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ids, closed by the end id, with digests of them and of their decoded text."""
-    codec = piece_codec()
-    return codec.encode(docs, add_end=True).select("doc_id", *token_digests(codec), "ids")
+    return encoded_documents(docs)
 
 
 STAGES = [
