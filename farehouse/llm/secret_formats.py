@@ -36,6 +36,16 @@ _PREFIX_LENGTH = 4
 # A prefix is part of a format if so many of the examples, and this share of them, start with it.
 _PREFIX_EXAMPLES, _PREFIX_SHARE = 3, 0.005
 _LONGEST_EXAMPLE = 512
+# The documented shapes of some widespread tokens. Each counts as so many labelled examples.
+_PUBLISHED_SHAPES = {
+    "aws": [prefix + symbol * 16 for prefix in ("AKIA", "ASIA") for symbol in "ⒶⓃ"],
+    "github": [f"gh{use}_{symbol * 36}" for use in "oprsu" for symbol in "ⓁⓂ"],
+    "npm": [f"npm_{symbol * 36}" for symbol in "ⓁⓂ"],
+}
+_PUBLISHED_EXAMPLES = 100
+# After a byte seen less often than this, text is expected to go on as it does anywhere. So a few
+# secrets do not teach the model that they are ordinary.
+_BACKOFF_BYTES = 1024
 
 
 def outline(token: str, prefixes: Collection[str]) -> tuple[str, float]:
@@ -71,11 +81,15 @@ class Formats:
     def best(self, token: str) -> tuple[str | None, float]:
         """The likeliest format, and by how many bits it beats ordinary text at explaining it."""
         shape, bits = outline(token, self.prefixes)
-        fits = [(found.log2_probability(shape), kind) for kind, found in self.automata.items()]
+        fits = [
+            (automaton.log2_probability(shape), kind)
+            for kind, automaton in self.automata.items()
+            if shape[:1] in automaton.states[0]
+        ]
         fit, kind = max(fits, default=(-math.inf, None))
         if fit == -math.inf:
             return None, fit
-        data = np.frombuffer(f" {token}".encode(), np.uint8)
+        data = np.frombuffer(f" {token} ".encode(), np.uint8)
         return kind, fit - bits - float(self.background[data[:-1], data[1:]].sum())
 
 
@@ -90,7 +104,7 @@ def learn_formats(
 
     Spark reduces the distinct credentials to counts per shape. The automata are fitted on a bounded
     sample: the ``most_shapes`` commonest shapes of up to 512 characters. Rows with a null are
-    ignored. Without any example there is no format, and no token matches.
+    ignored. A few published formats are known even without any example.
     """
     examples = materialize(
         credentials.select("kind", "value")
@@ -101,7 +115,8 @@ def learn_formats(
     starts = examples.groupBy(F.substring("value", 1, _PREFIX_LENGTH).alias("prefix"))
     least = max(_PREFIX_EXAMPLES, _PREFIX_SHARE * examples.count())
     common = starts.agg(F.count_distinct("value").alias("n")).where(F.col("n") >= least)
-    prefixes = frozenset(row["prefix"] for row in common.collect())
+    published = {shape[:_PREFIX_LENGTH] for known in _PUBLISHED_SHAPES.values() for shape in known}
+    prefixes = frozenset(row["prefix"] for row in common.collect()) | published
 
     def shapes_of(batch: pa.RecordBatch) -> list:
         return [[outline(value, prefixes)[0] for value in batch["value"].to_pylist()]]
@@ -109,6 +124,8 @@ def learn_formats(
     shapes = map_slices(examples, shapes_of, "shape string", keep=["kind"], sized_by="value")
     counted = shapes.groupBy("kind", "shape").count().orderBy(F.desc("count"), "kind", "shape")
     samples = defaultdict(list)
+    for kind, known in _PUBLISHED_SHAPES.items():
+        samples[kind] += [(shape, _PUBLISHED_EXAMPLES) for shape in known]
     for kind, shape, count in counted.limit(most_shapes).collect():
         samples[kind].append((shape, count))
     release(examples)
@@ -130,8 +147,9 @@ def _byte_pair_model(docs: DataFrame, text_col: str) -> np.ndarray:
 
     texts = docs.select(whole_text(text_col).alias("text"))
     totals = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").sum("n")
-    counts = np.full(1 << 16, 0.5)
+    counts = np.zeros((256, 256))
     for pair, count in totals.collect():
-        counts[pair] += count
-    counts = counts.reshape(256, 256)
+        counts.flat[pair] = count
+    alone = counts.sum(axis=0) + 0.5
+    counts += _BACKOFF_BYTES * alone / alone.sum()
     return np.log2(counts / counts.sum(axis=1, keepdims=True))

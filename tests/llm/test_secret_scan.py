@@ -68,7 +68,8 @@ def test_assigned_keys_teach_the_scan_to_find_bare_ones_and_nothing_else(spark):
     bare = [f"é😀 {made_up_key(rng)}. {prose(rng, 50)}", f"AUTH={made_up_key(rng)}"]
     clean = [prose(rng, 300), "card 4111222233334444", "zzk_tooShort1234", "misunderstandingly"]
     docs = frame(spark, list(enumerate([*bare, *clean, *taught])))
-    found = {i: [tuple(s.values())[:4] for s in r["spans"]] for i, r in by_id(scan_secrets(docs)).items()}
+    scanned = by_id(scan_secrets(docs))
+    found = {i: [tuple(span.values())[:4] for span in row["spans"]] for i, row in scanned.items()}
     assert found[0] == [("format", 3, 43, "assign")]
     assert found[1] == [("format", 5, 45, "assign")]
     assert not any(found[doc_id] for doc_id in range(2, 6))
@@ -78,13 +79,22 @@ def test_labelled_credentials_give_each_format_its_name(spark):
     rng = random.Random(5)
     makers = {"key": made_up_key, "serial": made_up_serial}
     labelled = [(kind, make(rng)) for kind, make in makers.items() for _ in range(40)]
-    credentials = spark.createDataFrame([*labelled, (None, "x"), ("key", None)], "kind string, value string")
+    labelled += [(None, "x"), ("key", None)]
+    credentials = spark.createDataFrame(labelled, "kind string, value string")
     formats = learn_formats(credentials, frame(spark, [(1, prose(rng, 2000))]))
     for kind, make in makers.items():
         assert all(formats.best(make(rng))[0] == kind for _ in range(50))
     assert formats.best(made_up_serial(rng)[:-1]) == (None, -math.inf)
 
 
+def test_a_published_format_is_known_without_examples(spark):
+    token = "ghp_" + made_up_key(random.Random(6))[4:]
+    rows = [(1, f"use {token} here"), (2, f"not {token}0"), (3, prose(random.Random(7), 2000))]
+    found = by_id(scan_secrets(frame(spark, rows)))
+    assert [(span["format"], span["start"]) for span in found[1]["spans"]] == [("github", 4)]
+    assert not found[2]["spans"]
+
+
 def test_repeated_and_nameless_rows_each_get_a_result(spark):
     rows = [(1, "token=abcdefgh"), (1, "token=abcdefgh"), (None, "token=abcdefgh")]
     assert [len(row["spans"]) for row in records(scan_secrets(frame(spark, rows)))] == [1, 1, 1]
