@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import named
 from farehouse.llm.batches import Ragged, from_lists, offsets_of
 from farehouse.llm.cap_filters import CapFilters, design_filters
-from farehouse.llm.linking import BLOCK_ROWS, Comparison, link_similar
+from farehouse.llm.linking import Comparison, link_similar
 from farehouse.llm.words import scramble
 
 
@@ -85,7 +85,7 @@ def embedding_near_duplicates(
     vector_col: str = "embedding",
     scope_col: str | None = None,
     recall: float = 0.999,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more, within equal values of ``scope_col``.

@@ -21,15 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import named
+from farehouse.functions.columns import named, total
 from farehouse.llm.batches import Ragged, from_lists, group_starts, map_slices, sliced, whole_groups
 from farehouse.llm.components import connected_components, local_roots
 from farehouse.llm.frames import join_counted, join_skewed
 from farehouse.storage.scratch import materialize, release
 
-BLOCK_ROWS = 256
-# A node travels once per block of its cell. Beyond so many blocks they grow, up to this factor.
-_FEW_BLOCKS, _MOST_BLOCK_GROWTH = 16, 4
+# A node travels once per block of its cell, and a task holds a matrix of two blocks' pairs.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 64, 1024
 # A payload counts as one more row of its block for every so many bytes.
 _BYTES_PER_ROW = 8 << 10
 _DENSE_CELLS = 1 << 22
@@ -52,12 +51,13 @@ class Similarity(Protocol):
 
 
 def link_similar(
-    items: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS
+    items: DataFrame, similarity: Similarity, block_rows: int | None = None
 ) -> DataFrame:
     """For ``id``, ``payload`` and its ``bytes``, give ``id, n_links, component_id, kept``.
 
     There is one row per distinct id. If an id has different payloads, the one with the smallest
-    hash stands for it. The null id links with nothing and is kept.
+    hash stands for it. The null id links with nothing and is kept. By default, blocks are sized so
+    that a tile is about one task's fair share.
     """
     items = items.withColumn("pick", F.xxhash64("payload"))
     signed = _signed(items, similarity)
@@ -70,7 +70,7 @@ def link_similar(
     cells = _cells_of(_entries(signed, members, nodes))
     seated = materialize(cells.join(nodes.drop("fingerprint"), "node"))
     release(signed)
-    tiles = _tiles(seated, _payloads_of(seated, items), block_rows)
+    tiles = _tiles(seated, _payloads_of(seated, items), block_rows or _fair_block(seated))
     links = materialize(
         tiles.repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block")
@@ -121,6 +121,12 @@ def _payloads_of(seated: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _fair_block(seated: DataFrame) -> int:
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    load = seated.agg(total("load * size(cells)")).first()[0]
+    return min(max(load // (2 * tasks), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+
+
 def _block_counts(seats: DataFrame, block_rows: int) -> DataFrame:
     """Into how many blocks each cell is dealt.
 
@@ -133,14 +139,12 @@ def _block_counts(seats: DataFrame, block_rows: int) -> DataFrame:
         *named(met_in="min(home)", met="min_by(load, home)", load="sum(load)")
     )
     met = F.when(F.col("met_in") < F.col("cell"), F.col("met")).otherwise(0)
-    grown = F.least(F.col("load") / _FEW_BLOCKS, F.lit(_MOST_BLOCK_GROWTH * block_rows))
-    block_load = F.greatest(grown, F.lit(block_rows))
-    apart = F.when(met > block_load, met).otherwise(0)
+    apart = F.when(met > block_rows, met).otherwise(0)
     return cells.where(met < F.col("load")).select(
         "cell",
         "met_in",
-        F.ceil(apart / block_load).alias("met_blocks"),
-        F.ceil((F.col("load") - apart) / block_load).alias("open_blocks"),
+        F.ceil(apart / block_rows).alias("met_blocks"),
+        F.ceil((F.col("load") - apart) / block_rows).alias("open_blocks"),
     )
 
 
@@ -212,9 +216,9 @@ def shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
     is_common = np.logical_and(*(np.bincount(side, minlength=len(values)) for side in sides))
     columns = np.where(is_common, np.cumsum(is_common) - 1, -1)
     entries = [(sets.owners(), columns[side]) for sets, side in zip((left, right), sides)]
-    total, step = int(is_common.sum()), _DENSE_CELLS // max(sizes)
-    for start in range(0, total, step):
-        width = min(step, total - start)
+    common, step = int(is_common.sum()), _DENSE_CELLS // max(sizes)
+    for start in range(0, common, step):
+        width = min(step, common - start)
         holds = [np.zeros((size, width), np.float32) for size in sizes]
         for matrix, (row, column) in zip(holds, entries):
             inside = (column >= start) & (column < start + width)

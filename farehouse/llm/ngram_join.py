@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Ragged, offsets_of, spans
 from farehouse.llm.frames import join_counted, whole_text
-from farehouse.llm.linking import BLOCK_ROWS, Comparison, link_similar, shared_counts
+from farehouse.llm.linking import Comparison, link_similar, shared_counts
 from farehouse.llm.words import scramble, split_at_whitespace
 from farehouse.storage.scratch import materialize
 
@@ -116,7 +116,7 @@ def ngram_jaccard_join(
     threshold: float = 0.8,
     recall: float = 0.9999,
     most_hashes: int = 192,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
