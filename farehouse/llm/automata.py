@@ -1,4 +1,4 @@
-"""Probabilistic automata, learned by merging prefix-tree states (ALERGIA; Carrasco, Oncina, 1994)."""
+"""Probabilistic automata from merging prefix-tree states (ALERGIA; Carrasco and Oncina, 1994)."""
 
 from __future__ import annotations
 
@@ -95,7 +95,8 @@ def _compatible(kept: _State, tree: _State, margin: float) -> bool:
         visits, other_visits = first.counts.total(), second.counts.total()
         tolerance = margin * (visits**-0.5 + other_visits**-0.5)
         for symbol in first.counts.keys() | second.counts.keys():
-            if abs(first.counts[symbol] / visits - second.counts[symbol] / other_visits) > tolerance:
+            difference = first.counts[symbol] / visits - second.counts[symbol] / other_visits
+            if abs(difference) > tolerance:
                 return False
         pending += [
             (first.successors[symbol], successor)

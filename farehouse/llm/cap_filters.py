@@ -40,9 +40,9 @@ class CapFilters:
     def code(self, number: int, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One code's projection for vectors of this length, and its sub-words by block."""
         random = np.random.default_rng([self.seed, 1 + number])
-        sub_words = _unit(random.standard_normal((self.blocks, self.words, _BLOCK_WIDTH), np.float32))
+        sub_words = random.standard_normal((self.blocks, self.words, _BLOCK_WIDTH), np.float32)
         projection = random.standard_normal((length, self.blocks * _BLOCK_WIDTH), np.float32)
-        return projection, sub_words / np.float32(math.sqrt(self.blocks))
+        return projection, _unit(sub_words) / np.float32(math.sqrt(self.blocks))
 
     def decode(self, vectors: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a vector's row and the number of a direction that it exceeds."""

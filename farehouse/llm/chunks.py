@@ -28,7 +28,7 @@ def check_chunkable(processor: SentencePieceProcessor) -> None:
     if "<0x0A>" not in pieces:
         raise SetupError("the model has no byte fallback")
     if processor.normalize(_PROBE) != f" {_PROBE}".replace(" ", _MARKER):
-        raise SetupError("the model must add a leading marker and otherwise leave texts as they are")
+        raise SetupError("the model must add a leading marker and not normalise texts otherwise")
 
 
 def id_type_of(processor: SentencePieceProcessor) -> type:
@@ -63,7 +63,8 @@ def segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.BinaryArr
     """
     ids = processor.encode([f"\n{chunk}" for chunk in chunks.to_pylist()], num_threads=1)
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    padded = Ragged(np.fromiter(chain.from_iterable(ids), id_type_of(processor)), offsets_of(lengths))
+    values = np.fromiter(chain.from_iterable(ids), id_type_of(processor))
+    padded = Ragged(values, offsets_of(lengths))
     return padded.where(padded.positions() >= 2).to_binary()
 
 

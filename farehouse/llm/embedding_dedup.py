@@ -21,12 +21,14 @@ from farehouse.llm.words import scramble
 def _comparable(payloads: pa.StructArray) -> dict[bytes, tuple[np.ndarray, np.ndarray]]:
     """The rows and unit vectors of the usable payloads, by their length and scope."""
     components = from_lists(payloads.field("vector"))
+    scopes = payloads.field("scope").to_pylist()
     rows_by_kind = defaultdict(list)
-    for row, kind in enumerate(zip(components.lengths.tolist(), payloads.field("scope").to_pylist())):
+    for row, kind in enumerate(zip(components.lengths.tolist(), scopes)):
         rows_by_kind[kind].append(row)
     found = {}
     for (length, scope), rows in rows_by_kind.items():
-        vectors = components.values[components.offsets[rows, None] + np.arange(length)].astype(float)
+        places = components.offsets[rows, None] + np.arange(length)
+        vectors = components.values[places].astype(np.float64)
         largest = np.abs(vectors).max(axis=1, initial=0)
         usable = np.isfinite(largest) & (largest > 0)
         if scope is not None and usable.any():

@@ -81,7 +81,7 @@ class ExactDeduplicator:
         self._batch_bytes = batch_bytes
 
     def catch_up(self) -> ExactDeduplicator:
-        """Take in the files that arrived since the last call. It is safe to repeat after a crash."""
+        """Take in the files that arrived since the last call. Repeat it after a crash."""
         reader = _with_state_on_disk(self._spark).readStream.schema(self._schema)
         docs = reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(self._source)
         (

@@ -1,6 +1,6 @@
 """A generative model of noisy voters that turns their votes into probabilities of the true label.
 
-Given the label, each voter depends on at most one other, so they form a forest (Chow and Liu, 1968).
+Given the label, each voter depends on at most one other, as in a tree of Chow and Liu (1968).
 Thus voters that fire for the same reason are not counted as independent evidence. The model needs
 only how often each pattern of votes occurs, and is fitted by expectation maximisation.
 """

@@ -162,7 +162,8 @@ def _tiles(seated: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame
     return (
         join_skewed(seats, _block_counts(seats, block_rows), ["cell"], "inner")
         .join(payloads, "node")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))
+        .withColumn("block", block)
+        .withColumn("to", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
         .select(*_TILE, "block", "node", "copies", "earlier", "payload", "bytes")
     )

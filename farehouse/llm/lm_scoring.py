@@ -72,7 +72,7 @@ def score_with_hmm(
     ``base_score`` (the log10 probability under unigram counts plus 0.5) and ``score`` (the exact
     log10 probability under the hidden Markov model).
 
-    ``iterations`` rounds of Baum-Welch each read all training texts. The counts of the commonest
+    ``iterations`` passes of Baum-Welch each read all training texts. The counts of the commonest
     ``broadcast_words`` travel to the texts, and the other words travel to their counts.
 
     Null and empty texts are the end token alone. Every row is trained on and scored by itself,
@@ -102,11 +102,12 @@ def _vocabulary_of(texts: DataFrame, symbol_words: int, broadcast_words: int) ->
     n_words, n_distinct = counts.agg(total("n"), F.count("*")).first()
     common = commonest(counts, broadcast_words).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
+    n_frequent = int((common["n"].to_numpy() >= _LEAST_SYMBOL_COUNT).sum())
     n_texts = texts.count()
     return _Vocabulary(
         counts=counts,
         common=common,
-        n_symbol_words=min(symbol_words, int((common["n"].to_numpy() >= _LEAST_SYMBOL_COUNT).sum())),
+        n_symbol_words=min(symbol_words, n_frequent),
         n_texts=n_texts,
         n_tokens=n_texts + n_words,
         n_distinct=(n_texts > 0) + n_distinct,
@@ -130,18 +131,20 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
         words = _tokens(batch["text"])
         ranks = words.places_in(common)
         is_symbol = (ranks >= 0) & (ranks < n_symbol_words)
-        symbols = words.texts.mapped(np.where(is_symbol, ranks + _FIRST_WORD, _OTHER).astype(_SYMBOL))
+        symbol_of = np.where(is_symbol, ranks + _FIRST_WORD, _OTHER).astype(_SYMBOL)
+        symbols = words.texts.mapped(symbol_of)
         ended = Ragged(
             np.insert(symbols.values, symbols.offsets[1:], _END),
             symbols.offsets + np.arange(len(symbols.offsets)),
         )
         rare = words.texts.where((ranks < 0)[words.texts.values])
+        rare_words = words.vocabulary.take(rare.values)
         return [
             ended.to_binary(),
             ended.lengths,
             words.texts.mapped(log_masses[ranks]).sums(),
             words.texts.mapped(np.where(is_symbol, 0.0, log_masses[ranks])).sums(),
-            pa.ListArray.from_arrays(rare.offsets.astype(np.int32), words.vocabulary.take(rare.values)),
+            pa.ListArray.from_arrays(rare.offsets.astype(np.int32), rare_words),
         ]
 
     returns = "symbols binary, n_tokens long, mass double, other_mass double, rare array<string>"

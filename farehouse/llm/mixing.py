@@ -116,8 +116,8 @@ class SourceMix:
 
     def _sizes(self, docs: DataFrame) -> DataFrame:
         size = word_count(whole_text(self.text_col))
-        columns = named(id=F.col(self.id_col), source=self._source(), size=size, place=self._place())
-        return materialize(docs.select(*columns))
+        columns = named(source=self._source(), size=size, place=self._place())
+        return materialize(docs.select(F.col(self.id_col).alias("id"), *columns))
 
     def _quotas(self, sizes: DataFrame) -> DataFrame:
         """Per source: ``source_size``, ``target`` and ``quota``, its passes and its threshold."""

@@ -106,7 +106,8 @@ class PieceCodec:
                 ids = segment(processor, distinct.dictionary).take(distinct.indices)
                 yield batch.select(keep).append_column("ids", ids)
 
-        return mentions.mapInArrow(run, mentions.select(keep).schema.toNullable().add("ids", "binary"))
+        returns = mentions.select(keep).schema.toNullable().add("ids", "binary")
+        return mentions.mapInArrow(run, returns)
 
     def _common_table(self, texts: DataFrame, most_rows: int) -> tuple[Broadcast, Broadcast]:
         """The commonest of the chunks that some task saw twice, and their packed ids."""
@@ -152,7 +153,9 @@ class PieceCodec:
                 decoded = {"decoded": _decode(processor, ids)} if round_trip else {}
                 yield pa.record_batch({"id": batch["id"], "ids": ids.to_lists(), **decoded})
 
-        returns = f"id {dict(waiting.dtypes)['id']}, ids array<int>" + ", decoded string" * round_trip
+        returns = f"id {dict(waiting.dtypes)['id']}, ids array<int>"
+        if round_trip:
+            returns += ", decoded string"
         return waiting.select("id", "numbers", "rare_ids").mapInArrow(run, returns)
 
 

@@ -82,7 +82,7 @@ class LatentSpace:
     directions: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        """Rows of ``term_counts`` as unit vectors; zero for a text that has no part in the space."""
+        """Rows of ``term_counts`` as unit vectors; zero for a text outside the space."""
         return _unit(_weighted(counts, self.idf) @ self.directions)
 
 

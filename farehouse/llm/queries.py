@@ -57,7 +57,8 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
         ids_sha256=F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
         decoded_sha256=F.sha2("decoded", 256),
     )
-    return piece_codec().encode(docs, add_end=True, round_trip=True).select("doc_id", *digests, "ids")
+    encoded = piece_codec().encode(docs, add_end=True, round_trip=True)
+    return encoded.select("doc_id", *digests, "ids")
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -76,7 +77,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' ones."""
+    """Each document's secrets as ``kind:start:end``; those of the rules counted and digested."""
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

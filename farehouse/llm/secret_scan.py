@@ -101,8 +101,8 @@ def scan_secrets(
 
     A rule's span is its whole match. Besides, every token of ``least_length`` characters or more is
     scored, and gets a span of the kind "format" if an inferred format makes it ``least_bits`` bits
-    likelier than ordinary text does, unless a rule has the very same span. Offsets count code points
-    and ends are exclusive. Spans are ordered by start, then by rule, with inferred ones last.
+    likelier than ordinary text does, unless a rule has the very same span. Offsets count code
+    points and ends are exclusive. Spans are ordered by start, then by rule, inferred ones last.
 
     Without ``formats``, they are learned from what the rules find in ``docs``, so a key that is
     assigned to a password in one place teaches the scan to see its siblings that stand alone.

@@ -123,7 +123,8 @@ def _marking_terms(examples: DataFrame, most_terms: int) -> list[str]:
         return [sets.vocabulary, toxic.astype(float), sets.counts() - toxic.astype(float)]
 
     partial = map_slices(examples, count, "term string, toxic double, clean double")
-    counts = materialize(partial.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)")))
+    sums = named(toxic="sum(toxic)", clean="sum(clean)")
+    counts = materialize(partial.groupBy("term").agg(*sums))
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     terms = []
     if all_toxic and all_clean:

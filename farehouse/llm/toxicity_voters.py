@@ -97,10 +97,10 @@ BUILT_IN_VOTERS = (
     Lexicon("profanity", tuple(_PROFANITY)),
     Lexicon("abuse in other languages", tuple(_GERMAN_FRENCH_SPANISH)),
     Lexicon("dense abuse", _ABUSE, least_share=_DENSE),
-    Pattern("personal attack", rf"\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:{'|'.join(_ABUSE)})"),
-    Pattern("threat", r"\b(?:kill yourself|(?:i will|i'll|gonna) (?:kill|hurt) you|hope you die)\b"),
+    Pattern("attack", rf"\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:{'|'.join(_ABUSE)})"),
+    Pattern("threat", r"\b(?:kill yourself|(?:will|i'll|gonna) (?:kill|hurt) you|hope you die)\b"),
     Pattern("silencing", r"\b(?:shut up|go to hell|nobody likes you)\b"),
-    Pattern("masked profanity", r"\b(?:f[*#@]+(?:ck|k)|sh[*#!1]t|b[*#!1]tch|[i1]d[i1]0t|st[*#]+pid)"),
+    Pattern("masked abuse", r"\b(?:f[*#@]+(?:ck|k)|sh[*#!1]t|b[*#!1]tch|[i1]d[i1]0t|st[*#]+pid)"),
     Lexicon("courtesy", tuple(_COURTESY), least_hits=2, side=CLEAN),
 )
 

@@ -84,7 +84,8 @@ def test_without_labels_the_classifier_learns_abuse_that_no_voter_knows(spark):
     docs = frame(spark, list(enumerate(toxic + [laced(rng, []) for _ in range(300)])))
     model = train_toxicity(docs, frame(spark, [], LABELS))
     new = [laced(rng, ["GROBNAK!!"] * 4), "“Idiot”—scum…", laced(rng, []), "", None]
-    assert [score >= 0.5 for score in scores(spark, model, new)] == [True, True, False, False, False]
+    rejected = [score >= 0.5 for score in scores(spark, model, new)]
+    assert rejected == [True, True, False, False, False]
 
 
 def test_lexicons_are_mined_from_labels_and_copies_of_a_toxic_text_do_not_pollute_them(spark):

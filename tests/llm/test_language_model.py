@@ -24,6 +24,7 @@ def test_the_baseline_equals_plain_counting(corpus):
     assert found.keys() == tokens.keys()
     for doc_id, text in tokens.items():
         row = found[doc_id]
+        base_score = sum(math.log10((counts[token] + 0.5) / mass) for token in text)
         assert -math.inf < row.pop("score") < 0
         assert row == {
             "doc_id": doc_id,
@@ -31,7 +32,7 @@ def test_the_baseline_equals_plain_counting(corpus):
             "n_tokens": len(text),
             "n_known": sum(token in counts for token in text),
             "train_tokens": total,
-            "base_score": pytest.approx(sum(math.log10((counts[t] + 0.5) / mass) for t in text), 1e-9),
+            "base_score": pytest.approx(base_score, rel=1e-9),
         }
 
 
@@ -44,7 +45,8 @@ def test_the_states_beat_the_baseline_on_held_out_texts(realistic):
 @pytest.mark.parametrize("segment_length", [1, 2, 3, 5, 100])
 def test_the_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(segment_length):
     rng = np.random.default_rng(0)
-    model = Hmm(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T.copy())
+    emission = rng.dirichlet([1] * 4, 3).T.copy()
+    model = Hmm(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), emission)
     sequences = [rng.integers(0, 4, length) for length in (1, 7, 3, 6, 2)]
     likelihoods, uses = [], Hmm(np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3)))
     for symbols in sequences:
@@ -66,7 +68,8 @@ def test_one_state_is_the_baseline_and_the_broadcast_bound_changes_nothing(spark
     rng = random.Random(1)
     docs = frame(spark, [(n, prose(rng, 60)) for n in range(50)])
     options = {"held_out": F.col("doc_id") < 10, "states": 1, "iterations": 1, "symbol_words": 5}
-    joined, broadcast = (by_id(score_with_hmm(docs, broadcast_words=n, **options)) for n in (20, 9999))
+    joined = by_id(score_with_hmm(docs, broadcast_words=20, **options))
+    broadcast = by_id(score_with_hmm(docs, **options))
     for doc_id, row in joined.items():
         assert row["score"] == pytest.approx(row["base_score"])
         assert row == pytest.approx(broadcast[doc_id])

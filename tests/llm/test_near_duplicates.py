@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from farehouse.llm import queries, reference_sql
+from farehouse.llm import queries, sql
 from farehouse.llm.cap_filters import CapFilters, design_filters
 from farehouse.llm.components import connected_components
 from farehouse.llm.embedding_dedup import embedding_near_duplicates
@@ -15,11 +15,11 @@ from tests.llm.corpus import EMBEDDINGS, by_id, components, edited, frame, prose
 
 
 def test_the_embedding_query_equals_its_sql(corpus):
-    assert corpus.run(queries.embedding_near_dedup) == corpus.sql(reference_sql.EMBEDDING_NEAR_DEDUP)
+    assert corpus.run(queries.embedding_near_dedup) == corpus.sql(sql.EMBEDDING_NEAR_DEDUP)
 
 
 def test_the_ngram_query_equals_its_sql(corpus):
-    assert corpus.run(queries.ngram_join) == corpus.sql(reference_sql.NGRAM_JOIN)
+    assert corpus.run(queries.ngram_join) == corpus.sql(sql.NGRAM_JOIN)
 
 
 def test_list_decoding_finds_exactly_the_directions_that_a_vector_exceeds():
@@ -94,7 +94,7 @@ def test_banding_reaches_the_target_recall_within_the_hash_budget():
 
 
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay(spark):
-    rows = [(2, "same text"), (2, "same text"), (3, "same text"), (None, "same text"), (3, "same text")]
+    rows = [(doc_id, "same text") for doc_id in (2, 2, 3, None, 3)]
     docs = frame(spark, rows)
     found = {i: tuple(row.values())[1:] for i, row in by_id(ngram_jaccard_join(docs)).items()}
     assert found == {2: (1, 2, True), 3: (1, 2, False), None: (0, None, True)}
@@ -105,7 +105,8 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay(spark):
 
 def test_repeated_vectors_and_null_ids(spark):
     rows = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (None, [1.0, 2.0], 0), (4, [1.0, 2.1], 0)]
-    found = by_id(embedding_near_duplicates(frame(spark, rows, EMBEDDINGS), 0.93, scope_col="label"))
+    vectors = frame(spark, rows, EMBEDDINGS)
+    found = by_id(embedding_near_duplicates(vectors, 0.93, scope_col="label"))
     assert {i: (row["n_links"], row["kept"]) for i, row in found.items()} == {
         1: (1, True),
         4: (1, False),

@@ -13,9 +13,11 @@ from sentencepiece import SentencePieceProcessor
 
 from farehouse.errors import SetupError
 from farehouse.llm import chunks, queries
-from farehouse.llm.batches import Ragged, from_binary, offsets_of
+from farehouse.llm.batches import Ragged, from_binary, from_lists
 from tests.llm.corpus import frame, odd_documents, records, sha256
 
+CHARACTERS = st.sampled_from(" \n\r\t▁the.é😀") | st.characters(codec="utf-8")
+
 
 @pytest.fixture(scope="module")
 def library() -> SentencePieceProcessor:
@@ -49,7 +51,7 @@ def test_the_broadcast_bound_and_repeated_or_missing_ids_change_nothing(
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \n\r\t▁the.é😀") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_segmenting_chunk_by_chunk_equals_segmenting_the_text(library, texts):
     found = chunks.split_into_chunks(pa.array(texts))
     ids = from_binary(chunks.segment(library, found.vocabulary).take(found.texts.values), np.uint16)
@@ -60,13 +62,15 @@ def test_segmenting_chunk_by_chunk_equals_segmenting_the_text(library, texts):
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2**21 - 1) | st.sampled_from([127, 128, 16383, 16384]))))
 def test_row_numbers_survive_packing(rows):
-    numbers = Ragged(np.array(sum(rows, []), np.int32), offsets_of(np.array([*map(len, rows)], int)))
+    numbers = from_lists(pa.array(rows, pa.list_(pa.int32())))
     assert chunks.from_varints(chunks.to_varints(numbers)).to_lists().to_pylist() == rows
 
 
-def test_decoding_null_and_empty_arrays_gives_the_empty_text(spark):
-    ids = spark.createDataFrame([(None,), ([],), ([2],)], "ids array<int>")
-    assert [text for (text,) in ids.select(queries.piece_codec().decode("ids")).collect()] == [""] * 3
+def test_stored_ids_decode_and_null_or_empty_arrays_give_the_empty_text(spark, library):
+    rows = [(None,), ([],), ([2],), (library.encode(" two\nlines 😀"),)]
+    ids = spark.createDataFrame(rows, "ids array<int>")
+    decoded = ids.select(queries.piece_codec().decode("ids")).collect()
+    assert [text for (text,) in decoded] == ["", "", "", " two\nlines 😀"]
 
 
 def test_a_model_whose_pieces_cross_markers_is_refused(library):
