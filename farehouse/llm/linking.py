@@ -150,9 +150,11 @@ def _block_counts(seats: DataFrame, block_rows: int) -> DataFrame:
 
 def _tiles(seated: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame:
     """One row per node and tile; a tile pairs the blocks ``low`` and ``high`` of a cell."""
-    seats = seated.select("*", F.posexplode("cells").alias("nth", "cell")).select(
-        "node", "copies", "load", "cell", *named(home="cells[0]", earlier="slice(cells, 1, nth)")
-    )
+    # However long its payloads are, a cell should not get more blocks than it has nodes.
+    load = F.least("load", F.lit(max(block_rows // 2, 1)))
+    seat = named(load=load, home="cells[0]", earlier="slice(cells, 1, nth)")
+    seats = seated.select("*", F.posexplode("cells").alias("nth", "cell"))
+    seats = seats.select("node", "copies", "cell", *seat)
     has_met = (F.col("met_blocks") > 0) & (F.col("home") == F.col("met_in"))
     dealt, open_blocks = F.xxhash64("node", "cell"), F.col("open_blocks")
     block = F.when(has_met, open_blocks + F.pmod(dealt, "met_blocks")).otherwise(

@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from farehouse.llm import frames
 from tests.llm.corpus import Corpus, odd_documents, odd_embeddings, odd_labels
 
 
@@ -25,6 +27,22 @@ def vacant(spark, tmp_path_factory) -> Corpus:
     return Corpus.write(spark, tmp_path_factory.mktemp("vacant"), [], [], [])
 
 
-@pytest.fixture(params=["realistic", "hostile", "vacant"])
+@pytest.fixture(scope="session")
+def blank(spark, tmp_path_factory) -> Corpus:
+    """Rows, but not one word or usable vector."""
+    documents, labels = [(1, None), (2, ""), (3, " ")], [(1, 1, 1), (2, 0, 0), (3, 1, 0)]
+    return Corpus.write(spark, tmp_path_factory.mktemp("blank"), documents, labels, [(1, None, 0)])
+
+
+@pytest.fixture
+def unbroadcast(spark, monkeypatch) -> SparkSession:
+    """A session that takes the paths of a corpus too large for any measured broadcast."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["realistic", "hostile", "blank", "vacant"])
 def corpus(request) -> Corpus:
     return request.getfixturevalue(request.param)
