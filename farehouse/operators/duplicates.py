@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import require_empty
-from farehouse.operators.ordered import OrderedGroups, row_number
+from farehouse.operators.ordered import CutSample, OrderedGroups, row_number
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,10 +24,14 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    sample: CutSample | None = None,
 ) -> DataFrame:
     """Keep every row and add ``flag``: whether an earlier row has the same key."""
-    numbered = OrderedGroups(rows, keys, order).annotate(rows, **{flag: row_number()})
+    numbered = OrderedGroups(sample or rows, keys, order).annotate(rows, **{flag: row_number()})
     return numbered.withColumn(flag, F.col(flag) > 1)
 
 

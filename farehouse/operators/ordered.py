@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from farehouse.functions.columns import Expression, named, to_column
+from farehouse.storage.scratch import materialize
 
 # Session setting: a group of at most this many rows is never cut.
 MIN_GROUP_ROWS_SETTING = "spark.farehouse.minRowsToSliceGroup"
@@ -110,10 +111,40 @@ def row_number() -> Scan:
     )
 
 
+@dataclass(frozen=True)
+class CutSample:
+    """The rows from which cuts are planned. Their number follows the tasks, not the data.
+
+    Attributes:
+        rows: the sample, or none if the input is too small for any group to need cutting.
+        fair_share: how many sampled rows stand for the rows that one task should get.
+    """
+
+    rows: DataFrame | None
+    fair_share: float
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> CutSample:
+        """Count a frame, which for a Parquet table reads no column, and sample it lazily."""
+        conf = rows.sparkSession.conf
+        tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES // _SLICES_PER_TASK)
+        smallest_to_cut = int(conf.get(MIN_GROUP_ROWS_SETTING, str(_MIN_GROUP_ROWS)))
+        row_count = rows.count()
+        fair_share = max(row_count / tasks, smallest_to_cut)
+        if row_count <= fair_share:
+            return cls(None, fair_share)
+        fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)
+        return cls(rows.sample(fraction=fraction, seed=0), fair_share * fraction)
+
+    def stored(self, derive: Callable[[DataFrame], DataFrame]) -> CutSample:
+        """Draw the sample once, with the columns that ``derive`` gives it, for several plans."""
+        return self if self.rows is None else replace(self, rows=materialize(derive(self.rows)))
+
+
 class OrderedGroups:
     """Groups of rows in a fixed order, with a plan for cutting the large ones.
 
-    Creating one counts and samples ``rows``, so pass a frame that is cheap to read again. The
+    Creating one counts and samples ``rows``, so pass a cheap frame or a ``CutSample``. The
     sample only decides where to cut; no row is left out of any result. The plan then serves any
     frame with the same key and order columns, such as a filtered or enriched ``rows``.
 
@@ -123,12 +154,12 @@ class OrderedGroups:
             apart, since equal rows cannot be cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame | CutSample, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
         self._group_hash = F.xxhash64(F.lit(0), *keys)
         self._place = F.struct(self._group_hash.alias("_hash"), *order)
-        self._cuts = self._plan_cuts(rows)
+        self._cuts = self._plan_cuts(rows if isinstance(rows, CutSample) else CutSample.of(rows))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` if any group is cut, so that several ``annotate`` calls share a shuffle.
@@ -182,30 +213,19 @@ class OrderedGroups:
     def _is_cut(self) -> Column:
         return self._group_hash.isin(sorted({cut["_hash"] for cut in self._cuts}))
 
-    def _plan_cuts(self, rows: DataFrame) -> list[dict]:
-        """The places, in order, at which to cut the groups that exceed one task's fair share.
-
-        The sample and the list grow with the number of shuffle partitions, not with the data.
-        """
-        conf = rows.sparkSession.conf
-        tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES // _SLICES_PER_TASK)
-        smallest_to_cut = int(conf.get(MIN_GROUP_ROWS_SETTING, str(_MIN_GROUP_ROWS)))
-        row_count = rows.count()
-        fair_share = max(row_count / tasks, smallest_to_cut)
-        if row_count <= fair_share:
+    def _plan_cuts(self, sample: CutSample) -> list[dict]:
+        """The places, in order, at which to cut the groups that exceed one task's fair share."""
+        if sample.rows is None:
             return []
-
-        fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)
-        samples_per_slice = max(1, round(fair_share * fraction / _SLICES_PER_TASK))
+        samples_per_slice = max(1, round(sample.fair_share / _SLICES_PER_TASK))
         in_group = Window.partitionBy("place._hash")
         standing = {
             "rank": F.row_number().over(in_group.orderBy("place")),
             "size": F.count("*").over(in_group),
         }
         cuts = (
-            rows.sample(fraction=fraction, seed=0)
-            .select(self._place.alias("place"))
+            sample.rows.select(self._place.alias("place"))
             .withColumns(standing)
-            .where(f"size > {fair_share * fraction} AND rank % {samples_per_slice} = 0")
+            .where(f"size > {sample.fair_share} AND rank % {samples_per_slice} = 0")
         )
         return json.loads(cuts.selectExpr("to_json(sort_array(collect_set(place)))").first()[0])

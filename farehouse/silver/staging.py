@@ -15,7 +15,7 @@ from farehouse.operators import rules
 from farehouse.operators.duplicates import first_rows, flag_repeats
 from farehouse.operators.frames import with_computed
 from farehouse.operators.joins import lookup
-from farehouse.operators.ordered import OrderedGroups, previous
+from farehouse.operators.ordered import CutSample, OrderedGroups, previous
 from farehouse.settings import Settings
 from farehouse.silver.feeds import BRT, BUS, CABLE, RAIL, REGISTRY, Feed, feeds
 from farehouse.silver.stations import with_station
@@ -62,11 +62,13 @@ def accepted_with_flags(staged: DataFrame, feed: Feed) -> DataFrame:
     return rules.accepted(staged).select(operator_code, *columns, *named(**flags))
 
 
-def judged_rows(raw: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
+def judged_rows(
+    raw: DataFrame, feed: Feed, settings: Settings, sample: CutSample | None = None
+) -> DataFrame:
     """Typed rows with ``reject_rules`` and, if rejected, the raw input as ``original_row``."""
     texts = _texts(raw, feed, *_TRACE, *named(**feed.details, _raw=F.struct(*raw.columns)))
     if feed.identity:
-        texts = flag_repeats(texts, feed.identity, SOURCE_ORDER, "is_repeat")
+        texts = flag_repeats(texts, feed.identity, SOURCE_ORDER, "is_repeat", sample)
     reject_rules = feeds(settings)[feed.source.name].reject_rules
     original = F.when(F.col("reject_rules") != "", F.to_json("_raw", _LOSSLESS_JSON))
     return (
@@ -90,13 +92,10 @@ def stage_brt_validations(
     raw: DataFrame, stations: DataFrame, accepted_changes: DataFrame, settings: Settings
 ) -> DataFrame:
     """Stage the turnstile reads, warning of double reads and of cards unknown to the registry."""
-    reads_of_card = OrderedGroups(
-        typed_rows(raw, BRT, settings, *ORIGIN),
-        keys=["rider_key", "station_id"],
-        order=["ts_local", *SOURCE_ORDER],
-    )
+    sample = CutSample.of(raw).stored(lambda rows: typed_rows(rows, BRT, settings, *ORIGIN))
+    reads_of_card = OrderedGroups(sample, ["rider_key", "station_id"], ["ts_local", *SOURCE_ORDER])
     reads = reads_of_card.annotate(
-        judged_rows(raw, BRT, settings), _before=previous("ts_local", "event_id")
+        judged_rows(raw, BRT, settings, sample), _before=previous("ts_local", "event_id")
     )
     is_recent = seconds_between("_before.ts_local", "ts_local") <= settings.double_read_seconds
     reads = reads.withColumn("recent_event_id", F.when(is_recent, F.col("_before.event_id")))
