@@ -65,22 +65,23 @@ def describe(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     Lines are counted from the bytes, apart from ``numbered_lines``, so that one checks the other.
     A landing file also gets the extents of its ``blocks``, or only nulls if it cannot be read.
     """
-    described = _surveyed(files, block_bytes) if "location" in files.columns else _inspected(files)
+    is_landed = "location" in files.columns
+    described = _describe_landed(files, block_bytes) if is_landed else _describe_contents(files)
     has_header = by_source(SOURCES.values(), lambda source: int(source.is_csv))
     line_count = F.col("line_count")
     return described.withColumn("data_lines", line_count - F.least(line_count, has_header))
 
 
-def _surveyed(files: DataFrame, block_bytes: int) -> DataFrame:
-    @F.arrow_udf(from_arrow_type(landing.SURVEY_TYPE))
-    def survey(locations: pa.Array) -> pa.Array:
-        return landing.survey_files(locations, block_bytes)
+def _describe_landed(files: DataFrame, block_bytes: int) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(landing.DESCRIPTION_TYPE))
+    def read(locations: pa.Array) -> pa.Array:
+        return landing.describe_files(locations, block_bytes)
 
-    surveyed = _spread(files).withColumn("survey", survey.asNondeterministic()("location"))
-    return surveyed.select(*files.columns, "survey.*")
+    described = _spread(files).withColumn("description", read.asNondeterministic()("location"))
+    return described.select(*files.columns, "description.*")
 
 
-def _inspected(files: DataFrame) -> DataFrame:
+def _describe_contents(files: DataFrame) -> DataFrame:
     has_open_line = r"text != '' AND NOT endswith(text, '\n')"
     first_piece = F.make_valid_utf8(F.substring_index("text", "\n", 1))
     return files.withColumn("text", F.expr(f"string({_BODY})")).select(
