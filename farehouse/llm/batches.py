@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -114,6 +115,13 @@ def sliced(
     """The same rows in batches with about ``limit`` bytes in ``column``."""
     for batch in batches:
         yield from (batch[span] for span in byte_spans(batch[column], limit))
+    _hand_back_memory()
+
+
+def _hand_back_memory() -> None:
+    """A worker outlives its task, and would hold its peak through stages that run no Python."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -166,3 +174,15 @@ def map_slices(
             yield pa.record_batch([*(batch[name] for name in keep), *made], names)
 
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in keep), *added]))
+
+
+def score_slices(texts: Column, work: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A number for each text, from applying ``work`` to slices of the column."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(np.concatenate([work(batch[span]) for span in byte_spans(batch)]))
+        _hand_back_memory()
+
+    return score(texts)

@@ -28,6 +28,8 @@ _STATE_ON_DISK = {
     ),
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Batches are few and large, so an executor need not keep all its stores open between them.
+    f"{_STORE}.unloadOnCommit": "true",
     # Or else each partition's store reserves megabytes of disk, however little it holds.
     f"{_STORE}.rocksdb.allowFAllocate": "false",
 }

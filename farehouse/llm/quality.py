@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import Ragged, byte_spans, from_binary, map_slices
+from farehouse.llm.batches import Ragged, from_binary, map_slices, score_slices
 from farehouse.llm.frames import known_targets, pick_examples, whole_text, with_texts
 from farehouse.llm.words import split_at_whitespace
 
@@ -61,12 +61,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _blocks(texts: pa.Array) -> list[pa.Array]:
-    """Consecutive parts that are small in bytes and in rows."""
-    return [
-        texts[start : min(start + _BLOCK_ROWS, span.stop)]
-        for span in byte_spans(texts)
-        for start in range(span.start, span.stop, _BLOCK_ROWS)
-    ]
+    return [texts[start : start + _BLOCK_ROWS] for start in range(0, len(texts), _BLOCK_ROWS)]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -124,13 +119,11 @@ class QualityModel:
         """
         space, examples = self.space, self.examples
 
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
+        def score(texts: pa.Array) -> np.ndarray:
             vectors = (space.embed(term_counts(block)) for block in _blocks(texts))
-            scores = [vote(block, *examples.value, neighbours) for block in vectors]
-            return pa.array(np.concatenate([np.zeros(0), *scores]))
+            return np.concatenate([vote(block, *examples.value, neighbours) for block in vectors])
 
-        return score(whole_text(text_col))
+        return score_slices(whole_text(text_col), score)
 
 
 def train_quality(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
-from farehouse.llm.batches import Ragged, byte_spans, from_lists, map_slices
+from farehouse.llm.batches import Ragged, from_lists, map_slices, score_slices
 from farehouse.llm.frames import known_targets, pick_examples, whole_text, with_texts
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
 from farehouse.llm.toxicity_voters import BUILT_IN_VOTERS, Terms, Voter, mined_voters
@@ -55,16 +55,12 @@ class ToxicityModel:
         """The chance, from 0 to 1, that a text is toxic. Null is the empty text."""
         terms, weights = pa.array(self.terms, pa.string()), self.weights
 
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            log_odds = np.empty(len(texts))
-            for span in byte_spans(texts):
-                found = Terms(texts[span])
-                design = _Design(found.occurrences(terms), found.lengths, len(terms))
-                log_odds[span] = design.times(weights)
-            return pa.array(sigmoid(log_odds))
+        def score(texts: pa.Array) -> np.ndarray:
+            found = Terms(texts)
+            design = _Design(found.occurrences(terms), found.lengths, len(terms))
+            return sigmoid(design.times(weights))
 
-        return score(whole_text(text_col))
+        return score_slices(whole_text(text_col), score)
 
     def drop_toxic(self, docs: DataFrame, text_col: str = "text", cut: float = 0.5) -> DataFrame:
         """The rows that score below ``cut``, with all their columns."""
