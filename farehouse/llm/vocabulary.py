@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from farehouse.llm.words import Words
 from farehouse.storage.scratch import materialize
 
 LONGEST_BROADCAST_WORD = 64
-_SLICES_PER_TALLY = 8
+_BYTES_PER_TALLY = 32 << 20
 
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words], least: int = 1) -> DataFrame:
@@ -25,14 +25,23 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], Words], least: int
     fewer than ``least`` times is left out of it, so only the default gives exact counts.
     """
 
+    def merged(parts: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
+        vocabularies, counts = zip(*parts)
+        words = pa.concat_arrays(vocabularies).dictionary_encode()
+        totals = np.bincount(words.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+        return pa.record_batch({"word": words.dictionary, "n": totals}).filter(totals >= least)
+
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (split(batch["text"]) for batch in sliced(batches, "text"))
-        counted = ((words.vocabulary, words.counts()) for words in found)
-        while group := list(islice(counted, _SLICES_PER_TALLY)):
-            vocabularies, counts = zip(*group)
-            merged = pa.concat_arrays(vocabularies).dictionary_encode()
-            totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-            yield pa.record_batch({"word": merged.dictionary, "n": totals}).filter(totals >= least)
+        parts, size = [], 0
+        for batch in sliced(batches, "text"):
+            if size >= _BYTES_PER_TALLY:
+                yield merged(parts)
+                parts, size = [], 0
+            words = split(batch["text"])
+            parts.append((words.vocabulary, words.counts()))
+            size += batch.nbytes
+        if parts:
+            yield merged(parts)
 
     tallies = texts.select("text").mapInArrow(tally, "word string, n long")
     return materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
