@@ -15,9 +15,22 @@ from farehouse.llm.queries import TRAINING_MIX, encoded_documents, read_table
 from farehouse.llm.toxicity import train_toxicity
 from farehouse.storage.scratch import materialize, release
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """The one setting that this job makes, unless the session has its own. It changes no result.
+
+    Executors live through all stages, and Spark's default of 64 MB per batch leaves the JVM and its
+    Python workers holding native memory that they never give back.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on these documents and the folder's labels."""
+    _prefer_small_batches(spark)
     return train_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -28,6 +41,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by similar sets of five-word shingles."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ids, closed by the end id, with digests of them and of their decoded text."""
+    _prefer_small_batches(spark)
     return encoded_documents(docs)
 
 
