@@ -22,7 +22,13 @@ from farehouse.functions.columns import named
 from farehouse.llm.batches import Ragged, from_lists, map_slices, score_slices
 from farehouse.llm.frames import known_targets, pick_examples, whole_text, with_texts
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from farehouse.llm.toxicity_voters import BUILT_IN_VOTERS, Terms, Voter, mined_voters
+from farehouse.llm.toxicity_voters import (
+    BUILT_IN_VOTERS,
+    Terms,
+    Voter,
+    mined_voters,
+    with_toxic_lexicons,
+)
 from farehouse.operators.frames import literal_table
 from farehouse.storage.scratch import materialize, release
 
@@ -56,9 +62,7 @@ class ToxicityModel:
         terms, weights = pa.array(self.terms, pa.string()), self.weights
 
         def score(texts: pa.Array) -> np.ndarray:
-            found = Terms(texts)
-            design = _Design(found.occurrences(terms), found.lengths, len(terms))
-            return sigmoid(design.times(weights))
+            return sigmoid(_Design(*_features(texts, terms), len(terms)).times(weights))
 
         return score_slices(whole_text(text_col), score)
 
@@ -80,28 +84,28 @@ def train_toxicity(
     """Train on all of ``docs``, of which ``labels`` may mark any number, even none, as 0 or 1.
 
     The voters and the label model cover every document. Lexicons are mined from, and the classifier
-    is fitted on, a hash sample of at most ``most_examples`` documents per class; each keeps at most
-    ``most_terms`` terms.
+    is fitted on, a hash sample of at most ``most_examples`` documents per class; each picks at most
+    ``most_terms`` terms. The classifier also weighs the terms of the given lexicons.
 
     Null texts are empty. Labels that are null, contradict each other or name no document are
     ignored. Repeated rows count as often as they occur, and rows without an id only vote. Other
-    columns are ignored. Without any sign of toxicity, as with no rows, every text scores below 0.5.
+    columns are ignored. Trained on no rows, the model rejects texts with several lexicon terms.
     """
     known = materialize(_both_classes(known_targets(labels, id_col, label_col), most_examples))
     labelled = materialize(with_texts(known, docs, id_col, text_col))
-    voters = [*voters, *mined_voters(_marking_terms(labelled, most_terms), voters)]
+    panel = [*voters, *mined_voters(_marking_terms(labelled, most_terms), voters)]
     release(labelled)
-    if len(voters) > _MOST_VOTERS:
+    if len(panel) > _MOST_VOTERS:
         raise ValueError(f"at most {_MOST_VOTERS} voters, mined ones included, can be combined")
 
-    votes = materialize(_votes(docs.select(F.col(id_col), whole_text(text_col)), voters))
-    label_model, posteriors = _posterior_labels(votes, known, voters)
+    votes = materialize(_votes(docs.select(F.col(id_col), whole_text(text_col)), panel))
+    label_model, posteriors = _posterior_labels(votes, known, panel)
     chosen = _both_classes(posteriors, most_examples)
     examples = materialize(with_texts(chosen, docs, id_col, text_col))
-    terms = _marking_terms(examples, most_terms)
+    terms = with_toxic_lexicons(_marking_terms(examples, most_terms), voters)
     weights = _fit_classifier(examples, terms)
     release(known, votes, examples)
-    return ToxicityModel(terms, weights, [voter.name for voter in voters], label_model)
+    return ToxicityModel(terms, weights, [voter.name for voter in panel], label_model)
 
 
 def _both_classes(targets: DataFrame, most_per_class: int) -> DataFrame:
@@ -180,14 +184,19 @@ def _posterior_labels(
     return model, labelled.selectExpr("id", "nvl(target, posterior) AS target")
 
 
+def _features(texts: pa.Array, terms: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Per text: which of the terms it has, how often they occur, and its number of words."""
+    found = Terms(texts)
+    hits = found.occurrences(terms)
+    return hits.distinct(), hits.lengths, found.lengths
+
+
 class _Design:
     """The sparse feature matrix of some texts."""
 
-    def __init__(self, occurrences: Ragged, n_words: np.ndarray, n_terms: int):
-        present = occurrences.distinct()
+    def __init__(self, present: Ragged, n_hits: np.ndarray, n_words: np.ndarray, n_terms: int):
         self._rows, self._terms, self._n_terms = present.owners(), present.values, n_terms
-        counts = np.log1p([occurrences.lengths, n_words])
-        self._dense = np.vstack([counts, np.ones(len(n_words))]).T
+        self._dense = np.vstack([np.log1p([n_hits, n_words]), np.ones(len(n_words))]).T
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         sparse = np.bincount(self._rows, weights[self._terms], len(self._dense))
@@ -203,14 +212,15 @@ def _fit_classifier(examples: DataFrame, terms: list[str]) -> np.ndarray:
     listed = pa.array(terms, pa.string())
 
     def features(batch: pa.RecordBatch) -> list:
-        found = Terms(batch["text"])
-        return [found.occurrences(listed).to_lists(), found.lengths]
-
-    rows = map_slices(examples, features, "hits array<int>, n_words long", keep=["id", "target"])
-    one_per_id = rows.groupBy("id").agg(F.max(F.struct("hits", "n_words", "target")).alias("row"))
-    table = one_per_id.select("id", "row.*").toArrow().sort_by("id")
-    hits, targets = from_lists(table["hits"].combine_chunks()), table["target"].to_numpy()
-    design = _Design(hits, table["n_words"].to_numpy(), len(terms))
+        present, *counts = _features(batch["text"], listed)
+        return [present.to_lists(), *counts]
+
+    returns = "present array<int>, n_hits long, n_words long"
+    rows = map_slices(examples, features, returns, keep=["id", "target"])
+    one_per_id = rows.groupBy("id").agg(F.max(F.struct("*")).alias("row"))
+    table = one_per_id.select("row.*").toArrow().sort_by("id")
+    targets, *counts = (table[name].to_numpy() for name in ("target", "n_hits", "n_words"))
+    design = _Design(from_lists(table["present"].combine_chunks()), *counts, len(terms))
 
     # The weights shrink towards a model by which marking terms are bad and other texts are clean.
     prior = np.concatenate([np.zeros(len(terms)), [3.0, 0.0, -3.0]])

@@ -88,6 +88,12 @@ def test_without_labels_the_classifier_learns_abuse_that_no_voter_knows(spark):
     assert rejected == [True, True, False, False, False]
 
 
+def test_known_abuse_is_rejected_even_if_the_corpus_had_none(spark):
+    model = train_toxicity(frame(spark, []), frame(spark, [], LABELS))
+    new = ["You stupid idiot, you moron.", "Please take out the trash.", ""]
+    assert [score >= 0.5 for score in scores(spark, model, new)] == [True, False, False]
+
+
 def test_lexicons_are_mined_from_labels_and_copies_of_a_toxic_text_do_not_pollute_them(spark):
     rng = random.Random(2)
     slurs = ["zorgul", "blexit", "vrampo"]
