@@ -78,8 +78,8 @@ class ExactDeduplicator:
         self._schema = spark.read.parquet(self._source).schema
         self._id_col = id_col
         self._text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-        self._content = normalise(self._text)
-        self._digest = digest(self._content)
+        self._normalise = normalise
+        self._digest = digest(normalise(self._text))
         self._batch_bytes = batch_bytes
 
     def catch_up(self) -> ExactDeduplicator:
@@ -99,7 +99,7 @@ class ExactDeduplicator:
 
     def decisions(self) -> DataFrame:
         """Per row: its id, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""
-        return self._verdicts().select(
+        return self._outcomes().select(
             F.col("document.id").alias(self._id_col), "keep_id", "group_size", "kept", "digest"
         )
 
@@ -107,7 +107,7 @@ class ExactDeduplicator:
         """The table, with all its columns, without the rows that were found to be copies."""
         docs = self._table()
         name = unused_name(docs, "address")
-        copies = self._verdicts().where("NOT kept")
+        copies = self._outcomes().where("NOT kept")
         dropped = materialize(copies.select(_address(F.col("document.locator")).alias(name)))
         located = docs.withColumn(name, _address(_locator(docs)))
         return join_counted(located, dropped, [name], "left_anti").drop(name)
@@ -161,19 +161,17 @@ class ExactDeduplicator:
         names = [name for (name,) in wanted.select("locator.file").distinct().collect()]
         docs = self._table()
         texts = docs.where(docs.metadataColumn("_metadata")["file_path"].isin(names))
-        texts = texts.select(_address(_locator(docs)).alias("address"), F.struct("*").alias("row"))
+        texts = texts.select(*named(address=_address(_locator(docs)), text=self._text))
         wanted = wanted.withColumn("address", _address(F.col("locator"))).drop("locator")
         found = join_counted(texts, wanted, ["address"], "inner")
-        name = unused_name(docs, "wanted")
-        unpacked = found.select(F.struct(*wanted.columns).alias(name), "row.*")
-        return unpacked.select(f"{name}.*", self._content.alias("content"))
+        return found.withColumn("content", self._normalise(F.col("text")))
 
     def _ledger(self, part: str, like: DataFrame) -> DataFrame:
         batches = files.names_in(self._spark, f"{self._folder}/ledger")
         paths = [f"{self._folder}/ledger/{batch}/{part}" for batch in batches]
         return self._spark.read.schema(like.schema).parquet(*paths)
 
-    def _verdicts(self) -> DataFrame:
+    def _outcomes(self) -> DataFrame:
         rows = self._ledger("rows", like=self._ledger_rows(self._table()))
         collided = self._ledger("collided", like=rows.select("digest"))
         arrivals = rows.where("group_size IS NULL").select("digest", "document")
@@ -182,20 +180,20 @@ class ExactDeduplicator:
             .groupBy("digest")
             .agg(*named(keeper="min(document)", size="max(group_size)"))
         )
-        judged = join_skewed(arrivals, groups, ["digest"], "left")
+        grouped = join_skewed(arrivals, groups, ["digest"], "left")
         if not collided.isEmpty():
             doubtful = join_counted(arrivals, collided, ["digest"], "left_semi")
-            safe = join_counted(judged, collided, ["digest"], "left_anti")
-            judged = safe.unionByName(self._judged_by_content(doubtful))
+            safe = join_counted(grouped, collided, ["digest"], "left_anti")
+            grouped = safe.unionByName(self._grouped_by_content(doubtful))
         keeper = F.coalesce("keeper", "document")
-        return judged.select(
+        return grouped.select(
             "digest",
             "document",
             *named(keep_id=keeper["id"], group_size="nvl(size, 1)"),
             (keeper["locator"] == F.col("document.locator")).alias("kept"),
         )
 
-    def _judged_by_content(self, arrivals: DataFrame) -> DataFrame:
+    def _grouped_by_content(self, arrivals: DataFrame) -> DataFrame:
         """Group by the texts themselves where a digest stands for more than one."""
         wanted = materialize(arrivals.select("*", "document.locator"))
         texts = self._with_content(wanted).select("digest", "document", "content")
