@@ -20,8 +20,8 @@ from farehouse.llm.frames import join_counted, unused_name, whole_text
 from farehouse.operators.ordered import OrderedGroups, row_number
 from farehouse.storage.scratch import materialize, release
 
-_HASH_BITS = 60
-_BITS_PER_LEVEL = 12
+_HASH_BITS = 56
+_BITS_PER_LEVEL = 8
 
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -127,10 +127,16 @@ class SourceMix:
         missing = F.col("target") - passes * F.col("source_size")
         start = {"passes": passes, "missing": missing, "threshold": F.lit(0).cast("long")}
         search = materialize(targets.withColumns(start))
-        for shift in range(_HASH_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
-            if search.where("missing > 0").isEmpty():
+        candidates = sizes.where("size > 0")
+        for level, shift in enumerate(reversed(range(0, _HASH_BITS, _BITS_PER_LEVEL))):
+            unsettled = search.where("missing > 0").select("source", "missing", "threshold")
+            if unsettled.isEmpty():
                 break
-            earlier, search = search, materialize(_narrowed(search, sizes, shift))
+            inside = _in_boundary_buckets(candidates, unsettled, shift + _BITS_PER_LEVEL)
+            # The first bucket is the whole line. Later ones are small, and the next level's input.
+            if level:
+                candidates = inside = materialize(inside)
+            earlier, search = search, materialize(_narrowed(search, inside, shift))
             release(earlier)
         quota = F.struct("passes", "threshold").alias("quota")
         return search.select("source", "source_size", "target", quota)
@@ -156,19 +162,19 @@ def _copies(place: Column, quota: Column) -> Column:
     return (quota["passes"] + (place < quota["threshold"]).cast("int")).cast("int")
 
 
-def _narrowed(search: DataFrame, sizes: DataFrame, shift: int) -> DataFrame:
+def _in_boundary_buckets(sizes: DataFrame, unsettled: DataFrame, bits: int) -> DataFrame:
+    """The documents in the bucket of so many bits that starts at their source's threshold."""
+    placed = join_counted(sizes.select("source", "size", "place"), unsettled, ["source"], "inner")
+    return placed.where(F.shiftright("place", bits) == F.shiftright("threshold", bits))
+
+
+def _narrowed(search: DataFrame, candidates: DataFrame, shift: int) -> DataFrame:
     """Split each source's boundary bucket, and move its threshold past the parts that fit.
 
     The search ends at a part with a single hash, which is taken if that comes nearer the target.
     """
-    unsettled = search.where("missing > 0").select("source", "missing", "threshold")
-    offset = F.col("place") - F.col("threshold")
-    histogram = (
-        join_counted(sizes.where("size > 0"), unsettled, ["source"], "inner")
-        .where(offset.between(0, (1 << shift + _BITS_PER_LEVEL) - 1))
-        .groupBy("source", "missing", F.shiftright("place", shift).alias("bucket"))
-        .agg(*named(words="sum(size)", first="min(place)", last="max(place)"))
-    )
+    buckets = candidates.groupBy("source", "missing", F.shiftright("place", shift).alias("bucket"))
+    histogram = buckets.agg(*named(words="sum(size)", first="min(place)", last="max(place)"))
     running = Window.partitionBy("source").orderBy("bucket")
     left = F.col("missing") - (F.sum("words").over(running) - F.col("words"))
     is_single = F.col("first") == F.col("last")
