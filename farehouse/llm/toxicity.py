@@ -22,13 +22,7 @@ from farehouse.functions.columns import named
 from farehouse.llm.batches import Ragged, from_lists, map_slices, score_slices
 from farehouse.llm.frames import known_targets, pick_examples, whole_text, with_texts
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from farehouse.llm.toxicity_voters import (
-    BUILT_IN_VOTERS,
-    Terms,
-    Voter,
-    mined_voters,
-    with_toxic_lexicons,
-)
+from farehouse.llm.toxicity_voters import BUILT_IN_VOTERS, Terms, Voter, mined_voters, toxic_terms
 from farehouse.operators.frames import literal_table
 from farehouse.storage.scratch import materialize, release
 
@@ -85,7 +79,7 @@ def train_toxicity(
 
     The voters and the label model cover every document. Lexicons are mined from, and the classifier
     is fitted on, a hash sample of at most ``most_examples`` documents per class; each picks at most
-    ``most_terms`` terms. The classifier also weighs the terms of the given lexicons.
+    ``most_terms`` terms. The classifier also weighs lexicon terms that nothing refutes.
 
     Null texts are empty. Labels that are null, contradict each other or name no document are
     ignored. Repeated rows count as often as they occur, and rows without an id only vote. Other
@@ -102,7 +96,7 @@ def train_toxicity(
     label_model, posteriors = _posterior_labels(votes, known, panel)
     chosen = _both_classes(posteriors, most_examples)
     examples = materialize(with_texts(chosen, docs, id_col, text_col))
-    terms = with_toxic_lexicons(_marking_terms(examples, most_terms), voters)
+    terms = _marking_terms(examples, most_terms, presumed=toxic_terms(voters))
     weights = _fit_classifier(examples, terms)
     release(known, votes, examples)
     return ToxicityModel(terms, weights, [voter.name for voter in panel], label_model)
@@ -113,8 +107,13 @@ def _both_classes(targets: DataFrame, most_per_class: int) -> DataFrame:
     return pick_examples(toxic, most_per_class).union(pick_examples(clean, most_per_class))
 
 
-def _marking_terms(examples: DataFrame, most_terms: int) -> list[str]:
-    """The terms that are most significantly concentrated in examples with a high ``target``."""
+def _marking_terms(
+    examples: DataFrame, most_terms: int, presumed: frozenset[str] = frozenset()
+) -> list[str]:
+    """The terms that are most significantly concentrated in examples with a high ``target``.
+
+    The ``presumed`` ones are added, unless the examples show that clean texts use them too.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         sets = Terms(batch["text"]).distinct()
@@ -132,11 +131,15 @@ def _marking_terms(examples: DataFrame, most_terms: int) -> list[str]:
         by_chance = (toxic + clean) / (all_toxic + all_clean)
         evidence = toxic * F.log(toxic / by_chance / all_toxic)
         evidence += clean * F.log(clean / by_chance / all_clean)
-        lifted = counts.where(toxic / all_toxic >= _LEAST_LIFT * clean / all_clean)
-        best = lifted.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "term")
+        is_lifted = toxic / all_toxic >= _LEAST_LIFT * clean / all_clean
+        refuted = counts.where(F.col("term").isin(*presumed) & ~is_lifted)
+        presumed -= {row["term"] for row in refuted.collect()}
+        significant = counts.where(is_lifted & (evidence >= _LEAST_EVIDENCE))
+        best = significant.orderBy(evidence.desc(), "term")
         terms = [row["term"] for row in best.limit(most_terms).collect()]
     release(counts)
-    return _leading_terms(examples.where("target >= 0.5"), terms) if terms else []
+    leading = _leading_terms(examples.where("target >= 0.5"), terms) if terms else []
+    return sorted(presumed.union(leading))
 
 
 def _leading_terms(toxic: DataFrame, ranked: list[str]) -> list[str]:

@@ -105,17 +105,17 @@ BUILT_IN_VOTERS = (
 )
 
 
-def with_toxic_lexicons(terms: Sequence[str], voters: Sequence[Voter]) -> list[str]:
-    """These terms and those of every lexicon that speaks for toxicity."""
+def toxic_terms(voters: Sequence[Voter]) -> frozenset[str]:
+    """The terms of every lexicon that speaks for toxicity."""
     lexicons = [voter for voter in voters if isinstance(voter, Lexicon) and voter.side == TOXIC]
-    return sorted({*terms, *(term for lexicon in lexicons for term in lexicon.terms)})
+    return frozenset(term for lexicon in lexicons for term in lexicon.terms)
 
 
 def mined_voters(terms: Sequence[str], given: Sequence[Voter]) -> list[Lexicon]:
     """Voters from the terms that mark labelled toxic documents, alone and with given lexicons."""
     words = tuple(term for term in terms if not term.endswith(STEM_MARK))
     stems = tuple(term for term in terms if term.endswith(STEM_MARK))
-    pooled = tuple(with_toxic_lexicons(terms, given))
+    pooled = tuple(sorted(toxic_terms(given).union(terms)))
     return [
         Lexicon("mined word", words),
         Lexicon("repeated mined stem", stems, least_hits=2, least_share=_DENSE),
