@@ -39,6 +39,14 @@ def with_computed(rows: DataFrame, **expressions: Expression) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named(**expressions)))))
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def require_empty(violations: DataFrame, message: str) -> None:
     """Stop the job if there is any violating row. Rows may hold rider keys and are not shown."""
     if not violations.isEmpty():
