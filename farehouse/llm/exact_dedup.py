@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
-from farehouse.llm.frames import WHITESPACE, join_counted, join_skewed, unused_name
+from farehouse.llm.frames import WHITESPACE, join_counted, join_sifted, join_skewed
+from farehouse.operators.frames import unused_name
 from farehouse.storage import files
 from farehouse.storage.scratch import materialize, release, scratch_folder
 
@@ -110,7 +111,7 @@ class ExactDeduplicator:
         copies = self._outcomes().where("NOT kept")
         dropped = materialize(copies.select(_address(F.col("document.locator")).alias(name)))
         located = docs.withColumn(name, _address(_locator(docs)))
-        return join_counted(located, dropped, [name], "left_anti").drop(name)
+        return join_sifted(located, dropped, [name], "left_anti").drop(name)
 
     def _table(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._source)
@@ -163,7 +164,7 @@ class ExactDeduplicator:
         texts = docs.where(docs.metadataColumn("_metadata")["file_path"].isin(names))
         texts = texts.select(*named(address=_address(_locator(docs)), text=self._text))
         wanted = wanted.withColumn("address", _address(F.col("locator"))).drop("locator")
-        found = join_counted(texts, wanted, ["address"], "inner")
+        found = join_sifted(texts, wanted, ["address"], "inner")
         return found.withColumn("content", self._normalise(F.col("text")))
 
     def _ledger(self, part: str, like: DataFrame) -> DataFrame:

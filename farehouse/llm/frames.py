@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import total
+from farehouse.operators.frames import unused_name
+from farehouse.operators.sieve import sift
 from farehouse.storage.scratch import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -34,18 +36,24 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``join_skewed`` with a stored, narrow table, which is broadcast if it measures small."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(total(sum(texts, F.lit(_FIXED_BYTES_PER_ROW)))).first()[0]
-    is_small = size <= BROADCAST_BYTES
-    return join_skewed(rows, F.broadcast(table) if is_small else table, keys, how)
+    return join_skewed(rows, F.broadcast(table) if _is_small(table) else table, keys, how)
+
+
+def join_sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, semi or anti ``join_counted`` for many or wide rows, of which few will match.
+
+    If the table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
+    """
+    if _is_small(table):
+        return join_skewed(rows, F.broadcast(table), keys, how)
+    likely, unlisted = sift(rows, table.select(*keys))
+    joined = join_skewed(likely, table, keys, how)
+    return joined.union(unlisted) if how == "left_anti" else joined
 
 
-def unused_name(rows: DataFrame, wish: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {name.lower() for name in rows.columns}
-    while wish in taken:
-        wish += "_"
-    return wish
+def _is_small(table: DataFrame) -> bool:
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return table.agg(total(sum(texts, F.lit(_FIXED_BYTES_PER_ROW)))).first()[0] <= BROADCAST_BYTES
 
 
 def pick_examples(targets: DataFrame, most_rows: int) -> DataFrame:

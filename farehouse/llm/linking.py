@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import named, total
 from farehouse.llm.batches import Ragged, from_lists, group_starts, map_slices, sliced, whole_groups
 from farehouse.llm.components import connected_components, local_roots
-from farehouse.llm.frames import join_counted, join_skewed
+from farehouse.llm.frames import join_counted, join_sifted, join_skewed
 from farehouse.storage.scratch import materialize, release
 
 # A node travels once per block of its cell, and a task holds a matrix of two blocks' pairs.
@@ -108,14 +108,14 @@ def _cells_of(entries: DataFrame) -> DataFrame:
     """The nodes that share a key with another, and their cells: no more than they have keys."""
     buckets = entries.groupBy("key").agg(*named(cell="min(node)", last="max(node)"))
     shared = materialize(buckets.where("cell < last").drop("last"))
-    seats = join_counted(entries, shared, ["key"], "inner")
+    seats = join_sifted(entries, shared, ["key"], "inner")
     return seats.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 
 def _payloads_of(seated: DataFrame, items: DataFrame) -> DataFrame:
     wanted = seated.select(F.col("node").alias("id"))
     return (
-        join_counted(items, wanted, ["id"], "left_semi")
+        join_sifted(items, wanted, ["id"], "left_semi")
         .groupBy(F.col("id").alias("node"))
         .agg(*named(payload="min_by(payload, pick)", bytes="max(bytes)"))
     )

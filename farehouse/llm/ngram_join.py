@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Ragged, offsets_of, spans
-from farehouse.llm.frames import join_counted, whole_text
+from farehouse.llm.frames import join_sifted, whole_text
 from farehouse.llm.linking import Comparison, link_similar, shared_counts
 from farehouse.llm.words import scramble, split_at_whitespace
 from farehouse.storage.scratch import materialize
@@ -144,4 +144,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """
     classes = ngram_jaccard_join(docs, id_col, **options)
     dropped = classes.where("NOT kept").select(F.col(id_col).cast(docs.schema[id_col].dataType))
-    return join_counted(docs, materialize(dropped), [id_col], "left_anti")
+    return join_sifted(docs, materialize(dropped), [id_col], "left_anti")

@@ -7,8 +7,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farehouse.llm import queries
+from farehouse.llm.exact_dedup import drop_exact_duplicates
 from farehouse.llm.frames import join_counted
+from farehouse.llm.ngram_join import drop_near_duplicates
 from farehouse.storage.scratch import materialize
+from tests.llm.corpus import by_id
 from tests.support.tables import plan_of
 
 
@@ -21,6 +24,17 @@ def test_results_do_not_depend_on_what_is_broadcast(hostile, query, request):
     assert replace(hostile, spark=request.getfixturevalue("unbroadcast")).run(query) == expected
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_copies_are_sifted_out_alike_when_their_list_is_too_long(hostile, drop, request):
+    def kept(session):
+        return drop(queries.read_table(session, str(hostile.folder), "documents"))
+
+    expected = by_id(kept(hostile.spark))
+    sifted = kept(request.getfixturevalue("unbroadcast"))
+    assert "getbit" in plan_of(sifted)
+    assert by_id(sifted) == expected and len(expected) < len(hostile.texts())
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(unbroadcast):
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         unbroadcast.conf.set(f"spark.sql.adaptive.{name}", "1k")
