@@ -3,12 +3,13 @@
 The state is keyed by the digest of the normalised text and lives in RocksDB, with no watermark and
 so without expiry. It holds no text, only the id and the locator (file and row) of the document that
 stays and of the first one seen. Whenever a digest is hit again, the newcomers and that first
-document are read back through their locators and their bytes are compared.
+document are read back through their locators and their bytes are compared. The hits of all
+micro-batches of a run are read back together, since those of each one may lie all over the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,10 +97,11 @@ class ExactDeduplicator:
             .start()
             .awaitTermination()
         )
+        self._compare_hits()
         return self
 
     def decisions(self) -> DataFrame:
-        """Per row: its id, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""
+        """Per row caught up with: its id, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""
         return self._outcomes().select(
             F.col("document.id").alias(self._id_col), "keep_id", "group_size", "kept", "digest"
         )
@@ -138,24 +140,30 @@ class ExactDeduplicator:
         return state.where("group_size > 1").unionByName(arrivals, allowMissingColumns=True)
 
     def _record(self, batch: DataFrame, number: int) -> None:
-        """Add a batch to the ledger in one step, together with its digests that proved unsafe."""
-        target = f"{self._folder}/ledger/{number}"
-        if files.exists(self._spark, target):
+        if files.exists(self._spark, f"{self._folder}/ledger/{number}"):
             # The ledger has this batch from before a crash, but the state must still take it in.
             batch.write.format("noop").mode("append").save()
+        else:
+            self._publish(batch, "ledger", number)
+
+    def _compare_hits(self) -> None:
+        """Store the digests that stand for different texts, under the last batch that was checked.
+
+        No decision draws on a batch before that.
+        """
+        checked = max(self._numbers("collided"), default=-1)
+        batches = [number for number in self._numbers("ledger") if number > checked]
+        if not batches:
             return
-        draft = files.fresh_path(self._folder, "draft-")
-        batch.write.parquet(f"{draft}/rows")
-        rows = self._spark.read.schema(batch.schema).parquet(f"{draft}/rows")
-        hits = rows.where("group_size IS NOT NULL").select("digest", "first.locator")
+        rows = self._ledger(batches)
+        hit_states = rows.where("group_size IS NOT NULL").select("digest", "first.locator")
         arrivals = rows.where("group_size IS NULL").select("digest", "document.locator")
-        newcomers = join_counted(arrivals, hits.select("digest"), ["digest"], "left_semi")
-        wanted = materialize(newcomers.union(hits))
+        newcomers = join_counted(arrivals, hit_states.select("digest"), ["digest"], "left_semi")
+        wanted = materialize(newcomers.union(hit_states).distinct())
         variants = self._with_content(wanted).select("digest", "content").distinct()
         collided = variants.groupBy("digest").count().where("count > 1")
-        collided.select("digest").write.parquet(f"{draft}/collided")
+        self._publish(collided.select("digest"), "collided", max(batches))
         release(wanted)
-        files.rename_folder(self._spark, draft, target)
 
     def _with_content(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised text at each stored row's ``locator``, opening only those files."""
@@ -167,14 +175,26 @@ class ExactDeduplicator:
         found = join_sifted(texts, wanted, ["address"], "inner")
         return found.withColumn("content", self._normalise(F.col("text")))
 
-    def _ledger(self, part: str, like: DataFrame) -> DataFrame:
-        batches = files.names_in(self._spark, f"{self._folder}/ledger")
-        paths = [f"{self._folder}/ledger/{batch}/{part}" for batch in batches]
+    def _publish(self, rows: DataFrame, part: str, number: int) -> None:
+        """Store rows so that they appear whole or not at all."""
+        draft = files.fresh_path(self._folder, "draft-")
+        rows.write.parquet(draft)
+        files.rename_folder(self._spark, draft, f"{self._folder}/{part}/{number}")
+
+    def _numbers(self, part: str) -> list[int]:
+        return sorted(map(int, files.names_in(self._spark, f"{self._folder}/{part}")))
+
+    def _stored(self, part: str, numbers: Iterable[int], like: DataFrame) -> DataFrame:
+        paths = [f"{self._folder}/{part}/{number}" for number in numbers]
         return self._spark.read.schema(like.schema).parquet(*paths)
 
+    def _ledger(self, batches: Iterable[int]) -> DataFrame:
+        return self._stored("ledger", batches, like=self._ledger_rows(self._table()))
+
     def _outcomes(self) -> DataFrame:
-        rows = self._ledger("rows", like=self._ledger_rows(self._table()))
-        collided = self._ledger("collided", like=rows.select("digest"))
+        checks = self._numbers("collided")
+        rows = self._ledger(range(max(checks, default=-1) + 1))
+        collided = self._stored("collided", checks, like=rows.select("digest"))
         arrivals = rows.where("group_size IS NULL").select("digest", "document")
         groups = (
             rows.where("group_size IS NOT NULL")
