@@ -24,6 +24,7 @@ from farehouse.operators.duplicates import first_rows
 from farehouse.operators.fingerprint import count_and_fingerprint
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import having_key
+from farehouse.operators.sieve import sift
 from farehouse.session import in_parallel, together
 from farehouse.settings import PEAK_FACTOR, Settings
 from farehouse.silver import registry
@@ -147,7 +148,8 @@ class HistoryStore:
             lambda: instalment.write(rejected, self.quarantine, merged),
         )
         changed_cards = self._changes.read([instalment.id]).select("card")
-        replayed = materialize(having_key(self._changes.read().drop("instalment"), changed_cards))
+        nearby = sift(self._changes.read().drop("instalment"), changed_cards).likely
+        replayed = materialize(having_key(nearby, changed_cards))
         versions = registry.history(replayed, self._zones)
         self._history.upsert(versions.withColumn("merge_no", F.lit(len(merged))), instalment.batch)
 
@@ -274,14 +276,16 @@ class DemandStore:
     def _losers(old: DataFrame, new: DataFrame) -> DataFrame:
         """For each record in both, the later of the new copy and the first old one.
 
-        Of the old loads, only one hash column is shuffled, and then the few rows that it matches.
+        The old loads are sifted where they lie. Of what passes, only one hash column is shuffled,
+        and then the few rows that it matches.
         """
         half = _RECORD[0]
-        contested = materialize(new.select(half).join(old, half, "left_semi"))
+        arrived = new.select(half)
+        contested = materialize(arrived.join(sift(old, arrived).likely, half, "left_semi"))
+        copies = sift(union_all([old, new.withColumn("is_new", F.lit(True))]), contested).likely
         first = f"min(struct({', '.join(SOURCE_ORDER)}, counted)) FILTER (WHERE is_new IS {{}})"
         return (
-            union_all([old, new.withColumn("is_new", F.lit(True))])
-            .join(contested, half, "left_semi")
+            copies.join(contested, half, "left_semi")
             .groupBy(*_RECORD)
             .agg(*named(new=first.format("TRUE"), old=first.format("NULL")))
             .where("new IS NOT NULL AND old IS NOT NULL")
