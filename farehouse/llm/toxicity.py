@@ -22,7 +22,14 @@ from farehouse.functions.columns import named
 from farehouse.llm.batches import Ragged, from_lists, map_slices, score_slices
 from farehouse.llm.frames import known_targets, pick_examples, whole_text, with_texts
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from farehouse.llm.toxicity_voters import BUILT_IN_VOTERS, Terms, Voter, mined_voters, toxic_terms
+from farehouse.llm.toxicity_voters import (
+    BUILT_IN_VOTERS,
+    STEM_MARK,
+    Terms,
+    Voter,
+    mined_voters,
+    toxic_terms,
+)
 from farehouse.operators.frames import literal_table
 from farehouse.storage.scratch import materialize, release
 
@@ -31,7 +38,10 @@ _MOST_VOTERS = 20
 # A term marks toxicity if toxic documents hold it this many times as often as clean ones, and the
 # log-likelihood ratio against chance is this high.
 _LEAST_LIFT, _LEAST_EVIDENCE = 15.0, 8.0
-_LEADING_TERMS = 5
+# A text vouches for a stem once per different word that has it, up to so many times. Thus a root
+# with many endings is learned from a few texts, but never from a single one.
+_MOST_WORDS_PER_STEM = 3
+_LEADING_TERMS = 2
 # Targets are multiples of this, so that their sums do not depend on the order of adding.
 _TARGET_STEP = 2.0**-16
 _RIDGE, _DESCENT_STEPS, _STEP_SIZE = 0.2, 400, 0.3
@@ -82,8 +92,9 @@ def train_toxicity(
     ``most_terms`` terms. The classifier also weighs lexicon terms that nothing refutes.
 
     Null texts are empty. Labels that are null, contradict each other or name no document are
-    ignored. Repeated rows count as often as they occur, and rows without an id only vote. Other
-    columns are ignored. Trained on no rows, the model rejects texts with several lexicon terms.
+    ignored. Repeated rows count as often as they occur, but copies under other ids add no terms,
+    and rows without an id only vote. Other columns are ignored. Trained on no rows, the model
+    rejects texts with several lexicon terms.
     """
     known = materialize(_both_classes(known_targets(labels, id_col, label_col), most_examples))
     labelled = materialize(with_texts(known, docs, id_col, text_col))
@@ -116,11 +127,16 @@ def _marking_terms(
     """
 
     def count(batch: pa.RecordBatch) -> list:
-        sets = Terms(batch["text"]).distinct()
-        targets = batch["target"].to_numpy()[sets.texts.owners()]
-        toxic = np.bincount(sets.texts.values, targets, len(sets.vocabulary))
-        return [sets.vocabulary, toxic.astype(float), sets.counts() - toxic.astype(float)]
-
+        found = Terms(batch["text"])
+        rows, terms, words = found.variety()
+        uses, targets = np.minimum(words, _MOST_WORDS_PER_STEM), batch["target"].to_numpy()[rows]
+        toxic, clean = (
+            np.bincount(terms, uses * share, len(found.vocabulary)).astype(float)
+            for share in (targets, 1 - targets)
+        )
+        return [found.vocabulary, toxic, clean]
+
+    examples = _without_copies(examples)
     partial = map_slices(examples, count, "term string, toxic double, clean double")
     sums = named(toxic="sum(toxic)", clean="sum(clean)")
     counts = materialize(partial.groupBy("term").agg(*sums))
@@ -134,28 +150,40 @@ def _marking_terms(
         is_lifted = toxic / all_toxic >= _LEAST_LIFT * clean / all_clean
         refuted = counts.where(F.col("term").isin(*presumed) & ~is_lifted)
         presumed -= {row["term"] for row in refuted.collect()}
-        significant = counts.where(is_lifted & (evidence >= _LEAST_EVIDENCE))
-        best = significant.orderBy(evidence.desc(), "term")
+        is_attested = (evidence >= _LEAST_EVIDENCE) & (toxic > _MOST_WORDS_PER_STEM)
+        significant = counts.where(is_lifted & is_attested)
+        best = significant.orderBy(F.desc(evidence * _specificity(F.col("term"))), "term")
         terms = [row["term"] for row in best.limit(most_terms).collect()]
     release(counts)
     leading = _leading_terms(examples.where("target >= 0.5"), terms) if terms else []
-    return sorted(presumed.union(leading))
+    return sorted(presumed.union(leading), key=lambda term: (STEM_MARK in term, -len(term), term))
+
+
+def _specificity(term: Column) -> Column:
+    """A stem, a short one above all, also fits innocent words; so it must explain more to win."""
+    return F.when(term.endswith(STEM_MARK), 1 - 1 / F.length(term)).otherwise(1.0)
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Each text under one id only. The examples are bounded, so their ids can be broadcast."""
+    firsts = examples.groupBy(F.xxhash64("text")).agg(F.min("id").alias("id"))
+    return examples.join(F.broadcast(firsts.select("id")), "id", "left_semi")
 
 
 def _leading_terms(toxic: DataFrame, ranked: list[str]) -> list[str]:
-    """The terms that are among the strongest of some toxic text.
+    """The terms that are among the strongest of more than one toxic text.
 
-    A toxic text with many copies makes all its unusual words look significant. They explain nothing
-    that its abuse does not, and would only raise false alarms.
+    A toxic text with many near copies makes all its unusual words look significant. They explain
+    nothing that its abuse does not, and would only raise false alarms.
     """
     listed = pa.array(ranked, pa.string())
 
     def nominate(batch: pa.RecordBatch) -> list:
         held = Terms(batch["text"]).occurrences(listed).distinct()
-        return [np.unique(held.values[held.positions() < _LEADING_TERMS])]
+        return [held.values[held.positions() < _LEADING_TERMS]]
 
-    nominated = map_slices(toxic.select("text"), nominate, "rank int").distinct().collect()
-    return [ranked[rank] for (rank,) in sorted(nominated)]
+    nominated = map_slices(toxic.select("text"), nominate, "rank int").groupBy("rank").count()
+    return [ranked[rank] for rank, _ in nominated.where("count > 1").collect()]
 
 
 def _votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:

@@ -10,42 +10,46 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from farehouse.llm.batches import Ragged
-from farehouse.llm.words import Words, split_at_punctuation
+from farehouse.llm.words import split_at_punctuation
 
 TOXIC, CLEAN = 1, 0
-STEM_LENGTH = 5
+# Roots differ in length from word to word and from language to language.
+STEM_LENGTHS = (3, 5, 7)
 STEM_MARK = "*"
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The marked start of each word; null for a shorter word."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+
+
 class Terms:
     """The lower-cased texts of a batch, and each one's words and stems, such as "insul*"."""
 
     def __init__(self, texts: pa.Array):
         self.lowered = pc.utf8_lower(texts)
-        words = split_at_punctuation(self.lowered)
-        starts = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LENGTH)
-        stems = pc.binary_join_element_wise(starts, STEM_MARK, "")
-        is_long = pc.greater_equal(pc.utf8_length(words.vocabulary), STEM_LENGTH)
-        stems = pc.if_else(is_long, stems, None).dictionary_encode()
-        self.lengths = words.texts.lengths
-        self.vocabulary = pa.concat_arrays([words.vocabulary, stems.dictionary])
-        self._texts = words.texts
-        self._stem_of = pc.add(stems.indices, len(words.vocabulary)).fill_null(-1).to_numpy()
-
-    def occurrences(self, listed: pa.Array | None = None) -> Ragged:
-        """Each text's terms as places in ``listed``, without the others; or in ``vocabulary``."""
-        if listed is None:
-            places = np.arange(len(self.vocabulary), dtype=np.int32)
-        else:
-            places = pc.index_in(self.vocabulary, listed).fill_null(-1).to_numpy()
-        of_word = np.stack([places[: len(self._stem_of)], np.append(places, -1)[self._stem_of]], 1)
-        hits = self._texts.where((of_word >= 0).any(axis=1)[self._texts.values])
-        both = Ragged(of_word[hits.values].ravel(), 2 * hits.offsets)
-        return both.where(both.values >= 0)
-
-    def distinct(self) -> Words:
-        """Each text's set of terms."""
-        return Words(self.vocabulary, self.occurrences().distinct())
+        words, self._texts = split_at_punctuation(self.lowered)
+        stems = pa.concat_arrays([_stems(words, n) for n in STEM_LENGTHS]).dictionary_encode()
+        self.lengths = self._texts.lengths
+        self.vocabulary = pa.concat_arrays([words, stems.dictionary])
+        places = pc.add(stems.indices, len(words)).fill_null(-1).to_numpy()
+        # A column per word: its own place in the vocabulary, then those of its stems, or -1.
+        self._terms_of = np.vstack([np.arange(len(words)), *np.split(places, len(STEM_LENGTHS))])
+
+    def occurrences(self, listed: pa.Array) -> Ragged:
+        """Each text's words that match ``listed``, each as the place of its first match there."""
+        missing = len(listed)
+        places = pc.index_in(self.vocabulary, listed).fill_null(missing).to_numpy()
+        first = np.append(places, missing)[self._terms_of].min(axis=0)
+        return self._texts.where((first < missing)[self._texts.values]).mapped(first)
+
+    def variety(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text and term in it: the row, the term's place, and the different words with it."""
+        words, size = self._texts.distinct(), max(len(self.vocabulary), 1)
+        terms = self._terms_of[:, words.values]
+        pairs, counts = np.unique((words.owners() * size + terms)[terms >= 0], return_counts=True)
+        return *np.divmod(pairs, size), counts
 
 
 @dataclass(frozen=True)

@@ -108,6 +108,20 @@ def test_lexicons_are_mined_from_labels_and_copies_of_a_toxic_text_do_not_pollut
     assert model.drop_toxic(docs).count() == 361
 
 
+def test_a_root_with_many_endings_is_learned_from_a_few_labelled_texts(spark):
+    rng = random.Random(5)
+
+    def inflected() -> list[str]:
+        return [f"zug{ending}" for ending in rng.sample(range(1000), 3)]
+
+    texts = [laced(rng, inflected()) for _ in range(4)]
+    texts += [laced(rng, ["idiot", "scum", "moron"] if n < 30 else []) for n in range(200)]
+    labels = frame(spark, [(n, 1, int(n < 34)) for n in range(len(texts))], LABELS)
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+    new = [laced(rng, inflected()), laced(rng, [])]
+    assert [score >= 0.5 for score in scores(spark, model, new)] == [True, False]
+
+
 def test_neighbours_vote_by_similarity_and_ties_all_count():
     examples = np.array([[1.0, 0], [0.6, 0.8], [0.6, -0.8], [0, 1], [-1, 0]])
     labels = np.array([1.0, 0, 1, 0, 0])
