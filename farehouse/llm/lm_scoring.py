@@ -1,59 +1,119 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
-Every training word is counted. The commonest ones are the symbols that the states emit. All others
-share one symbol and, given that symbol, follow their smoothed counts. So the model is a proper
-distribution over the same vocabulary as the unigram baseline, and the two scores can be compared.
+Every training word has its own chance in each state, however rare or long it is. The expected
+counts of the commonest words are broadcast. Those of all others stay in a distributed table and are
+joined to the texts in each pass. The model is a proper distribution over the same vocabulary as the
+unigram baseline, so the two scores can be compared.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.functions.columns import named, total
-from farehouse.llm.batches import Ragged, from_binary, map_slices, sliced
-from farehouse.llm.frames import join_skewed, whole_text
+from farehouse.llm import word_table
+from farehouse.llm.batches import Ragged, from_binary, group_starts, map_slices, whole_groups
+from farehouse.llm.frames import whole_text
 from farehouse.llm.hmm import Hmm, expected_counts, log10_likelihoods, unstacked
 from farehouse.llm.vocabulary import commonest, count_words
-from farehouse.llm.words import Words, split_at_whitespace
-from farehouse.storage.scratch import materialize
-
-_END, _OTHER, _FIRST_WORD = 0, 1, 2
-_SYMBOL = np.uint16
-_SYMBOL_BYTES_AT_ONCE = 3 << 19
-# A word needs this count to be a symbol, and its states are smoothed by so many occurrences.
-_LEAST_SYMBOL_COUNT, _STATE_SMOOTHING = 3, 0.3
+from farehouse.llm.words import Words, scramble, split_at_whitespace
+from farehouse.storage.scratch import materialize, release
+
+_END, _FIRST_WORD = 0, 1
+# Somewhat more than an Arrow batch, so that no batch leaves a tiny second block.
+_BLOCK_BYTES = 5 << 20
+_TOKENS_PER_TASK = 1 << 23
+# A word's states are smoothed by so many occurrences.
+_STATE_SMOOTHING = 0.3
 _FIRST_STICKINESS = 0.98
+# No result depends on these. Without the first, the shuffle files of all passes pile up.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The counts of all training words, of which a bounded number is also held for broadcasting."""
+    """The totals of the training texts, and the bounded number of words that are broadcast."""
 
-    counts: DataFrame
     common: pa.Table
-    n_symbol_words: int
     n_texts: int
     n_tokens: int
     n_distinct: int
 
-    def symbol_masses(self) -> np.ndarray:
-        """The smoothed count of each symbol. They add up to the baseline's denominator."""
-        words = self.common["n"].to_numpy()[: self.n_symbol_words] + 0.5
-        end = self.n_texts + 0.5
-        return np.concatenate([[end, max(self.total_mass() - end - words.sum(), 0.5)], words])
+    def common_tokens(self) -> pa.Array:
+        """The end token, spelt as no word can be, and the common words."""
+        return pa.concat_arrays([pa.array([""]), self.common["word"].combine_chunks()])
+
+    def common_counts(self) -> np.ndarray:
+        return np.append(self.n_texts, self.common["n"].to_numpy())
 
     def total_mass(self) -> float:
         return self.n_tokens + 0.5 * (self.n_distinct + 1)
 
 
+class _Block(NamedTuple):
+    """Some megabytes of texts, whose symbols number the distinct tokens among them.
+
+    Attributes:
+        ranks: each symbol's place among the common tokens, or -1.
+        requests: what the distributed table holds for the other symbols.
+    """
+
+    texts: pa.RecordBatch
+    ranks: np.ndarray
+    requests: pa.RecordBatch
+
+    def symbols(self) -> Ragged:
+        low, high = (from_binary(self.texts[half], np.uint16) for half in ("low", "high"))
+        return Ragged(high.values.astype(np.int32) << 16 | low.values, low.offsets)
+
+    def by_symbol(self, common: np.ndarray, requested: np.ndarray) -> np.ndarray:
+        values = common.take(self.ranks, axis=0)
+        values[from_binary(self.requests["slots"], np.int32).values] = requested
+        return values
+
+
+@dataclass(frozen=True)
+class _Model:
+    """What every task needs of the model.
+
+    Attributes:
+        common: the expected emissions of the common tokens, by token and state.
+        occupancy: each state's share of all tokens.
+        state_masses: each state's total of ``_masses`` over all tokens and an unseen one.
+    """
+
+    start: np.ndarray
+    transition: np.ndarray
+    common: np.ndarray
+    occupancy: np.ndarray
+    state_masses: np.ndarray
+
+    def over(self, block: _Block) -> Hmm:
+        """The model with the emissions of a block's symbols."""
+        joined = word_table.unpack(block.requests["vectors"], len(self.start))
+        emission = _masses(block.by_symbol(self.common, joined), self.occupancy)
+        emission /= self.state_masses
+        return Hmm(self.start, self.transition, emission)
+
+
 def score_with_hmm(
     docs: DataFrame,
     held_out: Column,
@@ -61,7 +121,6 @@ def score_with_hmm(
     text_col: str = "text",
     states: int = 8,
     iterations: int = 5,
-    symbol_words: int = 1 << 15,
     broadcast_words: int = 1 << 19,
     seed: int = 0,
 ) -> DataFrame:
@@ -72,42 +131,76 @@ def score_with_hmm(
     ``base_score`` (the log10 probability under unigram counts plus 0.5) and ``score`` (the exact
     log10 probability under the hidden Markov model).
 
-    ``iterations`` passes of Baum-Welch each read all training texts. The counts of the commonest
-    ``broadcast_words`` travel to the texts, and the other words travel to their counts.
+    ``iterations`` passes of Baum-Welch each read all training texts. ``broadcast_words`` only
+    chooses how a word's emissions reach the texts: by broadcast or by a join.
 
     Null and empty texts are the end token alone. Every row is trained on and scored by itself,
     whether its id is null or repeated. Without training rows no token is known. Other columns are
     ignored, and no rows give no rows.
     """
-    if not symbol_words <= min(broadcast_words, np.iinfo(_SYMBOL).max - _FIRST_WORD):
-        raise ValueError("symbol_words must fit in 16 bits and must not exceed broadcast_words")
     texts = docs.select(
         *named(id=F.col(id_col), held_out=held_out.eqNullSafe(True), text=whole_text(text_col))
     )
-    vocabulary = _vocabulary_of(texts.where("NOT held_out"), symbol_words, broadcast_words)
+    texts = _moved(texts, _own_session(docs.sparkSession))
+    vocabulary = _vocabulary_of(texts.where("NOT held_out"), broadcast_words)
     encoded = materialize(_encode(texts, vocabulary))
-    masses = vocabulary.symbol_masses()
-    model = _first_guess(masses, states, seed)
+    guess = partial(_first_uses, states=states, seed=seed)
+    requests, table = word_table.build_table(encoded.select("block", F.inline("rare")), guess)
+    transition = _FIRST_STICKINESS * np.eye(states) + (1 - _FIRST_STICKINESS) / states
+    common = guess(vocabulary.common_tokens(), vocabulary.common_counts())
+    model = _model_of(np.full(states, 1 / states), transition, common, table)
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, encoded.agg(total("n_tokens")).first()[0] // _TOKENS_PER_TASK)
+
+    def by_block(rows: DataFrame, table: DataFrame) -> DataFrame:
+        ranks = encoded.select("block", "ranks").dropna()
+        for part in (ranks, word_table.look_up(requests, table, states)):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return rows.repartition(tasks, "block").sortWithinPartitions("block")
+
+    rows = encoded.drop("ranks", "rare")
+    training = rows.where("NOT held_out").select("block", "low", "high")
     for _ in range(iterations):
-        model = _reestimate(_count_uses(encoded.where("NOT held_out"), model), masses)
-    return _scores(encoded, vocabulary, model).withColumnRenamed("id", id_col)
+        earlier, table = table, _count_uses(by_block(training, table), model)
+        release(earlier)
+        model = _reestimate(table, model)
+    scores = _scores(by_block(rows, table), vocabulary, model)
+    release(encoded, requests, table)
+    return _moved(scores, docs.sparkSession).withColumnRenamed("id", id_col)
+
+
+def _own_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _SETTINGS).items():
+        settable = key == "spark.checkpoint.dir" or session.conf.isModifiable(key)
+        if settable and session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same frame in another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
 
 
 def _tokens(texts: pa.Array) -> Words:
     return split_at_whitespace(pc.ascii_lower(texts))
 
 
-def _vocabulary_of(texts: DataFrame, symbol_words: int, broadcast_words: int) -> _Vocabulary:
+def _vocabulary_of(texts: DataFrame, broadcast_words: int) -> _Vocabulary:
     counts = count_words(texts, _tokens)
     n_words, n_distinct = counts.agg(total("n"), F.count("*")).first()
     common = commonest(counts, broadcast_words).toArrow()
-    common = common.sort_by([("n", "descending"), ("word", "ascending")])
-    n_frequent = int((common["n"].to_numpy() >= _LEAST_SYMBOL_COUNT).sum())
+    release(counts)
     n_texts = texts.count()
     return _Vocabulary(
-        counts=counts,
-        common=common,
-        n_symbol_words=min(symbol_words, n_frequent),
+        common=common.sort_by([("n", "descending"), ("word", "ascending")]),
         n_texts=n_texts,
         n_tokens=n_texts + n_words,
         n_distinct=(n_texts > 0) + n_distinct,
@@ -115,109 +208,157 @@ def _vocabulary_of(texts: DataFrame, symbol_words: int, broadcast_words: int) ->
 
 
 def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Each text as symbols, with what the broadcast counts tell about it and the words they lack.
+    """Each text as the symbols of its block, in halves of 16 bits, as the high ones compress well.
 
-    ``mass`` adds log10(count + 0.5) over the common words, ``other_mass`` over those of them that
-    are not symbols.
+    A block's first row also holds its ``ranks``, and as ``rare`` the words that are not broadcast,
+    with their symbols and their counts in the block's training texts.
     """
-    table = vocabulary.common
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (table["word"].combine_chunks(), np.append(np.log10(table["n"].to_numpy() + 0.5), 0.0))
-    )
-    n_symbol_words = vocabulary.n_symbol_words
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.common_tokens())
 
     def encode(batch: pa.RecordBatch) -> list:
-        common, log_masses = shared.value
         words = _tokens(batch["text"])
-        ranks = words.places_in(common)
-        is_symbol = (ranks >= 0) & (ranks < n_symbol_words)
-        symbol_of = np.where(is_symbol, ranks + _FIRST_WORD, _OTHER).astype(_SYMBOL)
-        symbols = words.texts.mapped(symbol_of)
-        ended = Ragged(
-            np.insert(symbols.values, symbols.offsets[1:], _END),
-            symbols.offsets + np.arange(len(symbols.offsets)),
+        codes, offsets = words.texts
+        symbols = np.insert(codes + _FIRST_WORD, offsets[1:], _END)
+        ends = offsets + np.arange(len(offsets))
+        ranks = words.places_in(shared.value)
+        is_trained = np.repeat(~batch["held_out"].to_numpy(False), words.texts.lengths)
+        counts = np.bincount(codes[is_trained], minlength=len(ranks))
+        rare = np.flatnonzero(ranks < 0)
+        mentions = pa.StructArray.from_arrays(
+            [rare + _FIRST_WORD, words.vocabulary.take(rare), counts[rare]], ["slot", "word", "n"]
         )
-        rare = words.texts.where((ranks < 0)[words.texts.values])
-        rare_words = words.vocabulary.take(rare.values)
         return [
-            ended.to_binary(),
-            ended.lengths,
-            words.texts.mapped(log_masses[ranks]).sums(),
-            words.texts.mapped(np.where(is_symbol, 0.0, log_masses[ranks])).sums(),
-            pa.ListArray.from_arrays(rare.offsets.astype(np.int32), rare_words),
+            np.arange(batch.num_rows),
+            np.diff(ends),
+            Ragged(symbols.astype(np.uint16), ends).to_binary(),
+            Ragged((symbols >> 16).astype(np.uint16), ends).to_binary(),
+            [np.insert(ranks, _END, _END).tobytes()] + [None] * (batch.num_rows - 1),
+            pa.ListArray.from_arrays([0] + [len(rare)] * batch.num_rows, mentions),
         ]
 
-    returns = "symbols binary, n_tokens long, mass double, other_mass double, rare array<string>"
-    rows = map_slices(texts, encode, returns, keep=["id", "held_out"])
-    return rows.withColumn("row", F.monotonically_increasing_id())
+    returns = (
+        "place long, n_tokens long, low binary, high binary, ranks binary,"
+        " rare array<struct<slot: int, word: string, n: long>>"
+    )
+    rows = map_slices(texts, encode, returns, keep=["id", "held_out"], limit=_BLOCK_BYTES)
+    return rows.withColumn("block", F.monotonically_increasing_id() - F.col("place")).drop("place")
 
 
-def _first_guess(masses: np.ndarray, states: int, seed: int) -> Hmm:
-    """States that last long and favour words at random, so that each drifts to one kind of text."""
-    emission = masses[:, None] * np.random.default_rng(seed).lognormal(size=(len(masses), states))
-    transition = _FIRST_STICKINESS * np.eye(states) + (1 - _FIRST_STICKINESS) / states
-    return Hmm(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    """Of rows sorted by block, the blocks that have texts."""
+    for batch in whole_groups(batches, ["block"]):
+        for start, stop in pairwise([*group_starts(batch, ["block"]).tolist(), batch.num_rows]):
+            rows = batch[start:stop]
+            texts, requests = (rows.filter(rows[name].is_valid()) for name in ("low", "slots"))
+            if texts.num_rows:
+                ranks = from_binary(rows["ranks"].drop_null(), np.int32).values
+                yield _Block(texts, ranks, requests)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _count_uses(encoded: DataFrame, model: Hmm) -> Hmm:
-    """Baum-Welch's expected counts, added up within each partition and then across partitions."""
-    shape = model.stacked().shape
-    names = [f"state_{state}" for state in range(shape[1])]
+def _first_uses(words: pa.Array, counts: np.ndarray, states: int, seed: int) -> np.ndarray:
+    """States favour words at random, so that each drifts to one kind of text.
+
+    The log-normal weights come from a word's hash, so they are the same wherever it is kept.
+    """
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spellings], np.uint64)
+    bits = scramble(hashes[:, None] + np.arange(states, dtype=np.uint64))
+    radius = np.sqrt(-2 * np.log(((bits >> 32) + 0.5) / 2**32))
+    normal = radius * np.cos(2 * np.pi / 2**32 * bits.astype(np.uint32))
+    return counts[:, None] * _shares(np.exp(normal))
+
+
+def _mass_per_use(uses: np.ndarray) -> np.ndarray:
+    counts = uses @ np.ones(uses.shape[1])
+    return (counts + 0.5) / (counts + _STATE_SMOOTHING)
+
+
+def _masses(uses: np.ndarray, occupancy: np.ndarray) -> np.ndarray:
+    """Each token's smoothed count, shared among the states as its expected emissions are."""
+    masses = uses + _STATE_SMOOTHING * occupancy
+    masses *= _mass_per_use(uses)[:, None]
+    return masses
+
+
+def _model_of(
+    start: np.ndarray, transition: np.ndarray, common: np.ndarray, table: DataFrame
+) -> _Model:
+    """Normalise over all words. ``_masses`` is linear in the occupancy, so one scan is enough."""
+    states = len(start)
+
+    def summarise(batch: pa.RecordBatch) -> list:
+        uses = word_table.unpack(batch["vectors"], states).astype(float)
+        factors = _mass_per_use(uses) * uses.any(axis=1)
+        sums = np.concatenate([uses.sum(axis=0), factors @ uses, [factors.sum()]])
+        return [np.arange(len(sums)), sums]
+
+    shards = word_table.word_shards(table)
+    parts = map_slices(shards, summarise, "line long, part double", sized_by="vectors")
+    totals = np.zeros(2 * states + 1)
+    for line, value in parts.groupBy("line").sum("part").collect():
+        totals[line] = value
+    uses, weighted_uses, factors = np.split(totals, [states, 2 * states])
+    occupancy = _shares(common.sum(axis=0) + uses + 1)
+    joined, unseen = weighted_uses + factors * _STATE_SMOOTHING * occupancy, 0.5 * occupancy
+    state_masses = _masses(common, occupancy).sum(axis=0) + joined + unseen
+    return _Model(start, transition, common, occupancy, state_masses)
+
+
+def _count_uses(blocks: DataFrame, model: _Model) -> DataFrame:
+    """The stored table of Baum-Welch's expected counts."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    n_common, states = model.common.shape
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(shape)
-        for batch in sliced(batches, "symbols", _SYMBOL_BYTES_AT_ONCE):
-            uses += expected_counts(model, from_binary(batch["symbols"], _SYMBOL)).stacked()
-        used = np.flatnonzero(uses.any(axis=1))
-        yield pa.record_batch([used, *np.ascontiguousarray(uses[used].T)], ["line", *names])
-
-    schema = ", ".join(["line long", *(f"{name} double" for name in names)])
-    partial = encoded.select("symbols").mapInArrow(count, schema)
-    lines, *columns = partial.groupBy("line").sum(*names).toArrow().columns
-    totals = np.zeros(shape)
-    totals[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return unstacked(totals)
-
-
-def _reestimate(uses: Hmm, masses: np.ndarray) -> Hmm:
-    """Each symbol's smoothed count is shared among the states as its expected emissions are."""
-
-    def shares(counts: np.ndarray, axis: int) -> np.ndarray:
-        return counts / counts.sum(axis=axis, keepdims=True)
-
-    occupancy = shares(uses.emission.sum(axis=0) + 1, 0)
-    emission = masses[:, None] * shares(uses.emission + _STATE_SMOOTHING * occupancy, 1)
-    return Hmm(shares(uses.start + 0.1, 0), shares(uses.transition + 0.1, 1), shares(emission, 0))
-
-
-def _scores(encoded: DataFrame, vocabulary: _Vocabulary, model: Hmm) -> DataFrame:
-    other_total = math.log10(vocabulary.symbol_masses()[_OTHER])
-
-    def forward(batch: pa.RecordBatch) -> list:
-        symbols = from_binary(batch["symbols"], _SYMBOL)
-        others = symbols.where(symbols.values == _OTHER).lengths
-        return [log10_likelihoods(model, symbols) - others * other_total]
-
-    kept = ["row", "id", "held_out", "n_tokens", "mass", "other_mass"]
-    rows = encoded.select(*kept, "symbols")
-    paths = map_slices(rows, forward, "paths double", kept, "symbols", _SYMBOL_BYTES_AT_ONCE)
-    mentions = encoded.select("row", F.explode("rare").alias("word"))
-    rare = (
-        join_skewed(mentions, vocabulary.counts, ["word"], "left")
-        .groupBy("row")
-        .agg(*named(rare_mass="sum(log10(nvl(n, 0) + 0.5D))", unknown="count_if(n IS NULL)"))
-    )
-    scored = paths.join(rare, "row", "left").fillna(0, ["rare_mass", "unknown"])
-    n_tokens, rare_mass = F.col("n_tokens"), F.col("rare_mass")
-    mass = F.col("mass") + rare_mass + math.log10(vocabulary.symbol_masses()[_END])
-    return scored.select(
-        "id",
-        "held_out",
-        "n_tokens",
-        *named(
-            n_known=n_tokens - F.col("unknown") - int(vocabulary.n_texts == 0),
-            train_tokens=F.lit(vocabulary.n_tokens).cast("long"),
-            base_score=mass - n_tokens * math.log10(vocabulary.total_mass()),
-            score=F.col("paths") + F.col("other_mass") + rare_mass,
-        ),
-    )
+        stacked = np.zeros((1 + states + n_common, states))
+        sums = unstacked(stacked)
+        for block in _blocks(batches):
+            uses = expected_counts(shared.value.over(block), block.symbols())
+            common = np.flatnonzero(block.ranks >= 0)
+            sums.start[:] += uses.start
+            sums.transition[:] += uses.transition
+            sums.emission[block.ranks[common]] += uses.emission[common]
+            if block.requests.num_rows:
+                yield word_table.word_additions(block.requests, uses.emission)
+        if sums.start.any():
+            yield word_table.matrix_additions(stacked)
+
+    table = word_table.add_up(blocks.mapInArrow(count, word_table.ADDITIONS), states)
+    shared.destroy()
+    return table
+
+
+def _reestimate(table: DataFrame, model: _Model) -> _Model:
+    n_common, states = model.common.shape
+    uses = unstacked(word_table.collect_matrix(table, (1 + states + n_common, states)))
+    start, transition = _shares(uses.start + 0.1), _shares(uses.transition + 0.1)
+    return _model_of(start, transition, uses.emission, table)
+
+
+def _scores(blocks: DataFrame, vocabulary: _Vocabulary, model: _Model) -> DataFrame:
+    shared = blocks.sparkSession.sparkContext.broadcast((model, vocabulary.common_counts()))
+    train_tokens, log_total = vocabulary.n_tokens, math.log10(vocabulary.total_mass())
+    kept = ["id", "held_out", "n_tokens"]
+    added = StructType.fromDDL("n_known long, train_tokens long, base_score double, score double")
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            trained, common_counts = shared.value
+            joined_counts = from_binary(block.requests["counts"], np.int64).values
+            counts, symbols = block.by_symbol(common_counts, joined_counts), block.symbols()
+            made = [
+                symbols.mapped(counts > 0).sums().astype(np.int64),
+                np.full(block.texts.num_rows, train_tokens),
+                symbols.mapped(np.log10(counts + 0.5) - log_total).sums(),
+                log10_likelihoods(trained.over(block), symbols),
+            ]
+            yield pa.record_batch([*block.texts.select(kept).columns, *made], [*kept, *added.names])
+
+    schema = StructType([*(blocks.schema[name] for name in kept), *added])
+    scores = materialize(blocks.mapInArrow(score, schema))
+    shared.destroy()
+    return scores

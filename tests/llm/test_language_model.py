@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import queries
+from farehouse.llm import queries, word_table
 from farehouse.llm.batches import Ragged, offsets_of
 from farehouse.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from farehouse.llm.lm_scoring import score_with_hmm
@@ -67,7 +67,7 @@ def test_the_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(se
 def test_one_state_is_the_baseline_and_the_broadcast_bound_changes_nothing(spark):
     rng = random.Random(1)
     docs = frame(spark, [(n, prose(rng, 60)) for n in range(50)])
-    options = {"held_out": F.col("doc_id") < 10, "states": 1, "iterations": 1, "symbol_words": 5}
+    options = {"held_out": F.col("doc_id") < 10, "states": 1, "iterations": 1}
     joined = by_id(score_with_hmm(docs, broadcast_words=20, **options))
     broadcast = by_id(score_with_hmm(docs, **options))
     for doc_id, row in joined.items():
@@ -75,6 +75,37 @@ def test_one_state_is_the_baseline_and_the_broadcast_bound_changes_nothing(spark
         assert row == pytest.approx(broadcast[doc_id])
 
 
+def test_the_rarest_words_of_a_large_vocabulary_score_best_in_their_own_language(spark):
+    rng = random.Random(2)
+    languages = {"a": "ka lo", "b": "zu wy"}
+    texts = [prose(rng, 300, languages[name]) for name in "ab" for _ in range(300)]
+    texts += [" ".join(f"filler{n}" for n in range(33_000))] * 4
+    endings = {"thrice": 3, "once": 1, "long" * 20: 3}
+    pairs = []
+    for ending, count in endings.items():
+        for name, other in ("ab", "ba"):
+            around = prose(rng, 45, languages[name])
+            texts += [f"{around} {name}{ending} {around}"] * count
+            pairs += [f"{around} {first}{ending} {around}" for first in (name, other)]
+    docs = frame(spark, list(enumerate(pairs + texts)))
+    found = by_id(score_with_hmm(docs, held_out=F.col("doc_id") < len(pairs)))
+    for doc_id in range(0, len(pairs), 2):
+        fitting, foreign = found[doc_id], found[doc_id + 1]
+        assert fitting["base_score"] == pytest.approx(foreign["base_score"])
+        assert fitting["score"] > foreign["score"] + 0.5
+
+
+def test_joined_and_broadcast_emissions_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(word_table, "_MENTIONS_PER_SHARD", 100)
+    rng = random.Random(3)
+    docs = frame(spark, [(n, prose(rng, 60, "ka lo mi" if n % 2 else "zu wy")) for n in range(50)])
+    options = {"held_out": F.col("doc_id") < 20, "iterations": 2}
+    broadcast = by_id(score_with_hmm(docs, **options))
+    joined = score_with_hmm(docs.repartitionByRange(5, "doc_id"), broadcast_words=0, **options)
+    assert joined.sparkSession is spark
+    assert by_id(joined) == {doc_id: pytest.approx(row) for doc_id, row in broadcast.items()}
+
+
 def test_repeated_and_nameless_rows_are_scored_even_without_training_rows(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "c"), (None, None)])
     rows = records(score_with_hmm(docs, held_out=F.lit(True), iterations=1))
