@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 # The symbol that stands for the end of a string.
 _END = ""
@@ -28,10 +30,28 @@ class Automaton:
         return total
 
 
-@dataclass(eq=False)
 class _State:
-    counts: Counter = field(default_factory=Counter)
-    successors: dict[str, _State] = field(default_factory=dict)
+    """A node of the prefix tree, which is unfolded only as far as it is visited.
+
+    It stands for sorted samples that agree in their first ``depth`` symbols.
+    """
+
+    def __init__(self, samples: list[tuple[str, int]], depth: int = 0):
+        self._samples, self._depth = samples, depth
+        self.counts = Counter()
+        for sample in samples:
+            self.counts[self._next_symbol(sample)] += sample[1]
+
+    def _next_symbol(self, sample: tuple[str, int]) -> str:
+        return sample[0][self._depth : self._depth + 1]
+
+    @cached_property
+    def successors(self) -> dict[str, _State]:
+        return {
+            symbol: _State(list(samples), self._depth + 1)
+            for symbol, samples in groupby(self._samples, self._next_symbol)
+            if symbol != _END
+        }
 
 
 def learn_automaton(samples: Iterable[tuple[str, int]], significance: float = 0.05) -> Automaton:
@@ -40,17 +60,20 @@ def learn_automaton(samples: Iterable[tuple[str, int]], significance: float = 0.
     Starting from the prefix tree, the most visited state on the fringe is merged into the first
     settled state whose future a Hoeffding test cannot tell from its own, or else is settled itself.
     """
-    settled = [_prefix_tree(samples)]
+    settled, unlike = [_State(sorted(samples))], defaultdict(set)
     margin = math.sqrt(math.log(2 / significance) / 2)
     while fringe := _fringe(settled):
         parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.successors[symbol]
-        twin = next((other for other in settled if _compatible(other, state, margin)), None)
+        ruled_out = unlike.pop(state, ())
+        others = (other for other in settled if other not in ruled_out)
+        twin = next((other for other in others if _compatible(other, state, margin, unlike)), None)
         if twin is None:
             settled.append(state)
         else:
             parent.successors[symbol] = twin
             _fold(twin, state)
+            unlike.clear()
     number = {state: place for place, state in enumerate(settled)}
     return Automaton(
         [
@@ -64,19 +87,6 @@ def learn_automaton(samples: Iterable[tuple[str, int]], significance: float = 0.
     )
 
 
-def _prefix_tree(samples: Iterable[tuple[str, int]]) -> _State:
-    root = _State()
-    for symbols, frequency in sorted(samples):
-        state = root
-        for symbol in symbols:
-            state.counts[symbol] += frequency
-            if symbol not in state.successors:
-                state.successors[symbol] = _State()
-            state = state.successors[symbol]
-        state.counts[_END] += frequency
-    return root
-
-
 def _fringe(settled: list[_State]) -> list[tuple[_State, str]]:
     known = set(settled)
     return [
@@ -87,19 +97,31 @@ def _fringe(settled: list[_State]) -> list[tuple[_State, str]]:
     ]
 
 
-def _compatible(kept: _State, tree: _State, margin: float) -> bool:
-    """Whether no symbol's frequency differs significantly, here or after any common path."""
-    pending = [(kept, tree)]
+def _compatible(
+    kept: _State, tree: _State, margin: float, unlike: defaultdict[_State, set[_State]]
+) -> bool:
+    """Whether no symbol's frequency differs significantly, here or after any common path.
+
+    The pairs on the path to a difference are noted in ``unlike``, so that the states of a long
+    string of fixed length need not each be followed to its end again.
+    """
+    pending = [(kept, tree, None)]
     while pending:
-        first, second = pending.pop()
+        first, second, _ = pair = pending.pop()
         visits, other_visits = first.counts.total(), second.counts.total()
+        # With so few visits, the tolerance exceeds 1 from here on.
+        if other_visits < margin**2:
+            continue
         tolerance = margin * (visits**-0.5 + other_visits**-0.5)
         for symbol in first.counts.keys() | second.counts.keys():
             difference = first.counts[symbol] / visits - second.counts[symbol] / other_visits
             if abs(difference) > tolerance:
+                while pair[2]:
+                    first, second, pair = pair
+                    unlike[second].add(first)
                 return False
         pending += [
-            (first.successors[symbol], successor)
+            (first.successors[symbol], successor, pair)
             for symbol, successor in second.successors.items()
             if symbol in first.successors
         ]
@@ -117,3 +139,4 @@ def _fold(kept: _State, tree: _State) -> None:
                 pending.append((target.successors[symbol], successor))
             else:
                 target.successors[symbol] = successor
+        source.successors.clear()

@@ -31,11 +31,13 @@ _ALPHABETS = {
     "Ⓛ": frozenset(ascii_letters),
     "Ⓜ": frozenset(digits + ascii_letters),
 }
+_WIDEST = "Ⓜ"
 _RUN = re.compile("[0-9A-Za-z]+")
 _PREFIX_LENGTH = 4
 # A prefix is part of a format if so many of the examples, and this share of them, start with it.
 _PREFIX_EXAMPLES, _PREFIX_SHARE = 3, 0.005
-_LONGEST_EXAMPLE = 512
+# Past this length, a run's shape grows by one symbol each time that the rest of it doubles.
+_SPELT_OUT_RUN = 512
 # The documented shapes of some widespread tokens. Each counts as so many labelled examples.
 _PUBLISHED_SHAPES = {
     "aws": [prefix + symbol * 16 for prefix in ("AKIA", "ASIA") for symbol in "ⒶⓃ"],
@@ -48,19 +50,25 @@ _PUBLISHED_EXAMPLES = 100
 _BACKOFF_BYTES = 1024
 
 
-def outline(token: str, prefixes: Collection[str]) -> tuple[str, float]:
+def outline(
+    token: str, prefixes: Collection[str], alphabets: Collection[str] = tuple(_ALPHABETS)
+) -> tuple[str, float]:
     """A token's shape, and the bits needed to pick the token among all of that shape.
 
     In the shape, a known prefix and all punctuation stand for themselves. Each other character
-    stands for the smallest alphabet that holds its whole run of letters and digits.
+    stands for the smallest alphabet that holds its whole run of letters and digits. Of a very long
+    run, the shape tells the magnitude of its length, and the bits pay for the exact length.
     """
     bits = 0.0
 
     def generalise(run: re.Match) -> str:
         nonlocal bits
-        symbol = next(name for name, alphabet in _ALPHABETS.items() if alphabet.issuperset(run[0]))
+        symbol = next(name for name in alphabets if _ALPHABETS[name].issuperset(run[0]))
         bits += len(run[0]) * math.log2(len(_ALPHABETS[symbol]))
-        return symbol * len(run[0])
+        spelt_out = min(len(run[0]), _SPELT_OUT_RUN)
+        doublings = (len(run[0]) - spelt_out).bit_length()
+        bits += max(doublings - 1, 0)
+        return symbol * (spelt_out + doublings)
 
     literal = _PREFIX_LENGTH if token[:_PREFIX_LENGTH] in prefixes else 0
     return token[:literal] + _RUN.sub(generalise, token[literal:]), bits
@@ -79,8 +87,16 @@ class Formats:
     background: np.ndarray
 
     def best(self, token: str) -> tuple[str | None, float]:
-        """The likeliest format, and by how many bits it beats ordinary text at explaining it."""
-        shape, bits = outline(token, self.prefixes)
+        """The likeliest format, and by how many bits it beats ordinary text at explaining it.
+
+        A random run can fall into a smaller alphabet by chance, so a token that fits no format is
+        read once more with all its runs in the widest one.
+        """
+        kind, bits = self._best_in(token, _ALPHABETS)
+        return self._best_in(token, [_WIDEST]) if kind is None else (kind, bits)
+
+    def _best_in(self, token: str, alphabets: Collection[str]) -> tuple[str | None, float]:
+        shape, bits = outline(token, self.prefixes, alphabets)
         fits = [
             (automaton.log2_probability(shape), kind)
             for kind, automaton in self.automata.items()
@@ -97,20 +113,16 @@ def learn_formats(
     credentials: DataFrame,
     docs: DataFrame,
     text_col: str = "text",
-    most_shapes: int = 2000,
     significance: float = 0.05,
 ) -> Formats:
     """Learn formats from labelled ``(kind, value)`` rows, and ordinary text from all of ``docs``.
 
-    Spark reduces the distinct credentials to counts per shape. The automata are fitted on a bounded
-    sample: the ``most_shapes`` commonest shapes of up to 512 characters. Rows with a null are
-    ignored. A few published formats are known even without any example.
+    Spark reduces the distinct credentials to counts per shape. The automata are fitted on all of
+    those counts, however rare or long a shape is, so the distinct shapes must fit in one process.
+    Rows with a null are ignored. A few published formats are known even without any example.
     """
     examples = materialize(
-        credentials.select("kind", "value")
-        .dropna()
-        .where(F.length("value").between(1, _LONGEST_EXAMPLE))
-        .distinct()
+        credentials.select("kind", "value").dropna().where(F.length("value") > 0).distinct()
     )
     starts = examples.groupBy(F.substring("value", 1, _PREFIX_LENGTH).alias("prefix"))
     least = max(_PREFIX_EXAMPLES, _PREFIX_SHARE * examples.count())
@@ -122,11 +134,10 @@ def learn_formats(
         return [[outline(value, prefixes)[0] for value in batch["value"].to_pylist()]]
 
     shapes = map_slices(examples, shapes_of, "shape string", keep=["kind"], sized_by="value")
-    counted = shapes.groupBy("kind", "shape").count().orderBy(F.desc("count"), "kind", "shape")
     samples = defaultdict(list)
     for kind, known in _PUBLISHED_SHAPES.items():
         samples[kind] += [(shape, _PUBLISHED_EXAMPLES) for shape in known]
-    for kind, shape, count in counted.limit(most_shapes).collect():
+    for kind, shape, count in shapes.groupBy("kind", "shape").count().toLocalIterator():
         samples[kind].append((shape, count))
     release(examples)
     automata = {kind: learn_automaton(sample, significance) for kind, sample in samples.items()}

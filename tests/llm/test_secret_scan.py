@@ -87,6 +87,38 @@ def test_labelled_credentials_give_each_format_its_name(spark):
     assert formats.best(made_up_serial(rng)[:-1]) == (None, -math.inf)
 
 
+def made_up_base64(rng: random.Random, length: int, marks: str = "-_") -> str:
+    return "".join(rng.choices(string.ascii_letters + string.digits + marks, k=length))
+
+
+def formats_found(spark, labelled: list[tuple[str, str]], tokens: list[str]) -> list[list[str]]:
+    credentials = spark.createDataFrame(labelled, "kind string, value string")
+    formats = learn_formats(credentials, frame(spark, [(1, prose(random.Random(8), 2000))]))
+    docs = frame(spark, [(n, f"use {token} here") for n, token in enumerate(tokens)])
+    found = by_id(scan_secrets(docs, formats))
+    return [[span["format"] for span in found[n]["spans"]] for n in range(len(tokens))]
+
+
+def test_long_credentials_teach_their_formats(spark):
+    rng = random.Random(9)
+    makers = {
+        "jwt": lambda: "eyJh" + ".".join(made_up_base64(rng, n) for n in (32, 900, 43)),
+        "session": lambda: "ses_" + made_up_base64(rng, 20_000, marks=""),
+    }
+    labelled = [(kind, make()) for kind, make in makers.items() for _ in range(200)]
+    found = formats_found(spark, labelled, [make() for make in makers.values() for _ in range(5)])
+    assert found == [["jwt"]] * 5 + [["session"]] * 5
+
+
+def test_thousands_of_commoner_shapes_do_not_crowd_a_format_out(spark):
+    rng = random.Random(10)
+    lengths = [(left, right) for left in range(1, 51) for right in range(1, 51)]
+    labelled = [("code", f"cod_{d * left}-{d * right}") for left, right in lengths for d in "12"]
+    keys = [f"zzb_{made_up_base64(rng, 60, '+/' * 8)}" for _ in range(505)]
+    labelled += [("key", key) for key in keys[5:]]
+    assert formats_found(spark, labelled, keys[:5]) == [["key"]] * 5
+
+
 def test_a_published_format_is_known_without_examples(spark):
     token = "ghp_" + made_up_key(random.Random(6))[4:]
     rows = [(1, f"use {token} here"), (2, f"not {token}0"), (3, prose(random.Random(7), 2000))]
