@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, percent, ratio, whole_summary
 from farehouse.gold.aggregates import operators_used
-from farehouse.gold.transfers import TIMELINE_COLUMNS, transfers
+from farehouse.gold.transfers import TIMELINE_COLUMNS, transfers, with_packed_keys
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import lookup
 from farehouse.operators.ordered import OrderedGroups, row_number
@@ -82,7 +82,7 @@ def identity_placebo_test(
     If equal card numbers meant nothing, the ratio would be near 1. Pass a stored table.
     """
     spark = events.sparkSession
-    real = events.select(*TIMELINE_COLUMNS)
+    real = with_packed_keys(events.select(*TIMELINE_COLUMNS))
     persons = materialize(real.select("person_id").distinct())
     person_count = persons.count()
     ranked = OrderedGroups(persons, [], ["person_id"]).annotate(persons, rank=row_number())
@@ -92,12 +92,15 @@ def identity_placebo_test(
         .join(ranked.withColumnRenamed("person_id", "stranger"), "rank")
         .drop("rank")
     )
-    placebo = lookup(real, materialize(strangers), ["person_id"]).withColumn(
-        "person_id", F.expr("IF(operator_code = 'TM', person_id, stranger)")
-    )
+    stays = F.col("operator_code").eqNullSafe("TM")
+    moved = lookup(real.where(~stays), materialize(strangers), ["person_id"])
+    moved = moved.withColumn("person_id", F.col("stranger")).drop("stranger")
+
+    def placebo() -> DataFrame:
+        return real.where(stays).unionByName(materialize(moved, compression="zstd"))
 
     def found(is_real: bool) -> DataFrame:
-        boardings = real if is_real else materialize(placebo.drop("stranger"))
+        boardings = real if is_real else placebo()
         return transfers(boardings, transfer_minutes).select(F.lit(is_real).alias("is_real"))
 
     counts = named(
