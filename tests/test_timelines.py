@@ -29,3 +29,9 @@ def test_transfers_shuffle_digests_as_bytes(boardings):
     kinds = {s.columns.get(name) for s in shuffles_of(found) for name in ("person_id", "event_sk")}
     assert kinds - {None} == {"binary"}
     assert sum(row.transfers for row in found.collect()) == 599 + 1200
+
+
+def test_journeys_of_ordinary_riders_take_one_shuffle(boardings):
+    journeys = transfers.linked_journeys(boardings)
+    assert sum(shuffle.rows for shuffle in shuffles_of(journeys)) < ROWS * 1.1
+    assert sorted(row.legs for row in journeys.collect()) == [2] * 1200 + [600]
