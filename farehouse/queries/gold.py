@@ -10,8 +10,9 @@ from farehouse.features import churn, riders, segments
 from farehouse.gold import aggregates, dimensions, facts, transfers
 from farehouse.governance import integrity
 from farehouse.operators.duplicates import require_key
+from farehouse.operators.joins import is_broadcast
 from farehouse.plans.incremental import DemandStore, store_backfill
-from farehouse.queries.common import stored, stored_boardings, views_over
+from farehouse.queries.common import scratch_warehouse, stored, stored_boardings, views_over
 from farehouse.sources.specs import EVENT_FEEDS
 from farehouse.storage.scratch import materialize, scratch_folder
 
@@ -37,8 +38,11 @@ def dim_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_boarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the boarding fact and check its key."""
     views = views_over(spark, data_dir)
-    rows = facts.fact_boarding(views["boardings"], views["stations"])
-    return require_key(stored(spark, "fact_boarding", rows), "event_sk")
+    by_day = is_broadcast(views["stations"])
+    boardings = views["boardings_by_day" if by_day else "boardings"]
+    rows = facts.fact_boarding(boardings, views["stations"])
+    table = scratch_warehouse(spark).table("fact_boarding")
+    return require_key(table.replace(rows, rebalance=not by_day), "event_sk")
 
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:

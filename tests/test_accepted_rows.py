@@ -1,9 +1,28 @@
 """The way from Bronze to a fact with a checked key shuffles only the likely repeats."""
 
+import pytest
+
+from farehouse.operators import duplicates
+from farehouse.queries import gold, silver
 from farehouse.queries.common import views_over
 from tests.support.shuffles import shuffles_of
+from tests.support.tables import assert_same_rows, records, tuples
 
 
 def test_payments_that_come_once_are_accepted_without_being_shuffled(sample):
     accepted = views_over(sample.spark, sample.folder)["accepted_bus_transactions"]
     assert sum(shuffle.rows for shuffle in shuffles_of(accepted)) < accepted.count() / 20
+
+
+def test_the_key_check_shuffles_only_suspects_and_finds_a_lone_null(spark):
+    rows = spark.range(30_000).selectExpr("string(nullif(id % 29999, 5)) AS key")
+    broken = duplicates.broken_keys(rows, "key")
+    assert sum(shuffle.rows for shuffle in shuffles_of(broken)) < 300
+    assert set(tuples(broken)) == {("0", 2), (None, 1)}
+
+
+@pytest.mark.parametrize("query", [gold.fact_boarding, silver.stage_brt_validations])
+def test_sifting_changes_no_row_of_hostile_feeds(odd, query):
+    session = odd.spark.newSession()
+    session.conf.set(duplicates.MIN_SIFTED_ROWS_SETTING, "0")
+    assert_same_rows(records(query(session, odd.folder)), odd.sql(query.__name__))
