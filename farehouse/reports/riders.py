@@ -118,7 +118,7 @@ def identity_placebo_test(
 def transfer_hub_rank(events: DataFrame, transfer_minutes: int = TRANSFER_MINUTES) -> DataFrame:
     """Stations scored by PageRank over the inferred transfers between them. Pass a stored table."""
     links = (
-        transfers(events, transfer_minutes, recalled=["station_id"])
+        transfers(with_packed_keys(events), transfer_minutes, recalled=["station_id"])
         .where("station_id IS NOT NULL AND before.station_id IS NOT NULL")
         .select(
             F.struct("before.operator_code", "before.station_id").alias("source"),
