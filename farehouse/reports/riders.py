@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, percent, ratio, whole_summary
 from farehouse.gold.aggregates import operators_used
-from farehouse.gold.transfers import TIMELINE_COLUMNS, transfers, with_packed_keys
+from farehouse.gold.transfers import TIMELINE_COLUMNS, transfers
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import lookup
 from farehouse.operators.ordered import OrderedGroups, row_number
@@ -15,6 +15,7 @@ from farehouse.operators.pagerank import pagerank
 from farehouse.session import in_parallel
 from farehouse.settings import TRANSFER_MINUTES
 from farehouse.silver.identity import OPERATOR_ONLY, SHARED_NUMBER
+from farehouse.silver.timelines import with_packed_keys
 from farehouse.storage.scratch import materialize
 
 # How many places the placebo moves a person along the sorted list of persons.
