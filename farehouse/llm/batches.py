@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+_ROWS_PER_ADDITION = 1 << 11
 
 
 class Ragged(NamedTuple):
@@ -80,6 +81,19 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to a row of the contiguous matrix ``sums``. Places may repeat."""
+    width = sums.shape[1]
+    # ``add.at`` is fast only in one dimension and with NumPy's own dtype, not an unpickled copy.
+    cells, rows = sums.reshape(-1), np.asarray(rows, sums.dtype).view(sums.dtype)
+    columns = np.tile(np.arange(width), _ROWS_PER_ADDITION)
+    for start in range(0, len(rows), _ROWS_PER_ADDITION):
+        some = slice(start, start + _ROWS_PER_ADDITION)
+        targets = np.repeat(places[some].astype(np.intp) * width, width)
+        targets += columns[: len(targets)]
+        np.add.at(cells, targets, rows[some].ravel())
+
+
 def from_lists(lists: pa.ListArray) -> Ragged:
     """An Arrow list column as NumPy; a null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

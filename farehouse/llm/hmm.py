@@ -3,6 +3,9 @@
 All sequences advance in lockstep, so one NumPy step serves thousands of them. A long sequence is
 cut into segments that advance side by side as well. Each segment's transfer matrix tells exactly
 how it passes a state distribution on, so the cuts change no result.
+
+NumPy is slow at spreading a factor over a row of a few states. The steps therefore keep to matrix
+products and to arrays of equal shape, and only every few steps rescale their rows.
 """
 
 from __future__ import annotations
@@ -12,9 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 
-from farehouse.llm.batches import Ragged, offsets_of
+from farehouse.llm.batches import Ragged, add_rows, offsets_of
 
 SEGMENT_LENGTH = 1024
+# Few sequences have tails, so shorter ones give a step more to work on.
+_TAIL_LENGTH = 256
+# The chances of so many symbols in a row fit a double, as long as each is above 1e-70.
+_STEPS_PER_RESCALING = 4
+_TINY = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
@@ -43,73 +51,127 @@ def unstacked(rows: np.ndarray) -> Hmm:
 
 
 class _Lockstep:
-    """Segments ordered from the longest down, with their symbols regrouped by position."""
+    """Segments ordered from the longest down, with their symbols regrouped by position.
+
+    Attributes:
+        firsts: where each segment's first symbol is in ``symbols``; also its place in ``order``.
+        lasts: where its last symbol is.
+    """
 
     def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         self.order = np.argsort(-lengths, kind="stable")
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        steps = Ragged(np.repeat(np.arange(len(running)), running), offsets_of(running))
-        self.segment_of = self.order[steps.positions()]
-        self.symbols = symbols[starts[self.segment_of] + steps.values]
-        self.steps = list(pairwise(steps.offsets.tolist()))
+        offsets = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+        self.steps = list(pairwise(offsets.tolist()))
+        self.firsts = np.argsort(self.order)
+        self.lasts = offsets[lengths - 1] + self.firsts
+        self.symbols, starts = np.empty(offsets[-1], symbols.dtype), starts[self.order]
+        for step, (start, stop) in enumerate(self.steps):
+            self.symbols[start:stop] = symbols[step:][starts[: stop - start]]
+
+
+class _Recursions:
+    """The forward recursion over some segments, which the backward one may then complete.
+
+    Attributes:
+        beliefs: up to a factor, the distribution of each symbol's state, given all symbols so far.
+        log_chances: the log10 probability of each segment, given all earlier symbols.
+    """
+
+    def __init__(self, model: Hmm, segments: _Lockstep, entering: np.ndarray):
+        self.transition, self.segments = model.transition, segments
+        self.beliefs = model.emission.take(segments.symbols, axis=0)
+        expected, ones = entering[segments.order], np.ones(len(model.start))
+        log_scales = np.zeros(len(entering))
+        for step, (start, stop) in enumerate(segments.steps, 1):
+            belief = self.beliefs[start:stop]
+            belief *= expected[: stop - start]
+            if step % _STEPS_PER_RESCALING == 0:
+                scales = belief.dot(ones)
+                belief /= scales[:, None]
+                log_scales[: stop - start] += np.log10(scales)
+            expected = belief.dot(model.transition)
+        self.log_chances = log_scales[segments.firsts] + np.log10(self.last_beliefs() @ ones)
+
+    def last_beliefs(self) -> np.ndarray:
+        return self.beliefs[self.segments.lasts]
+
+    def go_backward(self, leaving: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        """Turn ``beliefs`` into distributions given all symbols, and return the expected moves.
+
+        Args:
+            leaving: up to a factor, the likelihood of all symbols after a segment, by next state.
+            goes_on: whether there are any.
+        """
+        last, backward = self.last_beliefs(), leaving @ self.transition.T
+        last /= (last * backward).sum(axis=1, keepdims=True)
+        self.beliefs[self.segments.lasts] = last * backward
+        moves = last[goes_on].T @ leaving[goes_on]
+        for (start, stop), (before, _) in pairwise(reversed(self.segments.steps)):
+            belief = self.beliefs[before : before + stop - start]
+            gains = belief.dot(self.transition)
+            # A state that cannot be reached would give 0 / 0.
+            gains += _TINY
+            np.divide(self.beliefs[start:stop], gains, out=gains)
+            moves += belief.T.dot(gains)
+            belief *= gains.dot(self.transition.T)
+        return moves * self.transition
 
 
 class _Segments:
-    """Non-empty sequences cut into segments, and what the rest of its sequence tells each one.
+    """Non-empty sequences after the forward recursion, each cut into a head and any further tails.
+
+    Only tails need a transfer matrix, which costs as much as one recursion per state.
 
     Attributes:
-        entering: the distribution of a segment's first state, given all earlier symbols.
-        leaving: up to a factor, the likelihood of all later symbols, given the state after it.
+        owners: the sequence of each tail.
     """
 
     def __init__(self, model: Hmm, sequences: Ragged, length: int):
-        counts = -(-sequences.lengths // length)
-        of_sequence = Ragged(np.repeat(np.arange(len(counts)), counts), offsets_of(counts))
-        self.sequence_of, self.firsts = of_sequence.values, of_sequence.offsets[:-1]
-        starts = sequences.offsets[self.sequence_of] + of_sequence.positions() * length
-        lengths = np.minimum(length, sequences.offsets[self.sequence_of + 1] - starts)
-        self.lockstep = _Lockstep(sequences.values, starts, lengths)
-
-        self.entering = np.tile(model.start, (len(starts), 1))
-        self.leaving = np.ones_like(self.entering)
-        cut = np.flatnonzero(counts[self.sequence_of] > 1)
-        transfers = _transfers(model, _Lockstep(sequences.values, starts[cut], lengths[cut]))
-        joints = np.flatnonzero(np.diff(self.sequence_of[cut]) == 0)
-        for joint in joints:
-            passed = self.entering[cut[joint]] @ transfers[joint]
-            self.entering[cut[joint + 1]] = passed / passed.sum()
-        for joint in joints[::-1]:
-            passed = transfers[joint + 1] @ self.leaving[cut[joint + 1]]
-            self.leaving[cut[joint]] = passed / passed.sum()
+        symbols, offsets = sequences
+        head_lengths, tail_length = np.minimum(length, sequences.lengths), min(length, _TAIL_LENGTH)
+        heads = _Lockstep(symbols, offsets[:-1], head_lengths)
+        self.heads = _Recursions(model, heads, np.tile(model.start, (len(head_lengths), 1)))
+
+        counts = -((head_lengths - sequences.lengths) // tail_length)
+        self.owners = np.repeat(np.arange(len(counts)), counts)
+        places = Ragged(self.owners, offsets_of(counts)).positions()
+        starts = offsets[self.owners] + length + places * tail_length
+        tails = _Lockstep(symbols, starts, (offsets[self.owners + 1] - starts).clip(0, tail_length))
+        self.transfers = _transfers(model, tails)
+        after_heads = self.heads.last_beliefs() @ model.transition
+        entering, _ = _pass_on(after_heads, self.owners, self.transfers)
+        self.tails = _Recursions(model, tails, entering)
 
 
 def _transfers(model: Hmm, segments: _Lockstep) -> np.ndarray:
     """Up to a factor, the chance of each segment's symbols and next state, by its first state."""
-    states = len(model.start)
-    products = np.tile(np.eye(states), (len(segments.order), 1, 1))
-    for step, (start, stop) in enumerate(segments.steps):
-        running = products[: stop - start]
-        running *= model.emission[segments.symbols[start:stop], None, :]
-        rows = running.reshape(-1, states)
-        rows[:] = rows @ model.transition
-        if step % 4 == 3:
-            running /= running.sum(axis=(1, 2), keepdims=True)
-    return products[np.argsort(segments.order)]
-
-
-def _forward(model: Hmm, segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
-    """Per symbol, the distribution of its state and its own chance, given all earlier symbols."""
-    lockstep, ones = segments.lockstep, np.ones(len(model.start))
-    beliefs = model.emission.take(lockstep.symbols, axis=0)
-    scales = np.empty(len(beliefs))
-    expected = segments.entering[lockstep.order]
-    for start, stop in lockstep.steps:
-        belief = beliefs[start:stop]
-        belief *= expected[: stop - start]
-        scales[start:stop] = belief @ ones
-        belief /= scales[start:stop, None]
-        expected = belief @ model.transition
-    return beliefs, scales
+    states, ones = len(model.start), np.ones(len(model.start))
+    # By first state, segment and next state, so that a step's emissions multiply whole planes.
+    products = running = np.repeat(np.eye(states)[:, None], len(segments.order), axis=1)
+    for step, (start, stop) in enumerate(segments.steps, 1):
+        width = stop - start
+        if width < running.shape[1]:
+            products[:, width : running.shape[1]] = running[:, width:]
+            running = running[:, :width]
+        emission = model.emission.take(segments.symbols[start:stop], axis=0)
+        if step % _STEPS_PER_RESCALING == 0:
+            emission /= running.sum(axis=0).dot(ones)[:, None]
+        rows = (running * emission).reshape(-1, states)
+        running = rows.dot(model.transition).reshape(states, width, states)
+    products[:, : running.shape[1]] = running
+    return products.swapaxes(0, 1)[segments.firsts]
+
+
+def _pass_on(
+    vectors: np.ndarray, owners: np.ndarray, transfers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take each vector through the transfers it owns: the shares before each, and after all."""
+    before, vectors = np.empty(transfers.shape[:2]), vectors / vectors.sum(axis=1, keepdims=True)
+    for place, owner in enumerate(owners.tolist()):
+        before[place] = vectors[owner]
+        passed = vectors[owner].dot(transfers[place])
+        vectors[owner] = passed / passed.sum()
+    return before, vectors
 
 
 def log10_likelihoods(
@@ -117,29 +179,21 @@ def log10_likelihoods(
 ) -> np.ndarray:
     """The log10 probability of each non-empty sequence, summed over all paths of states."""
     segments = _Segments(model, sequences, segment_length)
-    _, scales = _forward(model, segments)
-    owners = segments.sequence_of[segments.lockstep.segment_of]
-    return np.bincount(owners, np.log10(scales), len(sequences.lengths))
+    of_tails = np.bincount(segments.owners, segments.tails.log_chances, len(sequences.lengths))
+    return segments.heads.log_chances + of_tails
 
 
 def expected_counts(model: Hmm, sequences: Ragged, segment_length: int = SEGMENT_LENGTH) -> Hmm:
     """The expectation step of Baum-Welch: how often each start, transition and emission is used."""
     segments = _Segments(model, sequences, segment_length)
-    lockstep, ones = segments.lockstep, np.ones(len(model.start))
-    beliefs, _ = _forward(model, segments)
-    ahead = segments.leaving[lockstep.order]
-    goes_on = np.append(np.diff(segments.sequence_of) == 0, False)[lockstep.order].astype(float)
-    moves = np.zeros_like(model.transition)
-    for start, stop in reversed(lockstep.steps):
-        running, belief = slice(stop - start), beliefs[start:stop]
-        backward = ahead[running] @ model.transition.T
-        factor = 1 / ((belief * backward) @ ones)
-        moves += belief.T @ (ahead[running] * (factor * goes_on[running])[:, None])
-        backward *= factor[:, None]
-        belief *= backward
-        ahead[running] = model.emission.take(lockstep.symbols[start:stop], axis=0) * backward
-        goes_on[running] = 1.0
-    symbols = lockstep.symbols.astype(np.intp)
-    emitted = [np.bincount(symbols, state, len(model.emission)) for state in beliefs.T]
-    started = beliefs[np.argsort(lockstep.order)[segments.firsts]].sum(axis=0)
-    return Hmm(started, moves * model.transition, np.stack(emitted, axis=1))
+    heads, tails, owners = segments.heads, segments.tails, segments.owners
+    at_ends = np.ones((len(sequences.lengths), len(model.start)))
+    after_tails, after_heads = _pass_on(
+        at_ends, owners[::-1], segments.transfers[::-1].swapaxes(1, 2)
+    )
+    moves = heads.go_backward(after_heads, sequences.lengths > segment_length)
+    moves += tails.go_backward(after_tails[::-1], np.diff(owners, append=-1) == 0)
+    emitted = np.zeros(model.emission.shape)
+    for part in (heads, tails):
+        add_rows(emitted, part.segments.symbols, part.beliefs)
+    return Hmm(heads.beliefs[heads.segments.firsts].sum(axis=0), moves, emitted)

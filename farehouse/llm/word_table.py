@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import Ragged, from_binary, group_starts, sliced
+from farehouse.llm.batches import Ragged, from_binary, sliced
 from farehouse.storage.scratch import materialize, release
 
 ADDITIONS = "shard long, size long, places binary, vectors binary"
@@ -30,7 +30,7 @@ def unpack(cells: pa.Array, width: int) -> np.ndarray:
 
 
 def _pack(vectors: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return Ragged(vectors.astype(_VALUE).ravel(), offsets * vectors.shape[1]).to_binary()
+    return Ragged(np.asarray(vectors, _VALUE).ravel(), offsets * vectors.shape[1]).to_binary()
 
 
 def build_table(
@@ -40,23 +40,27 @@ def build_table(
 
     Returns the stored requests and the stored table. A request lists the ``slots`` of a block whose
     words lie in one shard, their ``places`` there and their ``counts``, the totals of ``n``.
+    Mentions with an ``n`` of zero get requests of their own, in which ``counted`` is false.
 
     Args:
         initial: gives the vectors of some words from them and their counts.
     """
 
     def number(rows: pa.Table) -> pa.Table:
-        batch = pa.concat_batches(rows.to_batches()).sort_by("block")
+        batch = pa.concat_batches(rows.to_batches())
+        keys = 2 * batch["block"].to_numpy() + (batch["n"].to_numpy() > 0)
+        order = np.argsort(keys, kind="stable")
+        batch, starts = batch.take(order), np.flatnonzero(np.diff(keys[order], prepend=-1))
         words = batch["word"].dictionary_encode()
         places = words.indices.to_numpy()
         counts = np.bincount(places, batch["n"].to_numpy()).astype(np.int64)
-        starts = group_starts(batch, ["block"])
         offsets = np.append(starts, len(places))
         vectors = initial(words.dictionary, counts).astype(_VALUE).tobytes()
         return pa.table(
             {
                 "shard": batch["shard"].take(starts),
                 "block": batch["block"].take(starts),
+                "counted": batch["n"].to_numpy()[starts] > 0,
                 "size": np.full(len(starts), len(counts)),
                 "slots": Ragged(batch["slot"].to_numpy(), offsets).to_binary(),
                 "places": Ragged(places, offsets).to_binary(),
@@ -67,7 +71,7 @@ def build_table(
 
     shard = F.pmod(F.xxhash64("word"), F.lit(mentions.count() // _MENTIONS_PER_SHARD + 1))
     shards = mentions.withColumn("shard", shard).groupBy("shard")
-    schema = f"{ADDITIONS}, block long, slots binary, counts binary"
+    schema = f"{ADDITIONS}, block long, counted boolean, slots binary, counts binary"
     both = materialize(shards.applyInArrow(number, schema))
     requests = materialize(both.drop("vectors"))
     table = materialize(both.select("shard", "vectors").dropna())
@@ -81,7 +85,7 @@ def look_up(requests: DataFrame, table: DataFrame, width: int) -> DataFrame:
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         places, offsets = from_binary(asked["places"].combine_chunks(), np.int32)
         stored = unpack(shard["vectors"].combine_chunks(), width)
-        vectors = stored[places] if len(stored) else np.zeros((len(places), width))
+        vectors = stored.take(places, axis=0) if len(stored) else np.zeros((len(places), width))
         return asked.append_column("vectors", _pack(vectors, offsets))
 
     shards = requests.groupBy("shard").cogroup(word_shards(table).groupBy("shard"))
@@ -92,7 +96,7 @@ def word_additions(requests: pa.RecordBatch, by_slot: np.ndarray) -> pa.RecordBa
     """The ``ADDITIONS`` that take a block's vectors to the shards of the words it requested."""
     slots, offsets = from_binary(requests["slots"], np.int32)
     addresses = requests.select(["shard", "size", "places"])
-    return addresses.append_column("vectors", _pack(by_slot[slots], offsets))
+    return addresses.append_column("vectors", _pack(by_slot.take(slots, axis=0), offsets))
 
 
 def matrix_additions(matrix: np.ndarray) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import queries, word_table
+from farehouse.llm import hmm, queries, word_table
 from farehouse.llm.batches import Ragged, offsets_of
 from farehouse.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from farehouse.llm.lm_scoring import score_with_hmm
@@ -64,6 +64,61 @@ def test_the_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(se
     assert expected_counts(model, batch, segment_length).stacked() == pytest.approx(uses.stacked())
 
 
+def test_long_sequences_of_unlikely_symbols_equal_the_plain_recursions():
+    rng = np.random.default_rng(4)
+    # The last state cannot be reached.
+    transition = np.array([[0.999, 0.001, 0], [0.01, 0.99, 0], [0.2, 0.3, 0.5]])
+    model = Hmm(np.array([0.3, 0.7, 0]), transition, rng.uniform(1, 2, (5, 3)) * 1e-60)
+    sequences = [rng.integers(0, 5, length) for length in (1025, 1, 3003, 1024, 1280, 7)]
+    likelihoods, uses = [], Hmm(np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3)))
+    for symbols in sequences:
+        forward, scales = model.emission[symbols], np.empty(len(symbols))
+        for n in range(len(symbols)):
+            forward[n] *= forward[n - 1] @ transition if n else model.start
+            scales[n] = forward[n].sum()
+            forward[n] /= scales[n]
+        backward = np.ones_like(forward)
+        for n in reversed(range(1, len(symbols))):
+            ahead = model.emission[symbols[n]] * backward[n] / scales[n]
+            backward[n - 1] = transition @ ahead
+            uses.transition[:] += np.outer(forward[n - 1], ahead) * transition
+        likelihoods.append(np.log10(scales).sum())
+        uses.start[:] += forward[0] * backward[0]
+        np.add.at(uses.emission, symbols, forward * backward)
+
+    batch = Ragged(np.concatenate(sequences), offsets_of(np.array([*map(len, sequences)])))
+    assert log10_likelihoods(model, batch) == pytest.approx(likelihoods, rel=1e-12)
+    assert expected_counts(model, batch).stacked() == pytest.approx(uses.stacked(), rel=1e-10)
+
+
+@pytest.mark.parametrize("recursion", [log10_likelihoods, expected_counts])
+def test_the_first_segment_of_a_sequence_gets_no_transfer_matrix(recursion, monkeypatch):
+    transfers, n_symbols = hmm._transfers, []
+
+    def counted(model, segments):
+        n_symbols.append(len(segments.symbols))
+        return transfers(model, segments)
+
+    monkeypatch.setattr(hmm, "_transfers", counted)
+    model = Hmm(np.full(2, 0.5), np.full((2, 2), 0.5), np.ones((1, 2)))
+    recursion(model, Ragged(np.zeros(40, int), offsets_of(np.array([4, 11, 25]))), 10)
+    assert sum(n_symbols) == 1 + 15
+
+
+def test_words_of_held_out_texts_are_looked_up_only_for_scoring(spark, monkeypatch):
+    look_up, n_words = word_table.look_up, []
+
+    def counted(requests, table, width):
+        n_words.append(sum(len(row["slots"]) // 4 for row in requests.collect()))
+        return look_up(requests, table, width)
+
+    monkeypatch.setattr(word_table, "look_up", counted)
+    docs = frame(spark, [(0, "a b c d e"), (1, "a b")]).coalesce(1)
+    found = by_id(score_with_hmm(docs, F.col("doc_id") == 0, iterations=2, broadcast_words=0))
+    assert n_words == [2, 2, 5]
+    assert (found[0]["n_tokens"], found[0]["n_known"]) == (6, 3)
+
+
 def test_one_state_is_the_baseline_and_the_broadcast_bound_changes_nothing(spark):
     rng = random.Random(1)
     docs = frame(spark, [(n, prose(rng, 60)) for n in range(50)])
