integrity_checks: sum up each large table once for all data tests

Symptom: The 17 data tests each went back to the large tables: nine reads of the events, six of the boarding fact, three of every accepted feed.
Evidence: In Spark's event log (local[8], 5.2 M feed rows, one run a side) building and testing read 241.9 M rows, with 104 scans of over 0.4 M rows. Persons were shuffled twice, and chance collisions of 32-bit hashes had all event keys read a second time.
Fix: A run first draws four summaries from the tables under test, which the tests share. Rows are searched again only if a summary shows a violation, and key hashes have 64 bits, so sound keys are read once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3780 -> 4339 s, shuffle 8.28 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 12.80 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 18669 -> 17564 s, shuffle 56.94 -> 56.19 GB, spill 6.69 -> 6.04 GB, read 112.91 -> 78.75 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1040 -> 1174 MB; with hot keys, at 1 GB of input CPU 4574 -> 3795 s, shuffle 8.27 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.91 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,8 +1,12 @@
-"""The warehouse's data tests. Each check returns the rows that violate it."""
+"""The warehouse's data tests. Each check returns the rows that violate it.
+
+Checks that need only totals of a large table share a summary of it. Each run draws its summaries
+from the tables under test, never from an aggregate that the build has stored.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +22,19 @@ from farehouse.session import in_parallel
 from farehouse.silver import quality, stations
 from farehouse.sources.specs import EVENT_FEEDS, FEEDS, OPERATORS, REGISTRY
 from farehouse.sources.tables import Tables
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import materialize, release
 from farehouse.storage.table import FileSet, Table
 
 ERROR, WARN = "error", "warn"
 # Picks the results of ``run_checks`` that should stop a release.
 IS_FAILED_ERROR = f"severity = '{ERROR}' AND NOT passed"
-# Among this many different keys, two share a 32-bit hash in one group of 500.
+# Among this many different keys, two share a 64-bit hash in one group of two trillion.
 _KEYS_PER_GROUP = 4096
+_FACTS = ["fact_boarding", "fact_trip"]
+_FACT_GRAIN = ("operator_code", "date_sk", "hour_sk")
+_IS_FUTURE = "date(ts_local) > date(_ingested_at)"
+
+Summary = Callable[[Tables], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,17 @@ class Check:
         return self.violations.__name__
 
 
+@dataclass(frozen=True)
+class _Summarized:
+    """Tables that come with a stored copy of each summary."""
+
+    tables: Tables
+    stored: Mapping[Summary, DataFrame]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
 def _stacked(tables: Tables, names: list[str], part: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(part(tables[name]).withColumn("table_name", F.lit(name)) for name in names)
 
@@ -49,6 +69,38 @@ def _accepted(tables: Tables) -> dict[str, DataFrame]:
     return {feed.name: tables[f"accepted_{feed.name}"] for feed in EVENT_FEEDS}
 
 
+def _accepted_counts(tables: Tables) -> DataFrame:
+    future_rows = f"count_if({_IS_FUTURE})"
+    return row_counts(_accepted(tables), "source_name", "accepted_rows", future_rows=future_rows)
+
+
+def _event_hours(tables: Tables) -> DataFrame:
+    hours = tables["unified_events"].groupBy("operator_code", "event_hour")
+    return hours.agg(*named(count="count(*)", amount="sum(amount)"))
+
+
+def _fact_hours(tables: Tables) -> DataFrame:
+    hours = _stacked(tables, _FACTS, lambda rows: rows).groupBy("table_name", *_FACT_GRAIN)
+    return hours.agg(*named(count="count(*)", boardings="sum(boardings)", amount="sum(amount)"))
+
+
+def _persons(tables: Tables) -> DataFrame:
+    return tables["unified_events"].groupBy("person_id").agg(*named(first_day="min(event_date)"))
+
+
+_SUMMARIES = (_accepted_counts, _event_hours, _fact_hours, _persons)
+
+
+def _summary(tables: Tables, summary: Summary) -> DataFrame:
+    """The stored copy in a run of all checks, and a lazy plan for a check on its own."""
+    return tables.stored[summary] if isinstance(tables, _Summarized) else summary(tables)
+
+
+def _event_and_fact_hours(tables: Tables) -> DataFrame:
+    events = _summary(tables, _event_hours).withColumn("table_name", F.lit("unified_events"))
+    return union_all([events, _summary(tables, _fact_hours)])
+
+
 def _unequal_totals(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Both frames have a label and a number. Returns the labels whose sums differ."""
     return (
@@ -62,14 +114,17 @@ def _unequal_totals(expected: DataFrame, found: DataFrame) -> DataFrame:
 def event_keys(tables: Tables) -> DataFrame:
     """Event keys are present and unique.
 
-    Keys are dealt into small groups and shuffled as four-byte hashes. A group with as many
-    different hashes as rows is sound; the keys of the other groups are compared in full.
+    Keys are dealt into small groups and shuffled as eight-byte hashes. A group with as many
+    different hashes as rows is sound. Only if there are others are the keys read again, and those
+    of these groups compared in full.
     """
-    names = ["unified_events", "fact_boarding", "fact_trip"]
-    keys = _stacked(tables, names, lambda rows: rows.select("event_sk"))
-    row_count = keys.count()
+    keys = _stacked(tables, ["unified_events", *_FACTS], lambda rows: rows.select("event_sk"))
+    if isinstance(tables, _Summarized):
+        row_count = _event_and_fact_hours(tables).agg(total("count")).first()[0]
+    else:
+        row_count = keys.count()
     group = F.pmod(F.xxhash64("table_name", "event_sk"), F.lit(row_count // _KEYS_PER_GROUP + 1))
-    short_hash = "IF(event_sk IS NULL, NULL, hash(table_name, event_sk))"
+    short_hash = "IF(event_sk IS NULL, NULL, xxhash64(event_sk, table_name))"
     suspects = materialize(
         in_small_tasks(keys.select(*named(key_group=group, short_hash=short_hash)), row_count)
         .groupBy("key_group")
@@ -77,17 +132,18 @@ def event_keys(tables: Tables) -> DataFrame:
         .where("NOT is_sound")
         .select(F.xxhash64("key_group").alias("hash"))
     )
-    looked_up = keys.where(may_be_among(F.xxhash64(group), suspects))
-    counts = looked_up.groupBy("event_sk", "table_name").agg(*named(copies="count(*)"))
+    is_suspect = F.lit(False) if suspects.isEmpty() else may_be_among(F.xxhash64(group), suspects)
+    counts = keys.where(is_suspect).groupBy("event_sk", "table_name").agg(*named(copies="count(*)"))
     return counts.where("copies > 1 OR event_sk IS NULL")
 
 
 def operator_codes(tables: Tables) -> DataFrame:
-    """Only the four operators appear."""
-    names = ["unified_events", "fact_boarding", "fact_trip", "demand_by_zone_hour"]
-    names += ["dim_operator", "dim_station", "dim_rider"]
-    codes = _stacked(tables, names, lambda rows: rows.select("operator_code"))
-    return codes.where(~F.col("operator_code").isin(*OPERATORS).eqNullSafe(True))
+    """Only the four operators appear. Events and facts are searched if their totals show others."""
+    is_unknown = ~F.col("operator_code").isin(*OPERATORS).eqNullSafe(True)
+    suspects = _event_and_fact_hours(tables).where(is_unknown).select("table_name").distinct()
+    names = [row.table_name for row in suspects.collect()]
+    names += ["demand_by_zone_hour", "dim_operator", "dim_station", "dim_rider"]
+    return _stacked(tables, names, lambda rows: rows.select("operator_code")).where(is_unknown)
 
 
 def fact_links(tables: Tables) -> DataFrame:
@@ -107,21 +163,28 @@ def fact_links(tables: Tables) -> DataFrame:
             for column in fact.columns
             if column.endswith(key)
         ]
-        return fact.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (dimension, key)")
-
-    used = _stacked(tables, ["fact_boarding", "fact_trip"], links).dropna()
+        keys = f"stack({len(pairs)}, {', '.join(pairs)}) AS (dimension, key)"
+        return fact.selectExpr(keys, "table_name", "count")
+
+    other_keys = [
+        tables[name].drop(*_FACT_GRAIN).withColumns({"table_name": F.lit(name), "count": F.lit(1)})
+        for name in _FACTS
+    ]
+    used = union_all(map(links, [_summary(tables, _fact_hours), *other_keys])).dropna()
     known = union_all(
         tables[dimension].selectExpr(f"'{dimension}' AS dimension", f"string({key}) AS key")
         for dimension, key in key_of.items()
     )
-    return used.groupBy(*used.columns).count().join(known, ["dimension", "key"], "left_anti")
+    uses = used.groupBy("dimension", "key", "table_name").agg(*named(count="sum(count)"))
+    return uses.join(known, ["dimension", "key"], "left_anti")
 
 
 def layer_balance(tables: Tables) -> DataFrame:
     """Each Bronze row is either accepted or quarantined."""
     bronze = {feed.name: tables[feed.name] for feed in FEEDS}
-    accepted = {**_accepted(tables), REGISTRY.name: rules.accepted(tables["stage_registry_log"])}
-    balance = quality.layer_balance(bronze, accepted, tables["quarantine_rows"])
+    changes = {REGISTRY.name: rules.accepted(tables["stage_registry_log"])}
+    events = _summary(tables, _accepted_counts)
+    balance = quality.layer_balance(bronze, changes, tables["quarantine_rows"], counted=[events])
     return balance.where("difference != 0 AND source_name != 'total'")
 
 
@@ -136,10 +199,10 @@ def rule_totals(tables: Tables) -> DataFrame:
 
 def event_total(tables: Tables) -> DataFrame:
     """Each operator has as many boardings as accepted rows."""
-    accepted = {feed.operator_code: tables[f"accepted_{feed.name}"] for feed in EVENT_FEEDS}
+    accepted = _summary(tables, _accepted_counts).select("source_name", "accepted_rows")
     return _unequal_totals(
-        row_counts(accepted, "operator_code", "rows"),
-        tables["unified_events"].selectExpr("operator_code", "1L"),
+        accepted.replace({feed.name: feed.operator_code for feed in EVENT_FEEDS}),
+        _summary(tables, _event_hours).select("operator_code", "count"),
     )
 
 
@@ -155,10 +218,10 @@ def aggregate_totals(tables: Tables) -> DataFrame:
         pairs = [f"'{name} {sql}', bigint({sql})" for name in names for sql in measures[name]]
         return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)})")
 
-    events = tables["unified_events"]
-    sums = events.agg(*named(boardings="count(*)", amount="sum(amount)"))
-    persons = events.select("person_id").distinct().agg(*named(persons="count(*)"))
-    found = union_all(labelled(tables[name], name) for name in measures)
+    sums = _summary(tables, _event_hours).agg(*named(boardings="sum(count)", amount="sum(amount)"))
+    persons = _summary(tables, _persons).agg(*named(persons="count(*)"))
+    fact = _summary(tables, _fact_hours).where("table_name = 'fact_boarding'")
+    found = union_all(labelled(fact if name in _FACTS else tables[name], name) for name in measures)
     return _unequal_totals(labelled(union_all([sums, persons]), *measures), found)
 
 
@@ -202,19 +265,20 @@ def version_order(tables: Tables) -> DataFrame:
 
 
 def future_dates(tables: Tables) -> DataFrame:
-    """No accepted event is dated after its load."""
+    """No accepted event is dated after its load. The feeds are searched if any was counted."""
     columns = ["_file_hash", "_source_line_number", "ts_local", "_ingested_at"]
     events = quality.stack_feeds(_accepted(tables), *columns)
-    return events.where("date(ts_local) > date(_ingested_at)")
+    is_sound = _summary(tables, _accepted_counts).where("future_rows > 0").isEmpty()
+    return events.limit(0) if is_sound else events.where(_IS_FUTURE)
 
 
 def feature_grain(tables: Tables) -> DataFrame:
     """The features have exactly one row for each person who boarded by the cutoff."""
     features = tables["rider_features"]
-    cutoff = F.coalesce(features.agg(F.max("cutoff_date")).scalar(), "event_date")
-    persons = tables["unified_events"].where(F.col("event_date") <= cutoff)
+    cutoff = F.coalesce(features.agg(F.max("cutoff_date")).scalar(), "first_day")
+    persons = _summary(tables, _persons).where(F.col("first_day") <= cutoff)
     return _unequal_totals(
-        persons.selectExpr("person_id", "1L").distinct(), features.selectExpr("person_id", "1L")
+        persons.selectExpr("person_id", "1L"), features.selectExpr("person_id", "1L")
     )
 
 
@@ -235,8 +299,7 @@ def zone_links(tables: Tables) -> DataFrame:
 
 def service_hours(tables: Tables) -> DataFrame:
     """Boardings fall between 4:00 and 22:59. Many outside suggest a wrong time zone."""
-    outside = tables["unified_events"].where("event_hour NOT BETWEEN 4 AND 22")
-    return outside.groupBy("operator_code", "event_hour").count()
+    return _summary(tables, _event_hours).where("event_hour NOT BETWEEN 4 AND 22").drop("amount")
 
 
 def zones_mapped(tables: Tables) -> DataFrame:
@@ -268,14 +331,17 @@ CHECKS = (
 def run_checks(tables: Tables, findings: Table) -> DataFrame:
     """Run all checks, store each violating row as JSON in ``findings``, and count those rows."""
     spark = findings.spark
+    stored = in_parallel(spark, lambda summary: materialize(summary(tables), "zstd"), _SUMMARIES)
+    summarized = _Summarized(tables, dict(zip(_SUMMARIES, stored, strict=True)))
 
     def run(check: Check) -> FileSet:
-        found = check.violations(tables)
+        found = check.violations(summarized)
         return findings.write_files(
             found.select(*named(check_name=F.lit(check.name), finding="to_json(struct(*))"))
         )
 
     findings.commit(*in_parallel(spark, run, CHECKS), replacing=findings.current())
+    release(*stored)
     listed = [(check.name, check.severity) for check in CHECKS]
     return (
         literal_table(spark, listed, "check_name string, severity string")

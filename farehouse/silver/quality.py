@@ -103,12 +103,19 @@ def rule_counts(staged: Mapping[str, DataFrame], settings: Settings) -> DataFram
 
 
 def layer_balance(
-    bronze: Mapping[str, DataFrame], accepted: Mapping[str, DataFrame], quarantined: DataFrame
+    bronze: Mapping[str, DataFrame],
+    accepted: Mapping[str, DataFrame],
+    quarantined: DataFrame,
+    counted: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Per feed and in ``total``: Bronze rows against accepted plus quarantined ones."""
+    """Per feed and in ``total``: Bronze rows against accepted plus quarantined ones.
+
+    ``counted`` gives the ``source_name`` and ``accepted_rows`` of feeds left out of ``accepted``.
+    """
     counts = [
         row_counts(bronze, "source_name", "bronze_rows"),
         row_counts(accepted, "source_name", "accepted_rows"),
+        *counted,
         quarantined.groupBy("source_name").agg(F.count("*").alias("quarantined_rows")),
     ]
     places = ("bronze_rows", "accepted_rows", "quarantined_rows")

@@ -1,5 +1,6 @@
 """Guards, checks, settings and exports of a built warehouse."""
 
+import json
 import re
 import shutil
 from dataclasses import replace
@@ -20,6 +21,9 @@ from farehouse.settings import DECLINED_CODES, Settings
 from farehouse.sources.tables import TableFolder, read_all
 from farehouse.storage import files
 from farehouse.storage.csv_folder import CsvFolder
+from farehouse.storage.scratch import materialize
+from farehouse.storage.table import Table
+from tests.support.reads import rows_read_by
 from tests.support.tables import SECRET, assert_same_rows, plan_of, records, tuples
 
 
@@ -131,6 +135,55 @@ def test_a_damaged_table_fails_its_check(tables, check, table, damage):
     assert not check(tables | {table: damage(tables[table])}).isEmpty()
 
 
+def test_all_checks_together_read_events_and_facts_three_times(odd, tables, tmp_path):
+    size, names = 200_000, ["unified_events", "fact_boarding", "fact_trip"]
+    keys = odd.spark.range(size).selectExpr("md5(string(id)) AS event_sk")
+    grown = {n: materialize(keys.crossJoin(tables[n].drop("event_sk").limit(1))) for n in names}
+    findings = Table(odd.spark, str(tmp_path))
+    read = rows_read_by(odd.spark, lambda: integrity.run_checks(tables | grown, findings))
+    assert read // size == 3 * len(names)
+
+
+def test_shared_summaries_keep_null_repeated_and_odd_rows_in_the_findings(odd, tables, tmp_path):
+    def with_two(name, **values):
+        row = tables[name].limit(1).withColumns({c: F.expr(sql) for c, sql in values.items()})
+        return {name: materialize(tables[name].union(row).union(row))}
+
+    # Made-up damage: each of these tables gains two rows.
+    keyless = dict.fromkeys(["event_sk", "operator_code", "person_id"], "string(NULL)")
+    links = {"operator_code": "'XX'", "hour_sk": "24", "rider_sk": "'nobody'", "date_sk": "NULL"}
+    damaged = (
+        with_two("unified_events", **keyless, event_hour="2", amount="NULL")
+        | with_two("fact_trip", event_sk="'twice'", **links)
+        | with_two("accepted_cable_boardings", _ingested_at="timestamp_ntz'1001-01-01'")
+    )
+    findings = Table(odd.spark, str(tmp_path))
+    integrity.run_checks(tables | damaged, findings)
+    stored = tuples(findings.read())
+
+    def found(check):
+        return [tuple(json.loads(text).values()) for name, text in stored if name == check]
+
+    assert found("event_keys") == [("twice", "fact_trip", 2), ("unified_events", 2)]
+    assert found("operator_codes") == [("XX", "fact_trip")] * 2 + [("unified_events",)] * 2
+    assert found("fact_links") == [
+        ("dim_hour", "24", "fact_trip", 2),
+        ("dim_operator", "XX", "fact_trip", 2),
+        ("dim_rider", "nobody", "fact_trip", 2),
+    ]
+    cable = tables["accepted_cable_boardings"].count()
+    assert found("event_total") == [(0, 2), ("AM", cable + 2, cable)]
+    assert [(row[0], row[-1]) for row in found("layer_balance")] == [("cable_boardings", -2)]
+    assert [(label, wanted - got) for label, wanted, got in found("aggregate_totals")] == [
+        ("demand_by_zone_hour boardings", 2),
+        ("fact_boarding boardings", 2),
+        ("mode_combinations boardings", 2),
+        ("mode_combinations persons", 1),
+    ]
+    assert found("feature_grain") == [(1, 0)]
+    assert len(found("future_dates")) == 2 and (2, 2) in found("service_hours")
+
+
 def test_nothing_is_built_without_the_secret_a_table_or_unique_lines(odd, inputs, tmp_path):
     target = Warehouse(odd.spark, tmp_path)
     with pytest.raises(SetupError, match="secret"):
