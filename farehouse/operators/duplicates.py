build_warehouse: count a feed once and sample it only for a hot key

Symptom: To flag repeats, staging counted every event feed two or three times, and read three of them once more for a sample in which to look for hot keys.
Evidence: In Spark's event log (local[8], 5.2 M feed rows, one run a side) the four event feeds were scanned 33 times, for 40.5 M rows, although sifting had already counted the copies of every key.
Fix: One row count is handed on, and cuts are planned only if some key hash has more copies than one task should get.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4965 -> 3366 s, shuffle 8.28 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 12.81 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 19445 -> 17442 s, shuffle 56.92 -> 56.20 GB, spill 6.41 -> 5.12 GB, read 112.93 -> 78.79 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 4302 -> 5097 s, shuffle 8.27 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.91 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,43 @@ MIN_SIFTED_ROWS_SETTING = "spark.farehouse.minRowsToSiftRepeats"
 _MIN_SIFTED_ROWS = 20_000
 
 
-def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> Sifted:
+@dataclass(frozen=True)
+class SharedHashes:
+    """The key hashes that several rows have.
+
+    Attributes:
+        rows: each ``hash`` with its ``copies``, stored; none if the input is too small to sift.
+    """
+
+    rows: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> SharedHashes:
+        """Read the keys of a frame of ``row_count`` rows once."""
+        setting = rows.sparkSession.conf.get(MIN_SIFTED_ROWS_SETTING, str(_MIN_SIFTED_ROWS))
+        if row_count <= int(setting):
+            return cls(None)
+        hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+        return cls(materialize(repeated_keys(hashes, ["hash"])))
+
+    def may_exceed(self, copies: float) -> bool:
+        """Whether some key may have more than this many copies."""
+        return self.rows is None or not self.rows.where(F.col("copies") > int(copies)).isEmpty()
+
+
+def sift_repeats(
+    rows: DataFrame, keys: Sequence[str], hashes: SharedHashes | None = None
+) -> Sifted:
     """Split off, as ``unlisted``, rows whose key is sure to occur once. Only hashes are shuffled.
 
     All copies of a key are ``likely``, along with a few other rows, so an exact comparison must
-    follow. ``rows`` is read at once and again by each part, so pass a cheap frame.
+    follow. ``rows`` is read at once and again by each part, so pass a cheap frame. Given
+    ``hashes`` spare the first read, and are used up.
     """
-    most_unsifted = int(rows.sparkSession.conf.get(MIN_SIFTED_ROWS_SETTING, str(_MIN_SIFTED_ROWS)))
-    if rows.count() <= most_unsifted:
+    shared = (hashes or SharedHashes.of(rows, keys, rows.count())).rows
+    if shared is None:
         return Sifted(rows, rows.limit(0))
     hashed = F.xxhash64(*keys)
-    shared = materialize(repeated_keys(rows.select(hashed.alias("hash")), ["hash"]).drop("copies"))
     name = unused_name(rows, "_hash")
     marked, is_likely = with_computed(rows, **{name: hashed}), may_be_among(F.col(name), shared)
     release(shared)
@@ -53,9 +80,16 @@ def flag_repeats(
     flag: str,
     sample: CutSample | None = None,
 ) -> DataFrame:
-    """Keep every row and add ``flag``: whether an earlier row has the same key."""
-    likely, single = sift_repeats(rows, keys)
-    numbered = OrderedGroups(sample or rows, keys, order).annotate(likely, **{flag: row_number()})
+    """Keep every row and add ``flag``: whether an earlier row has the same key.
+
+    Sifting counts the copies of every key, so the sample is read only if one has too many.
+    """
+    sample = sample or CutSample.of(rows)
+    hashes = SharedHashes.of(rows, keys, sample.row_count)
+    if not hashes.may_exceed(sample.task_rows):
+        sample = replace(sample, rows=None)
+    likely, single = sift_repeats(rows, keys, hashes)
+    numbered = OrderedGroups(sample, keys, order).annotate(likely, **{flag: row_number()})
     flagged = numbered.withColumn(flag, F.col(flag) > 1)
     return flagged.unionByName(single.withColumn(flag, F.lit(False)))
 

@@ -118,23 +118,28 @@ class CutSample:
     Attributes:
         rows: the sample, or none if the input is too small for any group to need cutting.
         fair_share: how many sampled rows stand for the rows that one task should get.
+        row_count: the rows of the whole input.
+        task_rows: the rows that one task should get. A group of no more needs no cutting.
     """
 
     rows: DataFrame | None
     fair_share: float
+    row_count: int = 0
+    task_rows: float = 0
 
     @classmethod
-    def of(cls, rows: DataFrame) -> CutSample:
-        """Count a frame, which for a Parquet table reads no column, and sample it lazily."""
+    def of(cls, rows: DataFrame, row_count: int | None = None) -> CutSample:
+        """Count a frame, unless the caller has done so, and sample it lazily."""
         conf = rows.sparkSession.conf
         tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES // _SLICES_PER_TASK)
         smallest_to_cut = int(conf.get(MIN_GROUP_ROWS_SETTING, str(_MIN_GROUP_ROWS)))
-        row_count = rows.count()
-        fair_share = max(row_count / tasks, smallest_to_cut)
-        if row_count <= fair_share:
-            return cls(None, fair_share)
-        fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)
-        return cls(rows.sample(fraction=fraction, seed=0), fair_share * fraction)
+        row_count = rows.count() if row_count is None else row_count
+        task_rows = max(row_count / tasks, smallest_to_cut)
+        if row_count <= task_rows:
+            return cls(None, task_rows, row_count, task_rows)
+        fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / task_rows)
+        sampled = rows.sample(fraction=fraction, seed=0)
+        return cls(sampled, task_rows * fraction, row_count, task_rows)
 
     def stored(self, derive: Callable[[DataFrame], DataFrame]) -> CutSample:
         """Draw the sample once, with the columns that ``derive`` gives it, for several plans."""

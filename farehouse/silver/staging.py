@@ -96,9 +96,10 @@ def stage_brt_validations(
 
     A registered card stands as one more row ahead of its reads, so one shuffle gives both warnings.
     """
-    raw = in_small_tasks(raw, raw.count())
+    row_count = raw.count()
+    raw = in_small_tasks(raw, row_count)
     is_read = F.lit(True).alias("_is_read")
-    sample = CutSample.of(raw).stored(
+    sample = CutSample.of(raw, row_count).stored(
         lambda rows: typed_rows(rows, BRT, settings, *ORIGIN, is_read)
     )
     cards = accepted_changes.where("card IS NOT NULL").selectExpr(

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators import duplicates
+from farehouse.operators.ordered import MIN_GROUP_ROWS_SETTING
 from farehouse.operators.sieve import may_be_among
 from farehouse.storage.scratch import materialize
+from tests.support.reads import rows_read_by
 from tests.support.shuffles import shuffles_of
 from tests.support.tables import tuples
 
@@ -21,6 +23,23 @@ def test_only_likely_repeats_are_shuffled_to_be_flagged(spark):
     )
 
 
+def test_without_a_hot_key_rows_are_counted_once_and_not_sampled(spark):
+    rows = materialize(spark.range(ROWS).selectExpr("id", f"string(id % {ROWS - 100}) AS key"))
+    read = rows_read_by(spark, lambda: duplicates.flag_repeats(rows, ["key"], ["id"], "is_repeat"))
+    assert read // ROWS == 2
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_a_hot_key_is_still_cut_and_only_its_first_row_is_no_repeat(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set(MIN_GROUP_ROWS_SETTING, "20")
+    rows = session.range(ROWS).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, string(id)) AS key")
+    flagged = duplicates.flag_repeats(rows, ["key"], ["id"], "is_repeat")
+    assert any("_slice" in shuffle.columns for shuffle in shuffles_of(flagged))
+    expected = rows.selectExpr("id", "id % 3 = 0 AND id > 0")
+    assert tuples(flagged, "id", "is_repeat") == tuples(expected)
+
+
 def test_different_keys_with_one_hash_are_no_repeats(spark):
     # The hash skips nulls, so (n, null) and (null, n) collide.
     sides = [f"IF(id % 2 = {side}, id DIV 2, NULL) AS key_{side}" for side in (0, 1)]
