build_warehouse: count boardings by hour once for all tables of volume

Symptom: The demand, the calendar, the hours, the zone coverage and the features' peak hours each counted all boardings, and ordering them by person counted them twice more.
Evidence: In Spark's event log (local[8], 5.2 M feed rows, one run a side) each of those counts read all 4.8 M boardings, and rider_features read them four times, 20.5 M rows.
Fix: A build that stores the demand keeps its hourly counts as a Silver step, and the same functions work from those counts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4965 -> 3366 s, shuffle 8.28 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 12.81 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 19445 -> 17442 s, shuffle 56.92 -> 56.20 GB, spill 6.41 -> 5.12 GB, read 112.93 -> 78.79 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 4302 -> 5097 s, shuffle 8.27 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.91 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -32,11 +32,18 @@ _TRIP_WINDOWS = {"trips_7d": 7, "trips_30d": 30, "trips_90d": 90}
 
 
 def rider_features(
-    events: DataFrame, cutoff: date | None = None, peak_factor: float = PEAK_FACTOR
+    events: DataFrame,
+    cutoff: date | None = None,
+    peak_factor: float = PEAK_FACTOR,
+    by_hour: DataFrame | None = None,
 ) -> DataFrame:
-    """Features as of ``cutoff``, by default the last day. Peak hours come from all dates."""
-    hours = events.groupBy("event_hour").agg(
-        *named(boardings="count(*)", last_day="max(event_date)")
+    """Features as of ``cutoff``, by default the last day. Peak hours come from all dates.
+
+    With the events' ``boardings_by_hour``, the last day and the peak hours are read from there.
+    """
+    volume = events.withColumn("boardings", F.lit(1)) if by_hour is None else by_hour
+    hours = volume.groupBy("event_hour").agg(
+        *named(boardings="sum(boardings)", last_day="max(event_date)")
     )
     cutoff_date = F.lit(cutoff) if cutoff else F.max("last_day").over(whole_summary())
     peaks = named(cutoff_date=cutoff_date, is_peak=is_peak(peak_factor, whole_summary()))
@@ -44,10 +51,13 @@ def rider_features(
 
 
 def features_by_person(
-    by_person: DataFrame, cutoff: date | None = None, peak_factor: float = PEAK_FACTOR
+    by_person: DataFrame,
+    cutoff: date | None = None,
+    peak_factor: float = PEAK_FACTOR,
+    by_hour: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows from ``boardings_by_person``."""
-    return unpacked(rider_features(by_person, cutoff, peak_factor), "person_id")
+    return unpacked(rider_features(by_person, cutoff, peak_factor, by_hour), "person_id")
 
 
 def backfill(

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import named, percent, ratio, total_money, whole_summary
+from farehouse.functions.columns import named, percent, ratio, total, total_money, whole_summary
 from farehouse.settings import CASE_ZONES
 from farehouse.silver.stations import UNMAPPED_ZONE, with_zone
 from farehouse.sources.specs import OPERATORS
+from farehouse.storage.scratch import materialize
 
 DEMAND_GRAIN = ("event_date", "event_hour", "operator_code", "zone_id", "is_transfer")
 ZONE_PAIR = ("entry_zone_id", "exit_zone_id")
@@ -21,10 +22,14 @@ def per_operator(measure: str) -> list[str]:
     return [f"{measure}_{code.lower()}" for code in OPERATORS]
 
 
-def count_per_operator(measure: str) -> list[Column]:
-    """Aggregates that count each operator's rows under those names."""
+def count_per_operator(measure: str, weight: str = "1") -> list[Column]:
+    """Aggregates that count each operator's rows, ``weight`` times each, under those names."""
+
+    def count(picked: Column) -> Column:
+        return F.count_if(picked) if weight == "1" else total(F.when(picked, F.expr(weight)))
+
     return [
-        F.count_if(F.col("operator_code") == code).alias(name)
+        count(F.col("operator_code") == code).alias(name)
         for code, name in zip(OPERATORS, per_operator(measure), strict=True)
     ]
 
@@ -34,18 +39,28 @@ def demand_by_zone_hour(events: DataFrame) -> DataFrame:
     return events.groupBy(*DEMAND_GRAIN).agg(*named(boardings="count(*)", amount=total_money()))
 
 
-def zone_coverage(events: DataFrame, stations: DataFrame, zones: DataFrame) -> DataFrame:
-    """Stations and boardings of every zone, also of those that have neither."""
+def boardings_by_hour(events: DataFrame) -> DataFrame:
+    """The same rows, stored for all tables that need only the volume of some hours or zones."""
+    return materialize(demand_by_zone_hour(events))
+
+
+def zone_coverage(
+    events: DataFrame, stations: DataFrame, zones: DataFrame, weight: str = "1"
+) -> DataFrame:
+    """Stations and boardings of every zone, also of those that have neither.
+
+    A row of ``events`` stands for ``weight`` boardings.
+    """
 
-    def by_zone(rows: DataFrame, measure: str) -> DataFrame:
+    def by_zone(rows: DataFrame, measure: str, weight: str = "1") -> DataFrame:
         return rows.groupBy("zone_id").agg(
-            *count_per_operator(measure), F.count("*").alias(measure)
+            *count_per_operator(measure, weight), total(weight).alias(measure)
         )
 
     modes_served = " + ".join(f"int({name} > 0)" for name in per_operator("stations"))
     return (
         zones.join(by_zone(stations, "stations"), "zone_id", "left")
-        .join(by_zone(events, "boardings"), "zone_id", "left")
+        .join(by_zone(events, "boardings", weight), "zone_id", "left")
         .fillna(0)
         .select(
             "zone_id",

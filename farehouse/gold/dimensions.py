@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import Expression, named, percent, to_column, whole_summary
+from farehouse.functions.columns import Expression, named, percent, to_column, total, whole_summary
 from farehouse.functions.keys import surrogate_key
 from farehouse.functions.times import weekday_name, weekday_number
 from farehouse.operators.frames import literal_table
@@ -72,15 +72,18 @@ def is_peak(peak_factor: float, day: WindowSpec) -> Column:
     return (boardings > 0) & (boardings * busy_hours >= F.sum(boardings).over(day) * peak_factor)
 
 
-def dim_hour(events: DataFrame, peak_factor: float = PEAK_FACTOR) -> DataFrame:
-    """The 24 hours, with the peak hours derived from the volume instead of assumed."""
+def dim_hour(events: DataFrame, peak_factor: float = PEAK_FACTOR, weight: str = "1") -> DataFrame:
+    """The 24 hours, with the peak hours derived from the volume instead of assumed.
+
+    A row of ``events`` stands for ``weight`` boardings.
+    """
     day = whole_summary()
     bands = [
         (hour, next(band for band, last in _DAY_BANDS.items() if hour <= last))
         for hour in range(24)
     ]
     volume = events.groupBy(F.col("event_hour").alias("hour_sk")).agg(
-        F.count("*").alias("boardings")
+        total(weight).alias("boardings")
     )
     hours = (
         literal_table(events.sparkSession, bands, "hour_sk int, day_band string")

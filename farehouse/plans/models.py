@@ -28,6 +28,11 @@ _READABLE_LAYERS = {GOLD: {LOOKUP, SILVER, GOLD}, FEATURES: {SILVER}}
 STAGED_FEEDS = {feed.name: f"stage_{feed.name}" for feed in FEEDS}
 ACCEPTED_FEEDS = {feed.name: f"accepted_{feed.name}" for feed in FEEDS}
 ACCEPTED_EVENTS = {feed.name: ACCEPTED_FEEDS[feed.name] for feed in EVENT_FEEDS}
+# The steps that tables can share, each with the table for which a build takes it anyway.
+SHARED_STEPS = {
+    "boardings_by_person": "inferred_transfers",
+    "boardings_by_hour": "demand_by_zone_hour",
+}
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,7 @@ class Model:
         partition_by: the column by which it is stored, so that a read of some days skips the rest.
         by_day: a way to its rows that gathers each day's, so that storing them shuffles nothing.
         by_person: a cheaper way to its rows, used when boardings are ordered for transfers anyway.
+        by_hour: a still cheaper way, used when boardings are counted for the demand anyway.
     """
 
     name: str
@@ -73,6 +79,7 @@ class Model:
     partition_by: str | None = None
     by_day: Recipe | None = None
     by_person: Recipe | None = None
+    by_hour: Recipe | None = None
 
 
 def as_is(table: DataFrame) -> DataFrame:
@@ -80,6 +87,10 @@ def as_is(table: DataFrame) -> DataFrame:
     return table
 
 
+def _features_by_hour(by_person: DataFrame, by_hour: DataFrame, **options) -> DataFrame:
+    return riders.features_by_person(by_person, by_hour=by_hour, **options)
+
+
 def _staged(feed: feeds.Feed, build: Callable, *lookups: str) -> Model:
     name = feed.source.name
     return Model(STAGED_FEEDS[name], STAGING, Recipe(build, [name, *lookups], ["settings"]), ORIGIN)
@@ -169,7 +180,17 @@ _SILVER = [
         by_day=Recipe(events.unified_events, ["boardings_by_day", "stations"]),
     ),
     Model(
-        "boardings_by_person", SILVER, Recipe(boardings_by_person, ["unified_events"]), is_view=True
+        "boardings_by_hour",
+        SILVER,
+        Recipe(aggregates.boardings_by_hour, ["unified_events"]),
+        is_view=True,
+    ),
+    Model(
+        "boardings_by_person",
+        SILVER,
+        Recipe(boardings_by_person, ["unified_events"]),
+        is_view=True,
+        by_hour=Recipe(boardings_by_person, ["unified_events", "boardings_by_hour"]),
     ),
 ]
 
@@ -180,12 +201,16 @@ _GOLD = [
         GOLD,
         Recipe(dimensions.dim_date, ["unified_events", "holiday_list"]),
         ("calendar_date",),
+        by_hour=Recipe(dimensions.dim_date, ["boardings_by_hour", "holiday_list"]),
     ),
     Model(
         "dim_hour",
         GOLD,
         Recipe(dimensions.dim_hour, ["unified_events"], ["peak_factor"]),
         ("hour_sk",),
+        by_hour=Recipe(
+            partial(dimensions.dim_hour, weight="boardings"), ["boardings_by_hour"], ["peak_factor"]
+        ),
     ),
     Model("dim_operator", GOLD, Recipe(dimensions.dim_operator, [], ["spark"]), ("operator_code",)),
     Model("dim_rider", GOLD, Recipe(dimensions.dim_rider, ["rider_identity"]), ("rider_sk",)),
@@ -210,12 +235,17 @@ _GOLD = [
         GOLD,
         Recipe(aggregates.demand_by_zone_hour, ["unified_events"]),
         aggregates.DEMAND_GRAIN,
+        by_hour=Recipe(as_is, ["boardings_by_hour"]),
     ),
     Model(
         "zone_coverage",
         GOLD,
         Recipe(aggregates.zone_coverage, ["unified_events", "stations", "zone_list"]),
         ("zone_id",),
+        by_hour=Recipe(
+            partial(aggregates.zone_coverage, weight="boardings"),
+            ["boardings_by_hour", "stations", "zone_list"],
+        ),
     ),
     Model(
         "mode_combinations",
@@ -254,6 +284,11 @@ _FEATURES = [
         by_person=Recipe(
             riders.features_by_person, ["boardings_by_person"], ["cutoff", "peak_factor"]
         ),
+        by_hour=Recipe(
+            _features_by_hour,
+            ["boardings_by_person", "boardings_by_hour"],
+            ["cutoff", "peak_factor"],
+        ),
     )
 ]
 

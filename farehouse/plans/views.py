@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.joins import is_broadcast
-from farehouse.plans.models import MODELS, STAGED_FEEDS, Recipe
+from farehouse.plans.models import MODELS, SHARED_STEPS, STAGED_FEEDS, Recipe
 from farehouse.plans.warehouse import Warehouse
 from farehouse.settings import Settings
 from farehouse.sources.tables import Tables, read_all
@@ -66,8 +66,9 @@ class Views:
         model = MODELS[name]
         has_staging = self._stored.issuperset(STAGED_FEEDS.values())
         recipe = model.shortcut if model.shortcut and not has_staging else model.recipe
-        if model.by_person and "inferred_transfers" in self._stored:
-            recipe = model.by_person
+        for cheaper in (model.by_person, model.by_hour):
+            if cheaper and self._adds_no_step(cheaper):
+                recipe = cheaper
         if name not in self._stored:
             return self._apply(recipe)
         if model.by_day and self._days_stay_together():
@@ -77,6 +78,11 @@ class Views:
     def _apply(self, recipe: Recipe) -> DataFrame:
         return apply_recipe(self.spark, recipe, self.many(recipe.input_names), self.settings)
 
+    def _adds_no_step(self, recipe: Recipe) -> bool:
+        """Whether each shared step that the recipe reads is taken for a stored table anyway."""
+        steps = SHARED_STEPS.keys() & recipe.input_names
+        return all(SHARED_STEPS[step] in self._stored for step in steps)
+
     def _days_stay_together(self) -> bool:
         """Whether the events are read from day folders, and looking up stations moves no row."""
         return "unified_events" in self._stored and is_broadcast(self["stations"])

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import named
+from farehouse.functions.columns import named, total
 from farehouse.functions.keys import packed
 from farehouse.functions.times import clock_minutes_between
 from farehouse.operators.frames import union_all
-from farehouse.operators.ordered import OrderedGroups, previous
+from farehouse.operators.ordered import CutSample, OrderedGroups, previous
 from farehouse.operators.sieve import may_be_among
 from farehouse.operators.tasks import in_small_tasks
 from farehouse.storage.scratch import materialize
@@ -26,23 +26,25 @@ def with_packed_keys(events: DataFrame) -> DataFrame:
     return packed(events, "person_id", "event_sk")
 
 
-def timelines(events: DataFrame) -> OrderedGroups:
+def timelines(events: DataFrame | CutSample) -> OrderedGroups:
     """Each person's boardings in the order in which they happened."""
     return OrderedGroups(events, ["person_id"], ["ts_local", "event_sk"])
 
 
-def boardings_by_person(events: DataFrame) -> DataFrame:
+def boardings_by_person(events: DataFrame, by_hour: DataFrame | None = None) -> DataFrame:
     """All boardings, stored person by person, so that a task can sum up a person on its own.
 
     ``person_id`` is packed. Where the operator changes, ``from_operator`` and ``minutes_since``
     tell of the boarding before. Zone, amount and transfer flag stay if ``events`` has them.
+    Passing the events' ``boardings_by_hour`` spares counting them.
 
     The event key is half of what a row costs in a shuffle, and decides something only for a person
     who boards with two operators at one instant. Those persons are ordered again, with their keys.
     """
     details = [name for name in _DETAILS if name in events.columns]
     narrow = events.select("person_id", "event_sk", "operator_code", *details, "ts_local")
-    boardings = with_packed_keys(in_small_tasks(narrow, events.count()))
+    row_count = events.count() if by_hour is None else by_hour.agg(total("boardings")).first()[0]
+    boardings = with_packed_keys(in_small_tasks(narrow, row_count))
 
     def stored(persons: OrderedGroups, rows: DataFrame) -> DataFrame:
         changes = F.expr("before.operator_code IS DISTINCT FROM operator_code")
@@ -56,7 +58,7 @@ def boardings_by_person(events: DataFrame) -> DataFrame:
         marked = persons.annotate(rows, before=previous("operator_code", "ts_local"))
         return materialize(marked.select("person_id", "operator_code", *details, *derived), "zstd")
 
-    (uncut, ordinary), *busy = timelines(boardings).apart(boardings)
+    (uncut, ordinary), *busy = timelines(CutSample.of(boardings, row_count)).apart(boardings)
     keyless = stored(uncut, ordinary.withColumn("event_sk", F.lit(None).cast("binary")))
     hashed = F.xxhash64("person_id")
     tied = materialize(keyless.where("_is_tied").select(hashed.alias("hash")).distinct())
