@@ -3,8 +3,10 @@
 import pytest
 
 from farehouse.operators import duplicates
-from farehouse.queries import gold, silver
+from farehouse.queries import gold, runs, silver
 from farehouse.queries.common import views_over
+from farehouse.sources.specs import EVENT_FEEDS
+from farehouse.storage.table import Table
 from tests.support.shuffles import shuffles_of
 from tests.support.tables import assert_same_rows, records, tuples
 
@@ -14,6 +16,20 @@ def test_payments_that_come_once_are_accepted_without_being_shuffled(sample):
     assert sum(shuffle.rows for shuffle in shuffles_of(accepted)) < accepted.count() / 20
 
 
+def test_the_key_scan_types_each_feed_for_one_table_only(odd, monkeypatch):
+    read, write_files = [], Table.write_files
+
+    def recording(table, rows, rebalance=True):
+        read.extend(path.rpartition("/")[2] for path in rows.inputFiles())
+        return write_files(table, rows, rebalance)
+
+    monkeypatch.setattr(Table, "write_files", recording)
+    scanned = dict(tuples(runs.raw_key_scan(odd.spark, odd.folder), "table_name", "rows_scanned"))
+    assert {read.count(f"{feed.name}.parquet") for feed in EVENT_FEEDS} == {1}
+    for name in ("fact_boarding", "fact_trip", "rail_od_matrix", "rider_identity"):
+        assert scanned[name] == len(odd.sql(name))
+
+
 def test_the_key_check_shuffles_only_suspects_and_finds_a_lone_null(spark):
     rows = spark.range(30_000).selectExpr("string(nullif(id % 29999, 5)) AS key")
     broken = duplicates.broken_keys(rows, "key")
