@@ -11,8 +11,11 @@ from farehouse.operators.ordered import MIN_GROUP_ROWS_SETTING
 from farehouse.plans.build import build_tables
 from farehouse.plans.warehouse import Warehouse
 from farehouse.settings import Settings
+from farehouse.silver.timelines import boardings_by_person
 from farehouse.sources.tables import TableFolder
+from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
+from tests.support.reads import rows_read_by
 from tests.support.shuffles import shuffles_of
 from tests.support.tables import tuples
 
@@ -47,6 +50,31 @@ def test_boardings_at_one_instant_follow_their_event_keys(spark, most_uncut):
     )
 
 
+@pytest.mark.parametrize(("busy_person", "tied_rows"), [("'ff'", 6), ("NULL", 0)])
+def test_busy_and_tied_persons_share_one_read_of_the_events(spark, busy_person, tied_rows):
+    session, size = spark.newSession(), 30_000
+    session.conf.set(MIN_GROUP_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    # Made-up boardings in threes, the last few at one instant. Those of the busy person come twice.
+    numbers = session.range(0, size, 1, 1).selectExpr("IF(id < 3000, id DIV 2, id) AS id")
+    second = f"least(id, {size - tied_rows})"
+    events = materialize(
+        numbers.selectExpr(
+            f"IF(id < 3000, {busy_person}, md5(string(id DIV 3))) AS person_id",
+            f"timestampadd(SECOND, {second}, timestamp_ntz'2025-03-01') AS ts_local",
+            "md5(string(id)) AS event_sk",
+            f"array{OPERATORS}[int(id % 3)] AS operator_code",
+        )
+    )
+    found = []
+    read = rows_read_by(session, lambda: found.append(boardings_by_person(events)))
+    # They are counted, sampled, ordered, and searched for the rows to set aside.
+    assert read // size == 4
+    before = "lag(operator_code) OVER (PARTITION BY person_id ORDER BY ts_local, event_sk)"
+    expected = events.selectExpr("unhex(person_id)", f"nullif({before}, operator_code)")
+    assert tuples(found[0], "person_id", "from_operator") == tuples(expected)
+
+
 def test_a_build_orders_the_boardings_once_for_all_tables_of_persons(odd, tmp_path, monkeypatch):
     written, write_files = {}, Table.write_files
 
